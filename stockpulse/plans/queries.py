@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.functions.dates import as_date
-from stockpulse.operators import dashboard, dimensions, rates, sales
+from stockpulse.operators import dashboard, dimensions, inventory, rates, sales
 from stockpulse.plans.base import (
     DEFAULT_AS_OF, DAILY_LOOKBACK, BACKFILL_LOOKBACK, RATES_AS_OF, WINDOW_END, WINDOW_START, Raw, backfill_range,
-    clean_rates, clean_sales,
+    clean_rates, clean_sales, STOCK_WINDOW_END, STOCK_WINDOW_START,
 )
 from stockpulse.plans import base
 
@@ -169,3 +169,75 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantity_histogram(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END,
                        branch: str | None = None) -> DataFrame:
     return dashboard.quantity_histogram(base.sales_mart(Raw(spark, data_dir), start, end), branch)
+
+
+# --- inventory ---------------------------------------------------------------
+
+def existence_capture(spark: SparkSession, data_dir: str, as_of=dt.date(2026, 1, 1)) -> DataFrame:
+    """Stock-history documents of ``as_of`` captured from the snapshot (none when done)."""
+    raw = Raw(spark, data_dir)
+    return inventory.capture(raw.existence_snapshot, raw.existence_history, as_of)
+
+
+def inventory_ingest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                     lookback: int = base.INVENTORY_LOOKBACK) -> DataFrame:
+    lo, hi = backfill_range(as_of, lookback)
+    return base.inventory_rows(Raw(spark, data_dir), lo, hi)
+
+
+def inventory_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                       lookback: int = base.INVENTORY_BACKFILL_LOOKBACK) -> DataFrame:
+    return inventory_ingest(spark, data_dir, as_of, lookback)
+
+
+def inventory_mart_build(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return base.inventory_mart(Raw(spark, data_dir), as_of=as_of)
+
+
+def existence_purge(spark: SparkSession, data_dir: str, cut=dt.date(2025, 11, 20)) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return inventory.purge(raw.existence_history, raw.existence_snapshot, cut)
+
+
+def inventory_densify(spark: SparkSession, data_dir: str, start=STOCK_WINDOW_START,
+                      end=STOCK_WINDOW_END) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    lo, hi = base.clip(backfill_range(DEFAULT_AS_OF, base.INVENTORY_BACKFILL_LOOKBACK), start, end)
+    return inventory.densify(base.inventory_rows(raw, lo, hi), raw.storage_catalog, start, end)
+
+
+def _stock_window(raw: Raw, start, end, branch=None, elements=None) -> DataFrame:
+    return inventory.inventory_window(base.inventory_mart(raw, start, end), raw.branch_states, start, end,
+                                      branch, elements)
+
+
+def inventory_window(spark: SparkSession, data_dir: str, start=STOCK_WINDOW_START, end=STOCK_WINDOW_END,
+                     branch: str | None = None, elements: list[str] | None = None) -> DataFrame:
+    return _stock_window(Raw(spark, data_dir), start, end, branch, elements)
+
+
+def daily_stock_by_element(spark: SparkSession, data_dir: str, start=STOCK_WINDOW_START, end=STOCK_WINDOW_END,
+                           branch: str | None = None, level: str = "product_id") -> DataFrame:
+    return inventory.daily_stock_by_element(_stock_window(Raw(spark, data_dir), start, end, branch), level)
+
+
+def state_stock_totals(spark: SparkSession, data_dir: str, start=STOCK_WINDOW_START, end=STOCK_WINDOW_END,
+                       branch: str | None = None) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return inventory.state_stock_totals(_stock_window(raw, start, end, branch), raw.branch_states, end)
+
+
+def inventory_kpis(spark: SparkSession, data_dir: str, start=STOCK_WINDOW_START, end=STOCK_WINDOW_END,
+                   branch: str | None = None) -> DataFrame:
+    return inventory.inventory_kpis(_stock_window(Raw(spark, data_dir), start, end, branch))
+
+
+def supplied_stock(spark: SparkSession, data_dir: str, start=STOCK_WINDOW_START, end=STOCK_WINDOW_END,
+                   branch: str | None = None) -> DataFrame:
+    return inventory.supplied_stock(_stock_window(Raw(spark, data_dir), start, end, branch))
+
+
+def inventory_turnover(spark: SparkSession, data_dir: str, start=STOCK_WINDOW_START,
+                       end=STOCK_WINDOW_END) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return inventory.inventory_turnover(base.sales_mart(raw, start, end), base.inventory_mart(raw, start, end))

@@ -8,14 +8,19 @@ from stockpulse.plans.reference_sql import available, reference_sql
 from compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 # Building blocks without a job of the same name.
-BLOCKS = {"invoice_time", "clean_sales", "product_category", "sales_mart", "inventory_rows", "inventory_mart",
+BLOCKS = {"invoice_time", "capture_time", "clean_sales", "product_category", "sales_mart", "inventory_rows", "inventory_mart",
           "sales_window_rows", "series_months", "dense_series"}
+# Jobs whose reference SQL states only some output columns (map values do not
+# round-trip through DuckDB when a stored map repeats a key).
+PROJECTED = {"existence_purge": ["_id"]}
 NAMES = [n for n in available() if n not in BLOCKS and n != "__init__"]
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, sf001, name):
     df = getattr(queries, name)(spark, sf001)
+    if name in PROJECTED:
+        df = df.select(*PROJECTED[name])
     con = duck(sf001)
     expected = rows_of_duck(con, reference_sql(name))
     assert_same(rows_of_spark(df), expected)
