@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.functions.dates import as_date
-from stockpulse.operators import dashboard, dimensions, inventory, rates, sales
+from stockpulse.operators import dashboard, dimensions, forecast, inventory, quality, rates, sales, series
+from stockpulse.schemas import RAW_TABLES
+from stockpulse.sources.raw import read_as_stored
 from stockpulse.plans.base import (
     DEFAULT_AS_OF, DAILY_LOOKBACK, BACKFILL_LOOKBACK, RATES_AS_OF, WINDOW_END, WINDOW_START, Raw, backfill_range,
     clean_rates, clean_sales, STOCK_WINDOW_END, STOCK_WINDOW_START,
@@ -241,3 +243,151 @@ def inventory_turnover(spark: SparkSession, data_dir: str, start=STOCK_WINDOW_ST
                        end=STOCK_WINDOW_END) -> DataFrame:
     raw = Raw(spark, data_dir)
     return inventory.inventory_turnover(base.sales_mart(raw, start, end), base.inventory_mart(raw, start, end))
+
+
+# --- data quality ------------------------------------------------------------
+
+def _raw_tables(raw: Raw) -> dict[str, DataFrame]:
+    return {name: getattr(raw, name) for name in RAW_TABLES}
+
+
+def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = {name: read_as_stored(spark, data_dir, name) for name in RAW_TABLES}
+    return quality.required_columns(spark, stored)
+
+
+def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_report(_raw_tables(Raw(spark, data_dir)))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_keys(_raw_tables(Raw(spark, data_dir)))
+
+
+def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    lo, hi = backfill_range()
+    clean = clean_sales(raw, lo, hi)
+    stock = base.inventory_rows(raw, *backfill_range(DEFAULT_AS_OF, base.INVENTORY_BACKFILL_LOOKBACK))
+    parts = [
+        quality.orphan_counts("sales.sale_storage_id", clean, "sale_storage_id", raw.storage_catalog, "storage_id"),
+        quality.orphan_counts("sales.product_id", clean, "product_id", raw.product_catalog, "product_id"),
+        quality.orphan_counts("inventory.storage_id", stock, "storage_id", raw.storage_catalog, "storage_id"),
+        quality.orphan_counts("products.category_id", raw.product_catalog, "category_id", raw.category_catalog,
+                              "category_id"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def value_rule_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.value_rule_violations(base.sales_mart(Raw(spark, data_dir)), as_of)
+
+
+def iqr_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = series.series_rows(base.sales_mart(Raw(spark, data_dir)))
+    return quality.iqr_expectation(rows, series.SERIES)
+
+
+def folio_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.key_check(base.sales_mart(Raw(spark, data_dir)))
+
+
+def category_total_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.category_total_consistency(series.series_rows(base.sales_mart(Raw(spark, data_dir))))
+
+
+def value_frequency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.value_frequency(base.sales_mart(Raw(spark, data_dir)))
+
+
+# --- series ------------------------------------------------------------------
+
+SERIES_START, SERIES_END = dt.date(2025, 1, 1), dt.date(2025, 12, 31)
+
+
+def _series(raw: Raw, start=None, end=None) -> DataFrame:
+    return series.series_rows(base.sales_mart(raw, start, end))
+
+
+def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.monthly_totals(_series(Raw(spark, data_dir)))
+
+
+def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.weekly_totals(_series(Raw(spark, data_dir)))
+
+
+def series_dataset_export(spark: SparkSession, data_dir: str, start=dt.date(2021, 1, 1),
+                          end=DEFAULT_AS_OF) -> DataFrame:
+    return series.export_rows(_series(Raw(spark, data_dir), start, end), start, end)
+
+
+def dense_daily_series(spark: SparkSession, data_dir: str, start=SERIES_START, end=SERIES_END) -> DataFrame:
+    return series.dense_daily(_series(Raw(spark, data_dir), start, end), start, end)
+
+
+def period_target_series(spark: SparkSession, data_dir: str, start=SERIES_START, end=SERIES_END,
+                         frequency: str = "monthly") -> DataFrame:
+    return series.period_target(dense_daily_series(spark, data_dir, start, end), frequency)
+
+
+def train_test_split(spark: SparkSession, data_dir: str, start=SERIES_START, window: int = 180,
+                     horizon: int = 30) -> DataFrame:
+    s = as_date(start)
+    e = s + dt.timedelta(days=window + horizon - 1)
+    return series.train_test(_series(Raw(spark, data_dir), s, e), s, window, horizon)
+
+
+def series_differencing(spark: SparkSession, data_dir: str, d: int = 1) -> DataFrame:
+    return series.differences(dense_daily_series(spark, data_dir), d)
+
+
+def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.autocorrelation(dense_daily_series(spark, data_dir))
+
+
+def series_partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.partial_autocorrelation(series_autocorrelation(spark, data_dir))
+
+
+def series_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.standardise(dense_daily_series(spark, data_dir))
+
+
+def rolling_window_assignment(spark: SparkSession, data_dir: str, first_start=dt.date(2021, 1, 1),
+                              last_month: str = "2025-12") -> DataFrame:
+    return series.rolling_windows(_series(Raw(spark, data_dir)), first_start, last_month)
+
+
+def sales_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.velocity(_series(Raw(spark, data_dir)))
+
+
+def branch_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.branch_month_summary(_series(Raw(spark, data_dir)))
+
+
+def dataset_profile(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    a = as_date(as_of)
+    rows = _series(Raw(spark, data_dir), a - dt.timedelta(days=730), a)
+    return series.dataset_profile(rows, a)
+
+
+def client_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = Raw(spark, data_dir)
+    return series.client_monthly_sales(_series(raw), raw.client_catalog)
+
+
+def flow_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.flow_index(_series(Raw(spark, data_dir)))
+
+
+def naive_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.naive_forecast_metrics(_series(Raw(spark, data_dir)))
+
+
+def forecast_metric_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.metric_validity(naive_forecast_metrics(spark, data_dir), series.SERIES)
