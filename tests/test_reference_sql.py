@@ -9,7 +9,7 @@ from compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 # Building blocks without a job of the same name.
 BLOCKS = {"invoice_time", "capture_time", "clean_sales", "product_category", "sales_mart", "inventory_rows", "inventory_mart",
-          "sales_window_rows", "series_months", "dense_series"}
+          "series_mart", "dense_series"}
 # Jobs whose reference SQL states only some output columns (map values do not
 # round-trip through DuckDB when a stored map repeats a key).
 PROJECTED = {"existence_purge": ["_id"]}
