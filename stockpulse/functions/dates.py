@@ -12,36 +12,36 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Layouts of invoice `fecha`: regular expression of the whole text, Spark pattern.
-INVOICE_DATE_LAYOUTS = [
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-]
+# Invoice `fecha` reads in exactly these layouts: YYYY-MM-DDTHH:MM:SS,
+# YYYY-MM-DD HH:MM:SS or YYYY-MM-DD.
+INVOICE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2})?$"
 
-# Layouts of stock-document `fechaRegistro` (all UTC).
-CAPTURE_DATE_LAYOUTS = [
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"),
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
-]
+# Stock-document `fechaRegistro` reads in exactly these layouts (all UTC):
+# YYYY-MM-DD, YYYY-MM-DDTHH:MM:SS.fffZ or YYYY-MM-DD HH:MM:SS.
+CAPTURE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}\.\d{3}Z| \d{2}:\d{2}:\d{2})?$"
 
 
-def parse_layouts(text: Column, layouts: list[tuple[str, str]]) -> Column:
-    """Timestamp of ``text`` read by the first layout it matches, else null."""
-    return F.coalesce(*[
-        F.when(text.rlike(pattern), F.try_to_timestamp(text, F.lit(fmt))) for pattern, fmt in layouts
-    ])
+def _read_layouts(text: Column, pattern: str) -> Column:
+    """Timestamp of a text that matches ``pattern`` as a whole and names a
+    real date and time; null otherwise.
+
+    All layouts are a ``YYYY-MM-DD`` day with an optional ``HH:MM:SS`` time
+    starting at character 12, so one match and one strict parse of the
+    normalised ``YYYY-MM-DD HH:MM:SS`` text read them all.
+    """
+    time_part = F.when(F.length(text) > 10, F.substring(text, 12, 8)).otherwise(F.lit("00:00:00"))
+    normalised = F.concat(F.substring(text, 1, 10), F.lit(" "), time_part)
+    return F.when(text.rlike(pattern), F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
 def invoice_time(col: str | Column = "fecha") -> Column:
     text = F.col(col) if isinstance(col, str) else col
-    return parse_layouts(text, INVOICE_DATE_LAYOUTS)
+    return _read_layouts(text, INVOICE_DATE_PATTERN)
 
 
 def capture_time(col: str | Column = "fechaRegistro") -> Column:
     text = F.col(col) if isinstance(col, str) else col
-    return parse_layouts(text, CAPTURE_DATE_LAYOUTS)
+    return _read_layouts(text, CAPTURE_DATE_PATTERN)
 
 
 def as_date(value: str | dt.date | None) -> dt.date | None:
