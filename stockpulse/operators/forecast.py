@@ -78,3 +78,59 @@ def naive_forecast_metrics(rows: DataFrame, last_month="2025-12-01") -> DataFram
     w = Window.partitionBy(*SERIES).orderBy("month")
     pairs = grid.withColumn("p", F.lag("y").over(w)).where(F.col("p").isNotNull())
     return score(pairs, SERIES, "month")
+
+
+# --- rule-based next-month forecast ----------------------------------------
+#
+# The index sum picks a plausible unit figure for the coming month from the
+# four monthly totals q0..q3 (q3 = current, partial month), the month-end
+# estimate and the flow code, depending on how far into the month the last
+# sale is.  Early in a month the partial total says little, so the code's
+# shape decides; later the current month's run rate takes over.
+EARLY_DAY, MID_DAY, LATE_DAY = 8, 15, 21
+FULL_MONTH_DAYS = 30
+SMALL_ESTIMATE = 6  # estimates below this are not scaled by the days left
+
+
+def index_sum(q0, q1, q2, q3, estimate, code, day) -> F.Column:
+    """Rule table of the index-sum estimator (months without rows count 0)."""
+    q = [F.coalesce(x, F.lit(0)).cast("double") for x in (q0, q1, q2, q3)]
+    est = F.coalesce(estimate, F.lit(0)).cast("double")
+    last, middle = F.substring(code, 3, 1), F.substring(code, 2, 1)
+    early = (F.when((last == "S") & (middle == "S"), F.greatest(*q))
+             .when(last == "S", est)
+             .when(last == "E", q[2])
+             .otherwise((q[2] + est) / 2))
+    rule = (F.when(day <= EARLY_DAY, early)
+            .when(day <= MID_DAY, (q[2] + est) / 2)
+            .when(day <= LATE_DAY, F.when(q[3] >= q[2], (q[3] + est) / 2).otherwise(q[2]))
+            .otherwise(q[3]))
+    return F.when(F.length(code) == 3, rule).otherwise(F.lit(0.0))
+
+
+def heuristic_forecast(rows: DataFrame, clients: DataFrame, factor: float = MONTH_END_FACTOR) -> DataFrame:
+    """Next-month unit prediction per series from its flow index.
+
+    Gate: more than two of the four months sold at least one unit, or a
+    registered client bought at least two units in one of them; otherwise
+    the prediction is 0.  The index sum is scaled by the days left in the
+    month (small figures are kept whole) and floored at 0.
+    """
+    flow = flow_index(rows, factor)
+    from stockpulse.operators.series import client_monthly_sales
+    client = client_monthly_sales(rows, clients).withColumn("_m", F.make_date("year", "month", F.lit(1)))
+    recent_client = (client.join(flow.select(*SERIES, "last_date"), SERIES)
+                     .where(F.months_between(F.trunc("last_date", "month"), "_m").between(0, FLOW_MONTHS - 1))
+                     .groupBy(*SERIES).agg(F.max("client_units").alias("_best_client")))
+    joined = flow.join(recent_client, SERIES, "left")
+    selling = sum((F.when(F.col(f"q{i}") >= 1, 1).otherwise(0) for i in range(FLOW_MONTHS)), F.lit(0))
+    gate = (selling > 2) | (F.coalesce(F.col("_best_client"), F.lit(0)) >= 2)
+    isum = index_sum(F.col("q0"), F.col("q1"), F.col("q2"), F.col("q3"), F.col("estimate"), F.col("flow_code"),
+                     F.dayofmonth("last_date"))
+    first = F.when(gate, isum).otherwise(F.lit(0.0))
+    rem = F.col("remaining_days")
+    adjusted = (F.when(rem == 0, F.lit(0.0))
+                .when((rem < FULL_MONTH_DAYS) & (first < SMALL_ESTIMATE), first)
+                .otherwise(F.floor(first * rem / FULL_MONTH_DAYS).cast("double")))
+    return joined.select(*SERIES, "last_date", "flow_code", "remaining_days", isum.alias("index_sum"),
+                         F.greatest(adjusted, F.lit(0.0)).alias("prediction"))

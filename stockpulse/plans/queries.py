@@ -391,3 +391,9 @@ def naive_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_metric_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.metric_validity(naive_forecast_metrics(spark, data_dir), series.SERIES)
+
+
+def heuristic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based next-month units per series from its latest four months."""
+    raw = Raw(spark, data_dir)
+    return forecast.heuristic_forecast(_series(raw), raw.client_catalog)
