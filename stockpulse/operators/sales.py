@@ -92,7 +92,7 @@ def normalise_parsed(parsed: DataFrame, products: DataFrame, rates: DataFrame) -
     return converted.where(positive("quantity") & positive("price") & positive("cost"))
 
 
-def one_row_per_key(converted: DataFrame) -> DataFrame:
+def one_row_per_key(converted: DataFrame, keep_capture: bool = False) -> DataFrame:
     """Keep the first captured line per sales key (nulls equal).
 
     A grouped ``min`` over a struct whose leading fields are the ordering
@@ -104,7 +104,8 @@ def one_row_per_key(converted: DataFrame) -> DataFrame:
     tail = [c for c in rest if c not in order]
     best = F.min(F.struct(*order, *tail)).alias("_best")
     kept = converted.groupBy(*SALES_KEY).agg(best)
-    return kept.select(*[F.col(c) if c in SALES_KEY else F.col(f"_best.{c}").alias(c) for c in SALES_COLUMNS])
+    out = SALES_COLUMNS + (["captured_at"] if keep_capture else [])
+    return kept.select(*[F.col(c) if c in SALES_KEY else F.col(f"_best.{c}").alias(c) for c in out])
 
 
 def clean_sales(lines: DataFrame, products: DataFrame, rates: DataFrame, date_from, date_to) -> DataFrame:

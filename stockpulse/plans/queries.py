@@ -15,6 +15,7 @@ from stockpulse.functions.dates import as_date
 from stockpulse.operators import dashboard, dimensions, forecast, inventory, quality, rates, sales, series
 from stockpulse.schemas import RAW_TABLES
 from stockpulse.sources.raw import read_as_stored
+from stockpulse.streaming import ingest
 from stockpulse.plans.base import (
     DEFAULT_AS_OF, DAILY_LOOKBACK, BACKFILL_LOOKBACK, RATES_AS_OF, WINDOW_END, WINDOW_START, Raw, backfill_range,
     clean_rates, clean_sales, STOCK_WINDOW_END, STOCK_WINDOW_START,
@@ -397,3 +398,23 @@ def heuristic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based next-month units per series from its latest four months."""
     raw = Raw(spark, data_dir)
     return forecast.heuristic_forecast(_series(raw), raw.client_catalog)
+
+
+# --- streaming ---------------------------------------------------------------
+
+def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales table after streaming every available invoice line."""
+    root = ingest.run_sales_stream(spark, data_dir)
+    return ingest.stream_sales_table(spark, root)
+
+
+def stream_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per (product, date) kept current by the invoice stream."""
+    root = ingest.run_sales_stream(spark, data_dir)
+    return ingest.stream_daily_table(spark, root)
+
+
+def stream_inventory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory table after streaming every available stock document."""
+    root = ingest.run_inventory_stream(spark, data_dir)
+    return ingest.stream_inventory_table(spark, root)

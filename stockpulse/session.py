@@ -33,6 +33,7 @@ def build_session(master: str = "local[*]", app_name: str = "stockpulse", shuffl
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in {**REQUIRED_CONF, **(extra or {})}.items():
