@@ -256,3 +256,23 @@ def quantity_histogram(window: DataFrame, branch: str | None = None, bins: int =
             .select("bin", (lo + F.col("bin") * width).alias("bin_start"),
                     (lo + F.col("bin") * width + width).alias("bin_end"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("count")))
+
+
+# Product codes containing any of these are services or charges, not goods.
+NON_PHYSICAL_MARKERS = ("CARGO", "SOF", "ESDMSF", "ESDKPK", "SERVICIO", "GARANTÍA")
+
+
+def physical_products(rows: DataFrame) -> DataFrame:
+    keep = F.lit(True)
+    for marker in NON_PHYSICAL_MARKERS:
+        keep = keep & ~F.col("product_id").contains(marker)
+    return rows.where(keep)
+
+
+def top_products_by_branch(mart: DataFrame, n: int = 10, best: bool = True) -> DataFrame:
+    """Best (or worst) ``n`` physical products by units in each branch."""
+    rows = physical_products(mart.where(F.col("branch").isNotNull()))
+    per = rows.groupBy("branch", "product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
+    units = F.col("units").desc() if best else F.col("units").asc()
+    top = top_k_per_group(per, ["branch"], [units, F.col("product_id").asc()], n, salt_col="product_id")
+    return top.select("branch", "rank", "product_id", "units")

@@ -418,3 +418,8 @@ def stream_inventory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory table after streaming every available stock document."""
     root = ingest.run_inventory_stream(spark, data_dir)
     return ingest.stream_inventory_table(spark, root)
+
+
+def top_products_by_branch(spark: SparkSession, data_dir: str, n: int = 10, best: bool = True) -> DataFrame:
+    """Best (or worst) n physical products by units sold in each branch."""
+    return dashboard.top_products_by_branch(base.sales_mart(Raw(spark, data_dir)), n, best)
