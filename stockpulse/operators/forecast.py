@@ -21,18 +21,18 @@ def flow_letter(earlier: F.Column, later: F.Column) -> F.Column:
     return F.when(later > earlier, "S").when(later == earlier, "E").otherwise("B")
 
 
-def flow_index(rows: DataFrame, factor: float = MONTH_END_FACTOR) -> DataFrame:
+def flow_index(rows: DataFrame, factor: float = MONTH_END_FACTOR, keys: list[str] = SERIES) -> DataFrame:
     """Per series: units of the four calendar months ending with the last
     sale's month (null when a month has no rows), the month-end estimate
     floor(factor * q3) and the flow code of the consecutive changes."""
-    last = rows.groupBy(*SERIES).agg(F.max("date").alias("last_date"))
-    monthly = rows.groupBy(*SERIES, F.trunc("date", "month").alias("_m")).agg(F.sum("quantity").alias("_u"))
-    joined = monthly.join(last, SERIES).withColumn(
+    last = rows.groupBy(*keys).agg(F.max("date").alias("last_date"))
+    monthly = rows.groupBy(*keys, F.trunc("date", "month").alias("_m")).agg(F.sum("quantity").alias("_u"))
+    joined = monthly.join(last, keys).withColumn(
         "_off", F.months_between(F.trunc("last_date", "month"), "_m").cast("int"))
     recent = joined.where(F.col("_off").between(0, FLOW_MONTHS - 1))
     q = {i: F.max(F.when(F.col("_off") == FLOW_MONTHS - 1 - i, F.col("_u"))).cast("bigint").alias(f"q{i}")
          for i in range(FLOW_MONTHS)}
-    per = recent.groupBy(*SERIES, "last_date").agg(*q.values())
+    per = recent.groupBy(*keys, "last_date").agg(*q.values())
     est = F.floor(F.lit(float(factor)) * F.col("q3").cast("double")).cast("bigint")
     per = per.withColumn("estimate", est)
     seq = F.filter(F.array("q0", "q1", "q2", "estimate"), lambda x: x.isNotNull())
@@ -40,7 +40,7 @@ def flow_index(rows: DataFrame, factor: float = MONTH_END_FACTOR) -> DataFrame:
                           lambda i: F.when(F.size(seq) > 1, flow_letter(F.element_at(seq, i), F.element_at(seq, i + 1))))
     code = F.array_join(F.filter(letters, lambda x: x.isNotNull()), "")
     remaining = F.datediff(F.last_day("last_date"), F.col("last_date")).cast("int")
-    return per.select(*SERIES, "last_date", "q0", "q1", "q2", "q3", "estimate", code.alias("flow_code"),
+    return per.select(*keys, "last_date", "q0", "q1", "q2", "q3", "estimate", code.alias("flow_code"),
                       remaining.alias("remaining_days"))
 
 
@@ -108,7 +108,8 @@ def index_sum(q0, q1, q2, q3, estimate, code, day) -> F.Column:
     return F.when(F.length(code) == 3, rule).otherwise(F.lit(0.0))
 
 
-def heuristic_forecast(rows: DataFrame, clients: DataFrame, factor: float = MONTH_END_FACTOR) -> DataFrame:
+def heuristic_forecast(rows: DataFrame, clients: DataFrame, factor: float = MONTH_END_FACTOR,
+                       keys: list[str] = SERIES) -> DataFrame:
     """Next-month unit prediction per series from its flow index.
 
     Gate: more than two of the four months sold at least one unit, or a
@@ -116,13 +117,13 @@ def heuristic_forecast(rows: DataFrame, clients: DataFrame, factor: float = MONT
     the prediction is 0.  The index sum is scaled by the days left in the
     month (small figures are kept whole) and floored at 0.
     """
-    flow = flow_index(rows, factor)
+    flow = flow_index(rows, factor, keys)
     from stockpulse.operators.series import client_monthly_sales
-    client = client_monthly_sales(rows, clients).withColumn("_m", F.make_date("year", "month", F.lit(1)))
-    recent_client = (client.join(flow.select(*SERIES, "last_date"), SERIES)
+    client = client_monthly_sales(rows, clients, keys).withColumn("_m", F.make_date("year", "month", F.lit(1)))
+    recent_client = (client.join(flow.select(*keys, "last_date"), keys)
                      .where(F.months_between(F.trunc("last_date", "month"), "_m").between(0, FLOW_MONTHS - 1))
-                     .groupBy(*SERIES).agg(F.max("client_units").alias("_best_client")))
-    joined = flow.join(recent_client, SERIES, "left")
+                     .groupBy(*keys).agg(F.max("client_units").alias("_best_client")))
+    joined = flow.join(recent_client, keys, "left")
     selling = sum((F.when(F.col(f"q{i}") >= 1, 1).otherwise(0) for i in range(FLOW_MONTHS)), F.lit(0))
     gate = (selling > 2) | (F.coalesce(F.col("_best_client"), F.lit(0)) >= 2)
     isum = index_sum(F.col("q0"), F.col("q1"), F.col("q2"), F.col("q3"), F.col("estimate"), F.col("flow_code"),
@@ -132,5 +133,5 @@ def heuristic_forecast(rows: DataFrame, clients: DataFrame, factor: float = MONT
     adjusted = (F.when(rem == 0, F.lit(0.0))
                 .when((rem < FULL_MONTH_DAYS) & (first < SMALL_ESTIMATE), first)
                 .otherwise(F.floor(first * rem / FULL_MONTH_DAYS).cast("double")))
-    return joined.select(*SERIES, "last_date", "flow_code", "remaining_days", isum.alias("index_sum"),
+    return joined.select(*keys, "last_date", "flow_code", "remaining_days", isum.alias("index_sum"),
                          F.greatest(adjusted, F.lit(0.0)).alias("prediction"))

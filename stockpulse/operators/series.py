@@ -238,11 +238,11 @@ def dataset_profile(rows: DataFrame, as_of, days: int = 730) -> DataFrame:
         gap.cast("double").alias("avg_sales_gap"), "avg_cost", F.lit(as_of).alias("profile_date"))
 
 
-def client_monthly_sales(rows: DataFrame, clients: DataFrame) -> DataFrame:
+def client_monthly_sales(rows: DataFrame, clients: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     """Units and rows of registered clients per series and month (0 if none)."""
     known = sized_broadcast(clients.select(F.col("client_id").alias("_cid")).distinct())
     flagged = rows.join(known, rows["client_id"] == known["_cid"], "left")
     reg = F.col("_cid").isNotNull()
-    return flagged.groupBy(*SERIES, F.year("date").alias("year"), F.month("date").alias("month")).agg(
+    return flagged.groupBy(*keys, F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.coalesce(F.sum(F.when(reg, F.col("quantity"))), F.lit(0)).cast("bigint").alias("client_units"),
         F.count_if(reg).alias("client_rows"))

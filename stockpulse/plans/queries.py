@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.functions.dates import as_date
-from stockpulse.operators import dashboard, dimensions, forecast, inventory, quality, rates, sales, series
+from stockpulse.operators import arima, dashboard, dimensions, evaluation, forecast, inventory, quality, rates, sales, series
 from stockpulse.schemas import RAW_TABLES
 from stockpulse.sources.raw import read_as_stored
 from stockpulse.streaming import ingest
@@ -423,3 +423,32 @@ def stream_inventory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_by_branch(spark: SparkSession, data_dir: str, n: int = 10, best: bool = True) -> DataFrame:
     """Best (or worst) n physical products by units sold in each branch."""
     return dashboard.top_products_by_branch(base.sales_mart(Raw(spark, data_dir)), n, best)
+
+
+# --- forecasts ---------------------------------------------------------------
+
+def arima_forecast(spark: SparkSession, data_dir: str, start=SERIES_START, window: int = 180, horizon: int = 30,
+                   p: int = 2, d: int = 1, q: int = 1) -> DataFrame:
+    """ARIMA forecast of each dense daily series trained on [start, start+W),
+    with the training days echoed and a 95% interval on forecast days."""
+    s = as_date(start)
+    train_end = s + dt.timedelta(days=window - 1)
+    dense = series.dense_daily(_series(Raw(spark, data_dir), s, train_end), s, train_end)
+    return arima.arima_per_series(dense, series.SERIES, train_end, horizon, p, d, q)
+
+
+def forecast_evaluation(spark: SparkSession, data_dir: str, start=SERIES_START, window: int = 180,
+                        horizon: int = 30, p: int = 2, d: int = 1, q: int = 1) -> DataFrame:
+    """Per series test scores of the ARIMA forecast and the rmse <= 3 gate."""
+    s = as_date(start)
+    e = s + dt.timedelta(days=window + horizon - 1)
+    return evaluation.evaluate_split(_series(Raw(spark, data_dir), s, e), s, window, horizon, (p, d, q))
+
+
+def rolling_origin_evaluation(spark: SparkSession, data_dir: str, first_start=dt.date(2021, 1, 1),
+                              last_month: str = "2025-12", part: str = "periods") -> DataFrame:
+    """Heuristic against ARIMA over rolling seven-month windows; ``part`` picks
+    periods, series, totals or ranking."""
+    raw = Raw(spark, data_dir)
+    report = evaluation.rolling_origin(_series(raw), raw.client_catalog, first_start, last_month)
+    return report[part]
