@@ -452,3 +452,17 @@ def rolling_origin_evaluation(spark: SparkSession, data_dir: str, first_start=dt
     raw = Raw(spark, data_dir)
     report = evaluation.rolling_origin(_series(raw), raw.client_catalog, first_start, last_month)
     return report[part]
+
+
+# --- jobs with side effects ----------------------------------------------------
+
+def nightly_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the nightly refresh into the warehouse and return the last 30 days of the sales mart."""
+    from stockpulse.plans import jobs
+    return jobs.nightly_refresh(spark, data_dir, as_of)
+
+
+def legacy_backup_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the backup tables into the raw layer; one row per table with its count."""
+    from stockpulse.plans import jobs
+    return jobs.legacy_backup_import(spark, data_dir)
