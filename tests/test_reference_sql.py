@@ -24,3 +24,15 @@ def test_matches_reference_sql(spark, sf001, name):
     con = duck(sf001)
     expected = rows_of_duck(con, reference_sql(name))
     assert_same(rows_of_spark(df), expected)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    """Same check on the small copy with nulls, repeated rows and repeated keys."""
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    df = getattr(queries, name)(spark, odd)
+    if name in PROJECTED:
+        df = df.select(*PROJECTED[name])
+    expected = rows_of_duck(duck(odd), reference_sql(name))
+    assert_same(rows_of_spark(df), expected)
