@@ -49,8 +49,8 @@ def latest_document_per_key(entries: DataFrame) -> DataFrame:
 def inventory_rows(history: DataFrame, storages: DataFrame, date_from, date_to) -> DataFrame:
     """Inventory rows of documents captured in [date_from, date_to]."""
     date_from, date_to = as_date(date_from), as_date(date_to)
-    docs = (with_capture_date(history.where(capture_prefix_range(date_from, date_to)))
-            .where(F.col("date").between(date_from, date_to)))
+    # The prefix range equals the date range for readable texts.
+    docs = with_capture_date(history.where(capture_prefix_range(date_from, date_to))).where(F.col("date").isNotNull())
     return latest_document_per_key(unfold(docs, storages)).select(*INVENTORY_COLUMNS)
 
 

@@ -60,11 +60,12 @@ def normalise_lines(lines: DataFrame, products: DataFrame, rates: DataFrame,
     """Readable, in-range, priced lines of catalog products in local currency,
     before the one-row-per-key rule.  Keeps ``captured_at``."""
     date_from, date_to = as_date(date_from), as_date(date_to)
+    # For a readable text the prefix range is exactly the date range, so the
+    # (costly) parsed value is only tested for null, not compared again.
     parsed = (lines.where(fecha_prefix_range(date_from, date_to) & positive("precio"))
               .withColumn("event_ts", invoice_time("fecha"))
               .where(F.col("event_ts").isNotNull())
-              .withColumn("date", F.to_date("event_ts"))
-              .where(F.col("date").between(date_from, date_to)))
+              .withColumn("date", F.to_date("event_ts")))
     return normalise_parsed(parsed, products, rates)
 
 
