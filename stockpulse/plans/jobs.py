@@ -164,3 +164,26 @@ def legacy_backup_import(spark: SparkSession, data_dir: str, sources: dict[str,
         part = wh.read(name, df.schema).agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+def inventory_backfill_job(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF,
+                           lookback: int = base.INVENTORY_BACKFILL_LOOKBACK,
+                           warehouse: Warehouse | None = None) -> None:
+    """Upsert the backfill window's inventory rows and inventory mart rows."""
+    raw = base.Raw(spark, data_dir)
+    wh = warehouse or default_warehouse(spark, data_dir)
+    lo, hi = base.backfill_range(as_of, lookback)
+    rows = base.inventory_rows(raw, lo, hi)
+    wh.upsert("inventory", rows, INVENTORY_KEY)
+    stored = wh.read("inventory", rows.schema).where(F.col("date").between(lo, hi))
+    wh.upsert("inventory_mart", marts.inventory_mart(stored, raw.storage_catalog, raw.product_catalog,
+                                                     raw.category_catalog), INVENTORY_KEY)
+
+
+def append_dataset_profiles(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF,
+                            warehouse: Warehouse | None = None) -> None:
+    """Append this run's per-series profiles to the profiles table."""
+    wh = warehouse or default_warehouse(spark, data_dir)
+    a = as_date(as_of)
+    rows = series.series_rows(base.sales_mart(base.Raw(spark, data_dir), a - dt.timedelta(days=730), a))
+    wh.append("dataset_profiles", series.dataset_profile(rows, a))
