@@ -10,6 +10,7 @@ days; windows run within one series (a few hundred rows).
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 import pandas as pd
@@ -51,14 +52,34 @@ def export_rows(rows: DataFrame, start, end) -> DataFrame:
         "branch", "product_id", "date", "quantity", "client_id", "cost", "folio", "year", "month", "iso_year", "week")
 
 
-def dense_daily(rows: DataFrame, start, end, value: str = "quantity") -> DataFrame:
-    """Zero-filled daily sums for each series with a row in [start, end]."""
+def _day_maps(rows: DataFrame, start, end, value: str, keys: list[str]) -> DataFrame:
+    """Per series with a row in [start, end]: ``_days``, a day -> units map.
+
+    It holds at most one entry per calendar day of the period, a size fixed
+    by the parameters, not by the data.
+    """
     start, end = as_date(start), as_date(end)
+    day_range(start, end)
     daily = (rows.where(F.col("date").between(start, end))
-             .groupBy(*SERIES, "date").agg(F.sum(value).cast("bigint").alias("y")))
-    grid = (daily.select(*SERIES).distinct()
-            .select(*SERIES, F.explode(day_range(start, end)).alias("date"), F.lit(0).cast("bigint").alias("y")))
-    return daily.unionByName(grid).groupBy(*SERIES, "date").agg(F.sum("y").cast("bigint").alias("y"))
+             .groupBy(*keys, "date").agg(F.sum(value).cast("bigint").alias("y")))
+    return daily.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("date", "y"))).alias("_days"))
+
+
+def dense_daily(rows: DataFrame, start, end, value: str = "quantity", keys: list[str] = SERIES) -> DataFrame:
+    """Zero-filled daily sums for each series with a row in [start, end]:
+    the calendar exploded per series and looked up in its day map (one
+    shuffle, no join)."""
+    maps = _day_maps(rows, start, end, value, keys)
+    return maps.select(*keys, F.explode(day_range(as_date(start), as_date(end))).alias("date"), "_days").select(
+        *keys, "date", F.coalesce(F.col("_days")[F.col("date")], F.lit(0)).cast("bigint").alias("y"))
+
+
+def series_days(rows: DataFrame, start, end, value: str = "quantity", keys: list[str] = SERIES) -> DataFrame:
+    """Per series with a row in [start, end]: ``_y``, the array of daily sums
+    for every day of the period (0 when none), in date order."""
+    values = F.transform(day_range(as_date(start), as_date(end)),
+                         lambda d: F.coalesce(F.col("_days")[d], F.lit(0).cast("bigint")))
+    return _day_maps(rows, start, end, value, keys).select(*keys, values.alias("_y"))
 
 
 def period_target(dense: DataFrame, frequency: str = "monthly") -> DataFrame:
@@ -83,30 +104,49 @@ def train_test(rows: DataFrame, start, window: int, horizon: int) -> DataFrame:
     return dense.withColumn("split", F.when(F.col("date") < F.lit(split_day), "train").otherwise("test"))
 
 
-def differences(dense: DataFrame, d: int = 1) -> DataFrame:
-    """d-th differences in date order: sum_i (-1)^i C(d, i) y[t-i]."""
+def differences(rows: DataFrame, start, end, d: int = 1) -> DataFrame:
+    """d-th differences of each dense daily series, in date order, from the
+    series' (d+1)-th day: sum_i (-1)^i C(d, i) y[t-i], each y looked up in
+    the series' day map (days without sales are 0)."""
     if d < 1:
         raise ValueError("d must be at least 1")
-    w = Window.partitionBy(*SERIES).orderBy("date")
-    coef = [((-1) ** i) * int(np.round(np.prod([(d - j) / (j + 1) for j in range(i)]))) for i in range(d + 1)]
-    value = sum((F.lit(c) * F.lag("y", i).over(w) for i, c in enumerate(coef)), F.lit(0))
-    pos = F.row_number().over(w)
-    return (dense.select(*SERIES, "date", value.cast("bigint").alias("value"), pos.alias("_pos"))
-            .where(F.col("_pos") > d).drop("_pos"))
-
-
-def autocorrelation(dense: DataFrame, max_lag: int = MAX_ACF_LAG) -> DataFrame:
-    """acf(k), k = 0..max_lag (k < n), per series; null for a constant series."""
-    stats = dense.groupBy(*SERIES).agg(F.avg("y").alias("_m"), F.count("*").alias("_n"))
-    w = Window.partitionBy(*SERIES).orderBy("date")
-    centred = dense.join(stats, SERIES).withColumn("_c", F.col("y") - F.col("_m"))
-    leads = [F.col("_c") * F.lead("_c", k).over(w) for k in range(max_lag + 1)]
-    products = centred.select(*SERIES, "_n", *[p.alias(f"_p{k}") for k, p in enumerate(leads)])
-    sums = products.groupBy(*SERIES, "_n").agg(*[F.sum(f"_p{k}").alias(f"_s{k}") for k in range(max_lag + 1)])
-    per_lag = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"_s{k}").alias("num")) for k in range(max_lag + 1)])
-    out = sums.select(*SERIES, "_n", "_s0", F.explode(per_lag).alias("l")).where(F.col("l.lag") < F.col("_n"))
-    acf = F.when(F.col("_s0") == 0, None).otherwise(F.coalesce(F.col("l.num"), F.lit(0.0)) / F.col("_s0"))
-    return out.select(*SERIES, F.col("l.lag").cast("int").alias("lag"), acf.alias("acf"))
+    start, end = as_date(start), as_date(end)
+    maps = _day_maps(rows, start, end, "quantity", SERIES)
+    if start + dt.timedelta(days=d) > end:
+        return maps.select(*SERIES, F.lit(None).cast("date").alias("date"), F.lit(None).cast("bigint").alias("value")).limit(0)
+    coef = [((-1) ** i) * math.comb(d, i) for i in range(d + 1)]
+    days = maps.select(*SERIES, "_days", F.explode(day_range(start + dt.timedelta(days=d), end)).alias("date"))
+    y = [F.coalesce(F.col("_days")[F.date_sub("date", i)], F.lit(0)) for i in range(d + 1)]
+    value = sum((F.lit(c) * y[i] for i, c in enumerate(coef)), F.lit(0))
+    return days.select(*SERIES, "date", value.cast("bigint").alias("value"))
+
+
+def acf_values(y: np.ndarray, max_lag: int = MAX_ACF_LAG) -> list[float | None]:
+    """acf(0..min(max_lag, n-1)) of one series; nulls when it is constant."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    lags = min(max_lag, n - 1) + 1
+    c = y - y.mean()
+    s0 = float(np.dot(c, c))
+    if s0 == 0:
+        return [None] * lags
+    return [float(np.dot(c[:n - k], c[k:]) / s0) for k in range(lags)]
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _acf_of_series(values: pd.Series) -> pd.Series:
+    return values.apply(acf_values)
+
+
+def autocorrelation(days: DataFrame, max_lag: int = MAX_ACF_LAG) -> DataFrame:
+    """acf(k), k = 0..max_lag (k < n), per series; null for a constant series.
+
+    Each series' array of daily values (one value per day of the period) is
+    handed to numpy in Arrow batches; no sort or window over the dense rows.
+    """
+    arr = days.select(*SERIES, _acf_of_series("_y").alias("_acf"))
+    return arr.select(*SERIES, F.posexplode("_acf").alias("lag", "acf")).select(
+        *SERIES, F.col("lag").cast("int").alias("lag"), "acf")
 
 
 def durbin_levinson(r: list[float | None], n_lags: int) -> list[float | None]:
@@ -144,24 +184,33 @@ def _pacf_of_acf(acfs: pd.Series) -> pd.Series:
     return acfs.apply(one)
 
 
-def partial_autocorrelation(acf: DataFrame) -> DataFrame:
-    """PACF(1..20) per series by the Durbin-Levinson recursion over its acf.
-
-    Each series contributes one array of at most 21 values; the recursion
-    runs in an Arrow-batched pandas UDF over those arrays.
-    """
-    arrays = acf.groupBy(*SERIES).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("lag", "acf"))), lambda s: s["acf"]).alias("_r"),
-        F.max("lag").alias("_max"))
-    pacf = arrays.select(*SERIES, "_max", F.posexplode(_pacf_of_acf("_r")).alias("_i", "pacf"))
+def partial_autocorrelation(days: DataFrame) -> DataFrame:
+    """PACF(1..20) per series by the Durbin-Levinson recursion over its acf
+    (arrays of at most 21 values, in an Arrow-batched pandas UDF)."""
+    arrays = days.select(*SERIES, _acf_of_series("_y").alias("_r"))
+    pacf = arrays.select(*SERIES, (F.size("_r") - 1).alias("_max"),
+                         F.posexplode(_pacf_of_acf("_r")).alias("_i", "pacf"))
     return pacf.select(*SERIES, (F.col("_i") + 1).cast("int").alias("lag"), "pacf").where(
         F.col("lag") <= F.col("_max"))
 
 
-def standardise(dense: DataFrame) -> DataFrame:
-    stats = dense.groupBy(*SERIES).agg(F.avg("y").alias("_m"), F.stddev_pop("y").alias("_s"))
-    s = F.when(F.col("_s") == 0, F.lit(1.0)).otherwise(F.col("_s"))
-    return dense.join(stats, SERIES).select(*SERIES, "date", "y", ((F.col("y") - F.col("_m")) / s).alias("z"))
+def standardise(rows: DataFrame, start, end) -> DataFrame:
+    """z = (y - mean) / population std of each dense daily series (std 0
+    taken as 1).  Mean and variance come from the series' day map (the
+    days without sales add (0 - mean)^2 each), so no window or join runs
+    over the dense rows."""
+    start, end = as_date(start), as_date(end)
+    n = (end - start).days + 1
+    maps = _day_maps(rows, start, end, "quantity", SERIES)
+    vals = F.map_values("_days")
+    with_mean = maps.withColumn("_m", F.aggregate(vals, F.lit(0.0), lambda a, v: a + v) / n)
+    sq = F.aggregate(vals, F.lit(0.0), lambda a, v: a + (v - F.col("_m")) * (v - F.col("_m")))
+    zero_days = (F.lit(n) - F.size(vals)) * F.col("_m") * F.col("_m")
+    var = (sq + zero_days) / n
+    stats = with_mean.withColumn("_sd", F.when(var == 0, F.lit(1.0)).otherwise(F.sqrt(var)))
+    days = stats.select(*SERIES, "_days", "_m", "_sd", F.explode(day_range(start, end)).alias("date"))
+    y = F.coalesce(F.col("_days")[F.col("date")], F.lit(0)).cast("bigint")
+    return days.select(*SERIES, "date", y.alias("y"), ((y - F.col("_m")) / F.col("_sd")).alias("z"))
 
 
 WINDOW_MONTHS = 7

@@ -342,20 +342,26 @@ def train_test_split(spark: SparkSession, data_dir: str, start=SERIES_START, win
     return series.train_test(_series(Raw(spark, data_dir), s, e), s, window, horizon)
 
 
+def _series_days(spark: SparkSession, data_dir: str, start=SERIES_START, end=SERIES_END) -> DataFrame:
+    return series.series_days(_series(Raw(spark, data_dir), start, end), start, end)
+
+
 def series_differencing(spark: SparkSession, data_dir: str, d: int = 1) -> DataFrame:
-    return series.differences(dense_daily_series(spark, data_dir), d)
+    rows = _series(Raw(spark, data_dir), SERIES_START, SERIES_END)
+    return series.differences(rows, SERIES_START, SERIES_END, d)
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.autocorrelation(dense_daily_series(spark, data_dir))
+    return series.autocorrelation(_series_days(spark, data_dir))
 
 
 def series_partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.partial_autocorrelation(series_autocorrelation(spark, data_dir))
+    return series.partial_autocorrelation(_series_days(spark, data_dir))
 
 
 def series_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.standardise(dense_daily_series(spark, data_dir))
+    rows = _series(Raw(spark, data_dir), SERIES_START, SERIES_END)
+    return series.standardise(rows, SERIES_START, SERIES_END)
 
 
 def rolling_window_assignment(spark: SparkSession, data_dir: str, first_start=dt.date(2021, 1, 1),

@@ -47,8 +47,8 @@ def test_calendar_rejects_reversed_range(spark):
 
 
 def test_second_differences(spark):
-    dense = series.dense_daily(series_rows(spark, DENSE), "2000-01-01", "2000-01-10")
-    got = [r.value for r in series.differences(dense, 2).orderBy("date").collect()]
+    got = [r.value for r in series.differences(series_rows(spark, DENSE), "2000-01-01", "2000-01-10", 2)
+           .orderBy("date").collect()]
     y = np.array([0, 0, 0, 13, 0, 0, 0, 0, 0, 0])
     assert got == list(np.diff(y, n=2))
 
@@ -63,12 +63,14 @@ def test_acf_and_pacf_match_direct_solutions(spark):
     vals = rng.poisson(2.0, 60)
     start = D("2001-01-01")
     data = [((start + dt.timedelta(days=i)).isoformat(), int(v)) for i, v in enumerate(vals) if v > 0]
-    dense = series.dense_daily(series_rows(spark, data), "2001-01-01", "2001-03-01")
+    rows = series_rows(spark, data)
+    dense = series.dense_daily(rows, "2001-01-01", "2001-03-01")
+    days = series.series_days(rows, "2001-01-01", "2001-03-01")
     y = np.array([r.y for r in dense.orderBy("date").collect()], dtype=float)
-    acf = {r.lag: r.acf for r in series.autocorrelation(dense).collect()}
+    acf = {r.lag: r.acf for r in series.autocorrelation(days).collect()}
     for k in range(21):
         assert math.isclose(acf[k], brute_acf(y, k), rel_tol=1e-9, abs_tol=1e-12)
-    pacf = {r.lag: r.pacf for r in series.partial_autocorrelation(series.autocorrelation(dense)).collect()}
+    pacf = {r.lag: r.pacf for r in series.partial_autocorrelation(days).collect()}
     r = np.array([brute_acf(y, k) for k in range(21)])
     for k in range(1, 21):
         # pacf(k) is the last coefficient of the order-k Yule-Walker solution
@@ -79,13 +81,13 @@ def test_acf_and_pacf_match_direct_solutions(spark):
 
 def test_constant_series_has_null_acf(spark):
     data = [((D("2001-01-01") + dt.timedelta(days=i)).isoformat(), 2) for i in range(10)]
-    dense = series.dense_daily(series_rows(spark, data), "2001-01-01", "2001-01-10")
-    assert all(r.acf is None for r in series.autocorrelation(dense).collect())
+    days = series.series_days(series_rows(spark, data), "2001-01-01", "2001-01-10")
+    assert all(r.acf is None for r in series.autocorrelation(days).collect())
 
 
 def test_standardise(spark):
-    dense = series.dense_daily(series_rows(spark, DENSE), "2000-01-01", "2000-04-01")
-    z = np.array([r.z for r in series.standardise(dense).orderBy("date").collect()])
+    z = np.array([r.z for r in series.standardise(series_rows(spark, DENSE), "2000-01-01", "2000-04-01")
+                  .orderBy("date").collect()])
     assert abs(z.mean()) < 1e-12 and math.isclose(z.std(), 1.0)
 
 
