@@ -59,25 +59,44 @@ def score(pairs: DataFrame, keys: list[str], order: str, pred: str = "p", true:
     return agg.select(*keys, "n", "mae", "mfe", "rmse", da.alias("da"))
 
 
-def monthly_grid(rows: DataFrame, last_month: dt.date) -> DataFrame:
-    """Units per series and month from its first month with rows to
-    ``last_month`` (0 for months without rows)."""
-    monthly = rows.groupBy(*SERIES, F.trunc("date", "month").alias("month")).agg(
-        F.sum("quantity").cast("bigint").alias("y"))
-    first = monthly.groupBy(*SERIES).agg(F.min("month").alias("_first"))
-    grid = first.where(F.col("_first") <= F.lit(last_month)).select(
-        *SERIES, F.explode(F.sequence("_first", F.lit(last_month), F.expr("interval 1 month"))).alias("month"),
-        F.lit(0).cast("bigint").alias("y"))
-    within = monthly.where(F.col("month") <= F.lit(last_month))
-    return within.unionByName(grid).groupBy(*SERIES, "month").agg(F.sum("y").cast("bigint").alias("y"))
+def monthly_arrays(rows: DataFrame, last_month: dt.date) -> DataFrame:
+    """Per series: ``_y``, units of every month from its first month with
+    rows to ``last_month`` (0 for months without rows).  The month -> units
+    map of a series has at most one entry per calendar month."""
+    monthly = (rows.groupBy(*SERIES, F.trunc("date", "month").alias("month"))
+               .agg(F.sum("quantity").cast("bigint").alias("y"))
+               .where(F.col("month") <= F.lit(last_month)))
+    maps = monthly.groupBy(*SERIES).agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "y"))).alias("_m"), F.min("month").alias("_first"))
+    months = F.sequence(F.col("_first"), F.lit(last_month), F.expr("interval 1 month"))
+    return maps.select(*SERIES, F.transform(months, lambda m: F.coalesce(F.col("_m")[m], F.lit(0).cast("bigint")))
+                       .alias("_y"))
 
 
 def naive_forecast_metrics(rows: DataFrame, last_month="2025-12-01") -> DataFrame:
-    """Scores of the previous-month forecast p_t = y_(t-1) per series."""
-    grid = monthly_grid(rows, as_date(last_month))
-    w = Window.partitionBy(*SERIES).orderBy("month")
-    pairs = grid.withColumn("p", F.lag("y").over(w)).where(F.col("p").isNotNull())
-    return score(pairs, SERIES, "month")
+    """Scores of the previous-month forecast p_t = y_(t-1) per series,
+    computed on each series' short array of monthly units."""
+    arrays = monthly_arrays(rows, as_date(last_month)).withColumn("n", (F.size("_y") - 1).cast("bigint"))
+    y = F.col("_y")
+
+    def err(i):
+        return (F.get(y, i - 1) - F.get(y, i)).cast("double")
+
+    def total(expr, first):
+        return F.aggregate(F.sequence(F.lit(first), F.col("n").cast("int")), F.lit(0.0), lambda a, i: a + expr(i))
+
+    def same_direction(i):
+        up_p = F.signum(F.get(y, i - 1) - F.get(y, i - 2))
+        up_y = F.signum(F.get(y, i) - F.get(y, i - 1))
+        return F.when(up_p == up_y, F.lit(1.0)).otherwise(F.lit(0.0))
+
+    scored = arrays.where(F.col("n") >= 1).select(
+        *SERIES, "n",
+        (total(lambda i: F.abs(err(i)), 1) / F.col("n")).alias("mae"),
+        (total(err, 1) / F.col("n")).alias("mfe"),
+        F.sqrt(total(lambda i: err(i) * err(i), 1) / F.col("n")).alias("rmse"),
+        F.when(F.col("n") >= 2, total(same_direction, 2) / (F.col("n") - 1)).alias("da"))
+    return scored
 
 
 # --- rule-based next-month forecast ----------------------------------------

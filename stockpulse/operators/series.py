@@ -82,16 +82,24 @@ def series_days(rows: DataFrame, start, end, value: str = "quantity", keys: list
     return _day_maps(rows, start, end, value, keys).select(*keys, values.alias("_y"))
 
 
-def period_target(dense: DataFrame, frequency: str = "monthly") -> DataFrame:
-    """On sale days, the series' total of that ISO week or month; 0 elsewhere."""
+def period_target(rows: DataFrame, start, end, frequency: str = "monthly") -> DataFrame:
+    """Dense daily grid whose value on a sale day is the series' total of
+    that ISO week or calendar month (days inside [start, end] only), 0 on
+    days without sales.  Period totals are window sums over the sale days
+    of one series and period (at most 31 rows), then looked up per day."""
     if frequency == "monthly":
         period = [F.trunc("date", "month")]
     elif frequency == "weekly":
         period = [iso_year("date"), iso_week("date")]
     else:
         raise ValueError("frequency must be 'weekly' or 'monthly'")
-    total = F.sum("y").over(Window.partitionBy(*SERIES, *period))
-    return dense.select(*SERIES, "date", F.when(F.col("y") > 0, total).otherwise(F.lit(0)).cast("bigint").alias("y"))
+    start, end = as_date(start), as_date(end)
+    daily = (rows.where(F.col("date").between(start, end))
+             .groupBy(*SERIES, "date").agg(F.sum("quantity").cast("bigint").alias("y")))
+    totals = daily.withColumn("t", F.sum("y").over(Window.partitionBy(*SERIES, *period)))
+    maps = totals.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct("date", "t"))).alias("_days"))
+    return maps.select(*SERIES, F.explode(day_range(start, end)).alias("date"), "_days").select(
+        *SERIES, "date", F.coalesce(F.col("_days")[F.col("date")], F.lit(0)).cast("bigint").alias("y"))
 
 
 def train_test(rows: DataFrame, start, window: int, horizon: int) -> DataFrame:

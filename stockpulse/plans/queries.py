@@ -332,7 +332,7 @@ def dense_daily_series(spark: SparkSession, data_dir: str, start=SERIES_START, e
 
 def period_target_series(spark: SparkSession, data_dir: str, start=SERIES_START, end=SERIES_END,
                          frequency: str = "monthly") -> DataFrame:
-    return series.period_target(dense_daily_series(spark, data_dir, start, end), frequency)
+    return series.period_target(_series(Raw(spark, data_dir), start, end), start, end, frequency)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, start=SERIES_START, window: int = 180,
