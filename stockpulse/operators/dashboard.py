@@ -177,24 +177,29 @@ def sales_kpis(mart: DataFrame, start, branch: str | None = None) -> DataFrame:
     return rows3.withColumn("growth", growth_rate(F.col("current"), F.col("previous")))
 
 
-def best_element(rows: DataFrame, level: str) -> DataFrame:
-    """Per branch: the element with most units (ties: smallest element)."""
-    per = rows.groupBy("branch", F.col(level).alias("element")).agg(F.sum("quantity").cast("bigint").alias("units"))
-    best = per.groupBy("branch").agg(F.min(F.struct((-F.col("units")).alias("neg"), "element", "units")).alias("b"))
-    return best.select("branch", F.lit(level).alias("level"), "b.element", "b.units")
-
-
-def top_element(window: DataFrame, mart: DataFrame) -> DataFrame:
-    """Best product and category per branch in the window; a branch without
-    window rows falls back to its whole history."""
-    branches = mart.where(F.col("branch").isNotNull()).select("branch").distinct()
-    win = window.where(F.col("branch").isNotNull())
-    in_window = win.select("branch").distinct()
-    history = mart.join(branches.join(in_window, "branch", "left_anti"), "branch", "left_semi")
-    levels = ("product_id", "category")
-    from_window = best_element(win, levels[0]).unionByName(best_element(win, levels[1]))
-    from_history = best_element(history, levels[0]).unionByName(best_element(history, levels[1]))
-    return from_window.unionByName(from_history).select("branch", "level", "element", "units")
+def top_element(mart: DataFrame, start, end) -> DataFrame:
+    """Best product and category per branch in [start, end]; a branch
+    without rows in the window falls back to its whole history.
+
+    One pass: units in the window and over all history are summed side by
+    side per (branch, level, element), then each branch keeps the best of
+    the window, else of the history (ties: smallest element).
+    """
+    start, end = as_date(start), as_date(end)
+    in_window = F.col("date").between(start, end)
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), F.col(level).alias("element"))
+                       for level in ("product_id", "category")])
+    per = (mart.where(F.col("branch").isNotNull())
+           .select("branch", "quantity", in_window.alias("_w"), F.explode(levels).alias("l"))
+           .groupBy("branch", "l.level", "l.element")
+           .agg(F.sum(F.when(F.col("_w"), F.col("quantity"))).cast("bigint").alias("uw"),
+                F.sum("quantity").cast("bigint").alias("ua")))
+    best = per.groupBy("branch", "level").agg(
+        F.min(F.when(F.col("uw").isNotNull(), F.struct((-F.col("uw")).alias("neg"), "element",
+                                                       F.col("uw").alias("units")))).alias("w"),
+        F.min(F.struct((-F.col("ua")).alias("neg"), "element", F.col("ua").alias("units"))).alias("a"))
+    pick = F.coalesce("w", "a")
+    return best.select("branch", "level", pick["element"].alias("element"), pick["units"].alias("units"))
 
 
 def most_frequent_branch(mart: DataFrame) -> DataFrame:

@@ -25,9 +25,10 @@ def flow_index(rows: DataFrame, factor: float = MONTH_END_FACTOR, keys: list[str
     """Per series: units of the four calendar months ending with the last
     sale's month (null when a month has no rows), the month-end estimate
     floor(factor * q3) and the flow code of the consecutive changes."""
-    last = rows.groupBy(*keys).agg(F.max("date").alias("last_date"))
-    monthly = rows.groupBy(*keys, F.trunc("date", "month").alias("_m")).agg(F.sum("quantity").alias("_u"))
-    joined = monthly.join(last, keys).withColumn(
+    monthly = rows.groupBy(*keys, F.trunc("date", "month").alias("_m")).agg(
+        F.sum("quantity").alias("_u"), F.max("date").alias("_last_in_month"))
+    # the series' last sale date, by a window over its months (a few dozen rows)
+    joined = monthly.withColumn("last_date", F.max("_last_in_month").over(Window.partitionBy(*keys))).withColumn(
         "_off", F.months_between(F.trunc("last_date", "month"), "_m").cast("int"))
     recent = joined.where(F.col("_off").between(0, FLOW_MONTHS - 1))
     q = {i: F.max(F.when(F.col("_off") == FLOW_MONTHS - 1 - i, F.col("_u"))).cast("bigint").alias(f"q{i}")

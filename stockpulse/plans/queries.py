@@ -153,8 +153,7 @@ def sales_kpis(spark: SparkSession, data_dir: str, start=WINDOW_START, branch: s
 
 def top_element(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     raw = Raw(spark, data_dir)
-    mart = base.sales_mart(raw)
-    return dashboard.top_element(dashboard.window_rows(mart, start, end), mart)
+    return dashboard.top_element(base.sales_mart(raw), start, end)
 
 
 def most_frequent_branch(spark: SparkSession, data_dir: str) -> DataFrame:
