@@ -281,3 +281,17 @@ def top_products_by_branch(mart: DataFrame, n: int = 10, best: bool = True) -> D
     units = F.col("units").desc() if best else F.col("units").asc()
     top = top_k_per_group(per, ["branch"], [units, F.col("product_id").asc()], n, salt_col="product_id")
     return top.select("branch", "rank", "product_id", "units")
+
+
+def period_units_by_element(window: DataFrame, level: str = "product_id", frequency: str = "weekly",
+                            branch: str | None = None) -> DataFrame:
+    """Units per element and week (Monday start) or calendar month, for the
+    weekly and monthly views of the sales chart."""
+    if frequency == "weekly":
+        period = F.to_date(F.date_trunc("week", "date"))
+    elif frequency == "monthly":
+        period = F.trunc("date", "month")
+    else:
+        raise ValueError("frequency must be 'weekly' or 'monthly'")
+    return (for_branch(window, branch).groupBy(F.col(level).alias("element"), period.alias("period_start"))
+            .agg(F.sum("quantity").cast("bigint").alias("units")))

@@ -471,3 +471,11 @@ def legacy_backup_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the backup tables into the raw layer; one row per table with its count."""
     from stockpulse.plans import jobs
     return jobs.legacy_backup_import(spark, data_dir)
+
+
+def period_units_by_element(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END,
+                            level: str = "product_id", frequency: str = "weekly",
+                            branch: str | None = None) -> DataFrame:
+    """Weekly or monthly units per product or category in a window (sales chart)."""
+    return dashboard.period_units_by_element(base.sales_mart(Raw(spark, data_dir), start, end), level, frequency,
+                                             branch)
