@@ -83,6 +83,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF
     quality.assert_required_columns(quality.required_columns(spark, stored))
     require_inputs(raw)
 
+    wh.replace("invoice_quarantine", sales.quarantine_invoices(raw.invoice_lines))
     wh.replace("staging_rates", base.clean_rates(raw, as_of))
     wh.replace("categories", dimensions.category_dimension(raw.category_catalog))
     wh.replace("products", dimensions.product_dimension(raw.product_catalog, raw.category_catalog))
@@ -187,3 +188,59 @@ def append_dataset_profiles(spark: SparkSession, data_dir: str, as_of=base.DEFAU
     a = as_date(as_of)
     rows = series.series_rows(base.sales_mart(base.Raw(spark, data_dir), a - dt.timedelta(days=730), a))
     wh.append("dataset_profiles", series.dataset_profile(rows, a))
+
+
+def quarantine_invoices_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> None:
+    """Write the invoice lines whose date text does not read to their own table."""
+    wh = warehouse or default_warehouse(spark, data_dir)
+    wh.replace("invoice_quarantine", sales.quarantine_invoices(base.Raw(spark, data_dir).invoice_lines))
+
+
+def rate_append_job(spark: SparkSession, data_dir: str, as_of, fetched: float | None = None,
+                    warehouse: Warehouse | None = None) -> None:
+    """Upsert today's fetched (or imputed) rate into the extracted-rates table.
+
+    The warehouse copy is the table of record once it exists; the raw table
+    seeds it on the first run.
+    """
+    from stockpulse.operators import rates as rate_ops
+    raw = base.Raw(spark, data_dir)
+    wh = warehouse or default_warehouse(spark, data_dir)
+    current = wh.read("rates_extracted", RAW_SCHEMAS["rates_extracted"])
+    if current.isEmpty():
+        current = raw.rates_extracted
+    wh.replace("rates_extracted", rate_ops.append_daily_rate(current, as_of, fetched))
+
+
+def purge_history_job(spark: SparkSession, data_dir: str, cut, warehouse: Warehouse | None = None) -> None:
+    """Store the stock history without the documents of the faulty run."""
+    raw = base.Raw(spark, data_dir)
+    wh = warehouse or default_warehouse(spark, data_dir)
+    wh.replace("existence_history", inventory.purge(raw.existence_history, raw.existence_snapshot, cut))
+
+
+def dashboard_views(spark: SparkSession, data_dir: str, start=base.WINDOW_START, end=base.WINDOW_END,
+                    level: str = "product_id", branch: str | None = None) -> dict[str, DataFrame]:
+    """Every dashboard table of one window from a single enriched window.
+
+    The window rows are persisted (memory, spilling to disk) so the metrics
+    share one computation; call ``unpersist()`` on ``views['sales_window']``
+    when done.
+    """
+    from pyspark import StorageLevel
+    from stockpulse.operators import dashboard
+    raw = base.Raw(spark, data_dir)
+    window = base.sales_window(raw, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+    return {
+        "sales_window": window,
+        "daily_units_by_element": dashboard.daily_units_by_element(window, level, branch),
+        "daily_trend": dashboard.daily_trend(window, start, level, branch),
+        "abc_classes": dashboard.abc_classes(window, level, branch),
+        "top_n_daily_pairs": dashboard.top_n_daily_pairs(window, level),
+        "iqr_outliers": dashboard.iqr_outliers(window),
+        "state_sales_totals": dashboard.state_sales_totals(window, raw.branch_states),
+        "element_summary": dashboard.element_summary(window, level, branch),
+        "element_card": dashboard.element_card(window),
+        "quantity_histogram": dashboard.quantity_histogram(window, branch),
+        "period_units_by_element": dashboard.period_units_by_element(window, level, "weekly", branch),
+    }
