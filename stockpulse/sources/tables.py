@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -54,3 +55,49 @@ def upsert(existing: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
         cond = c if cond is None else cond & c
     kept = existing.join(new.select(*keys), cond, "left_anti")
     return kept.unionByName(new)
+
+
+PART = "part_month"
+
+
+def _stored(schema) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(PART, T.DateType())])
+
+
+def read_partitioned(spark: SparkSession, root: str, schema) -> DataFrame:
+    """A month-partitioned table; an empty frame when it was never written."""
+    try:
+        return spark.read.schema(_stored(schema)).parquet(root).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def upsert_partitions(spark: SparkSession, root: str, new: DataFrame, schema, keys: list[str], tag: str,
+                      merge=None, date_col: str = "date") -> None:
+    """Merge ``new`` into the table at ``root`` rewriting only the months it
+    touches.
+
+    Tables are partitioned by the month of ``date_col``; the touched months
+    are at most those of the batch's date window.  Rows of those months are
+    merged with ``merge(existing, new)`` (default: new rows replace rows of
+    equal key), written to a staging folder named by ``tag`` (cutting the
+    lineage, so the table is never read and overwritten in one plan) and
+    swapped in with a dynamic partition overwrite.  Re-running the same step
+    gives the same partitions, so a retry neither loses nor repeats rows.
+    """
+    new = new.select(*schema.fieldNames())
+    months = [r[0] for r in new.select(F.trunc(date_col, "month")).distinct().collect()]
+    if not months:
+        return
+    stored = _stored(schema)
+    try:
+        existing = (spark.read.schema(stored).parquet(root).where(F.col(PART).isin(months))
+                    .select(*schema.fieldNames()))
+    except AnalysisException:
+        existing = spark.createDataFrame([], schema)
+    merged = merge(existing, new) if merge is not None else upsert(existing, new, keys)
+    staging = f"{root.rstrip('/')}_staging/{tag}"
+    (merged.select(*schema.fieldNames()).withColumn(PART, F.trunc(date_col, "month"))
+     .write.mode("overwrite").parquet(staging))
+    (spark.read.schema(stored).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(root))

@@ -1,16 +1,16 @@
 """Streaming ingest of invoice lines and stock documents.
 
-Each micro-batch is merged into a keyed table version (see
-:mod:`stockpulse.sources.tables`) with the same per-key rule as the batch
-jobs: the earliest captured line per sales key, the greatest document id per
+Each micro-batch is merged into date-partitioned keyed tables, rewriting
+only the days it touches (see :func:`stockpulse.sources.tables.upsert_partitions`),
+with the same per-key rule as the batch jobs: the earliest captured line per sales key, the greatest document id per
 inventory key.  Both rules are associative, so the final tables do not
 depend on how the stream is cut into batches.  Lateness is a property of
 each line (captured more than 30 days after its invoice time), not of the
 batch, for the same reason; late lines are counted per event date.
 
 Progress lives in the checkpoint folder; a restarted query re-runs its last
-unfinished batch, which rewrites the same version, so rows are neither lost
-nor repeated.
+unfinished batch, whose merge gives the same partitions again, so rows are
+neither lost nor repeated.
 """
 
 from __future__ import annotations
@@ -79,21 +79,22 @@ def run_sales_stream(spark: SparkSession, data_dir: str, rates_as_of=dt.date(202
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         batch = batch.persist()
-        previous = tables.read_version(s, f"{root}/sales", batch_id - 1, SALES_STORED)
         candidates = clean_stream_lines(batch, products, day_rates)
-        merged = sales.one_row_per_key(previous.unionByName(candidates), keep_capture=True)
-        tables.write_version(merged, f"{root}/sales", batch_id)
+        tables.upsert_partitions(
+            s, f"{root}/sales", candidates, SALES_STORED, SALES_KEY, f"batch-{batch_id}",
+            merge=lambda existing, new: sales.one_row_per_key(existing.unionByName(new), keep_capture=True))
         _, late = eligible_lines(batch)
-        prev_late = tables.read_version(s, f"{root}/late", batch_id - 1, _schema(s, LATE_SCHEMA))
-        late_all = prev_late.unionByName(late).groupBy("date").agg(F.sum("late_lines").cast("bigint").alias("late_lines"))
-        tables.write_version(late_all, f"{root}/late", batch_id)
-        changed = candidates.select("product_id", "date").distinct()
-        prev_daily = tables.read_version(s, f"{root}/daily", batch_id - 1, _schema(s, DAILY_SCHEMA))
-        current = tables.read_version(s, f"{root}/sales", batch_id, SALES_STORED)
-        fresh = (current.join(changed, ["product_id", "date"], "left_semi").groupBy("product_id", "date")
-                 .agg(F.sum("quantity").cast("bigint").alias("units")))
-        daily = prev_daily.join(changed, ["product_id", "date"], "left_anti").unionByName(fresh)
-        tables.write_version(daily, f"{root}/daily", batch_id)
+        tables.upsert_partitions(
+            s, f"{root}/late", late, _schema(s, LATE_SCHEMA), ["date"], f"batch-{batch_id}",
+            merge=lambda existing, new: existing.unionByName(new).groupBy("date").agg(
+                F.sum("late_lines").cast("bigint").alias("late_lines")))
+        # months whose sales changed: recount their days from the stored sales rows
+        stored = tables.read_partitioned(s, f"{root}/sales", SALES_STORED)
+        changed = candidates.select(F.trunc("date", "month").alias("_m")).distinct()
+        fresh = (stored.join(changed, F.trunc(stored["date"], "month") == changed["_m"], "left_semi")
+                 .groupBy("product_id", "date").agg(F.sum("quantity").cast("bigint").alias("units")))
+        tables.upsert_partitions(s, f"{root}/daily", fresh, _schema(s, DAILY_SCHEMA), ["product_id", "date"],
+                                 f"batch-{batch_id}", merge=lambda existing, new: new)
         batch.unpersist()
 
     reader = spark.readStream.schema(RAW_SCHEMAS["invoice_lines"])
@@ -117,14 +118,16 @@ def run_inventory_stream(spark: SparkSession, data_dir: str, max_files_per_trigg
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        previous = tables.read_version(s, f"{root}/inventory", batch_id - 1, INVENTORY_STORED)
         docs = inventory.with_capture_date(batch).where(F.col("date").isNotNull())
         entries = inventory.unfold(docs, storages).select("product_id", "date", "stock", "storage_id", "_id")
-        both = previous.unionByName(entries)
-        best = both.groupBy(*INVENTORY_KEY).agg(F.max(F.struct("_id", "stock")).alias("_b"))
-        merged = best.select("product_id", "date", F.col("_b.stock").alias("stock"), "storage_id",
-                             F.col("_b._id").alias("_id"))
-        tables.write_version(merged, f"{root}/inventory", batch_id)
+
+        def greatest_id(existing: DataFrame, new: DataFrame) -> DataFrame:
+            best = existing.unionByName(new).groupBy(*INVENTORY_KEY).agg(F.max(F.struct("_id", "stock")).alias("_b"))
+            return best.select("product_id", "date", F.col("_b.stock").alias("stock"), "storage_id",
+                               F.col("_b._id").alias("_id"))
+
+        tables.upsert_partitions(s, f"{root}/inventory", entries, INVENTORY_STORED, INVENTORY_KEY,
+                                 f"batch-{batch_id}", merge=greatest_id)
 
     reader = spark.readStream.schema(RAW_SCHEMAS["existence_history"])
     if max_files_per_trigger:
@@ -136,17 +139,17 @@ def run_inventory_stream(spark: SparkSession, data_dir: str, max_files_per_trigg
 
 
 def stream_sales_table(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_latest(spark, f"{root}/sales", SALES_STORED).select(*SALES_SCHEMA.fieldNames())
+    return tables.read_partitioned(spark, f"{root}/sales", SALES_STORED).select(*SALES_SCHEMA.fieldNames())
 
 
 def stream_daily_table(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_latest(spark, f"{root}/daily", _schema(spark, DAILY_SCHEMA))
+    return tables.read_partitioned(spark, f"{root}/daily", _schema(spark, DAILY_SCHEMA))
 
 
 def stream_late_table(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_latest(spark, f"{root}/late", _schema(spark, LATE_SCHEMA))
+    return tables.read_partitioned(spark, f"{root}/late", _schema(spark, LATE_SCHEMA))
 
 
 def stream_inventory_table(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_latest(spark, f"{root}/inventory", INVENTORY_STORED).select(
+    return tables.read_partitioned(spark, f"{root}/inventory", INVENTORY_STORED).select(
         "product_id", "date", "stock", "storage_id")
