@@ -1,9 +1,12 @@
 """Jobs with side effects: the nightly refresh, backfills and one-off imports.
 
 Tables live in a warehouse folder (by default under the session's shared
-checkpoint folder) as numbered versions (:mod:`stockpulse.sources.tables`).
-Upserts replace rows of equal key, so replaying a stopped run writes the same
-rows again instead of duplicating them.
+checkpoint folder).  Fact tables (sales, inventory and their marts) are
+partitioned by month and an upsert rewrites only the months it touches;
+small tables (rates, dimensions, captures) are written as numbered versions
+(:mod:`stockpulse.sources.tables`).  Upserts replace rows of equal key, so
+replaying a stopped run writes the same rows again instead of duplicating
+them.
 """
 
 from __future__ import annotations
@@ -54,6 +57,14 @@ class Warehouse:
         existing = self.read(name, df.schema)
         tables.write_version(tables.upsert(existing, df, keys), self.path(name), self._next(name))
 
+    def upsert_facts(self, name: str, df: DataFrame, keys: list[str], tag: str) -> None:
+        """Keyed upsert into a month-partitioned fact table, rewriting only
+        the months ``df`` touches."""
+        tables.upsert_partitions(self.spark, self.path(name), df, df.schema, keys, tag)
+
+    def read_facts(self, name: str, schema) -> DataFrame:
+        return tables.read_partitioned(self.spark, self.path(name), schema)
+
     def append(self, name: str, df: DataFrame) -> None:
         existing = self.read(name, df.schema)
         tables.write_version(existing.unionByName(df), self.path(name), self._next(name))
@@ -93,10 +104,11 @@ def nightly_refresh(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF
     lo, hi = base.backfill_range(as_of, base.DAILY_LOOKBACK)
     day_rates = wh.read("staging_rates", base.rates.rates_clean(raw.rates_history, raw.rates_extracted, as_of).schema)
     new_sales = sales.clean_sales(raw.invoice_lines, raw.product_catalog, day_rates, lo, hi)
-    wh.upsert("sales", new_sales, SALES_KEY)
-    fresh = wh.read("sales", new_sales.schema).where(F.col("date").between(lo, hi))
+    tag = f"refresh-{as_of.isoformat()}"
+    wh.upsert_facts("sales", new_sales, SALES_KEY, tag)
+    fresh = wh.read_facts("sales", new_sales.schema).where(F.col("date").between(lo, hi))
     mart = marts.sales_mart(fresh, raw.storage_catalog, raw.product_catalog, raw.category_catalog)
-    wh.upsert("sales_mart", mart, SALES_KEY)
+    wh.upsert_facts("sales_mart", mart, SALES_KEY, tag)
 
     captured = inventory.capture_documents(raw.existence_snapshot, as_of)
     history = raw.existence_history.unionByName(wh.read("stock_captures", captured.schema))
@@ -105,11 +117,11 @@ def nightly_refresh(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF
     history = raw.existence_history.unionByName(wh.read("stock_captures", captured.schema))
     ilo, ihi = base.backfill_range(as_of, base.INVENTORY_LOOKBACK)
     rows = inventory.inventory_rows(history, raw.storage_catalog, ilo, ihi)
-    wh.upsert("inventory", rows, INVENTORY_KEY)
-    fresh_inv = wh.read("inventory", rows.schema).where(F.col("date").between(ilo, ihi))
-    wh.upsert("inventory_mart", marts.inventory_mart(fresh_inv, raw.storage_catalog, raw.product_catalog,
-                                                     raw.category_catalog), INVENTORY_KEY)
-    out = wh.read("sales_mart", mart.schema).where(F.col("date").between(lo, hi))
+    wh.upsert_facts("inventory", rows, INVENTORY_KEY, tag)
+    fresh_inv = wh.read_facts("inventory", rows.schema).where(F.col("date").between(ilo, ihi))
+    wh.upsert_facts("inventory_mart", marts.inventory_mart(fresh_inv, raw.storage_catalog, raw.product_catalog,
+                                                           raw.category_catalog), INVENTORY_KEY, tag)
+    out = wh.read_facts("sales_mart", mart.schema).where(F.col("date").between(lo, hi))
     return out.select(*SALES_MART_COLUMNS)
 
 
@@ -120,10 +132,11 @@ def sales_backfill_job(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS
     wh = warehouse or default_warehouse(spark, data_dir)
     lo, hi = base.backfill_range(as_of, lookback)
     clean = base.clean_sales(raw, lo, hi)
-    wh.upsert("sales", clean, SALES_KEY)
-    stored = wh.read("sales", clean.schema).where(F.col("date").between(lo, hi))
-    wh.upsert("sales_mart", marts.sales_mart(stored, raw.storage_catalog, raw.product_catalog,
-                                             raw.category_catalog), SALES_KEY)
+    tag = f"backfill-{as_date(as_of).isoformat()}-{lookback}"
+    wh.upsert_facts("sales", clean, SALES_KEY, tag)
+    stored = wh.read_facts("sales", clean.schema).where(F.col("date").between(lo, hi))
+    wh.upsert_facts("sales_mart", marts.sales_mart(stored, raw.storage_catalog, raw.product_catalog,
+                                                   raw.category_catalog), SALES_KEY, tag)
 
 
 def export_series_datasets(spark: SparkSession, data_dir: str, out: str, start=dt.date(2021, 1, 1),
@@ -175,10 +188,11 @@ def inventory_backfill_job(spark: SparkSession, data_dir: str, as_of=base.DEFAUL
     wh = warehouse or default_warehouse(spark, data_dir)
     lo, hi = base.backfill_range(as_of, lookback)
     rows = base.inventory_rows(raw, lo, hi)
-    wh.upsert("inventory", rows, INVENTORY_KEY)
-    stored = wh.read("inventory", rows.schema).where(F.col("date").between(lo, hi))
-    wh.upsert("inventory_mart", marts.inventory_mart(stored, raw.storage_catalog, raw.product_catalog,
-                                                     raw.category_catalog), INVENTORY_KEY)
+    tag = f"backfill-{as_date(as_of).isoformat()}-{lookback}"
+    wh.upsert_facts("inventory", rows, INVENTORY_KEY, tag)
+    stored = wh.read_facts("inventory", rows.schema).where(F.col("date").between(lo, hi))
+    wh.upsert_facts("inventory_mart", marts.inventory_mart(stored, raw.storage_catalog, raw.product_catalog,
+                                                           raw.category_catalog), INVENTORY_KEY, tag)
 
 
 def append_dataset_profiles(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF,

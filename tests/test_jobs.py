@@ -20,7 +20,7 @@ def test_nightly_refresh_is_idempotent(spark, sf0001):
     assert first == second
     expected = queries.sales_mart_build(spark, sf0001).where("date between date'2025-12-01' and date'2025-12-31'")
     assert_same(first, rows_of_spark(expected))
-    assert wh.read("sales", SALES_SCHEMA).count() == queries.sales_ingest(spark, sf0001).count()
+    assert wh.read_facts("sales", SALES_SCHEMA).count() == queries.sales_ingest(spark, sf0001).count()
     quarantined = wh.read("invoice_quarantine", queries.invoice_quarantine(spark, sf0001).schema)
     assert quarantined.count() == queries.invoice_quarantine(spark, sf0001).count()
 
@@ -29,7 +29,7 @@ def test_backfill_restart_has_no_duplicates(spark, sf0001):
     wh = warehouse(spark)
     jobs.sales_backfill_job(spark, sf0001, warehouse=wh)
     jobs.sales_backfill_job(spark, sf0001, warehouse=wh)
-    stored = wh.read("sales", SALES_SCHEMA)
+    stored = wh.read_facts("sales", SALES_SCHEMA)
     assert_same(rows_of_spark(stored), rows_of_spark(queries.sales_backfill(spark, sf0001)))
 
 
