@@ -38,12 +38,3 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound_by:
     switch at run time).
     """
     return F.broadcast(df) if is_small(df if bound_by is None else bound_by, max_rows) else df
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Join condition on ``keys`` where nulls equal nulls."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

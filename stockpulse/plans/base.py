@@ -87,9 +87,3 @@ def inventory_mart(raw: Raw, start=None, end=None, as_of=DEFAULT_AS_OF) -> DataF
     lo, hi = clip(backfill_range(as_of, INVENTORY_BACKFILL_LOOKBACK), start, end)
     return marts.inventory_mart(inventory_rows(raw, lo, hi), raw.storage_catalog, raw.product_catalog,
                                 raw.category_catalog)
-
-
-def element_column(level: str) -> F.Column:
-    if level not in ("product_id", "category"):
-        raise ValueError("level must be 'product_id' or 'category'")
-    return F.col(level)
