@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -34,7 +34,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+    # floats are ordered by a rounded text so last-digit noise does not reorder rows
+    return tuple((x is None, str(type(x).__name__), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def rows_of_spark(df):
