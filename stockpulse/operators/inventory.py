@@ -128,14 +128,26 @@ def densify(rows: DataFrame, storages: DataFrame, start, end) -> DataFrame:
 
 # --- stock metrics over an inventory window --------------------------------
 
+# Pick lists longer than this are joined as a table instead of an IN list.
+MAX_INLINE_ELEMENTS = 1000
+
 def inventory_window(mart: DataFrame, branch_states: DataFrame, start, end, branch: str | None = None,
                      elements: list[str] | None = None) -> DataFrame:
     rows = mart.where(F.col("date").between(as_date(start), as_date(end)))
     if branch is not None:
         rows = rows.where(F.col("branch") == branch)
     if elements is not None:
-        rows = rows.where(F.col("product_id").isin(elements) | F.col("category").isin(elements)) \
-            if elements else rows.limit(0)
+        if not elements:
+            rows = rows.limit(0)
+        elif len(elements) <= MAX_INLINE_ELEMENTS:
+            rows = rows.where(F.col("product_id").isin(elements) | F.col("category").isin(elements))
+        else:
+            # a long pick list travels as a small table joined by semi joins, not as a literal list
+            picked = rows.sparkSession.createDataFrame([(e,) for e in elements], "_e string")
+            by_product = rows.join(F.broadcast(picked), rows["product_id"] == picked["_e"], "left_semi")
+            by_category = rows.join(F.broadcast(picked), rows["category"] == picked["_e"], "left_semi")
+            rows = by_product.unionByName(by_category.join(F.broadcast(picked), by_category["product_id"] == picked["_e"],
+                                                           "left_anti"))
     return with_state(rows, branch_states)
 
 

@@ -65,6 +65,13 @@ class Warehouse:
     def read_facts(self, name: str, schema) -> DataFrame:
         return tables.read_partitioned(self.spark, self.path(name), schema)
 
+    def load_once(self, name: str, df: DataFrame) -> bool:
+        """Write ``df`` unless the table already holds a row; True when written."""
+        if not self.read(name, df.schema).isEmpty():
+            return False
+        self.replace(name, df)
+        return True
+
     def append(self, name: str, df: DataFrame) -> None:
         existing = self.read(name, df.schema)
         tables.write_version(existing.unionByName(df), self.path(name), self._next(name))
@@ -75,10 +82,21 @@ def default_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, f"{shared_dir(spark)}/warehouse-{tag}")
 
 
+def require_non_empty(df: DataFrame, name: str, policy: str = "stop") -> bool:
+    """Whether ``df`` has rows; with policy ``stop`` an empty input raises,
+    with ``skip`` the caller leaves the step out."""
+    if policy not in ("stop", "skip"):
+        raise ValueError("policy must be 'stop' or 'skip'")
+    if df.isEmpty():
+        if policy == "stop":
+            raise EmptyInput(f"required input {name} is empty")
+        return False
+    return True
+
+
 def require_inputs(raw: base.Raw, names=REQUIRED_INPUTS) -> None:
     for name in names:
-        if getattr(raw, name).isEmpty():
-            raise EmptyInput(f"required input {name} is empty")
+        require_non_empty(getattr(raw, name), name, "stop")
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF,

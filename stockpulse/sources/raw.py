@@ -42,3 +42,22 @@ def read_files(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def empty(spark: SparkSession, schema) -> DataFrame:
     """A typed empty frame, for a missing optional input."""
     return spark.createDataFrame([], schema)
+
+
+CORRUPT = "_corrupt_record"
+
+
+def read_documents(spark: SparkSession, path: str, schema) -> tuple[DataFrame, DataFrame]:
+    """Read JSON documents (one per line) with ``schema``: returns the
+    readable documents and a quarantine of the malformed lines (raw text in
+    ``_corrupt_record``), so one bad line never stops a load."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+    docs = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT).json(path))
+    docs = docs.cache()
+    good = docs.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    bad = docs.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
+    return good, bad
