@@ -22,11 +22,17 @@ DEFAULT_ORDER = (2, 1, 1)
 
 
 def evaluate_split(rows: DataFrame, start, window: int, horizon: int, order=DEFAULT_ORDER,
-                   accept_rmse: float = ACCEPT_RMSE) -> DataFrame:
+                   accept_rmse: float = ACCEPT_RMSE, frequency: str = "daily") -> DataFrame:
     """Per series: fit on the W training days, forecast H days, score the
-    forecast against the test days; ``accepted`` when rmse <= accept_rmse."""
+    forecast against the test days; ``accepted`` when rmse <= accept_rmse.
+    With a weekly or monthly ``frequency`` the target on a sale day is that
+    period's total (see :func:`series.period_target`)."""
     start = as_date(start)
     split = series.train_test(rows, start, window, horizon)
+    if frequency != "daily":
+        end = start + dt.timedelta(days=window + horizon - 1)
+        target = series.period_target(rows, start, end, frequency)
+        split = split.drop("y").join(target, [*series.SERIES, "date"])
     train_end = start + dt.timedelta(days=window - 1)
     p, d, q = order
     fc = arima.arima_per_series(split, series.SERIES, train_end, horizon, p, d, q, echo_known=False)

@@ -443,11 +443,20 @@ def arima_forecast(spark: SparkSession, data_dir: str, start=SERIES_START, windo
 
 
 def forecast_evaluation(spark: SparkSession, data_dir: str, start=SERIES_START, window: int = 180,
-                        horizon: int = 30, p: int = 2, d: int = 1, q: int = 1) -> DataFrame:
-    """Per series test scores of the ARIMA forecast and the rmse <= 3 gate."""
+                        horizon: int = 30, p: int = 2, d: int = 1, q: int = 1, config=None) -> DataFrame:
+    """Per series test scores of the ARIMA forecast and the rmse <= 3 gate.
+
+    ``config`` (an :class:`~stockpulse.plans.config.ExperimentConfig`) overrides
+    the start, window, horizon, order and target frequency.
+    """
+    frequency = "daily"
+    if config is not None:
+        start, window, horizon, (p, d, q), frequency = (config.start, config.window, config.horizon, config.order,
+                                                        config.frequency)
     s = as_date(start)
     e = s + dt.timedelta(days=window + horizon - 1)
-    return evaluation.evaluate_split(_series(Raw(spark, data_dir), s, e), s, window, horizon, (p, d, q))
+    return evaluation.evaluate_split(_series(Raw(spark, data_dir), s, e), s, window, horizon, (p, d, q),
+                                     frequency=frequency)
 
 
 def rolling_origin_evaluation(spark: SparkSession, data_dir: str, first_start=dt.date(2021, 1, 1),

@@ -75,3 +75,10 @@ def test_long_pick_list_equals_short_one(spark, sf001):
     short = queries.inventory_window(spark, sf001, elements=products).count()
     long = queries.inventory_window(spark, sf001, elements=products + filler).count()
     assert short == long and short > 0
+
+
+def test_evaluation_with_monthly_target(spark, sf001):
+    cfg = ExperimentConfig(start="2025-01-01", end="2025-12-31", window=90, horizon=30, frequency="monthly",
+                           order=(1, 1, 1))
+    out = queries.forecast_evaluation(spark, sf001, config=cfg).collect()
+    assert out and all(r.n == 30 and r.rmse >= 0 and r.accepted == (r.rmse <= 3) for r in out)
