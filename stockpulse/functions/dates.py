@@ -71,3 +71,14 @@ def iso_week(col: str | Column) -> Column:
 def days_in_month(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.dayofmonth(F.last_day(c))
+
+
+def default_window(as_of: dt.date) -> tuple[dt.date, dt.date]:
+    """Default reporting window ending ``as_of``: before the 15th it starts on
+    the 15th of the previous month (December of the previous year in
+    January), otherwise on the 1st of the month."""
+    as_of = as_date(as_of)
+    if as_of.day < 15:
+        year, month = (as_of.year - 1, 12) if as_of.month == 1 else (as_of.year, as_of.month - 1)
+        return dt.date(year, month, 15), as_of
+    return as_of.replace(day=1), as_of

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.dates import as_date
@@ -295,3 +297,52 @@ def period_units_by_element(window: DataFrame, level: str = "product_id", freque
         raise ValueError("frequency must be 'weekly' or 'monthly'")
     return (for_branch(window, branch).groupBy(F.col(level).alias("element"), period.alias("period_start"))
             .agg(F.sum("quantity").cast("bigint").alias("units")))
+
+
+@dataclass(frozen=True)
+class SalesFilter:
+    """One composed predicate for the dashboard views: date range, element
+    list (``None`` = all), branch, and whether outlier rows stay."""
+    start: dt.date | None = None
+    end: dt.date | None = None
+    level: str = "product_id"
+    elements: tuple[str, ...] | None = None
+    branch: str | None = None
+    include_outliers: bool = True
+
+    def predicate(self) -> Column:
+        cond = F.lit(True)
+        if self.start is not None:
+            cond = cond & (F.col("date") >= F.lit(as_date(self.start)))
+        if self.end is not None:
+            cond = cond & (F.col("date") <= F.lit(as_date(self.end)))
+        if self.elements is not None:
+            cond = cond & F.col(self.level).isin(list(self.elements))
+        if not self.include_outliers:
+            cond = cond & ~F.col("is_outlier")
+        if self.branch is not None:
+            cond = cond & (F.col("branch") == self.branch)
+        return cond
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.predicate())
+
+
+def filter_period(rows: DataFrame, dates=None, **column_items) -> DataFrame:
+    """Rows whose date is in ``dates`` (when given) and whose columns hold one
+    of the listed items, e.g. ``filter_period(df, category=["Redes"])``."""
+    for column in column_items:
+        if column not in rows.columns:
+            raise ValueError(f"no column {column!r} to filter on")
+    if dates is not None:
+        picked = rows.sparkSession.createDataFrame([(as_date(d),) for d in dates], "date date")
+        rows = rows.join(F.broadcast(picked), "date", "left_semi")
+    for column, items in column_items.items():
+        rows = rows.where(F.col(column).isin(list(items)))
+    return rows
+
+
+def next_dataset_id(ids: DataFrame, column: str = "dataset_id") -> Column:
+    """Scalar column: 1 + the largest trailing number of ``<name>_<n>`` ids, or 1."""
+    n = F.element_at(F.split(F.col(column), "_"), -1).try_cast("int")
+    return F.coalesce(ids.agg(F.max(n)).scalar() + 1, F.lit(1))

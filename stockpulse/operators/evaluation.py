@@ -119,3 +119,29 @@ def _arima_windows(dense: DataFrame, keys: list[str], window: int, horizon: int,
 
     schema = "window_start date, branch string, product_id string, step int, value double"
     return dense.groupBy(*keys).applyInPandas(one, schema)
+
+
+# Forecast models by name: each maps (series rows, clients, settings) to
+# one prediction row per series.
+def _heuristic(rows: DataFrame, clients: DataFrame, **_) -> DataFrame:
+    return forecast.heuristic_forecast(rows, clients)
+
+
+def _arima(rows: DataFrame, clients: DataFrame, start=None, window: int = 180, horizon: int = 30,
+           order=DEFAULT_ORDER, **_) -> DataFrame:
+    start = as_date(start)
+    train_end = start + dt.timedelta(days=window - 1)
+    dense = series.dense_daily(rows, start, train_end)
+    p, d, q = order
+    return arima.arima_per_series(dense, series.SERIES, train_end, horizon, p, d, q, echo_known=False)
+
+
+MODELS = {"heuristic": _heuristic, "arima": _arima}
+
+
+def model(name: str):
+    """The forecast function registered under ``name``."""
+    try:
+        return MODELS[name.lower()]
+    except KeyError:
+        raise ValueError(f"unknown model {name!r}; known: {sorted(MODELS)}") from None

@@ -8,6 +8,7 @@ Files or folders work the same; Spark lists them and splits them by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from stockpulse.schemas import RAW_SCHEMAS
 from stockpulse.session import configure
@@ -17,10 +18,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` with its documented schema (no inference)."""
+def read_raw(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
+    """Read raw table ``name`` with its documented schema (no inference).
+
+    With ``missing_ok`` a table that does not exist yet reads as an empty
+    frame of the same schema (first runs of incremental jobs).
+    """
     configure(spark)
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    try:
+        return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    except AnalysisException:
+        if missing_ok:
+            return empty(spark, RAW_SCHEMAS[name])
+        raise
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +71,21 @@ def read_documents(spark: SparkSession, path: str, schema) -> tuple[DataFrame, D
     good = docs.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
     bad = docs.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
     return good, bad
+
+
+def read_series_dataset(spark: SparkSession, path: str, branch: str | None = None, product_id: str | None = None,
+                        dates=None) -> DataFrame:
+    """Read the exported per-series dataset: the branch filter prunes
+    partition folders, the product filter row groups, and a date list is
+    applied as a semi join with a small table of dates."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(path)
+    if branch is not None:
+        df = df.where(F.col("branch") == branch)
+    if product_id is not None:
+        df = df.where(F.col("product_id") == product_id)
+    if dates is not None:
+        picked = spark.createDataFrame([(d,) for d in dates], "date date")
+        df = df.join(F.broadcast(picked), "date", "left_semi")
+    return df

@@ -48,7 +48,10 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
 
 def upsert(existing: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """``existing`` with the rows of ``new`` replacing those of equal key
-    (nulls equal).  The new rows must already be one per key."""
+    (nulls equal).  The new rows must already be one per key; a table whose
+    every column is a key has nothing to update and is refused."""
+    if set(keys) >= set(new.columns):
+        raise ValueError("an upsert needs at least one column outside the key")
     cond = None
     for k in keys:
         c = existing[k].eqNullSafe(new[k])
