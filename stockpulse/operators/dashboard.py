@@ -346,3 +346,29 @@ def next_dataset_id(ids: DataFrame, column: str = "dataset_id") -> Column:
     """Scalar column: 1 + the largest trailing number of ``<name>_<n>`` ids, or 1."""
     n = F.element_at(F.split(F.col(column), "_"), -1).try_cast("int")
     return F.coalesce(ids.agg(F.max(n)).scalar() + 1, F.lit(1))
+
+
+def interpolate_daily(daily: DataFrame, start, end, keys: list[str] = ("element",), value: str = "units") -> DataFrame:
+    """Daily values on every day of [start, end] per key, missing days filled
+    by linear interpolation between the nearest known days; days after the
+    last known one keep its value, days before the first stay null.
+
+    Windows run over one key's calendar (a row per day of the period).
+    """
+    start, end = as_date(start), as_date(end)
+    keys = list(keys)
+    known = daily.select(*keys, "date", F.col(value).cast("double").alias("_v"))
+    grid = known.select(*keys).distinct().select(*keys, F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
+    full = grid.join(known, [*keys, "date"], "left").withColumn(
+        "_d", F.when(F.col("_v").isNotNull(), F.col("date")))
+    before = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(*keys).orderBy("date").rowsBetween(0, Window.unboundedFollowing)
+    pv, pd_ = F.last("_v", ignorenulls=True).over(before), F.last("_d", ignorenulls=True).over(before)
+    nv, nd = F.first("_v", ignorenulls=True).over(after), F.first("_d", ignorenulls=True).over(after)
+    filled = full.select(*keys, "date", "_v", pv.alias("_pv"), pd_.alias("_pd"), nv.alias("_nv"), nd.alias("_nd"))
+    span = F.datediff("_nd", "_pd")
+    line = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * F.datediff("date", "_pd") / span
+    out = (F.when(F.col("_v").isNotNull(), F.col("_v"))
+           .when(F.col("_pv").isNotNull() & F.col("_nv").isNotNull(), line)
+           .when(F.col("_pv").isNotNull(), F.col("_pv")))
+    return filled.select(*keys, "date", out.alias(value))

@@ -68,3 +68,17 @@ def test_model_registry():
     assert evaluation.model("ARIMA") is evaluation.MODELS["arima"]
     with pytest.raises(ValueError):
         evaluation.model("xgboost")
+
+
+def test_interpolation_matches_pandas(spark):
+    import pandas as pd
+    rows = [("a", dt.date(2025, 1, 2), 4), ("a", dt.date(2025, 1, 5), 10), ("a", dt.date(2025, 1, 6), 1),
+            ("b", dt.date(2025, 1, 4), 7)]
+    df = spark.createDataFrame(rows, "element string, date date, units long")
+    got = {(r.element, r.date): r.units for r in dashboard.interpolate_daily(df, "2025-01-01", "2025-01-08").collect()}
+    for element in ("a", "b"):
+        s = pd.Series({d: float(u) for e, d, u in rows if e == element})
+        s = s.reindex([dt.date(2025, 1, i) for i in range(1, 9)]).interpolate("linear")
+        for d, v in s.items():
+            g = got[(element, d)]
+            assert (g is None and pd.isna(v)) or abs(g - v) < 1e-9
