@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.dates import as_date
 from stockpulse.operators import dashboard, inventory, marts, rates, sales
+from stockpulse.schemas import SALES_SCHEMA
 from stockpulse.sources.raw import read_raw
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -57,16 +58,11 @@ def clean_sales(raw: Raw, date_from, date_to) -> DataFrame:
     """Clean sales dated in [date_from, date_to] (rates up to date_to)."""
     date_from, date_to = as_date(date_from), as_date(date_to)
     if date_from > date_to:
-        return raw.spark.createDataFrame([], sales_schema())
+        return raw.spark.createDataFrame([], SALES_SCHEMA)
     day_rates = rates.rates_clean(raw.rates_history, raw.rates_extracted, date_to)
     return sales.clean_sales(raw.invoice_lines, raw.product_catalog, day_rates, date_from, date_to)
 
 
-def sales_schema():
-    from stockpulse.schemas import SALES_SCHEMA
-    return SALES_SCHEMA
-
-
 def sales_mart(raw: Raw, start=None, end=None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Sales mart rows of the backfill range, optionally restricted to [start, end]."""
     lo, hi = clip(backfill_range(as_of), start, end)
