@@ -39,18 +39,25 @@ def window_rows(mart: DataFrame, start, end) -> DataFrame:
     return mart.where(F.col("date").between(as_date(start), as_date(end)))
 
 
+def _per_product(bounds: DataFrame, products: DataFrame | None) -> DataFrame:
+    """Broadcast a one-row-per-product table when the catalog bounds it;
+    joining it back then never shuffles the rows of a hot product."""
+    return bounds if products is None else sized_broadcast(bounds, bound_by=products)
+
+
 def enrich_window(mart: DataFrame, branch_states: DataFrame, start, end,
-                  accuracy: int | None = None) -> DataFrame:
+                  accuracy: int | None = None, products: DataFrame | None = None) -> DataFrame:
     """Mart rows dated in [start, end] with state, income and ``is_outlier``.
 
     Quartiles are per product over the whole window (all branches).  They
-    are computed by a grouped aggregate and joined back, so a hot product is
-    combined map-side instead of being buffered by a window in one task.
+    are computed by a grouped aggregate (combined map-side) and joined back;
+    ``products`` (the catalog) bounds that table, so it is broadcast and a
+    hot product is never gathered in one task.
     """
     rows = window_rows(mart, start, end)
     rows = with_state(rows, branch_states).withColumn("income", F.col("price") * F.col("quantity"))
     bounds = tukey_bounds(rows, ["product_id"], accuracy=accuracy).select("product_id", "lower", "upper")
-    flagged = rows.join(bounds, "product_id", "left")
+    flagged = rows.join(_per_product(bounds, products), "product_id", "left")
     flag = (F.col("quantity") < F.col("lower")) | (F.col("quantity") > F.col("upper"))
     return flagged.withColumn("is_outlier", F.coalesce(flag, F.lit(False))).drop("lower", "upper")
 
@@ -111,11 +118,11 @@ def top_n_daily_pairs(window: DataFrame, level: str = "product_id", n: int = 5)
     return top.select("rank", "element", "units")
 
 
-def iqr_outliers(window: DataFrame, accuracy: int | None = None) -> DataFrame:
+def iqr_outliers(window: DataFrame, accuracy: int | None = None, products: DataFrame | None = None) -> DataFrame:
     """Per product: Tukey fences of quantity and the number of rows outside."""
     bounds = tukey_bounds(window, ["product_id"], accuracy=accuracy)
-    joined = window.select("product_id", "quantity").join(bounds.select("product_id", "lower", "upper"),
-                                                           "product_id")
+    joined = window.select("product_id", "quantity").join(
+        _per_product(bounds.select("product_id", "lower", "upper"), products), "product_id")
     outside = (F.col("quantity") < F.col("lower")) | (F.col("quantity") > F.col("upper"))
     counts = joined.groupBy("product_id").agg(F.count_if(outside).alias("n_outliers"))
     return bounds.join(counts, "product_id").select(

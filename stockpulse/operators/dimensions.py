@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.operators.joins import sized_broadcast
+from stockpulse.operators.joins import MAX_BROADCAST_ROWS, sized_broadcast
 
 UNKNOWN_CATEGORY_ID = 99999
 UNKNOWN_CATEGORY = "desconocido"
@@ -23,7 +23,7 @@ def category_dimension(categories: DataFrame) -> DataFrame:
 
 def product_dimension(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with a category id that names a category, else 99999."""
-    known = categories.select(F.col("category_id").alias("_cid")).distinct()
+    known = sized_broadcast(categories.select(F.col("category_id").alias("_cid")).distinct(), bound_by=categories)
     joined = products.join(known, products["category_id"] == known["_cid"], "left")
     return joined.select(
         "product_id",
@@ -55,5 +55,7 @@ def storages_by_branch(storages: DataFrame) -> DataFrame:
 def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """product_id -> category name through the product and category dimensions."""
     dims = product_dimension(products, categories)
-    cats = category_dimension(categories).select("category_id", "category")
+    # the catalog plus at most the one catch-all row
+    cats = sized_broadcast(category_dimension(categories).select("category_id", "category"),
+                           max_rows=MAX_BROADCAST_ROWS - 1, bound_by=categories)
     return dims.join(cats, "category_id", "left").select("product_id", "category")

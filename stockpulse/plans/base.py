@@ -72,7 +72,7 @@ def sales_mart(raw: Raw, start=None, end=None, as_of=DEFAULT_AS_OF) -> DataFrame
 
 def sales_window(raw: Raw, start=WINDOW_START, end=WINDOW_END, as_of=DEFAULT_AS_OF) -> DataFrame:
     mart = sales_mart(raw, start, end, as_of)
-    return dashboard.enrich_window(mart, raw.branch_states, start, end)
+    return dashboard.enrich_window(mart, raw.branch_states, start, end, products=raw.product_catalog)
 
 
 def inventory_rows(raw: Raw, date_from, date_to) -> DataFrame:

@@ -121,15 +121,14 @@ def top_n_daily_pairs(spark: SparkSession, data_dir: str, start=WINDOW_START, en
 
 def iqr_outliers(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     raw = Raw(spark, data_dir)
-    return dashboard.iqr_outliers(base.sales_mart(raw, start, end).where(
-        base.F.col("date").between(as_date(start), as_date(end))))
+    return dashboard.iqr_outliers(base.sales_mart(raw, start, end), products=raw.product_catalog)
 
 
 def approx_iqr_outliers(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END,
                         accuracy: int = 10_000) -> DataFrame:
     """As iqr_outliers with sketch quartiles (bounded memory per product)."""
     raw = Raw(spark, data_dir)
-    return dashboard.iqr_outliers(base.sales_mart(raw, start, end), accuracy=accuracy)
+    return dashboard.iqr_outliers(base.sales_mart(raw, start, end), accuracy=accuracy, products=raw.product_catalog)
 
 
 def state_sales_totals(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
