@@ -40,3 +40,17 @@ def growth_rate(current: Column, previous: Column) -> Column:
 
 def sign(col: Column) -> Column:
     return F.signum(col)
+
+
+def count_outside(rows, group: list[str], bounds, inside, value: str = "quantity"):
+    """Rows per group whose ``value`` fails ``inside(value, lower, upper)``.
+
+    The rows are first reduced to (group, value) -> count, combined
+    map-side, so a hot group arrives as a handful of distinct values; only
+    that small table meets the per-group bounds.
+    """
+    hist = rows.groupBy(*group, value).agg(F.count("*").alias("_c"))
+    joined = hist.join(bounds.select(*group, "lower", "upper"), group)
+    ok = inside(F.col(value), F.col("lower"), F.col("upper"))
+    return joined.groupBy(*group).agg(
+        F.coalesce(F.sum(F.when(~ok, F.col("_c"))), F.lit(0)).cast("bigint").alias("n_outside"))

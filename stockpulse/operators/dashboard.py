@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.dates import as_date
-from stockpulse.functions.stats import growth_rate, quartiles, tukey_lower, tukey_upper
+from stockpulse.functions.stats import count_outside, growth_rate, quartiles, tukey_lower, tukey_upper
 from stockpulse.operators.dimensions import with_state
 from stockpulse.operators.joins import sized_broadcast
 from stockpulse.operators.ranking import global_top_k, running_total, top_k_per_group
@@ -121,12 +121,10 @@ def top_n_daily_pairs(window: DataFrame, level: str = "product_id", n: int = 5)
 def iqr_outliers(window: DataFrame, accuracy: int | None = None, products: DataFrame | None = None) -> DataFrame:
     """Per product: Tukey fences of quantity and the number of rows outside."""
     bounds = tukey_bounds(window, ["product_id"], accuracy=accuracy)
-    joined = window.select("product_id", "quantity").join(
-        _per_product(bounds.select("product_id", "lower", "upper"), products), "product_id")
-    outside = (F.col("quantity") < F.col("lower")) | (F.col("quantity") > F.col("upper"))
-    counts = joined.groupBy("product_id").agg(F.count_if(outside).alias("n_outliers"))
+    counts = count_outside(window, ["product_id"], _per_product(bounds, products),
+                           lambda q, lo, hi: (q >= lo) & (q <= hi))
     return bounds.join(counts, "product_id").select(
-        "product_id", "n_rows", "q1", "q3", "lower", "upper", "n_outliers")
+        "product_id", "n_rows", "q1", "q3", "lower", "upper", F.col("n_outside").alias("n_outliers"))
 
 
 def state_totals(rows: DataFrame, branch_states: DataFrame, value: str, out: str) -> DataFrame:
@@ -232,8 +230,8 @@ def element_card(window: DataFrame) -> DataFrame:
         F.min("category").alias("category"),
     )
     day_units = window.groupBy("product_id", "date").agg(F.sum("quantity").cast("bigint").alias("day_units"))
-    pairs = (window.where(F.col("client_id").isNotNull()).select("product_id", "date", "client_id")
-             .join(day_units, ["product_id", "date"]).select("product_id", "client_id", "day_units").distinct())
+    buyers = window.where(F.col("client_id").isNotNull()).select("product_id", "date", "client_id").distinct()
+    pairs = buyers.join(day_units, ["product_id", "date"]).select("product_id", "client_id", "day_units").distinct()
     top = top_k_per_group(pairs, ["product_id"], [F.col("day_units").desc(), F.col("client_id").asc()],
                           TOP_CLIENTS, salt_col="client_id")
     joined = top.groupBy("product_id").agg(

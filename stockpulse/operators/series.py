@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpulse.functions.dates import as_date, day_range, days_in_month, iso_week, iso_year
-from stockpulse.functions.stats import quartiles, tukey_lower, tukey_upper
+from stockpulse.functions.stats import count_outside, quartiles, tukey_lower, tukey_upper
 from stockpulse.operators.joins import sized_broadcast
 
 SERIES = ["branch", "product_id"]
@@ -281,9 +281,8 @@ def dataset_profile(rows: DataFrame, as_of, days: int = 730) -> DataFrame:
         F.avg("cost").alias("avg_cost"), q.alias("_q"))
     per = per.withColumn("lower", tukey_lower(F.col("_q")[0], F.col("_q")[1])) \
         .withColumn("upper", tukey_upper(F.col("_q")[0], F.col("_q")[1]))
-    outliers = (recent.select(*SERIES, "quantity").join(per.select(*SERIES, "lower", "upper"), SERIES)
-                .groupBy(*SERIES).agg(F.count_if((F.col("quantity") < F.col("lower")) |
-                                                 (F.col("quantity") > F.col("upper"))).alias("number_of_outliers")))
+    outliers = count_outside(recent, SERIES, per, lambda q, lo, hi: (q >= lo) & (q <= hi)) \
+        .withColumnRenamed("n_outside", "number_of_outliers")
     months = (recent.groupBy(*SERIES, F.trunc("date", "month").alias("_m")).agg(F.sum("quantity").alias("_u"))
               .groupBy(*SERIES).agg(F.avg("_u").alias("month_avg_sales")))
     gap = F.when(F.col("total_sales") > 1,
