@@ -255,12 +255,14 @@ def filter_options(mart: DataFrame) -> DataFrame:
 def quantity_histogram(window: DataFrame, branch: str | None = None, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Counts of quantity in ``bins`` equal-width bins between min and max."""
     rows = for_branch(window, branch).select(F.col("quantity").cast("double").alias("q"))
-    lo = rows.agg(F.min("q")).scalar()
-    hi = rows.agg(F.max("q")).scalar()
+    # per-value counts first (combined map-side): bins are then set on a small table
+    values = rows.groupBy("q").agg(F.count("*").alias("n"))
+    stats = values.agg(F.struct(F.min("q").alias("lo"), F.max("q").alias("hi")).alias("s")).scalar()
+    lo, hi = stats["lo"], stats["hi"]
     width = (hi - lo) / F.lit(bins)
     b = F.when(width == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("q") - lo) / width), F.lit(bins - 1))).cast("int")
-    counts = rows.groupBy(b.alias("bin")).agg(F.count("*").alias("n"))
+    counts = values.groupBy(b.alias("bin")).agg(F.sum("n").alias("n"))
     grid = (rows.sparkSession.range(1)
             .select(F.explode(F.sequence(F.lit(0), F.when(width == 0, 0).otherwise(bins - 1))).alias("bin"))
             .where(lo.isNotNull()))
