@@ -79,7 +79,7 @@ class Warehouse:
 
 def default_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return Warehouse(spark, f"{shared_dir(spark)}/warehouse-{tag}")
+    return Warehouse(spark, f"{shared_dir(spark)}/warehouse/{tables.LAYOUT}/{tag}")
 
 
 def require_non_empty(df: DataFrame, name: str, policy: str = "stop") -> bool:

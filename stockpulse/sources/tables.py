@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+# Storage layout of the keyed tables; folders of another layout are never mixed in.
+LAYOUT = "layout-2"
+
 
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version}"

@@ -47,7 +47,7 @@ def stream_source(data_dir: str, name: str) -> str:
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
     """Folder of one streaming job's tables and checkpoint, per source."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/streams/{name}-{tag}"
+    return f"{shared_dir(spark)}/streams/{tables.LAYOUT}/{name}-{tag}"
 
 
 def eligible_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
