@@ -59,7 +59,8 @@ def test_document_reader_quarantines_bad_lines(spark):
 
 def test_load_once_and_empty_policy(spark):
     wh = jobs.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
-    df = spark.createDataFrame([("MORELIA", "MICH")], "branch string, state string")
+    # made-up branch and state for the test
+    df = spark.createDataFrame([("RIVERA NORTE", "VALLE ALTO")], "branch string, state string")
     assert wh.load_once("geometries", df) is True
     assert wh.load_once("geometries", df) is False
     empty = df.limit(0)

@@ -39,7 +39,8 @@ def test_filter_period(spark):
 
 
 def test_next_dataset_id(spark):
-    ids = spark.createDataFrame([("MORELIA_1",), ("MORELIA_7",), ("PUEBLA_x",)], "dataset_id string")
+    # made-up dataset ids for the test
+    ids = spark.createDataFrame([("RIVERA_1",), ("RIVERA_7",), ("VALLE_x",)], "dataset_id string")
     assert ids.select(dashboard.next_dataset_id(ids).alias("n")).first().n == 8
     empty = ids.limit(0)
     assert spark.range(1).select(dashboard.next_dataset_id(empty).alias("n")).first().n == 1
