@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockpulse.functions.dates import as_date, day_range
 from stockpulse.operators import arima, forecast, series
 from stockpulse.operators.ranking import global_top_k
+from stockpulse.session import shared_dir
 
 ACCEPT_RMSE = 3.0  # models with a test rmse above this are not kept
 DEFAULT_ORDER = (2, 1, 1)
@@ -84,6 +85,11 @@ def rolling_origin(rows: DataFrame, clients: DataFrame, first_start, last_month:
            .select(*keys, F.coalesce("truth", F.lit(0.0)).alias("truth"),
                    F.coalesce("arima", F.lit(0.0)).alias("arima"),
                    F.coalesce("heuristic", F.lit(0.0)).alias("heuristic")))
+    # One row per (series, window) holds all the fitting work; it is written to
+    # the shared checkpoint folder so the four reports (and a lost executor)
+    # never refit the models.
+    shared_dir(rows.sparkSession)
+    per = per.checkpoint(eager=True)
     ea, eh = F.abs(F.col("arima") - F.col("truth")), F.abs(F.col("heuristic") - F.col("truth"))
     periods = per.groupBy("window_start").agg(
         F.count("*").alias("n_series"),
