@@ -108,8 +108,8 @@ def nightly_refresh(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF
     as_of = as_date(as_of)
     raw = base.Raw(spark, data_dir)
     wh = warehouse or default_warehouse(spark, data_dir)
-    stored = {name: read_as_stored(spark, data_dir, name) for name in RAW_TABLES}
-    quality.assert_required_columns(quality.required_columns(spark, stored))
+    from stockpulse.plans.queries import required_columns_check
+    quality.assert_required_columns(required_columns_check(spark, data_dir))
     require_inputs(raw)
 
     wh.replace("invoice_quarantine", sales.quarantine_invoices(raw.invoice_lines))

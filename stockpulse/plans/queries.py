@@ -251,7 +251,15 @@ def _raw_tables(raw: Raw) -> dict[str, DataFrame]:
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = {name: read_as_stored(spark, data_dir, name) for name in RAW_TABLES}
+    """Documented columns and types of the raw tables against their files;
+    a missing table reports every column as absent."""
+    from pyspark.sql.utils import AnalysisException
+    stored = {}
+    for name in RAW_TABLES:
+        try:
+            stored[name] = read_as_stored(spark, data_dir, name)
+        except AnalysisException:
+            stored[name] = spark.range(0).drop("id")
     return quality.required_columns(spark, stored)
 
 

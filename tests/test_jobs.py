@@ -57,3 +57,33 @@ def test_series_export_is_partitioned_by_branch(spark, sf0001):
     back = spark.read.parquet(out)
     assert "branch" in back.columns
     assert back.count() == queries.series_dataset_export(spark, sf0001).count()
+
+
+def copy_tables(spark, src, empty=()):
+    """Copy the raw tables to a new folder, leaving the named ones without rows."""
+    import os
+    from stockpulse.schemas import RAW_TABLES
+    from stockpulse.sources.raw import read_raw
+    out = tempfile.mkdtemp(prefix="raw-copy-")
+    for t in RAW_TABLES:
+        df = read_raw(spark, src, t)
+        (df.limit(0) if t in empty else df).coalesce(1).write.parquet(os.path.join(out, f"{t}.parquet"))
+    return out
+
+
+def test_refresh_stops_on_empty_input(spark, sf0001):
+    import pytest
+    data = copy_tables(spark, sf0001, empty=("invoice_lines",))
+    with pytest.raises(jobs.EmptyInput):
+        jobs.nightly_refresh(spark, data, "2025-12-31", warehouse(spark))
+
+
+def test_required_columns_missing_table(spark, sf0001):
+    import os
+    import shutil
+    data = copy_tables(spark, sf0001)
+    shutil.rmtree(os.path.join(data, "branch_states.parquet"))  # removes only the copy this test made
+    rows = queries.required_columns_check(spark, data).collect()
+    missing = {r.column_name for r in rows if r.table_name == "branch_states" and not r.present}
+    assert missing == {"branch", "state"}
+    assert all(r.present for r in rows if r.table_name != "branch_states")

@@ -74,3 +74,18 @@ def test_capture_is_a_no_op_on_a_captured_day(spark, sf001):
     assert rows and all(len(r["_id"]) == 24 and r.fechaRegistro == "2026-01-01" for r in rows)
     assert all(v > 0 for r in rows for v in r.almacenes.values())
     assert fresh.select("_id").distinct().count() == len(rows)
+
+
+def test_capture_keeps_the_later_repeated_storage(spark):
+    from stockpulse.operators import inventory
+    from stockpulse.schemas import RAW_SCHEMAS
+    # made-up snapshot documents for the test
+    rows = [("a" * 24, "P1", True, [("S1", 3), ("S2", 0), ("S1", 5), ("S3", -2)]),
+            ("b" * 24, "P2", None, [("S1", 0)]),
+            ("c" * 24, "P3", False, None)]
+    snap = spark.createDataFrame(rows, RAW_SCHEMAS["existence_snapshot"])
+    out = inventory.capture_documents(snap, "2026-01-01").collect()
+    assert len(out) == 1
+    doc = out[0]
+    assert doc.almacenes == {"S1": 5} and doc.productoReferencia.existenciaId == "a" * 24
+    assert doc.productoReferencia.codigo == "P1" and doc.fechaRegistro == "2026-01-01"
