@@ -277,8 +277,10 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_sales(raw, lo, hi)
     stock = base.inventory_rows(raw, *backfill_range(DEFAULT_AS_OF, base.INVENTORY_BACKFILL_LOOKBACK))
     parts = [
-        quality.orphan_counts("sales.sale_storage_id", clean, "sale_storage_id", raw.storage_catalog, "storage_id"),
-        quality.orphan_counts("sales.product_id", clean, "product_id", raw.product_catalog, "product_id"),
+        quality.orphan_counts_many(clean, [
+            ("sales.sale_storage_id", "sale_storage_id", raw.storage_catalog, "storage_id"),
+            ("sales.product_id", "product_id", raw.product_catalog, "product_id"),
+        ]),
         quality.orphan_counts("inventory.storage_id", stock, "storage_id", raw.storage_catalog, "storage_id"),
         quality.orphan_counts("products.category_id", raw.product_catalog, "category_id", raw.category_catalog,
                               "category_id"),
