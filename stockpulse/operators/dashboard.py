@@ -147,11 +147,13 @@ def element_summary(window: DataFrame, level: str = "product_id", branch: str |
             .agg(F.sum("quantity").cast("bigint").alias("units"), F.min("cost").alias("min_cost")))
 
 
-def sales_kpis(mart: DataFrame, start, branch: str | None = None) -> DataFrame:
-    """Units, total cost and profit of [s, s+30] against [s-30, s] in one pass."""
+def sales_kpis(mart: DataFrame, start, branch: str | None = None, by: list[str] = ()) -> DataFrame:
+    """Units, total cost and profit of [s, s+30] against [s-30, s] in one
+    pass; ``by`` groups the KPIs (for instance per branch)."""
     s = as_date(start)
     lo, hi = s - dt.timedelta(days=KPI_PERIOD_DAYS), s + dt.timedelta(days=KPI_PERIOD_DAYS)
     rows = for_branch(mart.where(F.col("date").between(lo, hi)), branch)
+    by = list(by)
     cur = F.col("date").between(s, hi)
     prev = F.col("date").between(lo, s)
     income = F.col("price") * F.col("quantity")
@@ -164,7 +166,7 @@ def sales_kpis(mart: DataFrame, start, branch: str | None = None) -> DataFrame:
             F.sum(F.when(flag, income)).alias(f"income_{tag}"),
         ]
 
-    totals = rows.agg(*per(cur, "c"), *per(prev, "p"))
+    totals = rows.groupBy(*by).agg(*per(cur, "c"), *per(prev, "p"))
 
     def value(metric, tag):
         present = F.col(f"n_{tag}") > 0
@@ -180,7 +182,7 @@ def sales_kpis(mart: DataFrame, start, branch: str | None = None) -> DataFrame:
         F.struct(F.lit(m).alias("metric"), value(m, "c").alias("current"), value(m, "p").alias("previous"))
         for m in ("units", "total_cost", "profit")
     ])
-    rows3 = totals.select(F.explode(metrics).alias("m")).select("m.*")
+    rows3 = totals.select(*by, F.explode(metrics).alias("m")).select(*by, "m.*")
     return rows3.withColumn("growth", growth_rate(F.col("current"), F.col("previous")))
 
 

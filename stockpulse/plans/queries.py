@@ -497,3 +497,12 @@ def period_units_by_element(spark: SparkSession, data_dir: str, start=WINDOW_STA
     """Weekly or monthly units per product or category in a window (sales chart)."""
     return dashboard.period_units_by_element(base.sales_mart(Raw(spark, data_dir), start, end), level, frequency,
                                              branch)
+
+
+def branch_kpis(spark: SparkSession, data_dir: str, start=WINDOW_START) -> DataFrame:
+    """Period-over-period KPIs of every branch in one pass over the mart."""
+    s = as_date(start)
+    raw = Raw(spark, data_dir)
+    mart = base.sales_mart(raw, s - dt.timedelta(days=dashboard.KPI_PERIOD_DAYS),
+                           s + dt.timedelta(days=dashboard.KPI_PERIOD_DAYS))
+    return dashboard.sales_kpis(mart.where(base.F.col("branch").isNotNull()), s, by=["branch"])
