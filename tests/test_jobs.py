@@ -87,3 +87,15 @@ def test_required_columns_missing_table(spark, sf0001):
     missing = {r.column_name for r in rows if r.table_name == "branch_states" and not r.present}
     assert missing == {"branch", "state"}
     assert all(r.present for r in rows if r.table_name != "branch_states")
+
+
+def test_backup_import_round_trip(spark, sf0001):
+    from stockpulse.schemas import RAW_SCHEMAS
+    from stockpulse.sources.raw import read_raw
+    wh = warehouse(spark)
+    counts = {r.table_name: r.rows for r in jobs.legacy_backup_import(spark, sf0001, warehouse=wh).collect()}
+    rates = read_raw(spark, sf0001, "rates_history")
+    assert counts["raw_rates_history"] == rates.count()
+    back = wh.read("raw_rates_history", RAW_SCHEMAS["rates_history"])
+    assert rates.exceptAll(back).count() == 0 and back.exceptAll(rates).count() == 0
+    assert counts["raw_categories"] == queries.category_dimension(spark, sf0001).count()

@@ -108,3 +108,18 @@ def test_arima_recovers_an_autoregression():
         y[t] = 0.7 * y[t - 1] + rng.normal()
     const, phi, theta, _ = arima.fit((y - y.mean()) / y.std(), 1, 0, constant=True)
     assert abs(phi[0] - 0.7) < 0.05
+
+
+def test_arima_beats_a_flat_forecast_on_held_out_days():
+    rng = np.random.default_rng(5)
+    n, h = 400, 5
+    errors_model, errors_flat = [], []
+    for _ in range(20):
+        y = np.zeros(n + h)
+        for t in range(1, n + h):
+            y[t] = 0.8 * y[t - 1] + rng.normal()
+        y += 50
+        fc, _ = arima.forecast(y[:n], h, 1, 0, 0)
+        errors_model.append(np.mean((fc - y[n:]) ** 2))
+        errors_flat.append(np.mean((y[:n].mean() - y[n:]) ** 2))
+    assert np.mean(errors_model) < np.mean(errors_flat)
