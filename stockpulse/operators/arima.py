@@ -143,4 +143,37 @@ def arima_per_series(dense: DataFrame, keys: list[str], train_end, horizon: int,
     schema = FORECAST_SCHEMA if keys == ["branch", "product_id"] else \
         ", ".join([f"{k} {'date' if k == 'window_start' else 'string'}" for k in keys]) + \
         ", date date, kind string, value double, lower double, upper double"
-    return dense.select(*keys, "date", F.col("y").cast("double").alias("y")).groupBy(*keys).applyInPandas(one, schema)
+    return per_series(dense.select(*keys, "date", F.col("y").cast("double").alias("y")), keys, one, schema)
+
+
+def per_series(df: DataFrame, keys: list[str], fn, schema: str, order: str = "date") -> DataFrame:
+    """Apply ``fn`` (one series as a pandas frame -> result frame) to every
+    series of ``df``, many series per Arrow batch.
+
+    Rows are hash-partitioned by the series keys and sorted within each
+    partition, then streamed through ``mapInPandas``: a series that runs past
+    the end of a batch is carried into the next one, so a task holds at most
+    one batch plus one series, however many series it processes.  This avoids
+    the fixed cost of one grouped call per short series.
+    """
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartition(n_parts, *keys).sortWithinPartitions(*keys, order)
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf.iloc[-1]
+            is_last = np.ones(len(pdf), dtype=bool)
+            for k in keys:
+                is_last &= (pdf[k] == last[k]).to_numpy()
+            done, carry = pdf[~is_last], pdf[is_last]
+            if len(done):
+                yield pd.concat([fn(g) for _, g in done.groupby(keys, sort=False)], ignore_index=True)
+        if carry is not None and len(carry):
+            yield fn(carry)
+
+    return ordered.mapInPandas(run, schema)

@@ -124,7 +124,7 @@ def _arima_windows(dense: DataFrame, keys: list[str], window: int, horizon: int,
         return pd.DataFrame({**head, "step": np.arange(1, horizon + 1), "value": mean_f})
 
     schema = "window_start date, branch string, product_id string, step int, value double"
-    return dense.groupBy(*keys).applyInPandas(one, schema)
+    return arima.per_series(dense, keys, one, schema)
 
 
 # Forecast models by name: each maps (series rows, clients, settings) to
