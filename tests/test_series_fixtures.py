@@ -123,3 +123,27 @@ def test_arima_beats_a_flat_forecast_on_held_out_days():
         errors_model.append(np.mean((fc - y[n:]) ** 2))
         errors_flat.append(np.mean((y[:n].mean() - y[n:]) ** 2))
     assert np.mean(errors_model) < np.mean(errors_flat)
+
+
+def test_per_series_streaming_matches_grouped_calls(spark):
+    import pandas as pd
+    rng = np.random.default_rng(9)
+    rows = [(f"b{i % 3}", f"p{i % 11}", D("2025-01-01") + dt.timedelta(days=int(d)), float(rng.integers(0, 9)))
+            for i in range(33) for d in rng.choice(40, size=int(rng.integers(1, 30)), replace=False)]
+    df = spark.createDataFrame(rows, "branch string, product_id string, date date, y double").dropDuplicates(
+        ["branch", "product_id", "date"])
+
+    def summary(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        return pd.DataFrame({"branch": [pdf["branch"].iloc[0]], "product_id": [pdf["product_id"].iloc[0]],
+                             "n": [len(pdf)], "first": [float(pdf["y"].iloc[0])], "total": [float(pdf["y"].sum())]})
+
+    schema = "branch string, product_id string, n long, first double, total double"
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # force series across batch ends
+    try:
+        got = sorted(tuple(r) for r in arima.per_series(df, ["branch", "product_id"], summary, schema).collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    exp = sorted(tuple(r) for r in df.groupBy("branch", "product_id").applyInPandas(summary, schema).collect())
+    assert got == exp
