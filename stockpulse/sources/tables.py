@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 # Storage layout of the keyed tables; folders of another layout are never mixed in.
-LAYOUT = "layout-2"
+LAYOUT = "layout-3"
 
 
 def version_path(root: str, version: int) -> str:

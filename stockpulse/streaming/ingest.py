@@ -34,7 +34,7 @@ LATE_AFTER_DAYS = 30
 SALES_STORED = T.StructType(SALES_SCHEMA.fields + [T.StructField("captured_at", T.TimestampType())])
 INVENTORY_STORED = T.StructType(INVENTORY_SCHEMA.fields + [T.StructField("_id", T.StringType())])
 CAPTURE_SCHEMA = "captured_at timestamp"
-LATE_SCHEMA = "date date, late_lines bigint"
+LATE_SCHEMA = "date date, batch_id bigint, late_lines bigint"
 DAILY_SCHEMA = "product_id string, date date, units bigint"
 
 
@@ -83,11 +83,11 @@ def run_sales_stream(spark: SparkSession, data_dir: str, rates_as_of=dt.date(202
         tables.upsert_partitions(
             s, f"{root}/sales", candidates, SALES_STORED, SALES_KEY, f"batch-{batch_id}",
             merge=lambda existing, new: sales.one_row_per_key(existing.unionByName(new), keep_capture=True))
+        # late counts are kept per (date, batch): a retried batch replaces its own rows
         _, late = eligible_lines(batch)
-        tables.upsert_partitions(
-            s, f"{root}/late", late, _schema(s, LATE_SCHEMA), ["date"], f"batch-{batch_id}",
-            merge=lambda existing, new: existing.unionByName(new).groupBy("date").agg(
-                F.sum("late_lines").cast("bigint").alias("late_lines")))
+        late = late.select("date", F.lit(batch_id).cast("bigint").alias("batch_id"), "late_lines")
+        tables.upsert_partitions(s, f"{root}/late", late, _schema(s, LATE_SCHEMA), ["date", "batch_id"],
+                                 f"batch-{batch_id}")
         # months whose sales changed: recount their days from the stored sales rows
         stored = tables.read_partitioned(s, f"{root}/sales", SALES_STORED)
         changed = candidates.select(F.trunc("date", "month").alias("_m")).distinct()
@@ -147,7 +147,8 @@ def stream_daily_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_late_table(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_partitioned(spark, f"{root}/late", _schema(spark, LATE_SCHEMA))
+    per_batch = tables.read_partitioned(spark, f"{root}/late", _schema(spark, LATE_SCHEMA))
+    return per_batch.groupBy("date").agg(F.sum("late_lines").cast("bigint").alias("late_lines"))
 
 
 def stream_inventory_table(spark: SparkSession, root: str) -> DataFrame:
