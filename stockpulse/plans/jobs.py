@@ -215,11 +215,12 @@ def inventory_backfill_job(spark: SparkSession, data_dir: str, as_of=base.DEFAUL
 
 def append_dataset_profiles(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF,
                             warehouse: Warehouse | None = None) -> None:
-    """Append this run's per-series profiles to the profiles table."""
+    """Append this run's per-series profiles to the profiles table; keyed by
+    (branch, product_id, profile_date), so rerunning a day replaces its rows."""
     wh = warehouse or default_warehouse(spark, data_dir)
     a = as_date(as_of)
     rows = series.series_rows(base.sales_mart(base.Raw(spark, data_dir), a - dt.timedelta(days=730), a))
-    wh.append("dataset_profiles", series.dataset_profile(rows, a))
+    wh.upsert("dataset_profiles", series.dataset_profile(rows, a), ["branch", "product_id", "profile_date"])
 
 
 def quarantine_invoices_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> None:

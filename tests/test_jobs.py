@@ -99,3 +99,15 @@ def test_backup_import_round_trip(spark, sf0001):
     back = wh.read("raw_rates_history", RAW_SCHEMAS["rates_history"])
     assert rates.exceptAll(back).count() == 0 and back.exceptAll(rates).count() == 0
     assert counts["raw_categories"] == queries.category_dimension(spark, sf0001).count()
+
+
+def test_profile_append_is_keyed_by_day(spark, sf0001):
+    wh = warehouse(spark)
+    jobs.append_dataset_profiles(spark, sf0001, "2025-12-31", wh)
+    jobs.append_dataset_profiles(spark, sf0001, "2025-12-31", wh)
+    jobs.append_dataset_profiles(spark, sf0001, "2025-11-30", wh)
+    schema = queries.dataset_profile(spark, sf0001).schema
+    table = wh.read("dataset_profiles", schema)
+    one_day = queries.dataset_profile(spark, sf0001).count()
+    assert table.where("profile_date = date'2025-12-31'").count() == one_day
+    assert table.select("profile_date").distinct().count() == 2
