@@ -277,3 +277,30 @@ def dashboard_views(spark: SparkSession, data_dir: str, start=base.WINDOW_START,
         "quantity_histogram": dashboard.quantity_histogram(window, branch),
         "period_units_by_element": dashboard.period_units_by_element(window, level, "weekly", branch),
     }
+
+
+def series_views(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Every per-series report from one computation of the series rows.
+
+    The mart rows with a branch are persisted (memory, spilling to disk), so
+    the monthly, weekly, velocity, summary, flow, forecast and check reports
+    share one clean-sales pass; call ``unpersist()`` on ``views['rows']``
+    when done.
+    """
+    from pyspark import StorageLevel
+    from stockpulse.operators import forecast
+    raw = base.Raw(spark, data_dir)
+    rows = series.series_rows(base.sales_mart(raw, as_of=as_of)).persist(StorageLevel.MEMORY_AND_DISK)
+    return {
+        "rows": rows,
+        "monthly_totals": series.monthly_totals(rows),
+        "weekly_totals": series.weekly_totals(rows),
+        "sales_velocity": series.velocity(rows),
+        "branch_month_summary": series.branch_month_summary(rows),
+        "client_monthly_sales": series.client_monthly_sales(rows, raw.client_catalog),
+        "flow_index": forecast.flow_index(rows),
+        "heuristic_forecast": forecast.heuristic_forecast(rows, raw.client_catalog),
+        "naive_forecast_metrics": forecast.naive_forecast_metrics(rows),
+        "iqr_expectation": quality.iqr_expectation(rows, series.SERIES),
+        "category_total_consistency": quality.category_total_consistency(rows),
+    }

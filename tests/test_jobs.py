@@ -111,3 +111,12 @@ def test_profile_append_is_keyed_by_day(spark, sf0001):
     one_day = queries.dataset_profile(spark, sf0001).count()
     assert table.where("profile_date = date'2025-12-31'").count() == one_day
     assert table.select("profile_date").distinct().count() == 2
+
+
+def test_series_views_match_single_jobs(spark, sf0001):
+    views = jobs.series_views(spark, sf0001)
+    try:
+        for name in ("monthly_totals", "flow_index", "naive_forecast_metrics", "iqr_expectation"):
+            assert_same(rows_of_spark(views[name]), rows_of_spark(getattr(queries, name)(spark, sf0001)))
+    finally:
+        views["rows"].unpersist()
