@@ -83,3 +83,14 @@ def test_interpolation_matches_pandas(spark):
         for d, v in s.items():
             g = got[(element, d)]
             assert (g is None and pd.isna(v)) or abs(g - v) < 1e-9
+
+
+def test_command_line_job(spark, sf0001):
+    import os
+    from stockpulse.plans import cli
+    assert "sales_window" in cli.job_names() and "nightly_refresh" in cli.job_names()
+    assert cli.parse_value("5") == 5 and cli.parse_value("null") is None and cli.parse_value("x") == "x"
+    out = tempfile.mkdtemp(prefix="cli-") + "/abc"
+    cli.main(["abc_classes", sf0001, "--param", "level=category", "--out", out])
+    assert spark.read.parquet(out).count() == queries.abc_classes(spark, sf0001, level="category").count()
+    assert os.path.isdir(out)
