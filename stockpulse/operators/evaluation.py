@@ -70,13 +70,10 @@ def rolling_origin(rows: DataFrame, clients: DataFrame, first_start, last_month:
     train = spread.where(offset < window)
     test = spread.where((offset >= window) & (offset < window + horizon))
     active = train.select(*keys).distinct()
+    # sale days only; each group is made dense inside its own fit (W zeros plus the sales)
     daily = train.groupBy(*keys, "date").agg(F.sum("quantity").cast("bigint").alias("y"))
-    grid = active.select(*keys, F.explode(F.sequence(F.col("window_start"),
-                                                     F.date_add("window_start", window - 1))).alias("date"),
-                         F.lit(0).cast("bigint").alias("y"))
-    dense = daily.unionByName(grid).groupBy(*keys, "date").agg(F.sum("y").cast("bigint").alias("y"))
     p, d, q = order
-    fc = _arima_windows(dense, keys, window, horizon, p, d, q)
+    fc = _arima_windows(daily, keys, window, horizon, p, d, q)
     arima_pred = fc.groupBy(*keys).agg(F.round(F.sum("value")).alias("arima"))
     truth = test.groupBy(*keys).agg(F.sum("quantity").cast("double").alias("truth"))
     heur_rows = train.join(active, keys, "left_semi")
@@ -112,19 +109,23 @@ def rolling_origin(rows: DataFrame, clients: DataFrame, first_start, last_month:
     return {"periods": periods, "series": per_series, "totals": totals, "ranking": ranking}
 
 
-def _arima_windows(dense: DataFrame, keys: list[str], window: int, horizon: int, p: int, d: int, q: int) -> DataFrame:
+def _arima_windows(daily: DataFrame, keys: list[str], window: int, horizon: int, p: int, d: int, q: int) -> DataFrame:
+    """Forecast of each (series, window) from its sale days in the window's
+    first ``window`` days (days without sales are 0)."""
     import numpy as np
     import pandas as pd
 
     def one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        y = pdf["y"].to_numpy(dtype=float)
+        start = pd.Timestamp(pdf["window_start"].iloc[0])
+        offsets = (pd.to_datetime(pdf["date"]) - start).dt.days.to_numpy()
+        y = np.zeros(window)
+        np.add.at(y, offsets, pdf["y"].to_numpy(dtype=float))
         mean_f, _ = arima.forecast(y, horizon, p, d, q)
         head = {k: pdf[k].iloc[0] for k in keys}
         return pd.DataFrame({**head, "step": np.arange(1, horizon + 1), "value": mean_f})
 
     schema = "window_start date, branch string, product_id string, step int, value double"
-    return arima.per_series(dense, keys, one, schema)
+    return arima.per_series(daily, keys, one, schema)
 
 
 # Forecast models by name: each maps (series rows, clients, settings) to
