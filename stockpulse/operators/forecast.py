@@ -27,13 +27,13 @@ def flow_index(rows: DataFrame, factor: float = MONTH_END_FACTOR, keys: list[str
     floor(factor * q3) and the flow code of the consecutive changes."""
     monthly = rows.groupBy(*keys, F.trunc("date", "month").alias("_m")).agg(
         F.sum("quantity").alias("_u"), F.max("date").alias("_last_in_month"))
-    # the series' last sale date, by a window over its months (a few dozen rows)
-    joined = monthly.withColumn("last_date", F.max("_last_in_month").over(Window.partitionBy(*keys))).withColumn(
-        "_off", F.months_between(F.trunc("last_date", "month"), "_m").cast("int"))
-    recent = joined.where(F.col("_off").between(0, FLOW_MONTHS - 1))
-    q = {i: F.max(F.when(F.col("_off") == FLOW_MONTHS - 1 - i, F.col("_u"))).cast("bigint").alias(f"q{i}")
-         for i in range(FLOW_MONTHS)}
-    per = recent.groupBy(*keys, "last_date").agg(*q.values())
+    # one month -> units map per series (at most one entry per calendar month) and its last sale date
+    per = monthly.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_m", "_u"))).alias("_months"),
+                                     F.max("_last_in_month").alias("last_date"))
+    last_month = F.trunc("last_date", "month")
+    q = [F.col("_months")[F.add_months(last_month, i - (FLOW_MONTHS - 1))].cast("bigint").alias(f"q{i}")
+         for i in range(FLOW_MONTHS)]
+    per = per.select(*keys, "last_date", *q)
     est = F.floor(F.lit(float(factor)) * F.col("q3").cast("double")).cast("bigint")
     per = per.withColumn("estimate", est)
     seq = F.filter(F.array("q0", "q1", "q2", "estimate"), lambda x: x.isNotNull())
