@@ -94,3 +94,12 @@ def test_command_line_job(spark, sf0001):
     cli.main(["abc_classes", sf0001, "--param", "level=category", "--out", out])
     assert spark.read.parquet(out).count() == queries.abc_classes(spark, sf0001, level="category").count()
     assert os.path.isdir(out)
+
+
+def test_growth_rounds_half_away_from_zero(spark):
+    from pyspark.sql import functions as F
+    from stockpulse.functions.stats import growth_rate
+    # 800.125 / 800 - 1 = 0.00015625 -> 0.015625 % -> 0.02 (half up); -0.015625 % -> -0.02
+    df = spark.createDataFrame([(800.125, 800.0), (799.875, 800.0), (5.0, 0.0), (None, 3.0)], "c double, p double")
+    got = [r.g for r in df.select(growth_rate(F.col("c"), F.col("p")).alias("g")).collect()]
+    assert got == [0.02, -0.02, 0.0, None]
