@@ -86,6 +86,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def sampled(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """About ``rows`` of the rows of ``df``, all if there are no more, chosen by a hash of ``column``."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(column), F.lit(1 << 40)) < int(share * (1 << 40))) if share < 1 else df
+
+
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """Whether a row is kept from training: crc32 of its id as text, modulo ``folds``, is 0.
 

@@ -2,13 +2,13 @@
 similarity of their word n-grams.
 
 Two documents link when the sets of their n-grams overlap by ``similarity``
-or more; components of linked documents are groups of copies.  The join is
-exact and never lists all pairs of a group:
+or more; components of linked documents are groups of copies.  The join
+never lists all pairs of a group:
 
 1. Documents with equal sets form one class, and only classes are compared.
-2. Sets that are similar enough differ in few n-grams.  Cutting the n-grams by
-   hash into more parts than that leaves some parts equal, so a hash of parts
-   brings every linked pair together (:func:`meeting_keys`).
+2. Sets that are similar enough differ in few n-grams.  When the n-grams are
+   dealt into parts by hash, some parts stay equal, and a hash of such a part
+   brings the two sets together (:func:`meeting_keys`).
 3. Classes that meet are compared in blocks of bounded size by signature
    trees: each node holds the OR of its sets' bitmaps and their range of
    sizes, and pairs of nodes that cannot overlap enough are dropped together.
@@ -25,18 +25,18 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.llm.common import WordHashes, mixed, read_table, split_on_blanks, stored
 from stockpulse.llm.components import connected_components
 
-# Parts that must still agree after the largest allowed difference; small sets
-# are keyed by all of them together, large sets by one part at a time.
-SPARE_PARTS = 3
+# Parts of a small set that make up one key, and the most differences for that.
+PARTS_TOGETHER = 3
 MOST_KEYED_TOGETHER = 5
-# Chance that two large linked sets have no key in common.
-MISSED = 1e-12
+# Differences per part of a larger set, and the chance that two that link have no key in common.
+DIFFERENCES_PER_PART = 1.6
+MISSED = 1e-7
 # Sets compared with each other in one task, and leaves below one tree node.
 BLOCK = 1500
 FANOUT = 16
@@ -76,54 +76,77 @@ def _size_class(size: int, similarity: float) -> tuple[int, int]:
     return first, last
 
 
+def _differences(size: int, similarity: float) -> int:
+    """In how many n-grams a set of ``size`` can differ from a larger one that links with it."""
+    return int(size * (1 - similarity) / similarity + 1e-9)
+
+
 @lru_cache(maxsize=256)
-def _cuts(largest: int, similarity: float) -> tuple[int, int]:
-    """How many n-grams linked sets can differ in, if the smaller one has up to
-    ``largest``, and into how many parts to cut the n-grams.
-
-    Sets x and y with a similarity of s differ in at most |x| (1 - s) / s
-    n-grams.  ``SPARE_PARTS`` more parts than that always leave that many equal.
-    Large sets need fewer: differences fall into parts at random, so that all
-    parts differ with a probability below ``MISSED`` already.
+def _dealing(largest: int, similarity: float) -> tuple[int, int, int]:
+    """Parts to deal the n-grams of a set into, least n-grams of a part that counts, and
+    how often to deal them, if the smaller of two sets is of the class up to ``largest``.
+
+    A part is equal in both sets if none of their differences falls into it.  Sets
+    are dealt so often that all counted parts differ with a probability below
+    ``MISSED``.
     """
-    differences = int(largest * (1 - similarity) / similarity + 1e-9)
-    parts = differences + SPARE_PARTS
-    while parts > MOST_KEYED_TOGETHER + SPARE_PARTS and (parts - 1) * math.log1p(-math.exp(-differences / (parts - 1))) < math.log(MISSED):
-        parts -= 1
-    return differences, parts
+    first = _size_class(largest, similarity)[0]
+    parts = max(2, round(_differences(largest, similarity) / DIFFERENCES_PER_PART))
+    while True:
+        least = max(2, round(first / parts / 1.5))
+        chance = 1.0
+        for size in (first, largest):
+            common = int(size * 2 * similarity / (1 + similarity))
+            few = sum(math.exp(math.lgamma(common + 1) - math.lgamma(i + 1) - math.lgamma(common - i + 1)
+                               - i * math.log(parts) + (common - i) * math.log1p(-1 / parts)) for i in range(min(least, common + 1)))
+            chance = min(chance, (1 - 1 / parts) ** _differences(size, similarity) * (1 - few))
+        times = math.log(MISSED) / math.log1p(-chance) / parts
+        if times > 0.9:
+            return parts, least, math.ceil(times)
+        parts = int(parts * 0.95)  # very large sets do with fewer, larger parts
 
 
 @lru_cache(maxsize=64)
 def _together(parts: int) -> np.ndarray:
-    return np.array(list(combinations(range(parts), SPARE_PARTS)))
+    return np.array(list(combinations(range(parts), PARTS_TOGETHER)))
+
+
+def _part_sums(grams: np.ndarray, parts: int, times: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and size of each part, for each time that ``grams`` are dealt by hash."""
+    seeds = mixed(np.arange(1, times + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    h = mixed(grams[None, :] ^ seeds[:, None])
+    low, high = h & np.uint64(0xFFFFFFFF), h >> np.uint64(32)
+    part = ((high * np.uint64(parts)) >> np.uint64(32)).astype(np.int64) + np.arange(times)[:, None] * parts
+    part, count = part.ravel(), times * parts
+    # Sums of 32-bit numbers are exact in doubles.
+    sums = [np.bincount(part, x.ravel().astype(np.float64), count).astype(np.uint64) for x in (low, high)]
+    return mixed(mixed(sums[0] + np.arange(count, dtype=np.uint64)) ^ sums[1]), np.bincount(part, minlength=count)
 
 
 def meeting_keys(grams: np.ndarray, similarity: float) -> np.ndarray:
     """Keys of which two different sets that link have at least one in common.
 
-    A set gets keys for its class of sizes, and for the class below if a
-    smaller set of that class could link with it.
+    A set gets keys for its class of sizes, and for the class below if a smaller
+    set of that class could link with it.  Small sets are dealt into a few more
+    parts than they can differ in, and the parts that then must be equal make up
+    one key.  For larger sets each part with enough n-grams is a key, so that a
+    passage that many documents share does not bring them together.
     """
     if not len(grams):
         return np.empty(0, np.uint64)
     first, last = _size_class(len(grams), similarity)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams), dtype=np.uint64)])
     keys = [np.empty(0, np.uint64)]
     for largest in [last] + [first - 1] * (first - 1 >= similarity * len(grams) - 1e-9):
-        differences, parts = _cuts(largest, similarity)
+        differences = _differences(largest, similarity)
         if not differences:
             continue
-        cuts = (np.arange(1, parts, dtype=np.float64) * (2.0 ** 64 / parts)).astype(np.uint64)
-        at = np.concatenate([[0], np.searchsorted(grams, cuts), [len(grams)]])
-        part = mixed((sums[at[1:]] - sums[at[:-1]]) ^ mixed(np.arange(1, parts + 1, dtype=np.uint64)))
         if differences <= MOST_KEYED_TOGETHER:
-            part = part[_together(parts)].sum(axis=1, dtype=np.uint64)
+            part = _part_sums(grams, differences + PARTS_TOGETHER, 1)[0]
+            part = part[_together(len(part))].sum(axis=1, dtype=np.uint64)
         else:
-            # Many sets have the same part empty.  Without those, enough equal
-            # parts are left, unless a set has as many empty ones as must agree.
-            empty = at[1:] == at[:-1]
-            if parts < differences + SPARE_PARTS or empty.sum() < SPARE_PARTS:
-                part = part[~empty]
+            parts, least, times = _dealing(largest, similarity)
+            part, size = _part_sums(grams, parts, times)
+            part = part[size >= least]
         keys.append(mixed(part + np.uint64(largest)))
     return np.concatenate(keys)
 
@@ -331,7 +354,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
                 similarity: float = 0.8) -> DataFrame:
     """Groups of documents with similar texts, one row per row of ``docs``.
 
-    Returns ``doc_id``, ``n_shingles`` (distinct ``n``-word runs between blanks,
+    Returns ``doc_id``, ``text_hash`` (xxhash64), ``n_shingles`` (distinct ``n``-word runs between blanks,
     A-Z lower-cased; a shorter text is one run), ``class_id`` (equal for equal
     sets), ``group_id`` (equal for documents connected by links) and
     ``component_id`` (smallest document id of the group).  A null, empty or
@@ -343,8 +366,9 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
     signed = stored(signed.select("doc_id", F.xxhash64("text").alias("text_hash"), "_set.*"), "sets")
     worded = signed.where("id is not null")
     keys = worded.select(F.explode("keys").alias("key"), "id")
-    first = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key", "a")
-    met = connected_components(keys.join(first, "key").where("id > a").select("a", F.col("id").alias("b")))
+    # A group's rows are spread over all keys of its documents, so no key has many of them.
+    first = F.min("id").over(Window.partitionBy("key"))
+    met = connected_components(keys.select(first.alias("a"), F.col("id").alias("b")).where("a < b"))
     met = met.join(met.groupBy("component").agg(F.count("*").alias("members")), "component")
     doc = F.min(F.struct("doc_id", "text_hash")).alias("doc")
     nodes = stored(worded.join(met.withColumnRenamed("node", "id"), "id").groupBy("id", "component", "members").agg(doc), "classes")
@@ -359,7 +383,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
     least = least.select("id", F.coalesce("group_id", "id").alias("group_id"), "least")
     smallest = least.groupBy("group_id").agg(F.min("least").alias("component_id"))
     return (signed.join(least.join(smallest, "group_id"), "id", "left")
-            .select("doc_id", F.col("size").alias("n_shingles"), F.col("id").alias("class_id"), "group_id",
+            .select("doc_id", "text_hash", F.col("size").alias("n_shingles"), F.col("id").alias("class_id"), "group_id",
                     F.when(F.col("id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
 
 
@@ -369,16 +393,19 @@ def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Documents without words stay.
     """
-    groups = near_copies(docs, doc_id, text, n, similarity).where("class_id is not null")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "class_id")
-    kept = groups.groupBy("group_id").agg(F.min(order).alias("kept")).select("kept.class_id")
-    dropped = groups.select("class_id").distinct().join(kept, "class_id", "left_anti").toDF("_dropped")
-    signed = with_ngram_set(docs, text, n).withColumn("_class", F.col("_set.id")).drop("_set")
-    worded = signed.where("_class is not null").join(dropped, F.col("_class") == F.col("_dropped"), "left_anti")
+    groups = stored(near_copies(docs, doc_id, text, n, similarity).where("class_id is not null"), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    kept = groups.groupBy("group_id").agg(F.min(order).alias("kept"))
+    # What to do with rows of an id and text: of those to keep, equal ones stay once.
+    rows = groups.join(kept, "group_id").groupBy("doc_id", "text_hash").agg(
+        F.min((order == F.col("kept")).cast("int")).alias("keep"), F.count("*").alias("n"))
+    marks = stored(rows.where("keep = 0 or n > 1").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("keep").alias("_keep")), "marks")
+    marks = F.broadcast(marks) if marks.count() <= MAX_BROADCAST_ROWS else marks
+    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text).cast("string")) == F.col("_hash"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    named = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
-    single = worded.groupBy("_class").agg(F.min_by(row, named).alias("row")).select("row.*")
-    return signed.where("_class is null").drop("_class").unionByName(single)
+    once = (docs.join(marks.where("_keep = 1"), same).groupBy("_id", "_hash")
+            .agg(F.min_by(row, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])).alias("row")).select("row.*"))
+    return docs.join(marks, same, "left_anti").unionByName(once)
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

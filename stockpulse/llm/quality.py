@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm.common import held_out, read_table
+from stockpulse.llm.common import held_out, read_table, sampled
 
 # Labelled documents the weights are fitted on, and how many lines a chain has then.
 TRAINING_DOCUMENTS = 6000
@@ -123,13 +123,13 @@ def _fit(chains: np.ndarray, there: np.ndarray, good: np.ndarray, steps: int = 2
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "quality", documents: int = TRAINING_DOCUMENTS) -> LineModel:
-    """Fit a model on at most ``documents`` rows of ``labelled`` (text, 0/1 label).
+    """Fit a model on about ``documents`` rows at most of ``labelled`` (text, 0/1 label).
 
     Each line is first taken to be as good as its document; what good and bad
     documents share gets odds in between.  Rows without text or label are left out.
     """
-    rows = (labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("double").alias("label")).dropna()
-            .where("trim(text) != ''").orderBy(F.xxhash64("text"), "text").limit(documents))
+    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("double").alias("label")).dropna()
+    rows = sampled(rows.where("trim(text) != ''"), "text", documents)
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:

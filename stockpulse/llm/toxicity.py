@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm.common import held_out, read_table, split_words
+from stockpulse.llm.common import held_out, read_table, sampled, split_words, stored
 
 SENTENCE = re.compile(rb"[^.!?\n]+")
 # Words that the sentence scores use, and the labelled documents the weights are fitted on.
@@ -74,13 +74,13 @@ def telling_words(labelled: DataFrame, text: str, label: str, most: int) -> dict
 
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", documents: int = TRAINING_DOCUMENTS,
           words: int = MOST_WORDS, steps: int = 400) -> SentenceModel:
-    """Fit a model on at most ``documents`` rows of ``labelled`` (text, 0/1 label).
+    """Fit a model on about ``documents`` rows at most of ``labelled`` (text, 0/1 label).
 
     Null labels and texts are left out.  Without documents of both labels the
     model finds nothing.
     """
-    rows = (labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label")).dropna()
-            .orderBy(F.xxhash64("text"), "text").limit(documents).persist())
+    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label")).dropna()
+    rows = stored(sampled(rows, "text", documents), "training")
     known = telling_words(rows, "text", "label", words)
     model = SentenceModel(-3.0, known)
     place = {word: i for i, word in enumerate(known)}
@@ -93,7 +93,6 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", documen
                            pa.list_(pa.list_(pa.int32())))
 
     bags = [(r.label, r.bags) for r in rows.select("label", used("text").alias("bags")).where(F.size("bags") > 0).collect()] if known else []
-    rows.unpersist()
     if not bags:
         return SentenceModel(-3.0, {})
     y = np.array([label for label, _ in bags], float)
