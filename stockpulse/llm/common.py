@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +14,10 @@ from stockpulse.session import configure, shared_dir
 # Rows per Arrow batch.  Texts can be long, so batches are kept short.
 TEXTS_PER_BATCH = 1000
 
+# Bytes of a text that are worked on at once.
+STRETCH = 1 << 20
+
+_BLANK = re.compile(rb"[\x09-\x0D\x20]")
 # Maps every byte that is no ASCII letter, digit or part of a wider character
 # to a space, and A-Z to a-z.
 _WORD_BYTES = bytes(
@@ -57,26 +61,26 @@ def word_starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return points[edges[::2]], points[edges[1::2]]
 
 
-def split_on_blanks(text: bytes | None) -> list[bytes]:
-    """Words between ASCII blanks, A-Z lower-cased (UTF-8)."""
-    return text.lower().split() if text else []
-
-
-class WordHashes(dict):
-    """Word to 64-bit hash; forgets everything when ``limit`` words are held."""
-
-    def __init__(self, limit: int = 400_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def blank_word_hashes(text: bytes | None) -> np.ndarray:
+    """A 64-bit hash of each word between ASCII blanks, A-Z lower-cased (UTF-8)."""
+    out = [np.empty(0, np.uint64)]
+    at = 0
+    while text and at < len(text):
+        # Long texts are worked off in stretches that end at a blank.
+        cut = _BLANK.search(text, at + STRETCH)
+        end = cut.end() if cut else len(text)
+        raw = np.frombuffer(text[at:end].lower(), np.uint8)
+        inside = (raw > 32) | (raw < 9) | ((raw > 13) & (raw < 32))
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        edges = np.concatenate([[0] * bool(inside[0]), edges, [len(raw)] * bool(inside[-1])]).astype(np.int64)
+        size = edges[1::2] - edges[::2]
+        if len(size):
+            first = np.cumsum(size) - size
+            place = np.arange(first[-1] + size[-1]) - np.repeat(first, size)
+            powers = np.cumprod(np.full(int(size.max()), 0x9E3779B97F4A7C15, np.uint64))
+            out.append(np.add.reduceat((raw[inside].astype(np.uint64) + np.uint64(1)) * powers[place], first))
+        at = end
+    return np.concatenate(out)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm.common import held_out, read_table
+from stockpulse.llm.common import STRETCH, held_out, read_table
 
-# Hash slots of letter n-grams, bytes of a piece, and of a text worked on at once.
+# Hash slots of letter n-grams, and bytes of a piece.
 SLOTS = 1 << 15
 PIECE = 48
-STRETCH = 1 << 20
 UNKNOWN = "und"
 
 # Everything but letters becomes a space; A-Z is lower-cased.

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockpulse.llm.common import WordHashes, mixed, read_table, split_on_blanks, stored
+from stockpulse.llm.common import blank_word_hashes, mixed, read_table, stored
 from stockpulse.llm.components import connected_components
 
 # Parts of a small set that make up one key, and the most differences for that.
@@ -47,19 +47,21 @@ ANCHORS = 20
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def ngram_hashes(words: list[bytes], n: int, hashes: WordHashes) -> np.ndarray:
+def ngram_hashes(text: bytes | None, n: int) -> np.ndarray:
     """Sorted distinct hashes of the ``n``-word runs of a text.
 
     A shorter text has its whole sequence as its only run; no words, no runs.
     """
-    if not words:
-        return np.empty(0, np.uint64)
-    h = hashes.of(words)
+    h = blank_word_hashes(text)
+    if not len(h):
+        return h
     width = min(n, len(h))
+    h = mixed(h)
     out = np.full(len(h) - width + 1, width, np.uint64)
     for i in range(width):
-        out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + h[i:len(h) - width + 1 + i])
-    return np.unique(out)
+        out = out * np.uint64(0x9E3779B97F4A7C15) + h[i:len(h) - width + 1 + i]
+    out = np.sort(mixed(out))
+    return out[np.concatenate([[True], out[1:] != out[:-1]])]
 
 
 @lru_cache(maxsize=4096)
@@ -166,11 +168,10 @@ def with_ngram_set(docs: DataFrame, text: str, n: int, similarity: float | None
 
     @F.arrow_udf(kind)
     def ngram_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes = WordHashes()
         for texts in batches:
             sizes, ids, keys, ends = [], [], [], [0]
             for value in texts.cast(pa.binary()):
-                grams = ngram_hashes(split_on_blanks(value.as_py()), n, hashes)
+                grams = ngram_hashes(value.as_py(), n)
                 sizes.append(len(grams))
                 ids.append(_set_hash(grams))
                 if similarity is not None:
@@ -294,8 +295,7 @@ def _compared(docs: DataFrame, placed: DataFrame, doc_id: str, text: str, n: int
             .repartition("block").dropDuplicates(["block", "id", "wanted"]))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = WordHashes()
-        sets = [ngram_hashes(split_on_blanks(text), n, hashes) for text in rows["text"]]
+        sets = [ngram_hashes(text, n) for text in rows["text"]]
         ids = rows["id"].to_numpy()
         links = linked_sets(sets, similarity, rows["known"].to_numpy(), rows["wanted"].to_numpy())
         return pd.DataFrame({"a": ids[[x for x, _ in links]], "b": ids[[y for _, y in links]]}, dtype="int64")
