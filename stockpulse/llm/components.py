@@ -2,36 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm.common import stored
 
+# Nodes of which a task remembers the component while it reads its links.
+NODES_PER_TASK = 500_000
+
+
+def local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from each node to the smallest one that a task's own links connect it to."""
+    root: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        top = x
+        while (above := root.get(top, top)) != top:
+            top = above
+        while x != top:
+            root[x], x = top, root.get(x, x)
+        return top
+
+    def stars() -> pa.RecordBatch:
+        nodes = [x for x, above in root.items() if x != above]
+        return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([find(x) for x in nodes], pa.int64())], names=["u", "v"])
+
+    for batch in batches:
+        for a, b in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+            a, b = find(a), find(b)
+            root[max(a, b)] = root[min(a, b)] = min(a, b)
+        if len(root) > NODES_PER_TASK:
+            yield stars()
+            root.clear()
+    yield stars()
+
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """``node, component`` for every node of the undirected links ``a - b``.
-
-    The component is the smallest node reachable.  Alternates two steps until
-    nothing changes: every node hands its larger neighbours to its smallest
-    neighbour, then its smaller ones.  Both keep the links connected and turn
-    each component into a star in a number of rounds that grows with the
-    logarithm of its size.  Each step is one map-side combined ``min`` per
-    node and one join, so a node with very many links is never held in one
-    task.  Loops and nulls are ignored; no links give no rows.
+    """``node, component`` for every node (long) of the undirected links ``a - b``.
+
+    The component is the smallest node reachable.  Each task first connects what
+    its own links connect.  Then two steps alternate until nothing changes: every
+    node hands its larger neighbours to its smallest neighbour, then its smaller
+    ones.  Both keep the links connected and turn each component into a star.
+    Each is one map-side combined ``min`` per node and one join, so a node with
+    very many links is never held in one task.  Loops and nulls are ignored; no
+    links give no rows.
     """
-    edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct())
-    edges, before = stored(edges, "links"), None
-    while not edges.isEmpty():
+    def state(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    given = links.select(F.col(a).cast("long").alias("u"), F.col(b).cast("long").alias("v")).where("u != v")
+    edges = stored(given.mapInArrow(local_stars, "u long, v long").distinct(), "links")
+    before, now = None, state(edges)
+    while now[0] and now != before:
         both = edges.union(edges.select("v", "u")).toDF("u", "v")
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        edges = edges.select(F.col("v").alias("u"), F.col("u").alias("v")).join(least, "u").select(
+            F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         edges = (edges.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
                  .where("u != v").distinct())
         edges = stored(edges, "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
+        before, now = now, state(edges)
     return edges.select("u", "v").union(edges.select("v", "v").distinct()).toDF("node", "component")
