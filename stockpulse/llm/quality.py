@@ -141,7 +141,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality", docum
 
     found = rows.select("label", features("text").alias("lines")).toArrow()
     if not found.num_rows:
-        return LineModel(np.zeros(3 * FEATURES + 1), 0.0)
+        return LineModel(np.zeros(3 * FEATURES + 1), 0.0, slope=0.0)
     good = found["label"].to_numpy()
     lines = [np.asarray(x.values.to_numpy()).reshape(-1, 3 * FEATURES + 2) for x in found["lines"].combine_chunks()]
     chains, there = np.zeros((len(lines), CHAIN, 3 * FEATURES + 1)), np.zeros((len(lines), CHAIN))
