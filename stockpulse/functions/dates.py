@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 # Invoice `fecha` reads in exactly these layouts: YYYY-MM-DDTHH:MM:SS,
 # YYYY-MM-DD HH:MM:SS or YYYY-MM-DD.
-INVOICE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2})?$"
+INVOICE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2})?\z"
 
 # Stock-document `fechaRegistro` reads in exactly these layouts (all UTC):
 # YYYY-MM-DD, YYYY-MM-DDTHH:MM:SS.fffZ or YYYY-MM-DD HH:MM:SS.
-CAPTURE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}\.\d{3}Z| \d{2}:\d{2}:\d{2})?$"
+CAPTURE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}\.\d{3}Z| \d{2}:\d{2}:\d{2})?\z"
 
 
 def _read_layouts(text: Column, pattern: str) -> Column:

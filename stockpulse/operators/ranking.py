@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpulse.session import shared_dir
+
 # Buckets a hot group is split into before its top-k is merged.
 TOPK_SALT_BUCKETS = 32
 
@@ -43,11 +45,14 @@ def running_total(df: DataFrame, order: list[Column], value: str, out: str = "ru
 
     Rows are range-partitioned by the order; each partition sums itself; the
     per-partition totals (one row per partition) give each partition its
-    offset; a window within the partition finishes the job.
+    offset; a window within the partition finishes the job.  The partitioned
+    rows are checkpointed: its boundaries are sampled, so totals and rows must
+    come from one and the same partitioning.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("_part").agg(F.sum(value).alias("_psum"), F.count("*").alias("_pcnt"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -416,15 +416,15 @@ def heuristic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming ---------------------------------------------------------------
 
-def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_ingest(spark: SparkSession, data_dir: str, rates_as_of=base.RATES_AS_OF) -> DataFrame:
     """Clean sales table after streaming every available invoice line."""
-    root = ingest.run_sales_stream(spark, data_dir)
+    root = ingest.run_sales_stream(spark, data_dir, as_date(rates_as_of))
     return ingest.stream_sales_table(spark, root)
 
 
-def stream_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_units(spark: SparkSession, data_dir: str, rates_as_of=base.RATES_AS_OF) -> DataFrame:
     """Units per (product, date) kept current by the invoice stream."""
-    root = ingest.run_sales_stream(spark, data_dir)
+    root = ingest.run_sales_stream(spark, data_dir, as_date(rates_as_of))
     return ingest.stream_daily_table(spark, root)
 
 

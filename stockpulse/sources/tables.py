@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 # Storage layout of the keyed tables; folders of another layout are never mixed in.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
-def version_path(root: str, version: int) -> str:
+def version_path(root: str, version: int | str) -> str:
     return f"{root.rstrip('/')}/v={version}"
 
 
@@ -31,13 +31,17 @@ def read_version(spark: SparkSession, root: str, version: int, schema) -> DataFr
         return spark.createDataFrame([], schema)
 
 
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, on any file system Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest written version number, from the folder's partition listing."""
-    try:
-        listing = spark.read.parquet(root).select("v").distinct().agg(F.max("v")).collect()
-    except AnalysisException:
-        return None
-    return listing[0][0]
+    """Highest version number that was written to its end, with rows or without."""
+    complete = [int(path.split("/v=")[-1].split("/")[0]) for path in _matches(spark, version_path(root, "*") + "/_SUCCESS")]
+    return max(complete, default=None)
 
 
 def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -78,6 +82,30 @@ def read_partitioned(spark: SparkSession, root: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+SWAPPED = "_swapped"
+
+
+def _swap(spark: SparkSession, root: str, staging: str, schema) -> None:
+    """Put the months of a staged copy in place of the table's, then mark the copy as done."""
+    (spark.read.schema(_stored(schema)).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(root))
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{staging}/{SWAPPED}")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True).close()
+
+
+def finish_swaps(spark: SparkSession, root: str, schema) -> None:
+    """Repeat the swap of every complete staged copy that was not put in place to its end.
+
+    A swap removes a month before it moves the new one in; after a stop between
+    the two, the staged copy is the only one that holds all rows.
+    """
+    folder = f"{root.rstrip('/')}_staging/*"
+    done = {path.rsplit("/", 1)[0] for path in _matches(spark, f"{folder}/{SWAPPED}")}
+    for path in _matches(spark, f"{folder}/_SUCCESS"):
+        if path.rsplit("/", 1)[0] not in done:
+            _swap(spark, root, path.rsplit("/", 1)[0], schema)
+
+
 def upsert_partitions(spark: SparkSession, root: str, new: DataFrame, schema, keys: list[str], tag: str,
                       merge=None, date_col: str = "date") -> None:
     """Merge ``new`` into the table at ``root`` rewriting only the months it
@@ -88,9 +116,11 @@ def upsert_partitions(spark: SparkSession, root: str, new: DataFrame, schema, ke
     merged with ``merge(existing, new)`` (default: new rows replace rows of
     equal key), written to a staging folder named by ``tag`` (cutting the
     lineage, so the table is never read and overwritten in one plan) and
-    swapped in with a dynamic partition overwrite.  Re-running the same step
-    gives the same partitions, so a retry neither loses nor repeats rows.
+    swapped in with a dynamic partition overwrite.  A swap that an earlier run
+    did not end is repeated first.  Re-running the same step gives the same
+    partitions, so a retry neither loses nor repeats rows.
     """
+    finish_swaps(spark, root, schema)
     new = new.select(*schema.fieldNames())
     months = [r[0] for r in new.select(F.trunc(date_col, "month")).distinct().collect()]
     if not months:
@@ -105,5 +135,4 @@ def upsert_partitions(spark: SparkSession, root: str, new: DataFrame, schema, ke
     staging = f"{root.rstrip('/')}_staging/{tag}"
     (merged.select(*schema.fieldNames()).withColumn(PART, F.trunc(date_col, "month"))
      .write.mode("overwrite").parquet(staging))
-    (spark.read.schema(stored).parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(root))
+    _swap(spark, root, staging, schema)

@@ -9,57 +9,50 @@ from pyspark.sql import functions as F
 from stockpulse.operators import forecast
 from stockpulse.operators.series import client_monthly_sales, monthly_totals
 
-# Two invented products sold by one branch; "unknown" is a walk-in client.
-PRODUCT1 = [("2025-02-05", 1, "ACA0001"), ("2025-01-02", 2, "ACA0002"), ("2024-12-01", 2, "ACA0003"),
-            ("2024-12-01", 1, "ACA0001"), ("2024-12-04", 1, "ACA0002"), ("2024-12-03", 6, "unknown"),
-            ("2024-11-03", 1, "unknown"), ("2024-11-03", 2, "ACA0003"), ("2024-11-03", 1, "unknown"),
-            ("2024-10-02", 1, "unknown"), ("2024-09-01", 14, "unknown")]
-PRODUCT2 = [("2025-02-05", 4, "ACA0002"), ("2025-02-05", 5, "unknown"), ("2025-01-02", 13, "ACA0001"),
-            ("2025-01-02", 25, "unknown"), ("2024-12-01", 6, "ACA0003"), ("2024-12-01", 6, "ACA0001"),
-            ("2024-12-04", 6, "ACA0002"), ("2024-12-03", 19, "unknown"), ("2024-11-03", 29, "unknown"),
-            ("2024-10-02", 49, "unknown"), ("2024-09-01", 37, "unknown")]
+# Made-up sales of two products in one branch; "walk-in" is no registered client.
+LAMP = [("2023-08-12", 3, "KLM0007"), ("2023-07-20", 5, "walk-in"), ("2023-07-02", 2, "KLM0008"), ("2023-06-15", 7, "KLM0007"),
+        ("2023-06-15", 1, "walk-in"), ("2023-05-09", 6, "walk-in"), ("2023-04-30", 40, "walk-in")]
+DESK = [("2023-08-05", 2, "KLM0009"), ("2023-07-11", 9, "walk-in"), ("2023-06-21", 12, "KLM0008"), ("2023-05-02", 15, "walk-in")]
 
 
 def rows(spark):
-    data = [("B1", "product1", dt.date.fromisoformat(d), q, c) for d, q, c in PRODUCT1]
-    data += [("B1", "product2", dt.date.fromisoformat(d), q, c) for d, q, c in PRODUCT2]
+    data = [("B1", name, dt.date.fromisoformat(d), q, c) for name, sales in (("lamp", LAMP), ("desk", DESK)) for d, q, c in sales]
     return spark.createDataFrame(data, "branch string, product_id string, date date, quantity int, client_id string")
 
 
 def clients(spark):
-    return spark.createDataFrame([("ACA0001", None), ("ACA0002", None), ("ACA0003", None)],
-                                 "client_id string, city string")
+    return spark.createDataFrame([(f"KLM000{i}", None) for i in (7, 8, 9)], "client_id string, city string")
 
 
 def test_monthly_totals(spark):
-    got = {(r.product_id, r.year, r.month): r.units for r in monthly_totals(rows(spark)).collect()}
-    assert [got[("product1", y, m)] for y, m in [(2024, 9), (2024, 10), (2024, 11), (2024, 12), (2025, 1), (2025, 2)]] \
-        == [14, 1, 4, 10, 2, 1]
-    assert [got[("product2", y, m)] for y, m in [(2024, 9), (2024, 10), (2024, 11), (2024, 12), (2025, 1), (2025, 2)]] \
-        == [37, 49, 29, 37, 38, 9]
+    got = {(r.product_id, r.month): r.units for r in monthly_totals(rows(spark)).collect()}
+    assert [got[("lamp", m)] for m in range(4, 9)] == [40, 6, 8, 7, 3]
+    assert [got[("desk", m)] for m in range(5, 9)] == [15, 12, 9, 2]
 
 
 def test_flow_codes_and_remaining_days(spark):
     got = {r.product_id: r for r in forecast.flow_index(rows(spark)).collect()}
-    assert got["product1"].flow_code == "SBS" and got["product2"].flow_code == "SSS"
-    assert got["product1"].estimate == 8
-    assert got["product1"].remaining_days == 23 and got["product2"].remaining_days == 23
+    # 8.4 times the units of August stand for its end: 25 and 16.
+    assert got["lamp"].estimate == 25 and got["lamp"].flow_code == "SBS" and got["lamp"].remaining_days == 19
+    assert got["desk"].estimate == 16 and got["desk"].flow_code == "BBS" and got["desk"].remaining_days == 26
 
 
 def test_client_sales(spark):
     got = {(r.product_id, r.month): r.client_units for r in client_monthly_sales(rows(spark), clients(spark)).collect()}
-    assert [got[("product1", m)] for m in (12, 1, 2)] == [4, 2, 1]
-    assert [got[("product2", m)] for m in (12, 1, 2)] == [18, 13, 4]
+    assert [got[("lamp", m)] for m in (6, 7, 8)] == [7, 2, 3]
+    assert [got[("desk", m)] for m in (6, 8)] == [12, 2]
 
 
 def test_predictions(spark):
     got = {r.product_id: r for r in forecast.heuristic_forecast(rows(spark), clients(spark)).collect()}
-    assert got["product1"].index_sum == 8 and got["product1"].prediction == 6
-    assert got["product2"].index_sum == 38 and got["product2"].prediction == 29
+    # Mid-month: between July and the estimate, for 19 of 30 days.
+    assert got["lamp"].index_sum == 16 and got["lamp"].prediction == 10
+    # Early in the month: the estimate, for 26 of 30 days.
+    assert got["desk"].index_sum == 16 and got["desk"].prediction == 13
 
 
 def test_zero_case(spark):
-    data = [("B1", "p", dt.date(2024, 9, 1), 0, "not_client"), ("B1", "p", dt.date(2025, 2, 5), 0, "not_client")]
+    data = [("B1", "p", dt.date(2023, 4, 3), 0, "walk-in"), ("B1", "p", dt.date(2023, 8, 5), 0, "walk-in")]
     df = spark.createDataFrame(data, "branch string, product_id string, date date, quantity int, client_id string")
     assert forecast.heuristic_forecast(df, clients(spark)).collect()[0].prediction == 0
 

@@ -21,6 +21,16 @@ def test_running_total_matches_python(spark):
         assert got[e] == (i, total)
 
 
+def test_running_total_of_many_rows(spark):
+    n = 200_000
+    df = spark.range(n).select(F.concat(F.lit("e"), F.lpad(F.col("id").cast("string"), 7, "0")).alias("element"),
+                               (F.pmod(F.xxhash64("id"), F.lit(50)) + 1).cast("double").alias("v")).repartition(8)
+    got = running_total(df, [F.col("v").desc(), F.col("element").asc()], "v", out="cum", position="pos").toPandas()
+    got = got.sort_values(["v", "element"], ascending=[False, True])
+    assert (got["pos"].to_numpy() == range(1, n + 1)).all()
+    assert (got["cum"].to_numpy() == got["v"].cumsum().to_numpy()).all()
+
+
 def test_salted_top_k_matches_python(spark):
     rnd = random.Random(11)
     data = [("hot" if i % 3 else f"g{i % 17}", f"c{rnd.randrange(400):03d}", rnd.randrange(50)) for i in range(3000)]

@@ -17,39 +17,41 @@ def series_rows(spark, data):
     return spark.createDataFrame(rows, "branch string, product_id string, date date, quantity int")
 
 
-DENSE = [("2000-01-04", 10), ("2000-01-04", 3), ("2000-02-20", 42), ("2000-03-14", 69), ("2000-03-21", 1337)]
+# Made-up sales of one product; two fall on one day.
+DENSE = [("2023-05-03", 4), ("2023-05-03", 7), ("2023-06-11", 25), ("2023-06-30", 8), ("2023-07-02", 91)]
+UNITS = {"2023-05-03": 11, "2023-06-11": 25, "2023-06-30": 8, "2023-07-02": 91}
 
 
 def test_dense_series(spark):
-    got = series.dense_daily(series_rows(spark, DENSE), "2000-01-01", "2000-04-01").orderBy("date").collect()
-    expected = [0] * 3 + [13] + [0] * 46 + [42] + [0] * 22 + [69] + [0] * 6 + [1337] + [0] * 11
-    assert [r.y for r in got] == expected
+    got = series.dense_daily(series_rows(spark, DENSE), "2023-05-01", "2023-07-10").orderBy("date").collect()
+    assert [r.date for r in got] == [D("2023-05-01") + dt.timedelta(days=i) for i in range(71)]
+    assert {r.date.isoformat(): r.y for r in got if r.y} == UNITS
 
 
 def test_split_sums(spark):
-    rows = series_rows(spark, DENSE + [("2000-04-21", 314), ("2000-06-02", 34)])
-    got = series.train_test(rows, "2000-01-01", 60, 30).collect()
+    rows = series_rows(spark, DENSE + [("2023-07-05", 500), ("2023-09-01", 3)])
+    got = series.train_test(rows, "2023-05-01", 45, 20).collect()
     train = [r for r in got if r.split == "train"]
     test = [r for r in got if r.split == "test"]
-    assert len(train) == 60 and sum(r.y for r in train) == 55 and max(r.date for r in train) == D("2000-02-29")
-    assert len(test) == 30 and sum(r.y for r in test) == 1406 and max(r.date for r in test) == D("2000-03-30")
+    assert len(train) == 45 and sum(r.y for r in train) == 36 and max(r.date for r in train) == D("2023-06-14")
+    assert len(test) == 20 and sum(r.y for r in test) == 99 and max(r.date for r in test) == D("2023-07-04")
 
 
 @pytest.mark.parametrize("window,horizon", [(-20, 30), (60, -10), (0, 5)])
 def test_invalid_split(spark, window, horizon):
     with pytest.raises(ValueError):
-        series.train_test(series_rows(spark, DENSE), "2000-01-01", window, horizon)
+        series.train_test(series_rows(spark, DENSE), "2023-05-01", window, horizon)
 
 
 def test_calendar_rejects_reversed_range(spark):
     with pytest.raises(ValueError):
-        series.dense_daily(series_rows(spark, DENSE), "2000-04-01", "2000-01-01")
+        series.dense_daily(series_rows(spark, DENSE), "2023-07-10", "2023-05-01")
 
 
 def test_second_differences(spark):
-    got = [r.value for r in series.differences(series_rows(spark, DENSE), "2000-01-01", "2000-01-10", 2)
+    got = [r.value for r in series.differences(series_rows(spark, DENSE), "2023-05-01", "2023-05-10", 2)
            .orderBy("date").collect()]
-    y = np.array([0, 0, 0, 13, 0, 0, 0, 0, 0, 0])
+    y = np.array([0, 0, 11, 0, 0, 0, 0, 0, 0, 0])
     assert got == list(np.diff(y, n=2))
 
 
@@ -86,18 +88,18 @@ def test_constant_series_has_null_acf(spark):
 
 
 def test_standardise(spark):
-    z = np.array([r.z for r in series.standardise(series_rows(spark, DENSE), "2000-01-01", "2000-04-01")
+    z = np.array([r.z for r in series.standardise(series_rows(spark, DENSE), "2023-05-01", "2023-07-10")
                   .orderBy("date").collect()])
     assert abs(z.mean()) < 1e-12 and math.isclose(z.std(), 1.0)
 
 
 def test_arima_echoes_known_days_and_forecasts_horizon(spark):
-    dense = series.dense_daily(series_rows(spark, DENSE), "2000-01-01", "2000-03-31")
-    out = arima.arima_per_series(dense, ["branch", "product_id"], D("2000-03-31"), 30, 2, 1, 1).collect()
+    dense = series.dense_daily(series_rows(spark, DENSE), "2023-05-01", "2023-07-10")
+    out = arima.arima_per_series(dense, ["branch", "product_id"], D("2023-07-10"), 30, 2, 1, 1).collect()
     known = sorted((r for r in out if r.kind == "known"), key=lambda r: r.date)
     fc = sorted((r for r in out if r.kind == "forecast"), key=lambda r: r.date)
     assert [r.value for r in known] == [float(r.y) for r in dense.orderBy("date").collect()]
-    assert len(fc) == 30 and fc[0].date == D("2000-04-01")
+    assert len(fc) == 30 and fc[0].date == D("2023-07-11")
     assert all(r.lower <= r.value <= r.upper for r in fc)
 
 
