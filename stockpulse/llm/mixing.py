@@ -45,9 +45,9 @@ def raked(cells: DataFrame, powers: dict[str, float], kept: float, rounds: int =
     wanted = {}
     for column, power in powers.items():
         shares = cells.groupBy(column).agg(F.pow(F.sum("tokens") / total, F.lit(power)).alias("share")).where("share > 0")
-        scale = shares.agg(F.sum("share").alias("all"))
-        wanted[column] = stored(shares.join(F.broadcast(scale)).select(
-            F.col(column).alias("value"), (F.col("share") / F.col("all") * total * kept).alias("wanted")), "wanted")
+        scale = shares.agg(F.sum("share")).first()[0] or 1.0
+        wanted[column] = stored(shares.select(
+            F.col(column).alias("value"), (F.col("share") / scale * total * kept).alias("wanted")), "wanted")
     cells = cells.withColumn("weight", F.col("tokens") * kept)
     for _ in range(rounds):
         for column in powers:
