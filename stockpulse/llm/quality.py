@@ -3,7 +3,6 @@ each line good or bad by its own and its neighbours' features."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
