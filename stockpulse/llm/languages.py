@@ -34,11 +34,9 @@ def _slots(text: bytes) -> np.ndarray:
 
 def has_letter(text: bytes | None) -> bool:
     """Whether a text holds a letter of any script."""
-    if not text:
-        return False
-    letters = text.translate(_LETTERS, b" ").replace(b" ", b"")
-    return bool(letters) and (not letters.isascii() and any(map(str.isalpha, letters.decode("utf-8", "ignore"))) or
-                              any(97 <= b <= 122 for b in letters[:1]) or letters.translate(None, bytes(range(128, 256))) != b"")
+    letters = (text or b"").translate(_LETTERS).replace(b" ", b"")
+    wide = letters.translate(None, b"abcdefghijklmnopqrstuvwxyz")
+    return len(wide) < len(letters) or any(map(str.isalpha, wide.decode("utf-8", "ignore")))
 
 
 @dataclass

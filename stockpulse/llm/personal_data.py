@@ -26,8 +26,8 @@ EMAIL = rf"(?:\G|(?<!{_NAME})){_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){11,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# An identifier is a word with digits.
-WORD_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# An identifier is a word with four digits or more.
+IDENTIFIER = r"(?<!\S)(?:[^\s0-9]*+[0-9]){4}\S*+"
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -79,8 +79,8 @@ def known_formats(text: Column) -> Column:
 
 
 def _other_identifiers(text: Column, known: Column) -> Column:
-    """Words with four digits or more that are no part of a known format."""
-    words = _found(text, WORD_WITH_DIGIT, "context", lambda v: F.length(_digits(v)) >= 4)
+    """Identifiers that are no part of a known format."""
+    words = _found(text, IDENTIFIER, "context", lambda v: F.lit(True))
     apart = F.filter(words, lambda w: ~F.exists(known, lambda s: (s["start"] < w["end"]) & (s["end"] > w["start"])))
     return F.when(text.rlike("[0-9]"), apart).otherwise(F.array().cast(SPAN))
 

@@ -4,6 +4,7 @@ each line good or bad by its own and its neighbours' features."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.llm.common import held_out, read_table, sampled
 
-# Labelled documents the weights are fitted on, and how many lines a chain has then.
+# Labelled documents the weights are fitted on, and how many lines in a row of each.
 TRAINING_DOCUMENTS = 6000
 CHAIN = 32
 GOOD_FROM = 0.3
@@ -125,7 +126,9 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality", docum
     """Fit a model on about ``documents`` rows at most of ``labelled`` (text, 0/1 label).
 
     Each line is first taken to be as good as its document; what good and bad
-    documents share gets odds in between.  Rows without text or label are left out.
+    documents share gets odds in between.  Of a document with more than ``CHAIN``
+    lines, so many in a row are used, from a place that a hash of its text picks.
+    Rows without text or label are left out.
     """
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("double").alias("label")).dropna()
     rows = sampled(rows.where("trim(text) != ''"), "text", documents)
@@ -135,7 +138,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality", docum
         out = []
         for value in texts.cast(pa.binary()).to_pylist():
             both, size = chain_features(value)
-            out.append(np.hstack([both[:CHAIN], size[:CHAIN, None]]).ravel())
+            start = crc32(value) % max(1, len(size) - CHAIN + 1)
+            out.append(np.hstack([both, size[:, None]])[start:start + CHAIN].ravel())
         return pa.array(out, pa.list_(pa.float64()))
 
     found = rows.select("label", features("text").alias("lines")).toArrow()
@@ -148,7 +152,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality", docum
     for i, x in enumerate(lines):
         chains[i, :len(x)], there[i, :len(x)], size[i, :len(x)] = x[:, :-1], 1, x[:, -1]
     weights, stay = _fit(chains, there, good)
-    share = (_marginals(chains @ weights, stay, there) * size).sum(axis=1) / size.sum(axis=1)
+    share = (_marginals(chains @ weights, stay, there) * size).sum(axis=1) / np.maximum(1, size.sum(axis=1))
     slope, offset = 1.0, 0.0
     for _ in range(50):  # logistic regression on one feature, by Newton's method
         p = 1 / (1 + np.exp(-(slope * share + offset)))
