@@ -118,6 +118,24 @@ def top_n_daily_pairs(window: DataFrame, level: str = "product_id", n: int = 5)
     return top.select("rank", "element", "units")
 
 
+def top_n_elements(window: DataFrame, level: str = "product_id", elements: list[str] | None = None, n: int = 5) -> DataFrame:
+    """Best (n > 0) or worst (n < 0) elements by monthly units and by total profit.
+
+    Only the ``elements`` given take part, all without a list.  By units, each
+    month of an element is a candidate of its own.
+    """
+    rows = window.select(F.col(level).alias("element"), "date", "quantity", ((F.col("price") - F.col("cost")) * F.col("quantity")).alias("_profit"))
+    rows = rows.where(F.col("element").isNotNull())
+    if elements is not None:
+        rows = rows.where(F.col("element").isin(list(elements))) if elements else rows.where(F.lit(False))
+    monthly = rows.groupBy("element", F.trunc("date", "month").alias("_m")).agg(F.sum("quantity").cast("double").alias("value"), F.sum("_profit").alias("_profit"))
+    rankings = {"monthly_units": monthly.select("element", "value").distinct(),
+                "total_profit": monthly.groupBy("element").agg(F.sum("_profit").alias("value"))}
+    order = [F.col("value").desc() if n > 0 else F.col("value").asc(), F.col("element").asc()]
+    tops = [global_top_k(found, order, abs(n)).select(F.lit(name).alias("criterion"), "rank", "element", "value") for name, found in rankings.items()]
+    return tops[0].unionByName(tops[1])
+
+
 def iqr_outliers(window: DataFrame, accuracy: int | None = None, products: DataFrame | None = None) -> DataFrame:
     """Per product: Tukey fences of quantity and the number of rows outside."""
     bounds = tukey_bounds(window, ["product_id"], accuracy=accuracy)

@@ -51,6 +51,26 @@ def window_rows(rows: DataFrame, first_start, last_month: str) -> DataFrame:
     return series.rolling_windows(rows, first_start, last_month)
 
 
+def error_distribution(rows: DataFrame, first_start, last_month: str, window: int = 180, horizon: int = 30) -> DataFrame:
+    """Per branch, the spread of a stand-in forecast's errors over every series
+    and rolling window: the units of the last ``horizon`` training days stand for
+    those of the test days.  Windows without sales are counted, not made."""
+    windows = series.window_starts(first_start, last_month)
+    offset = F.datediff("date", "window_start")
+    near = window_rows(rows, first_start, last_month).where((offset >= window - horizon) & (offset < window + horizon))
+    error = F.abs(F.sum(F.when(offset < window, F.col("quantity")).otherwise(-F.col("quantity")))).cast("decimal(38,0)")
+    errors = (near.groupBy("window_start", *series.SERIES).agg(error.alias("e")).groupBy("branch")
+              .agg(F.count("*").alias("n"), F.sum("e").alias("s"), F.sum(F.col("e").cast("double") * F.col("e").cast("double")).alias("ss"),
+                   F.min("e").alias("lo"), F.max("e").alias("hi")))
+    scores = rows.select(*series.SERIES).distinct().groupBy("branch").agg((F.count("*") * len(windows)).alias("scores"))
+    mean = F.coalesce(F.col("s").cast("double"), F.lit(0.0)) / F.col("scores")
+    spread = F.sqrt(F.greatest(F.coalesce("ss", F.lit(0.0)) / F.col("scores") - mean * mean, F.lit(0.0)))
+    least = F.when(F.col("n") == F.col("scores"), F.col("lo").cast("double")).otherwise(0.0)
+    return scores.where("scores > 0").join(errors, "branch", "left").select(
+        "branch", "scores", mean.alias("rmse_avg"), spread.alias("rmse_std"), least.alias("rmse_min"),
+        F.coalesce(F.col("hi").cast("double"), F.lit(0.0)).alias("rmse_max"))
+
+
 def rolling_origin(rows: DataFrame, clients: DataFrame, first_start, last_month: str, window: int = 180,
                    horizon: int = 30, order=DEFAULT_ORDER) -> dict[str, DataFrame]:
     """Heuristic vs ARIMA per (series, window): train on the first ``window``
@@ -58,10 +78,12 @@ def rolling_origin(rows: DataFrame, clients: DataFrame, first_start, last_month:
     units (ARIMA: rounded sum of the daily forecast; heuristic: next-month
     prediction from the training rows) and compare with the true units.
 
-    Returns ``periods`` (per-window errors, wins, draws and losses of ARIMA
-    against the heuristic), ``series`` (metrics per series and model),
-    ``totals`` (summed metrics per model) and ``ranking`` (the five best and
-    worst series by mean ARIMA error).
+    Every series is scored in every window; without training sales both
+    models predict 0.  Returns ``periods`` (per-window errors, wins, draws and
+    losses of ARIMA against the heuristic), ``series`` (metrics per series and
+    model), ``totals`` (errors of all periods summed per model), ``distribution``
+    (mean, deviation, least and greatest error per branch and model) and
+    ``ranking`` (the five best and worst series by mean ARIMA error).
     """
     keys = ["window_start", *series.SERIES]
     spread = window_rows(rows.select(*series.SERIES, "date", "quantity", "folio", "client_id"), first_start,
@@ -69,16 +91,16 @@ def rolling_origin(rows: DataFrame, clients: DataFrame, first_start, last_month:
     offset = F.datediff("date", "window_start")
     train = spread.where(offset < window)
     test = spread.where((offset >= window) & (offset < window + horizon))
-    active = train.select(*keys).distinct()
+    starts = F.array(*[F.lit(s) for s in series.window_starts(first_start, last_month)]).cast("array<date>")
+    every = rows.select(*series.SERIES).distinct().select(F.explode(starts).alias("window_start"), *series.SERIES)
     # sale days only; each group is made dense inside its own fit (W zeros plus the sales)
     daily = train.groupBy(*keys, "date").agg(F.sum("quantity").cast("bigint").alias("y"))
     p, d, q = order
     fc = _arima_windows(daily, keys, window, horizon, p, d, q)
     arima_pred = fc.groupBy(*keys).agg(F.round(F.sum("value")).alias("arima"))
     truth = test.groupBy(*keys).agg(F.sum("quantity").cast("double").alias("truth"))
-    heur_rows = train.join(active, keys, "left_semi")
-    heur = forecast.heuristic_forecast(heur_rows, clients, keys=keys).select(*keys, F.col("prediction").alias("heuristic"))
-    per = (active.join(truth, keys, "left").join(arima_pred, keys, "left").join(heur, keys, "left")
+    heur = forecast.heuristic_forecast(train, clients, keys=keys).select(*keys, F.col("prediction").alias("heuristic"))
+    per = (every.join(truth, keys, "left").join(arima_pred, keys, "left").join(heur, keys, "left")
            .select(*keys, F.coalesce("truth", F.lit(0.0)).alias("truth"),
                    F.coalesce("arima", F.lit(0.0)).alias("arima"),
                    F.coalesce("heuristic", F.lit(0.0)).alias("heuristic")))
@@ -98,15 +120,19 @@ def rolling_origin(rows: DataFrame, clients: DataFrame, first_start, last_month:
         F.struct(F.lit("heuristic").alias("model"), F.col("heuristic").alias("p")))).alias("m")) \
         .select(*keys, "m.model", "m.p", F.col("truth").alias("y"))
     per_series = forecast.score(long, [*series.SERIES, "model"], "window_start")
-    totals = per_series.groupBy("model").agg(F.sum("rmse").alias("rmse"), F.sum("mae").alias("mae"),
-                                             F.sum("mfe").alias("mfe"))
-    arima_series = per_series.where(F.col("model") == "arima")
+    # A period has one number, whose rmse is its absolute error.
+    error = F.abs(F.col("p") - F.col("y"))
+    totals = long.groupBy("model").agg(F.sum(error).alias("rmse"), F.sum(error).alias("mae"), F.sum(F.col("p") - F.col("y")).alias("mfe"))
+    distribution = long.groupBy("branch", "model").agg(
+        F.count("*").alias("scores"), F.avg(error).alias("rmse_avg"), F.stddev_pop(error).alias("rmse_std"),
+        F.min(error).alias("rmse_min"), F.max(error).alias("rmse_max"))
+    arima_series = per_series.where(F.col("model") == "arima").withColumn("rmse", F.col("mae"))
     best = global_top_k(arima_series, [F.col("rmse").asc(), F.col("branch"), F.col("product_id")], 5) \
         .withColumn("side", F.lit("best"))
     worst = global_top_k(arima_series, [F.col("rmse").desc(), F.col("branch"), F.col("product_id")], 5) \
         .withColumn("side", F.lit("worst"))
     ranking = best.unionByName(worst).select("side", "rank", *series.SERIES, "rmse")
-    return {"periods": periods, "series": per_series, "totals": totals, "ranking": ranking}
+    return {"periods": periods, "series": per_series, "totals": totals, "distribution": distribution, "ranking": ranking}
 
 
 def _arima_windows(daily: DataFrame, keys: list[str], window: int, horizon: int, p: int, d: int, q: int) -> DataFrame:

@@ -125,13 +125,14 @@ def index_sum(q0, q1, q2, q3, estimate, code, day) -> F.Column:
             .when(day <= MID_DAY, (q[2] + est) / 2)
             .when(day <= LATE_DAY, F.when(q[3] >= q[2], (q[3] + est) / 2).otherwise(q[2]))
             .otherwise(q[3]))
-    return F.when(F.length(code) == 3, rule).otherwise(F.lit(0.0))
+    return rule
 
 
 def heuristic_forecast(rows: DataFrame, clients: DataFrame, factor: float = MONTH_END_FACTOR,
                        keys: list[str] = SERIES) -> DataFrame:
     """Next-month unit prediction per series from its flow index.
 
+    A month without rows counts as 0, also in the code of the rule.
     Gate: more than two of the four months sold at least one unit, or a
     registered client bought at least two units in one of them; otherwise
     the prediction is 0.  The index sum is scaled by the days left in the
@@ -146,8 +147,9 @@ def heuristic_forecast(rows: DataFrame, clients: DataFrame, factor: float = MONT
     joined = flow.join(recent_client, keys, "left")
     selling = sum((F.when(F.col(f"q{i}") >= 1, 1).otherwise(0) for i in range(FLOW_MONTHS)), F.lit(0))
     gate = (selling > 2) | (F.coalesce(F.col("_best_client"), F.lit(0)) >= 2)
-    isum = index_sum(F.col("q0"), F.col("q1"), F.col("q2"), F.col("q3"), F.col("estimate"), F.col("flow_code"),
-                     F.dayofmonth("last_date"))
+    months = [F.coalesce(c, F.lit(0)) for c in ("q0", "q1", "q2", "estimate")]
+    code = F.concat(*[flow_letter(a, b) for a, b in zip(months, months[1:])])
+    isum = index_sum(F.col("q0"), F.col("q1"), F.col("q2"), F.col("q3"), F.col("estimate"), code, F.dayofmonth("last_date"))
     first = F.when(gate, isum).otherwise(F.lit(0.0))
     rem = F.col("remaining_days")
     adjusted = (F.when(rem == 0, F.lit(0.0))

@@ -10,6 +10,7 @@ days; windows run within one series (a few hundred rows).
 from __future__ import annotations
 
 import datetime as dt
+from calendar import monthrange
 import math
 
 import numpy as np
@@ -224,6 +225,19 @@ def standardise(rows: DataFrame, start, end) -> DataFrame:
 WINDOW_MONTHS = 7
 
 
+def window_starts(first_start, last_month: str) -> list[dt.date]:
+    """First days of the seven-month windows that end by ``last_month``, a month apart."""
+    first = as_date(first_start)
+    year, month = (int(x) for x in last_month.split("-"))
+    months = (year - first.year) * 12 + month - first.month + 1
+
+    def after(k: int) -> dt.date:
+        years, m = divmod(first.month - 1 + k, 12)
+        return dt.date(first.year + years, m + 1, min(first.day, monthrange(first.year + years, m + 1)[1]))
+
+    return [after(k) for k in range(months - WINDOW_MONTHS + 1)]
+
+
 def rolling_windows(rows: DataFrame, first_start, last_month: str) -> DataFrame:
     """Each row once per seven-month window [s_k, s_k + 7 months) holding it,
     s_k = first_start + k months, k = 0..M-7 (M months up to last_month).
@@ -232,9 +246,7 @@ def rolling_windows(rows: DataFrame, first_start, last_month: str) -> DataFrame:
     so this is a per-row explode, not a range join.
     """
     first_start = as_date(first_start)
-    year, month = (int(x) for x in last_month.split("-"))
-    n_months = (year - first_start.year) * 12 + (month - first_start.month) + 1
-    last_k = n_months - WINDOW_MONTHS
+    last_k = len(window_starts(first_start, last_month)) - 1
     if last_k < 0:
         return rows.limit(0).select(F.lit(None).cast("date").alias("window_start"), "branch", "product_id", "date",
                                     "quantity", "folio", "client_id")
@@ -302,3 +314,11 @@ def client_monthly_sales(rows: DataFrame, clients: DataFrame, keys: list[str] =
     return flagged.groupBy(*keys, F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.coalesce(F.sum(F.when(reg, F.col("quantity"))), F.lit(0)).cast("bigint").alias("client_units"),
         F.count_if(reg).alias("client_rows"))
+
+
+def monthly_row_means(rows: DataFrame, clients: DataFrame) -> DataFrame:
+    """Mean number of rows per month with rows of each series, of all and of registered clients."""
+    known = sized_broadcast(clients.select(F.col("client_id").alias("_cid")).distinct())
+    monthly = (rows.join(known, rows["client_id"] == known["_cid"], "left").groupBy(*SERIES, F.trunc("date", "month").alias("_m"))
+               .agg(F.count("*").alias("_n"), F.count("_cid").alias("_c")))
+    return monthly.groupBy(*SERIES).agg(F.avg("_n").alias("avg_rows"), F.avg(F.when(F.col("_c") > 0, F.col("_c"))).alias("avg_client_rows"))

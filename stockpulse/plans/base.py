@@ -45,13 +45,9 @@ def backfill_range(as_of=DEFAULT_AS_OF, lookback: int = BACKFILL_LOOKBACK) -> tu
     return as_of - dt.timedelta(days=lookback), as_of
 
 
-def clip(rng: tuple[dt.date, dt.date], start=None, end=None) -> tuple[dt.date, dt.date]:
-    lo, hi = rng
-    if start is not None:
-        lo = max(lo, as_date(start))
-    if end is not None:
-        hi = min(hi, as_date(end))
-    return lo, hi
+def picked_range(rng: tuple[dt.date, dt.date], start=None, end=None) -> tuple[dt.date, dt.date]:
+    """``rng`` with the ends that are asked for in place of its own."""
+    return as_date(start) or rng[0], as_date(end) or rng[1]
 
 
 def clean_sales(raw: Raw, date_from, date_to) -> DataFrame:
@@ -64,8 +60,8 @@ def clean_sales(raw: Raw, date_from, date_to) -> DataFrame:
 
 
 def sales_mart(raw: Raw, start=None, end=None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Sales mart rows of the backfill range, optionally restricted to [start, end]."""
-    lo, hi = clip(backfill_range(as_of), start, end)
+    """Sales mart rows of the backfill range, or those of [start, end]."""
+    lo, hi = picked_range(backfill_range(as_of), start, end)
     return marts.sales_mart(clean_sales(raw, lo, hi), raw.storage_catalog, raw.product_catalog,
                             raw.category_catalog)
 
@@ -80,6 +76,6 @@ def inventory_rows(raw: Raw, date_from, date_to) -> DataFrame:
 
 
 def inventory_mart(raw: Raw, start=None, end=None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    lo, hi = clip(backfill_range(as_of, INVENTORY_BACKFILL_LOOKBACK), start, end)
+    lo, hi = picked_range(backfill_range(as_of, INVENTORY_BACKFILL_LOOKBACK), start, end)
     return marts.inventory_mart(inventory_rows(raw, lo, hi), raw.storage_catalog, raw.product_catalog,
                                 raw.category_catalog)

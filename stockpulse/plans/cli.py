@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
         spark = configure(SparkSession.builder.getOrCreate())
     result = getattr(queries, args.job)(spark, args.data_dir, **params)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(20, truncate=False)
 

@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.functions.dates import as_date
-from stockpulse.operators import dimensions, inventory, marts, quality, sales, series
+from stockpulse.operators import dimensions, inventory, marts, quality, rates, sales, series
 from stockpulse.plans import base
-from stockpulse.schemas import (INVENTORY_KEY, INVENTORY_MART_COLUMNS, SALES_KEY, SALES_MART_COLUMNS,
-                                RAW_SCHEMAS)
+from stockpulse.schemas import (BACKUP_SCHEMAS, IMPORTED_COLUMNS, INVENTORY_KEY, PURGED_SCHEMA, RATES_CLEAN_SCHEMA, RAW_SCHEMAS,
+                                SALES_KEY, SALES_MART_COLUMNS)
 from stockpulse.session import configure, shared_dir
 from stockpulse.sources import tables
-from stockpulse.sources.raw import read_as_stored, read_files
-from stockpulse.schemas import RAW_TABLES
+from stockpulse.sources.raw import read_files
 
 REQUIRED_INPUTS = ("invoice_lines", "product_catalog", "storage_catalog", "category_catalog", "existence_snapshot")
 
@@ -47,8 +46,7 @@ class Warehouse:
         return tables.read_latest(self.spark, self.path(name), schema)
 
     def _next(self, name: str) -> int:
-        v = tables.latest_version(self.spark, self.path(name))
-        return 0 if v is None else v + 1
+        return tables.next_version(self.spark, self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
         tables.write_version(df, self.path(name), self._next(name))
@@ -57,10 +55,10 @@ class Warehouse:
         existing = self.read(name, df.schema)
         tables.write_version(tables.upsert(existing, df, keys), self.path(name), self._next(name))
 
-    def upsert_facts(self, name: str, df: DataFrame, keys: list[str], tag: str) -> None:
+    def upsert_facts(self, name: str, df: DataFrame, keys: list[str]) -> None:
         """Keyed upsert into a month-partitioned fact table, rewriting only
         the months ``df`` touches."""
-        tables.upsert_partitions(self.spark, self.path(name), df, df.schema, keys, tag)
+        tables.upsert_partitions(self.spark, self.path(name), df, df.schema, keys)
 
     def read_facts(self, name: str, schema) -> DataFrame:
         return tables.read_partitioned(self.spark, self.path(name), schema)
@@ -113,32 +111,34 @@ def nightly_refresh(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF
     require_inputs(raw)
 
     wh.replace("invoice_quarantine", sales.quarantine_invoices(raw.invoice_lines))
-    wh.replace("staging_rates", base.clean_rates(raw, as_of))
+    # Rates that were fetched into the warehouse go before those of the raw table.
+    extracted = tables.upsert(raw.rates_extracted, wh.read("rates_extracted", RAW_SCHEMAS["rates_extracted"]), ["date"])
+    wh.replace("staging_rates", rates.rates_clean(raw.rates_history, extracted, as_of))
     wh.replace("categories", dimensions.category_dimension(raw.category_catalog))
     wh.replace("products", dimensions.product_dimension(raw.product_catalog, raw.category_catalog))
     wh.replace("clients", dimensions.client_dimension(raw.client_catalog))
     wh.replace("storages", dimensions.storage_dimension(raw.storage_catalog, raw.branch_states))
 
     lo, hi = base.backfill_range(as_of, base.DAILY_LOOKBACK)
-    day_rates = wh.read("staging_rates", base.rates.rates_clean(raw.rates_history, raw.rates_extracted, as_of).schema)
+    day_rates = wh.read("staging_rates", RATES_CLEAN_SCHEMA)
     new_sales = sales.clean_sales(raw.invoice_lines, raw.product_catalog, day_rates, lo, hi)
-    tag = f"refresh-{as_of.isoformat()}"
-    wh.upsert_facts("sales", new_sales, SALES_KEY, tag)
+    wh.upsert_facts("sales", new_sales, SALES_KEY)
     fresh = wh.read_facts("sales", new_sales.schema).where(F.col("date").between(lo, hi))
     mart = marts.sales_mart(fresh, raw.storage_catalog, raw.product_catalog, raw.category_catalog)
-    wh.upsert_facts("sales_mart", mart, SALES_KEY, tag)
+    wh.upsert_facts("sales_mart", mart, SALES_KEY)
 
     captured = inventory.capture_documents(raw.existence_snapshot, as_of)
-    history = raw.existence_history.unionByName(wh.read("stock_captures", captured.schema))
-    if not inventory.already_captured(history, as_of):
+    purged = wh.read("purged_documents", PURGED_SCHEMA)
+    kept = raw.existence_history.join(purged, "_id", "left_anti").select(*raw.existence_history.columns)
+    if not inventory.already_captured(kept.unionByName(wh.read("stock_captures", captured.schema)), as_of):
         wh.append("stock_captures", captured)
-    history = raw.existence_history.unionByName(wh.read("stock_captures", captured.schema))
+    history = kept.unionByName(wh.read("stock_captures", captured.schema))
     ilo, ihi = base.backfill_range(as_of, base.INVENTORY_LOOKBACK)
     rows = inventory.inventory_rows(history, raw.storage_catalog, ilo, ihi)
-    wh.upsert_facts("inventory", rows, INVENTORY_KEY, tag)
+    wh.upsert_facts("inventory", rows, INVENTORY_KEY)
     fresh_inv = wh.read_facts("inventory", rows.schema).where(F.col("date").between(ilo, ihi))
     wh.upsert_facts("inventory_mart", marts.inventory_mart(fresh_inv, raw.storage_catalog, raw.product_catalog,
-                                                           raw.category_catalog), INVENTORY_KEY, tag)
+                                                           raw.category_catalog), INVENTORY_KEY)
     out = wh.read_facts("sales_mart", mart.schema).where(F.col("date").between(lo, hi))
     return out.select(*SALES_MART_COLUMNS)
 
@@ -150,52 +150,59 @@ def sales_backfill_job(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS
     wh = warehouse or default_warehouse(spark, data_dir)
     lo, hi = base.backfill_range(as_of, lookback)
     clean = base.clean_sales(raw, lo, hi)
-    tag = f"backfill-{as_date(as_of).isoformat()}-{lookback}"
-    wh.upsert_facts("sales", clean, SALES_KEY, tag)
+    wh.upsert_facts("sales", clean, SALES_KEY)
     stored = wh.read_facts("sales", clean.schema).where(F.col("date").between(lo, hi))
     wh.upsert_facts("sales_mart", marts.sales_mart(stored, raw.storage_catalog, raw.product_catalog,
-                                                   raw.category_catalog), SALES_KEY, tag)
+                                                   raw.category_catalog), SALES_KEY)
 
 
 def export_series_datasets(spark: SparkSession, data_dir: str, out: str, start=dt.date(2021, 1, 1),
                            end=base.DEFAULT_AS_OF) -> None:
     """Write the per-series sales datasets as one Parquet dataset partitioned
-    by branch (product stays a sorted column: too many values for folders)."""
+    by branch (product stays a sorted column: too many values for folders).
+    ``out`` must not exist yet."""
     rows = series.export_rows(series.series_rows(base.sales_mart(base.Raw(spark, data_dir), start, end)), start, end)
     (rows.repartition("branch").sortWithinPartitions("product_id", "date")
-     .write.mode("overwrite").partitionBy("branch").parquet(out))
+     .write.partitionBy("branch").parquet(out))
 
 
-def legacy_backup_import(spark: SparkSession, data_dir: str, sources: dict[str, str] | None = None,
-                         cut=None, warehouse: Warehouse | None = None) -> DataFrame:
-    """One-off import of backup files (categories, rates and the sales before
-    the backfill window) into the warehouse's raw layer.
+def legacy_backup_import(spark: SparkSession, data_dir: str, files: dict[str, str] | None = None,
+                         warehouse: Warehouse | None = None) -> DataFrame:
+    """One-off import of the earlier system's backup into the warehouse's raw layer.
 
-    ``sources`` maps a target name to a file path read by suffix (.json,
-    .parquet, or .csv with ';'); by default the folder's own tables stand in
-    for the backups.  Returns one row per imported table with its row count.
+    ``files`` maps backup tables to paths read by suffix (.json, .parquet, or
+    .csv with ';'); the others are ``<table>.parquet`` in the data folder.
+    Stored categories and products are replaced by id and rates by date; the
+    earlier invoice lines are a table of their own.  An empty backup table stops
+    the import before it writes.  Returns every record written, with the name of
+    its ``target`` table.
     """
     configure(spark)
     wh = warehouse or default_warehouse(spark, data_dir)
-    cut = as_date(cut) if cut else base.backfill_range()[0]
-    sources = sources or {
-        "raw_categories": f"{data_dir.rstrip('/')}/category_catalog.parquet",
-        "raw_rates_history": f"{data_dir.rstrip('/')}/rates_history.parquet",
-        "raw_earlier_sales": f"{data_dir.rstrip('/')}/invoice_lines.parquet",
+    backup = {name: read_files(spark, (files or {}).get(name, f"{data_dir.rstrip('/')}/{name}.parquet"), schema)
+              for name, schema in BACKUP_SCHEMAS.items()}
+    for name, df in backup.items():
+        require_non_empty(df, name)
+    fetched = F.max(F.struct("fetched_at", "exchange_rate"))["exchange_rate"]
+    unknown = dimensions.UNKNOWN_CATEGORY_ID
+    categories = backup["legacy_categories"].selectExpr("idCategoria as category_id", "idPadre as parent_id", "nombre as category")
+    records = {
+        "category_catalog": (dimensions.category_dimension(categories.where(~F.col("category_id").eqNullSafe(unknown))), ["category_id"]),
+        "product_catalog": (backup["legacy_products"], ["product_id"]),
+        "rates_history": (backup["legacy_rates"].selectExpr("Date as date", "Close as exchange_rate"), ["date"]),
+        "rates_extracted": (backup["legacy_fetched_rates"].where("fetched_at is not null").groupBy(F.to_date("fetched_at").alias("date"))
+                            .agg(fetched.alias("exchange_rate")).withColumn("fallback", F.lit("")), ["date"]),
+        "invoice_lines": (backup["legacy_invoice_lines"], None),
     }
-    schemas = {"raw_categories": RAW_SCHEMAS["category_catalog"], "raw_rates_history": RAW_SCHEMAS["rates_history"],
-               "raw_earlier_sales": RAW_SCHEMAS["invoice_lines"]}
-    counts = None
-    for name, path in sources.items():
-        df = read_files(spark, path, schemas.get(name))
-        if name == "raw_earlier_sales":
-            df = sales.with_invoice_time(df).where(F.to_date("event_ts") < F.lit(cut)).drop("event_ts")
-        if name == "raw_categories":
-            df = dimensions.category_dimension(df)
-        wh.replace(name, df)
-        part = wh.read(name, df.schema).agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    out = None
+    for target, (df, keys) in records.items():
+        if keys:
+            wh.upsert(f"raw_{target}", df, keys)
+        else:
+            wh.replace(f"raw_{target}", df)
+        named = df.withColumn("target", F.lit(target))
+        out = named if out is None else out.unionByName(named, allowMissingColumns=True)
+    return out.select(*IMPORTED_COLUMNS)
 
 
 def inventory_backfill_job(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF,
@@ -206,11 +213,10 @@ def inventory_backfill_job(spark: SparkSession, data_dir: str, as_of=base.DEFAUL
     wh = warehouse or default_warehouse(spark, data_dir)
     lo, hi = base.backfill_range(as_of, lookback)
     rows = base.inventory_rows(raw, lo, hi)
-    tag = f"backfill-{as_date(as_of).isoformat()}-{lookback}"
-    wh.upsert_facts("inventory", rows, INVENTORY_KEY, tag)
+    wh.upsert_facts("inventory", rows, INVENTORY_KEY)
     stored = wh.read_facts("inventory", rows.schema).where(F.col("date").between(lo, hi))
     wh.upsert_facts("inventory_mart", marts.inventory_mart(stored, raw.storage_catalog, raw.product_catalog,
-                                                           raw.category_catalog), INVENTORY_KEY, tag)
+                                                           raw.category_catalog), INVENTORY_KEY)
 
 
 def append_dataset_profiles(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF,
@@ -236,20 +242,21 @@ def rate_append_job(spark: SparkSession, data_dir: str, as_of, fetched: float |
     The warehouse copy is the table of record once it exists; the raw table
     seeds it on the first run.
     """
-    from stockpulse.operators import rates as rate_ops
     raw = base.Raw(spark, data_dir)
     wh = warehouse or default_warehouse(spark, data_dir)
     current = wh.read("rates_extracted", RAW_SCHEMAS["rates_extracted"])
     if current.isEmpty():
         current = raw.rates_extracted
-    wh.replace("rates_extracted", rate_ops.append_daily_rate(current, as_of, fetched))
+    wh.replace("rates_extracted", rates.append_daily_rate(current, as_of, fetched))
 
 
 def purge_history_job(spark: SparkSession, data_dir: str, cut, warehouse: Warehouse | None = None) -> None:
-    """Store the stock history without the documents of the faulty run."""
+    """Take the stock documents of the faulty run out of use: later refreshes leave them out."""
     raw = base.Raw(spark, data_dir)
     wh = warehouse or default_warehouse(spark, data_dir)
-    wh.replace("existence_history", inventory.purge(raw.existence_history, raw.existence_snapshot, cut))
+    kept = inventory.purge(raw.existence_history, raw.existence_snapshot, cut)
+    gone = raw.existence_history.select("_id").join(kept.select("_id"), "_id", "left_anti").distinct()
+    wh.replace("purged_documents", wh.read("purged_documents", PURGED_SCHEMA).union(gone).distinct())
 
 
 def dashboard_views(spark: SparkSession, data_dir: str, start=base.WINDOW_START, end=base.WINDOW_END,

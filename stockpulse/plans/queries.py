@@ -12,13 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.functions.dates import as_date
-from stockpulse.operators import arima, dashboard, dimensions, evaluation, forecast, inventory, quality, rates, sales, series
+from stockpulse.operators import arima, dashboard, dimensions, evaluation, forecast, inventory, planning, quality, rates, sales, series
 from stockpulse.schemas import RAW_TABLES
 from stockpulse.sources.raw import read_as_stored
 from stockpulse.streaming import ingest
 from stockpulse.plans.base import (
     DEFAULT_AS_OF, DAILY_LOOKBACK, BACKFILL_LOOKBACK, RATES_AS_OF, WINDOW_END, WINDOW_START, Raw, backfill_range,
-    clean_rates, clean_sales, STOCK_WINDOW_END, STOCK_WINDOW_START,
+    clean_rates, clean_sales, STOCK_WINDOW_END, STOCK_WINDOW_START, sales_mart,
 )
 from stockpulse.plans import base
 
@@ -150,21 +150,21 @@ def sales_kpis(spark: SparkSession, data_dir: str, start=WINDOW_START, branch: s
     return dashboard.sales_kpis(mart, s, branch)
 
 
-def top_element(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+def top_element(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END, as_of=DEFAULT_AS_OF) -> DataFrame:
     raw = Raw(spark, data_dir)
-    return dashboard.top_element(base.sales_mart(raw), start, end)
+    return dashboard.top_element(base.sales_mart(raw, as_of=as_of), start, end)
 
 
-def most_frequent_branch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.most_frequent_branch(base.sales_mart(Raw(spark, data_dir)))
+def most_frequent_branch(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return dashboard.most_frequent_branch(base.sales_mart(Raw(spark, data_dir), as_of=as_of))
 
 
 def element_card(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     return dashboard.element_card(base.sales_mart(Raw(spark, data_dir), start, end))
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.filter_options(base.sales_mart(Raw(spark, data_dir)))
+def filter_options(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return dashboard.filter_options(base.sales_mart(Raw(spark, data_dir), as_of=as_of))
 
 
 def quantity_histogram(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END,
@@ -203,7 +203,7 @@ def existence_purge(spark: SparkSession, data_dir: str, cut=dt.date(2025, 11, 20
 def inventory_densify(spark: SparkSession, data_dir: str, start=STOCK_WINDOW_START,
                       end=STOCK_WINDOW_END) -> DataFrame:
     raw = Raw(spark, data_dir)
-    lo, hi = base.clip(backfill_range(DEFAULT_AS_OF, base.INVENTORY_BACKFILL_LOOKBACK), start, end)
+    lo, hi = base.picked_range(backfill_range(DEFAULT_AS_OF, base.INVENTORY_BACKFILL_LOOKBACK), start, end)
     return inventory.densify(base.inventory_rows(raw, lo, hi), raw.storage_catalog, start, end)
 
 
@@ -244,6 +244,44 @@ def inventory_turnover(spark: SparkSession, data_dir: str, start=STOCK_WINDOW_ST
     return inventory.inventory_turnover(base.sales_mart(raw, start, end), base.inventory_mart(raw, start, end))
 
 
+# --- stock and sales side by side ---------------------------------------------
+
+def _captures(raw: Raw, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return planning.capture_dates(raw.existence_history, *backfill_range(as_of, base.INVENTORY_BACKFILL_LOOKBACK))
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, window: int = 30) -> DataFrame:
+    """What each branch needs to restock and how long its stock will last."""
+    raw, last = Raw(spark, data_dir), as_date(as_of)
+    sold = base.sales_mart(raw, last - dt.timedelta(days=window - 1), last)
+    return planning.replenishment_plan(sold, base.inventory_mart(raw, as_of=as_of), _captures(raw, as_of), as_of, window)
+
+
+def stockout_periods(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Periods in which a branch ran out of a product it used to stock."""
+    raw = Raw(spark, data_dir)
+    return planning.stockout_periods(base.inventory_mart(raw, as_of=as_of), _captures(raw, as_of))
+
+
+def category_tree_sales(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Units sold per category, alone and with its subcategories."""
+    raw = Raw(spark, data_dir)
+    return planning.category_tree_sales(base.sales_mart(raw, start, end), raw.product_catalog, raw.category_catalog)
+
+
+def quantity_drift(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, recent: int = 30, base: int = 365) -> DataFrame:
+    """How far each product's recent line quantities depart from the year before."""
+    last = as_date(as_of)
+    rows = sales_mart(Raw(spark, data_dir), last - dt.timedelta(days=recent + base - 1), last)
+    return planning.quantity_drift(rows, last, recent, base)
+
+
+def top_n_elements(spark: SparkSession, data_dir: str, start=dt.date(2025, 1, 1), end=WINDOW_END, level: str = "product_id",
+                   elements: list[str] | None = None, n: int = 5) -> DataFrame:
+    """Best or worst products, categories, branches or clients by monthly units and by profit."""
+    return dashboard.top_n_elements(base.sales_mart(Raw(spark, data_dir), start, end), level, elements, n)
+
+
 # --- data quality ------------------------------------------------------------
 
 def _raw_tables(raw: Raw) -> dict[str, DataFrame]:
@@ -292,24 +330,24 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_rule_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.value_rule_violations(base.sales_mart(Raw(spark, data_dir)), as_of)
+    return quality.value_rule_violations(base.sales_mart(Raw(spark, data_dir), as_of=as_of), as_of)
 
 
-def iqr_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = series.series_rows(base.sales_mart(Raw(spark, data_dir)))
+def iqr_expectation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    rows = series.series_rows(base.sales_mart(Raw(spark, data_dir), as_of=as_of))
     return quality.iqr_expectation(rows, series.SERIES)
 
 
-def folio_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.key_check(base.sales_mart(Raw(spark, data_dir)))
+def folio_key_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.key_check(base.sales_mart(Raw(spark, data_dir), as_of=as_of))
 
 
-def category_total_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.category_total_consistency(series.series_rows(base.sales_mart(Raw(spark, data_dir))))
+def category_total_consistency(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.category_total_consistency(series.series_rows(base.sales_mart(Raw(spark, data_dir), as_of=as_of)))
 
 
-def value_frequency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.value_frequency(base.sales_mart(Raw(spark, data_dir)))
+def value_frequency_profile(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return quality.value_frequency(base.sales_mart(Raw(spark, data_dir), as_of=as_of))
 
 
 # --- series ------------------------------------------------------------------
@@ -317,16 +355,16 @@ def value_frequency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 SERIES_START, SERIES_END = dt.date(2025, 1, 1), dt.date(2025, 12, 31)
 
 
-def _series(raw: Raw, start=None, end=None) -> DataFrame:
-    return series.series_rows(base.sales_mart(raw, start, end))
+def _series(raw: Raw, start=None, end=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return series.series_rows(base.sales_mart(raw, start, end, as_of))
 
 
-def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.monthly_totals(_series(Raw(spark, data_dir)))
+def monthly_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return series.monthly_totals(_series(Raw(spark, data_dir), as_of=as_of))
 
 
-def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.weekly_totals(_series(Raw(spark, data_dir)))
+def weekly_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return series.weekly_totals(_series(Raw(spark, data_dir), as_of=as_of))
 
 
 def series_dataset_export(spark: SparkSession, data_dir: str, start=dt.date(2021, 1, 1),
@@ -373,16 +411,16 @@ def series_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_window_assignment(spark: SparkSession, data_dir: str, first_start=dt.date(2021, 1, 1),
-                              last_month: str = "2025-12") -> DataFrame:
-    return series.rolling_windows(_series(Raw(spark, data_dir)), first_start, last_month)
+                              last_month: str = "2025-12", as_of=DEFAULT_AS_OF) -> DataFrame:
+    return series.rolling_windows(_series(Raw(spark, data_dir), as_of=as_of), first_start, last_month)
 
 
-def sales_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.velocity(_series(Raw(spark, data_dir)))
+def sales_velocity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return series.velocity(_series(Raw(spark, data_dir), as_of=as_of))
 
 
-def branch_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.branch_month_summary(_series(Raw(spark, data_dir)))
+def branch_month_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return series.branch_month_summary(_series(Raw(spark, data_dir), as_of=as_of))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -391,27 +429,33 @@ def dataset_profile(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return series.dataset_profile(rows, a)
 
 
-def client_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_monthly_sales(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     raw = Raw(spark, data_dir)
-    return series.client_monthly_sales(_series(raw), raw.client_catalog)
+    return series.client_monthly_sales(_series(raw, as_of=as_of), raw.client_catalog)
+
 
+def monthly_row_means(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mean number of sales rows per month of each series, of all and of registered clients."""
+    raw = Raw(spark, data_dir)
+    return series.monthly_row_means(_series(raw, as_of=as_of), raw.client_catalog)
 
-def flow_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.flow_index(_series(Raw(spark, data_dir)))
 
+def flow_index(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return forecast.flow_index(_series(Raw(spark, data_dir), as_of=as_of))
 
-def naive_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.naive_forecast_metrics(_series(Raw(spark, data_dir)))
+
+def naive_forecast_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return forecast.naive_forecast_metrics(_series(Raw(spark, data_dir), as_of=as_of))
 
 
 def forecast_metric_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.metric_validity(naive_forecast_metrics(spark, data_dir), series.SERIES)
 
 
-def heuristic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def heuristic_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rule-based next-month units per series from its latest four months."""
     raw = Raw(spark, data_dir)
-    return forecast.heuristic_forecast(_series(raw), raw.client_catalog)
+    return forecast.heuristic_forecast(_series(raw, as_of=as_of), raw.client_catalog)
 
 
 # --- streaming ---------------------------------------------------------------
@@ -428,15 +472,20 @@ def stream_daily_units(spark: SparkSession, data_dir: str, rates_as_of=base.RATE
     return ingest.stream_daily_table(spark, root)
 
 
+def stream_late_lines(spark: SparkSession, data_dir: str, rates_as_of=base.RATES_AS_OF) -> DataFrame:
+    """Invoice lines that the sales stream leaves out as too late, per event date."""
+    return ingest.stream_late_table(spark, ingest.run_sales_stream(spark, data_dir, as_date(rates_as_of)))
+
+
 def stream_inventory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory table after streaming every available stock document."""
     root = ingest.run_inventory_stream(spark, data_dir)
     return ingest.stream_inventory_table(spark, root)
 
 
-def top_products_by_branch(spark: SparkSession, data_dir: str, n: int = 10, best: bool = True) -> DataFrame:
+def top_products_by_branch(spark: SparkSession, data_dir: str, n: int = 10, best: bool = True, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Best (or worst) n physical products by units sold in each branch."""
-    return dashboard.top_products_by_branch(base.sales_mart(Raw(spark, data_dir)), n, best)
+    return dashboard.top_products_by_branch(base.sales_mart(Raw(spark, data_dir), as_of=as_of), n, best)
 
 
 # --- forecasts ---------------------------------------------------------------
@@ -468,12 +517,18 @@ def forecast_evaluation(spark: SparkSession, data_dir: str, start=SERIES_START,
                                      frequency=frequency)
 
 
+def forecast_error_distribution(spark: SparkSession, data_dir: str, first_start=dt.date(2021, 1, 1),
+                                last_month: str = "2025-12", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Spread of a stand-in forecast's errors per branch, over all series and rolling windows."""
+    return evaluation.error_distribution(_series(Raw(spark, data_dir), as_of=as_of), first_start, last_month)
+
+
 def rolling_origin_evaluation(spark: SparkSession, data_dir: str, first_start=dt.date(2021, 1, 1),
-                              last_month: str = "2025-12", part: str = "periods") -> DataFrame:
+                              last_month: str = "2025-12", part: str = "periods", as_of=DEFAULT_AS_OF) -> DataFrame:
     """Heuristic against ARIMA over rolling seven-month windows; ``part`` picks
-    periods, series, totals or ranking."""
+    periods, series, totals, distribution or ranking."""
     raw = Raw(spark, data_dir)
-    report = evaluation.rolling_origin(_series(raw), raw.client_catalog, first_start, last_month)
+    report = evaluation.rolling_origin(_series(raw, as_of=as_of), raw.client_catalog, first_start, last_month)
     return report[part]
 
 
@@ -486,7 +541,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def legacy_backup_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the backup tables into the raw layer; one row per table with its count."""
+    """Import the earlier system's backup into the raw layer; one row per record written."""
     from stockpulse.plans import jobs
     return jobs.legacy_backup_import(spark, data_dir)
 

@@ -45,6 +45,21 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "rates_extracted": _struct(("date", DATE), ("exchange_rate", D), ("fallback", S)),
 }
 
+# Backup files of the earlier system.
+BACKUP_SCHEMAS: dict[str, T.StructType] = {
+    "legacy_categories": _struct(("idCategoria", L), ("idPadre", L), ("nombre", S)),
+    "legacy_products": RAW_SCHEMAS["product_catalog"],
+    "legacy_rates": _struct(("Date", DATE), ("Close", D)),
+    "legacy_fetched_rates": _struct(("fetched_at", TS), ("exchange_rate", D)),
+    "legacy_invoice_lines": RAW_SCHEMAS["invoice_lines"],
+}
+IMPORTED_COLUMNS = [
+    "target", "category_id", "parent_id", "category", "product_id", "description", "cost", "buy_coin", "sell_coin",
+    "date", "exchange_rate", "fallback", "articulo", "cantidad", "precio", "total", "factura", "fecha", "almacen",
+    "cliente", "captured_at",
+]
+PURGED_SCHEMA = _struct(("_id", S))
+
 # Documented column types of the raw tables, written as the table documentation
 # writes them; required_columns_check compares the files against these.
 DOCUMENTED_TYPES: dict[str, list[tuple[str, str]]] = {

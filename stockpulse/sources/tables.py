@@ -1,20 +1,20 @@
 """Keyed tables kept as numbered versions in a shared folder.
 
-A version is a complete Parquet dataset ``<root>/v=<n>``; version ``n`` is
-written from version ``n - 1`` and new rows, so rewriting a version (after a
-restart) gives the same result and nothing is read and overwritten in one
-plan.  Streaming sinks number versions by micro-batch id.
+A small table is written whole, as ``<root>/v=<n>``; a version of a
+month-partitioned table holds the months that changed.  A version counts once
+it is complete and is never changed after that, so readers, retries and stopped
+runs don't disturb each other.  Versions that newer ones replace can be deleted
+by whoever runs the jobs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 # Storage layout of the keyed tables; folders of another layout are never mixed in.
-LAYOUT = "layout-4"
+LAYOUT = "layout-5"
 
 
 def version_path(root: str, version: int | str) -> str:
@@ -44,13 +44,19 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return max(complete, default=None)
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """A version number that no run has begun to write."""
+    return max((int(path.rsplit("/v=", 1)[1]) for path in _matches(spark, version_path(root, "*"))), default=-1) + 1
+
+
 def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
     v = latest_version(spark, root)
     return spark.createDataFrame([], schema) if v is None else read_version(spark, root, v, schema)
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(root, version))
+    """Write a new version; one that exists is never overwritten."""
+    df.write.parquet(version_path(root, version))
 
 
 def upsert(existing: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
@@ -70,69 +76,41 @@ def upsert(existing: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
 PART = "part_month"
 
 
-def _stored(schema) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(PART, T.DateType())])
-
-
-def read_partitioned(spark: SparkSession, root: str, schema) -> DataFrame:
-    """A month-partitioned table; an empty frame when it was never written."""
-    try:
-        return spark.read.schema(_stored(schema)).parquet(root).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _months(spark: SparkSession, root: str) -> dict[str, str]:
+    """Folder that holds the current rows of each month (``YYYY-MM-DD``) of a partitioned table."""
+    complete = {path.rsplit("/", 1)[0] for path in _matches(spark, version_path(root, "*") + "/_SUCCESS")}
+    newest: dict[str, tuple[int, str]] = {}
+    for path in _matches(spark, version_path(root, "*") + f"/{PART}=*"):
+        version, month = path.rsplit(f"/{PART}=", 1)
+        if version in complete:
+            newest[month] = max(newest.get(month, (-1, "")), (int(version.rsplit("=", 1)[1]), path))
+    return {month: path for month, (_, path) in newest.items()}
 
 
-SWAPPED = "_swapped"
+def _read_folders(spark: SparkSession, folders: list[str], schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def _swap(spark: SparkSession, root: str, staging: str, schema) -> None:
-    """Put the months of a staged copy in place of the table's, then mark the copy as done."""
-    (spark.read.schema(_stored(schema)).parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(root))
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{staging}/{SWAPPED}")
-    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True).close()
+def read_partitioned(spark: SparkSession, root: str, schema) -> DataFrame:
+    """A month-partitioned table; an empty frame when it was never written."""
+    return _read_folders(spark, list(_months(spark, root).values()), schema)
 
 
-def finish_swaps(spark: SparkSession, root: str, schema) -> None:
-    """Repeat the swap of every complete staged copy that was not put in place to its end.
+def upsert_partitions(spark: SparkSession, root: str, new: DataFrame, schema, keys: list[str], merge=None,
+                      date_col: str = "date") -> None:
+    """Merge ``new`` into the table at ``root``, writing only the months it touches.
 
-    A swap removes a month before it moves the new one in; after a stop between
-    the two, the staged copy is the only one that holds all rows.
+    The rows of those months are merged with ``merge(existing, new)`` (default:
+    new rows replace rows of equal key) into a new version, which holds these
+    months only; of each month the newest complete version counts.  Nothing is
+    overwritten or removed, so a stopped run leaves the table as it was, and
+    running the step again gives the same rows.
     """
-    folder = f"{root.rstrip('/')}_staging/*"
-    done = {path.rsplit("/", 1)[0] for path in _matches(spark, f"{folder}/{SWAPPED}")}
-    for path in _matches(spark, f"{folder}/_SUCCESS"):
-        if path.rsplit("/", 1)[0] not in done:
-            _swap(spark, root, path.rsplit("/", 1)[0], schema)
-
-
-def upsert_partitions(spark: SparkSession, root: str, new: DataFrame, schema, keys: list[str], tag: str,
-                      merge=None, date_col: str = "date") -> None:
-    """Merge ``new`` into the table at ``root`` rewriting only the months it
-    touches.
-
-    Tables are partitioned by the month of ``date_col``; the touched months
-    are at most those of the batch's date window.  Rows of those months are
-    merged with ``merge(existing, new)`` (default: new rows replace rows of
-    equal key), written to a staging folder named by ``tag`` (cutting the
-    lineage, so the table is never read and overwritten in one plan) and
-    swapped in with a dynamic partition overwrite.  A swap that an earlier run
-    did not end is repeated first.  Re-running the same step gives the same
-    partitions, so a retry neither loses nor repeats rows.
-    """
-    finish_swaps(spark, root, schema)
     new = new.select(*schema.fieldNames())
-    months = [r[0] for r in new.select(F.trunc(date_col, "month")).distinct().collect()]
-    if not months:
+    touched = {r[0].isoformat() for r in new.select(F.trunc(date_col, "month")).distinct().collect()}
+    if not touched:
         return
-    stored = _stored(schema)
-    try:
-        existing = (spark.read.schema(stored).parquet(root).where(F.col(PART).isin(months))
-                    .select(*schema.fieldNames()))
-    except AnalysisException:
-        existing = spark.createDataFrame([], schema)
+    existing = _read_folders(spark, [path for month, path in _months(spark, root).items() if month in touched], schema)
     merged = merge(existing, new) if merge is not None else upsert(existing, new, keys)
-    staging = f"{root.rstrip('/')}_staging/{tag}"
     (merged.select(*schema.fieldNames()).withColumn(PART, F.trunc(date_col, "month"))
-     .write.mode("overwrite").parquet(staging))
-    _swap(spark, root, staging, schema)
+     .write.partitionBy(PART).parquet(version_path(root, next_version(spark, root))))

@@ -1,7 +1,7 @@
 """Streaming ingest of invoice lines and stock documents.
 
 Each micro-batch is merged into date-partitioned keyed tables, rewriting
-only the days it touches (see :func:`stockpulse.sources.tables.upsert_partitions`),
+only the months it touches (see :func:`stockpulse.sources.tables.upsert_partitions`),
 with the same per-key rule as the batch jobs: the earliest captured line per sales key, the greatest document id per
 inventory key.  Both rules are associative, so the final tables do not
 depend on how the stream is cut into batches.  Lateness is a property of
@@ -81,20 +81,19 @@ def run_sales_stream(spark: SparkSession, data_dir: str, rates_as_of=dt.date(202
         batch = batch.persist()
         candidates = clean_stream_lines(batch, products, day_rates)
         tables.upsert_partitions(
-            s, f"{root}/sales", candidates, SALES_STORED, SALES_KEY, f"batch-{batch_id}",
+            s, f"{root}/sales", candidates, SALES_STORED, SALES_KEY,
             merge=lambda existing, new: sales.one_row_per_key(existing.unionByName(new), keep_capture=True))
         # late counts are kept per (date, batch): a retried batch replaces its own rows
         _, late = eligible_lines(batch)
         late = late.select("date", F.lit(batch_id).cast("bigint").alias("batch_id"), "late_lines")
-        tables.upsert_partitions(s, f"{root}/late", late, _schema(s, LATE_SCHEMA), ["date", "batch_id"],
-                                 f"batch-{batch_id}")
+        tables.upsert_partitions(s, f"{root}/late", late, _schema(s, LATE_SCHEMA), ["date", "batch_id"])
         # months whose sales changed: recount their days from the stored sales rows
         stored = tables.read_partitioned(s, f"{root}/sales", SALES_STORED)
         changed = candidates.select(F.trunc("date", "month").alias("_m")).distinct()
         fresh = (stored.join(changed, F.trunc(stored["date"], "month") == changed["_m"], "left_semi")
                  .groupBy("product_id", "date").agg(F.sum("quantity").cast("bigint").alias("units")))
         tables.upsert_partitions(s, f"{root}/daily", fresh, _schema(s, DAILY_SCHEMA), ["product_id", "date"],
-                                 f"batch-{batch_id}", merge=lambda existing, new: new)
+                                 merge=lambda existing, new: new)
         batch.unpersist()
 
     reader = spark.readStream.schema(RAW_SCHEMAS["invoice_lines"])
@@ -126,8 +125,7 @@ def run_inventory_stream(spark: SparkSession, data_dir: str, max_files_per_trigg
             return best.select("product_id", "date", F.col("_b.stock").alias("stock"), "storage_id",
                                F.col("_b._id").alias("_id"))
 
-        tables.upsert_partitions(s, f"{root}/inventory", entries, INVENTORY_STORED, INVENTORY_KEY,
-                                 f"batch-{batch_id}", merge=greatest_id)
+        tables.upsert_partitions(s, f"{root}/inventory", entries, INVENTORY_STORED, INVENTORY_KEY, merge=greatest_id)
 
     reader = spark.readStream.schema(RAW_SCHEMAS["existence_history"])
     if max_files_per_trigger:
@@ -148,7 +146,7 @@ def stream_daily_table(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_late_table(spark: SparkSession, root: str) -> DataFrame:
     per_batch = tables.read_partitioned(spark, f"{root}/late", _schema(spark, LATE_SCHEMA))
-    return per_batch.groupBy("date").agg(F.sum("late_lines").cast("bigint").alias("late_lines"))
+    return per_batch.groupBy(F.col("date").alias("event_date")).agg(F.sum("late_lines").cast("bigint").alias("late_lines"))
 
 
 def stream_inventory_table(spark: SparkSession, root: str) -> DataFrame:

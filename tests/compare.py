@@ -9,12 +9,13 @@ import duckdb
 
 RAW = ["invoice_lines", "existence_history", "existence_snapshot", "product_catalog", "category_catalog",
        "client_catalog", "storage_catalog", "branch_states", "rates_history", "rates_extracted"]
+BACKUP = ["legacy_categories", "legacy_products", "legacy_rates", "legacy_fetched_rates", "legacy_invoice_lines"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW:
+    for t in RAW + BACKUP:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
     return con
 

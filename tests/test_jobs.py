@@ -89,16 +89,33 @@ def test_required_columns_missing_table(spark, sf0001):
     assert all(r.present for r in rows if r.table_name != "branch_states")
 
 
-def test_backup_import_round_trip(spark, sf0001):
+def test_a_repeated_backup_import_changes_nothing(spark, sf0001):
     from stockpulse.schemas import RAW_SCHEMAS
-    from stockpulse.sources.raw import read_raw
     wh = warehouse(spark)
-    counts = {r.table_name: r.rows for r in jobs.legacy_backup_import(spark, sf0001, warehouse=wh).collect()}
-    rates = read_raw(spark, sf0001, "rates_history")
-    assert counts["raw_rates_history"] == rates.count()
-    back = wh.read("raw_rates_history", RAW_SCHEMAS["rates_history"])
-    assert rates.exceptAll(back).count() == 0 and back.exceptAll(rates).count() == 0
-    assert counts["raw_categories"] == queries.category_dimension(spark, sf0001).count()
+
+    def stored():
+        return {name: rows_of_spark(wh.read(f"raw_{name}", RAW_SCHEMAS[name]))
+                for name in ("category_catalog", "product_catalog", "rates_history", "rates_extracted", "invoice_lines")}
+
+    written = {r.target: r["count"] for r in jobs.legacy_backup_import(spark, sf0001, warehouse=wh).groupBy("target").count().collect()}
+    first = stored()
+    assert {name: len(rows) for name, rows in first.items()} == written
+    jobs.legacy_backup_import(spark, sf0001, warehouse=wh)
+    assert stored() == first
+
+
+def test_refresh_uses_appended_rates_and_leaves_out_purged_documents(spark, sf0001):
+    from stockpulse.schemas import PURGED_SCHEMA, RATES_CLEAN_SCHEMA
+    wh = warehouse(spark)
+    jobs.rate_append_job(spark, sf0001, "2025-12-31", fetched=99.5, warehouse=wh)
+    jobs.purge_history_job(spark, sf0001, "2025-11-20", warehouse=wh)
+    jobs.nightly_refresh(spark, sf0001, "2025-12-31", warehouse=wh)
+    rate = wh.read("staging_rates", RATES_CLEAN_SCHEMA).where("date = date'2025-12-31'").first()
+    assert rate.exchange_rate == 99.5
+    kept = queries.existence_purge(spark, sf0001)
+    purged = wh.read("purged_documents", PURGED_SCHEMA)
+    assert purged.join(kept, "_id").isEmpty()
+    assert purged.count() + kept.count() == queries.Raw(spark, sf0001).existence_history.count()
 
 
 def test_profile_append_is_keyed_by_day(spark, sf0001):

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stockpulse.plans import queries
@@ -57,11 +59,13 @@ def test_upsert_replaces_equal_keys_with_nulls(spark):
     assert got == [("a", None, 9), ("b", "x", 2), ("c", "y", 3)]
 
 
-def test_versions_rewrite_idempotently(spark):
+def test_a_written_version_is_never_overwritten(spark):
     root = tempfile.mkdtemp(prefix="versions-")
     df = spark.createDataFrame([(1, "a")], "id int, v string")
     tables.write_version(df, root, 0)
-    tables.write_version(df, root, 0)
+    with pytest.raises(AnalysisException):
+        tables.write_version(df.limit(0), root, 0)
+    assert tables.read_latest(spark, root, df.schema).count() == 1 and tables.next_version(spark, root) == 1
     tables.write_version(df.union(spark.createDataFrame([(2, "b")], "id int, v string")), root, 1)
     assert tables.latest_version(spark, root) == 1
     assert tables.read_latest(spark, root, df.schema).count() == 2

@@ -1,10 +1,9 @@
-"""Keyed tables after an empty replacement and after a stop in the middle of a swap."""
+"""Keyed tables after an empty replacement and after a write that stopped."""
 
 import datetime as dt
-import shutil
+import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,25 +21,24 @@ def test_an_empty_version_replaces_the_rows_before_it(spark):
     assert tables.latest_version(spark, root) == 1 and tables.read_latest(spark, root, SCHEMA).count() == 0
 
 
-def test_a_retry_restores_a_month_lost_in_a_swap(spark, monkeypatch):
+def test_a_stopped_write_changes_nothing_until_it_is_repeated(spark):
     root = tempfile.mkdtemp(prefix="months-") + "/table"
-    day = dt.date(2025, 3, 4)
-
-    def add(key, tag):
-        tables.upsert_partitions(spark, root, spark.createDataFrame([(key, day, 1)], SCHEMA), SCHEMA, ["k"], tag)
-
-    def stopped(spark, root, staging, schema):
-        shutil.rmtree(f"{root}/{tables.PART}=2025-03-01")  # made by this test
-        raise RuntimeError("stopped")
-
-    add("first", "batch-0")
-    with monkeypatch.context() as m:
-        m.setattr(tables, "_swap", stopped)
-        with pytest.raises(RuntimeError):
-            add("second", "batch-1")
-    add("second", "batch-1")
-    add("third", "batch-2")
-    assert sorted(r.k for r in tables.read_partitioned(spark, root, SCHEMA).collect()) == ["first", "second", "third"]
+    march, april = dt.date(2025, 3, 4), dt.date(2025, 4, 1)
+
+    def add(key, day, value=1):
+        tables.upsert_partitions(spark, root, spark.createDataFrame([(key, day, value)], SCHEMA), SCHEMA, ["k"])
+
+    def stored():
+        return sorted((r.k, r.v) for r in tables.read_partitioned(spark, root, SCHEMA).collect())
+
+    add("first", march)
+    add("april", april)
+    add("second", march)
+    os.remove(f"{root}/v=2/_SUCCESS")  # as if the last write, made by this test, had stopped
+    assert stored() == [("april", 1), ("first", 1)]
+    add("second", march)
+    add("first", march, 5)
+    assert stored() == [("april", 1), ("first", 5), ("second", 1)]
 
 
 def test_a_date_text_with_a_line_break_is_no_date(spark):
