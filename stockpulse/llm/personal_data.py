@@ -28,7 +28,7 @@ CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){11,18}+(?![\x20-]?[0
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # An identifier is a word with four digits or more.
 IDENTIFIER = r"(?<!\S)(?:[^\s0-9]*+[0-9]){4}\S*+"
-_BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 KINDS = ["email", "ip", "card", "phone"]
 SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string,before:string>>"

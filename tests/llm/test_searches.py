@@ -98,7 +98,7 @@ def plain_spans(text):
 def test_known_formats_equal_plain_patterns(spark, sf001):
     texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").where("text rlike '[0-9@]'").collect()]
     # Made-up addresses and numbers at the edges of the formats.
-    texts += [None, "", "a@b.c%d@e.f x@y z@-.- é@ü.de", "1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.0004 1.2.3", "4111 1111 1111 1111, 4111-1111-1111-1112",
+    texts += [None, "", "a@b.c%d@e.f x@y z@-.- é@ü.de", "1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.0004 1.2.3", "10.0.0.1 0.0.0.0 1.2.3.000 0256.0.0.1", "4111 1111 1111 1111, 4111-1111-1111-1112",
               "1 2 3 4 5 6 7 8 9 0 1 2 3 4 5 6 7 8 9 0 1 2", "4111111111111111 4111111111111111  4111111111111111", "+1 (555) 010-0199 +12 +1--2 + 3",
               "ä😀 me@mail.example.com", "+49 30 1234567 +49 30 1234567.", "a" * 50_000, "1" * 30_000, "0 " * 20_000, "a@" * 2000, "1." * 5000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
