@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from stockpulse.llm.common import read_table, stored
 
-# A context needs so many different seeds, and this share of its identifiers
-# (lower end of a 95 % interval) must be personal.
+# A context needs so many different seeds, and personal data must follow this
+# share of all its occurrences (lower end of a 95 % interval).
 LEAST_SEEDS = 5
 LEAST_CONFIDENCE = 0.8
 ROUNDS = 3
+# So many contexts are looked up without a shuffle of the words.
+MAX_BROADCAST_WORDS = 500_000
 
 # Possessive quantifiers and the look-behinds keep the time linear in long runs
 # of letters or digits; they find what the plain patterns find from left to right.
@@ -85,26 +87,42 @@ def _other_identifiers(text: Column, known: Column) -> Column:
     return F.when(text.rlike("[0-9]"), apart).otherwise(F.array().cast(SPAN))
 
 
+def _occurrences(text: Column) -> Column:
+    """All words of a text in the form of ``before``, with repeats.
+
+    Known formats are set apart first, as they can follow a word without a blank.
+    """
+    apart = F.when(text.rlike("[0-9@]"), F.regexp_replace(text, f"{EMAIL}|{IP}|{CARD}|{PHONE}", " $0")).otherwise(text)
+    return F.split(F.lower(F.regexp_replace(apart, r"[^\p{L}\s]+", "")), r"\s+")
+
+
 def telling_contexts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Words (``before``) after which identifiers are personal data.
+    """Words (``before``) that are nearly always followed by personal data.
 
-    Scores contexts and identifiers in turns: a context is as good as the
-    identifiers behind it, an identifier as the contexts it stands in.  Seeds
-    stay certain.
+    Scores contexts and identifiers in turns: a context is as good as what
+    stands behind all its occurrences, an identifier as the contexts it stands
+    in.  Seeds stay certain, and what is no identifier counts as 0.
     """
-    known = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")).where("text rlike '[0-9@]'")
-    known = known.withColumn("known", known_formats(F.col("text")))
+    texts = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    known = texts.where("text rlike '[0-9@]'").withColumn("known", known_formats(F.col("text")))
     spans = known.select(F.explode(F.concat("known", _other_identifiers(F.col("text"), F.col("known")))).alias("s"))
     graph = stored(spans.where("s.before != ''").groupBy("s.before", F.xxhash64("s.value").alias("value"))
-                   .agg(F.max((F.col("s.kind") != "context").cast("double")).alias("seed")), "contexts")
+                   .agg(F.max((F.col("s.kind") != "context").cast("double")).alias("seed"), F.count("*").alias("times")), "contexts")
+    words = texts.select(F.explode(_occurrences(F.col("text"))).alias("before")).groupBy("before").agg(F.count("*").alias("occurrences"))
+    near = graph.select("before").distinct()
+    # A semi-join moves below the counts: good if it is a broadcast, else it would shuffle every word of every text.
+    small = near.count() <= MAX_BROADCAST_WORDS
+    words = stored(words.join(F.broadcast(near), "before", "left_semi") if small else words.join(near, "before"), "occurrences")
     scored = graph.withColumn("score", F.col("seed"))
     for _ in range(ROUNDS):
-        n, p = F.count("*"), F.avg("score")
-        # Wilson's lower bound, so that few identifiers don't make a context certain.
+        behind = scored.groupBy("before").agg(F.sum("times").alias("times"), F.sum(F.col("times") * F.col("score")).alias("personal"), F.sum("seed").alias("seeds"))
+        n = F.greatest("occurrences", "times")
+        p = F.least(F.col("personal") / n, F.lit(1.0))
+        # Wilson's lower bound, so that few occurrences don't make a context certain.
         bound = (p + 1.92 / n - 1.96 * F.sqrt(p * (1 - p) / n + 0.96 / (n * n))) / (1 + 3.84 / n)
-        contexts = scored.groupBy("before").agg(F.greatest(bound, F.lit(0.0)).alias("confidence"), F.sum("seed").alias("seeds"))
-        behind = graph.where("seed = 0").join(contexts, "before").groupBy("value").agg(F.avg("confidence").alias("found"))
-        scored = graph.join(behind, "value", "left").select("before", "value", "seed", F.greatest("seed", F.coalesce("found", F.lit(0.0))).alias("score"))
+        contexts = behind.join(words, "before").select("before", F.greatest(bound, F.lit(0.0)).alias("confidence"), "seeds")
+        found = graph.where("seed = 0").join(contexts, "before").groupBy("value").agg(F.avg("confidence").alias("found"))
+        scored = graph.join(found, "value", "left").select("before", "value", "seed", "times", F.greatest("seed", F.coalesce("found", F.lit(0.0))).alias("score"))
     return contexts.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("confidence") >= LEAST_CONFIDENCE)).select("before", "confidence")
 
 

@@ -114,3 +114,13 @@ def test_contexts_of_known_formats_find_other_identifiers(spark):
     assert found[40] == [("context", "5550-1234")] and found[41] == [] and found[42] == []
     clean = {r.doc_id: r.text for r in personal_data.without_personal_data(docs).collect()}
     assert clean[0] == "Order from a shop. Contact: [EMAIL] now" and clean[40] == "Contact: [CONTEXT] soon" and clean[42] is None
+
+
+def test_identifiers_behind_common_words_stay(spark):
+    # Made-up addresses, behind a word that mostly stands before other words and behind one that never does.
+    texts = [f"Write to the user{i}@mail.example.com or the shop on the corner. Reach:buyer{i}@mail.example.com" for i in range(40)]
+    texts += ["Music of the 1990s", "Reach: 5550-1234 soon"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.without_personal_data(docs).collect()}
+    assert clean[40] == "Music of the 1990s" and clean[41] == "Reach: [CONTEXT] soon"
+    assert clean[0] == "Write to the [EMAIL] or the shop on the corner. Reach:[EMAIL]"
