@@ -90,10 +90,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def sampled(df: DataFrame, column: str, rows: int) -> DataFrame:
-    """About ``rows`` of the rows of ``df``, all if there are no more, chosen by a hash of ``column``."""
-    share = min(1.0, rows / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64(column), F.lit(1 << 40)) < int(share * (1 << 40))) if share < 1 else df
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, even: bool = False,
+                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id``, ``text`` and ``label`` (0 or 1) of about ``rows`` labelled documents, all if there are no more.
+
+    They are chosen by a hash of their ids, with ``even`` about as many of each
+    label; ``weight`` says how many documents each one stands for.  Only the chosen
+    ids are sent around, no text.  Rows without id, text or label are left out.
+    """
+    known = labels.select(F.col(doc_id).alias("id"), (F.col(label) > 0).cast("int").alias("label")).dropna().groupBy("id").agg(F.max("label").alias("label"))
+    counts = dict(known.groupBy("label").count().collect())
+    wanted = {value: rows / len(counts) if even else rows * n / sum(counts.values()) for value, n in counts.items()}
+    # What one label has too few of goes to the other.
+    spare = sum(max(0.0, wanted[value] - n) for value, n in counts.items())
+    share = {value: min(1.0, (wanted[value] + spare * (wanted[value] < n)) / n) for value, n in counts.items()}
+    of_label = F.when(F.col("label") == 1, share.get(1, 1.0)).otherwise(share.get(0, 1.0))
+    drawn = known.withColumn("weight", 1 / of_label).where(F.pmod(F.xxhash64("id", F.lit("drawn")), F.lit(1 << 40)) < of_label * float(1 << 40))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")).where("text is not null")
+    return texts.join(F.broadcast(drawn), "id")
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:

@@ -14,29 +14,43 @@ from stockpulse.llm.common import stored
 NODES_PER_TASK = 500_000
 
 
-def local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links from each node to the smallest one that a task's own links connect it to."""
-    root: dict[int, int] = {}
+class Forest:
+    """Which nodes (whole numbers) are connected; the smallest one stands for the others."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
 
-    def find(x: int) -> int:
-        top = x
-        while (above := root.get(top, top)) != top:
-            top = above
+    def top(self, x: int) -> int:
+        above, top = self.above, x
+        while (higher := above.get(top, top)) != top:
+            top = higher
         while x != top:
-            root[x], x = top, root.get(x, x)
+            above[x], x = top, above.get(x, x)
         return top
 
+    def connect(self, a: int, b: int) -> None:
+        a, b = self.top(a), self.top(b)
+        self.above[max(a, b)] = self.above[min(a, b)] = min(a, b)
+
+    def stars(self) -> tuple[list[int], list[int]]:
+        """Every node that another one stands for, and that other one."""
+        nodes = [x for x, above in self.above.items() if x != above]
+        return nodes, [self.top(x) for x in nodes]
+
+
+def local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from each node to the smallest one that a task's own links connect it to."""
+    forest = Forest()
+
     def stars() -> pa.RecordBatch:
-        nodes = [x for x, above in root.items() if x != above]
-        return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([find(x) for x in nodes], pa.int64())], names=["u", "v"])
+        return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()) for nodes in forest.stars()], names=["u", "v"])
 
     for batch in batches:
         for a, b in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-            a, b = find(a), find(b)
-            root[max(a, b)] = root[min(a, b)] = min(a, b)
-        if len(root) > NODES_PER_TASK:
+            forest.connect(a, b)
+        if len(forest.above) > NODES_PER_TASK:
             yield stars()
-            root.clear()
+            forest = Forest()
     yield stars()
 
 

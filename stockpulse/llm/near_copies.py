@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpulse.llm.common import blank_word_hashes, mixed, read_table, stored
-from stockpulse.llm.components import connected_components
+from stockpulse.llm.components import Forest, connected_components
 
 # Parts of a small set that make up one key, and the most differences for that.
 PARTS_TOGETHER = 3
@@ -37,6 +37,8 @@ MOST_KEYED_TOGETHER = 5
 # Differences per part of a larger set, and the chance that two that link have no key in common.
 DIFFERENCES_PER_PART = 1.6
 MISSED = 1e-7
+# Keys that a task looks through at once for sets that meet.
+KEYS_TOGETHER = 1_000_000
 # Sets compared with each other in one task, and leaves below one tree node.
 BLOCK = 1500
 FANOUT = 16
@@ -186,6 +188,50 @@ def with_ngram_set(docs: DataFrame, text: str, n: int, similarity: float | None
     return docs.withColumn("_set", ngram_set(F.col(text).cast("string")))
 
 
+def local_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Set ids and the keys under which they meet (key, id), from each set's id and list of keys.
+
+    Sets that meet within a task are connected there.  Only the smallest of them goes
+    on with their keys; each other one shares a key of its own with it.  So a key has
+    a few rows for each task, however many sets have it.
+    """
+    ids, keys, held = [], [], 0
+
+    def met() -> pa.RecordBatch:
+        key, node = np.concatenate(keys), np.concatenate(ids)
+        order = np.lexsort((node, key))
+        key, node = key[order], node[order]
+        again = key[1:] == key[:-1]
+        pairs = np.stack([node[:-1], node[1:]])[:, again & (node[1:] != node[:-1])]
+        pairs = pairs[:, np.lexsort(pairs)]
+        forest = Forest()
+        for a, b in pairs[:, np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0))[:pairs.shape[1]]].T.tolist():
+            forest.connect(a, b)
+        others, least = (np.array(x, np.int64) for x in forest.stars())
+        order = np.argsort(others)
+        others, least = others[order], least[order]
+        first = np.append(True, ~again)
+        key, node = key[first], node[first]
+        if len(others):
+            at = np.minimum(np.searchsorted(others, node), len(others) - 1)
+            node = np.where(others[at] == node, least[at], node)
+        own = mixed(mixed(others.view(np.uint64)) + np.uint64(1)).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([key, own, own])), pa.array(np.concatenate([node, others, least]))],
+                                          names=["key", "id"])
+
+    for batch in batches:
+        for start in range(0, batch.num_rows, 100):
+            rows = batch.slice(start, 100)
+            keys.append(rows["keys"].flatten().to_numpy())
+            ids.append(np.repeat(rows["id"].to_numpy(), rows["keys"].value_lengths().to_numpy()))
+            held += len(keys[-1])
+            if held > KEYS_TOGETHER:
+                yield met()
+                ids, keys, held = [], [], 0
+    if held:
+        yield met()
+
+
 class _Groups:
     """Union-find over the sets of one block."""
 
@@ -365,22 +411,20 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
                             "text", n, similarity)
     signed = stored(signed.select("doc_id", F.xxhash64("text").alias("text_hash"), "_set.*"), "sets")
     worded = signed.where("id is not null")
-    keys = worded.select(F.explode("keys").alias("key"), "id")
-    # A group's rows are spread over all keys of its documents, so no key has many of them.
+    keys = worded.where(F.size("keys") > 0).select("id", "keys").mapInArrow(local_meetings, "key long, id long")
     first = F.min("id").over(Window.partitionBy("key"))
     met = connected_components(keys.select(first.alias("a"), F.col("id").alias("b")).where("a < b"))
     met = met.join(met.groupBy("component").agg(F.count("*").alias("members")), "component")
-    doc = F.min(F.struct("doc_id", "text_hash")).alias("doc")
-    nodes = stored(worded.join(met.withColumnRenamed("node", "id"), "id").groupBy("id", "component", "members").agg(doc), "classes")
+    # Pre-aggregated by class, so that a class with very many copies costs no more.
+    classes = worded.groupBy("id").agg(F.min(F.struct("doc_id", "text_hash")).alias("doc"), F.min("doc_id").alias("least"))
+    nodes = stored(classes.join(met.withColumnRenamed("node", "id"), "id").select("id", "component", "members", "doc"), "classes")
     total, largest = nodes.agg(F.count("*"), F.max("members")).first()
     small = total <= MAX_BROADCAST_ROWS
     links = stored(_compared(docs, _blocks(nodes, total), doc_id, text, n, similarity, small), "links")
     if (largest or 0) > BLOCK:
         links = links.union(_compared(docs, _rest(nodes, links), doc_id, text, n, similarity, False))
     groups = connected_components(links).toDF("id", "group_id")
-    # Pre-aggregated by class, so that a class with very many copies costs no more.
-    least = worded.groupBy("id").agg(F.min("doc_id").alias("least")).join(groups, "id", "left")
-    least = least.select("id", F.coalesce("group_id", "id").alias("group_id"), "least")
+    least = classes.join(groups, "id", "left").select("id", F.coalesce("group_id", "id").alias("group_id"), "least")
     smallest = least.groupBy("group_id").agg(F.min("least").alias("component_id"))
     return (signed.join(least.join(smallest, "group_id"), "id", "left")
             .select("doc_id", "text_hash", F.col("size").alias("n_shingles"), F.col("id").alias("class_id"), "group_id",
@@ -401,11 +445,13 @@ def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         F.min((order == F.col("kept")).cast("int")).alias("keep"), F.count("*").alias("n"))
     marks = stored(rows.where("keep = 0 or n > 1").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("keep").alias("_keep")), "marks")
     marks = F.broadcast(marks) if marks.count() <= MAX_BROADCAST_ROWS else marks
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text).cast("string")) == F.col("_hash"))
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    once = (docs.join(marks.where("_keep = 1"), same).groupBy("_id", "_hash")
-            .agg(F.min_by(row, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])).alias("row")).select("row.*"))
-    return docs.join(marks, same, "left_anti").unionByName(once)
+    # The columns stay together in one, so that their names don't matter.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("id"),
+                       F.xxhash64(F.col(text).cast("string")).alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash"))
+    once = (rows.join(marks.where("_keep = 1"), same).groupBy("_id", "_hash")
+            .agg(F.min_by("row", F.xxhash64("row")).alias("row")))
+    return rows.join(marks, same, "left_anti").select("row.*").unionByName(once.select("row.*"))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

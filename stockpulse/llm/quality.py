@@ -4,17 +4,18 @@ each line good or bad by its own and its neighbours' features."""
 from __future__ import annotations
 
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm.common import held_out, read_table, sampled
+from stockpulse.llm.common import held_out, labelled_sample, read_table
 
-# Labelled documents the weights are fitted on, and how many lines in a row of each.
+# Labelled documents the weights are fitted on, and how many lines they may have together.
 TRAINING_DOCUMENTS = 6000
+TRAINING_LINES = 200_000
+# Lines that training looks at as one chain.
 CHAIN = 32
 GOOD_FROM = 0.3
 
@@ -99,14 +100,18 @@ def _marginals(odds: np.ndarray, stay: float, there: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-(odds + before + after)))
 
 
-def _fit(chains: np.ndarray, there: np.ndarray, good: np.ndarray, steps: int = 250) -> tuple[np.ndarray, float]:
-    """Weights that make the labels of the lines likely; ``chains`` has documents, lines, features."""
+def _fit(chains: np.ndarray, there: np.ndarray, good: np.ndarray, part: np.ndarray, steps: int = 250) -> tuple[np.ndarray, float]:
+    """Weights that make the labels of the lines likely; ``chains`` has chains, lines, features.
+
+    Each chain is a ``part`` of its document, whose label is ``good``.
+    """
     w, stay = np.zeros(chains.shape[2]), 0.5
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     pairs = (there[:, 1:] * there[:, :-1]).astype(bool)
     lines = there.sum()
     # Bad documents are rarer; both labels weigh the same.
-    weight = np.where(good == 1, 0.5 / max(good.mean(), 1e-3), 0.5 / max(1 - good.mean(), 1e-3))
+    share = float(good @ part / part.sum())
+    weight = part * np.where(good == 1, 0.5 / max(share, 1e-3), 0.5 / max(1 - share, 1e-3))
     for step in range(1, steps + 1):
         odds = chains @ w * there
         before, after = _passes(odds, stay)
@@ -122,37 +127,46 @@ def _fit(chains: np.ndarray, there: np.ndarray, good: np.ndarray, steps: int = 2
     return w, float(stay)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", documents: int = TRAINING_DOCUMENTS) -> LineModel:
-    """Fit a model on about ``documents`` rows at most of ``labelled`` (text, 0/1 label).
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", documents: int = TRAINING_DOCUMENTS,
+          lines: int = TRAINING_LINES) -> LineModel:
+    """Fit a model on about ``documents`` of ``docs`` (doc_id, text) with a 0/1 ``label`` in ``labels`` (doc_id, label).
 
     Each line is first taken to be as good as its document; what good and bad
-    documents share gets odds in between.  Of a document with more than ``CHAIN``
-    lines, so many in a row are used, from a place that a hash of its text picks.
-    Rows without text or label are left out.
+    documents share gets odds in between.  Documents are used whole, and only as
+    many as have ``lines`` lines together.  Rows without text or label are left out.
     """
-    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("double").alias("label")).dropna()
-    rows = sampled(rows.where("trim(text) != ''"), "text", documents)
+    rows = labelled_sample(docs, labels, label, documents).where("trim(text) != ''")
+    size = F.length("text") - F.length(F.translate("text", "\n", "")) + 1
+    # No more rows than are drawn.
+    sizes = rows.select("id", size.alias("lines")).orderBy(F.xxhash64("id"), "id").toArrow()
+    wanted = sizes["id"].to_numpy()[np.cumsum(sizes["lines"].to_numpy()) <= lines]
+    if not len(wanted):
+        return LineModel(np.zeros(3 * FEATURES + 1), 0.0, slope=0.0)
+    chosen = docs.sparkSession.createDataFrame(pa.table({"id": wanted}))
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
         out = []
         for value in texts.cast(pa.binary()).to_pylist():
             both, size = chain_features(value)
-            start = crc32(value) % max(1, len(size) - CHAIN + 1)
-            out.append(np.hstack([both, size[:, None]])[start:start + CHAIN].ravel())
+            out.append(np.hstack([both, size[:, None]]).ravel())
         return pa.array(out, pa.list_(pa.float64()))
 
-    found = rows.select("label", features("text").alias("lines")).toArrow()
-    if not found.num_rows:
-        return LineModel(np.zeros(3 * FEATURES + 1), 0.0, slope=0.0)
-    good = found["label"].to_numpy()
-    lines = [np.asarray(x.values.to_numpy()).reshape(-1, 3 * FEATURES + 2) for x in found["lines"].combine_chunks()]
-    chains, there = np.zeros((len(lines), CHAIN, 3 * FEATURES + 1)), np.zeros((len(lines), CHAIN))
-    size = np.zeros((len(lines), CHAIN))
-    for i, x in enumerate(lines):
+    found = rows.join(F.broadcast(chosen), "id").select("id", "label", features("text").alias("lines")).toArrow().sort_by("id")
+    good = found["label"].to_numpy().astype(float)
+    pieces, doc = [], []
+    for i, x in enumerate(found["lines"].combine_chunks()):
+        x = np.asarray(x.values.to_numpy()).reshape(-1, 3 * FEATURES + 2)
+        pieces += [x[at:at + CHAIN] for at in range(0, len(x), CHAIN)]
+        doc += [i] * -(-len(x) // CHAIN)
+    doc = np.array(doc)
+    chains, there = np.zeros((len(pieces), CHAIN, 3 * FEATURES + 1)), np.zeros((len(pieces), CHAIN))
+    size = np.zeros((len(pieces), CHAIN))
+    for i, x in enumerate(pieces):
         chains[i, :len(x)], there[i, :len(x)], size[i, :len(x)] = x[:, :-1], 1, x[:, -1]
-    weights, stay = _fit(chains, there, good)
-    share = (_marginals(chains @ weights, stay, there) * size).sum(axis=1) / np.maximum(1, size.sum(axis=1))
+    weights, stay = _fit(chains, there, good[doc], 1 / np.bincount(doc)[doc])
+    share = (np.bincount(doc, (_marginals(chains @ weights, stay, there) * size).sum(axis=1))
+             / np.maximum(1, np.bincount(doc, size.sum(axis=1))))
     slope, offset = 1.0, 0.0
     for _ in range(50):  # logistic regression on one feature, by Newton's method
         p = 1 / (1 + np.exp(-(slope * share + offset)))
@@ -177,7 +191,6 @@ def with_quality(docs: DataFrame, model: LineModel, text: str = "text") -> DataF
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, learnt from the ``labels`` of those not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where("quality is not null").select("doc_id", F.col("quality").alias("label"))
-    model = train(docs.where(~held_out()).join(labels, "doc_id"), label="label")
+    model = train(docs, read_table(spark, data_dir, "labels").where(~held_out()))
     return with_quality(docs, model).select("doc_id", held_out().alias("held_out"), F.col("quality").alias("score"),
                                             (F.col("quality") >= GOOD_FROM).cast("int").alias("predicted"))

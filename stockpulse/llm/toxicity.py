@@ -13,15 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm.common import held_out, read_table, sampled, split_words, stored
+from stockpulse.llm.common import held_out, labelled_sample, read_table, split_words, stored
 
 SENTENCE = re.compile(rb"[^.!?\n]+")
-# Words that the sentence scores use, and the labelled documents the weights are fitted on.
-MOST_WORDS = 1000
+# Labelled documents that the words and their weights are learnt from.
 TRAINING_DOCUMENTS = 20_000
+# Likelihood ratio that a telling word needs; among a million words without meaning, one gets there by chance.
+LEAST_SURPRISE = 25
 TOXIC_FROM = 0.5
 
 
@@ -53,35 +54,39 @@ def noisy_or(probabilities: list[float]) -> float:
     return float(1 - np.prod(1 - np.asarray(probabilities))) if probabilities else 0.0
 
 
-def telling_words(labelled: DataFrame, text: str, label: str, most: int) -> dict[bytes, float]:
-    """The words whose documents are toxic far more often than others (chi-square).
+def telling_words(labelled: DataFrame) -> dict[bytes, float]:
+    """The words whose documents are toxic far more often than others (likelihood ratio).
 
-    Equal texts count once, so that copies of one document don't make its words telling.
+    ``labelled`` has ``text``, ``label`` and ``weight``.  Equal texts count once, so
+    that copies of one document don't make its words telling.
     """
-    words = F.array_distinct(F.split(F.translate(F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
+    words = F.array_distinct(F.split(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
                                      "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"))
-    texts = labelled.groupBy(F.xxhash64(text)).agg(F.first(text).alias(text), F.max(label).alias(label))
-    n, toxic = texts.agg(F.count("*"), F.sum(label)).first()
-    if not toxic or toxic == n:
+    texts = labelled.groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("label").alias("label"), F.avg("weight").alias("weight"))
+    toxic = F.col("label") * F.col("weight")
+    share = texts.agg(F.sum(toxic) / F.sum("weight")).first()[0]
+    if not share or share >= 1:
         return {}
-    seen = texts.select(label, F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum(label).alias("k"))
-    expected = F.col("n") * toxic / n
-    chi = (F.col("k") - expected) * (F.col("k") - expected) / expected
-    top = (seen.where((F.col("word") != "") & (F.col("k") > expected) & (F.col("n") >= 3)).withColumn("chi", chi)
-           .where("chi > 10").orderBy(F.desc("chi"), "word").limit(most))
-    return {r.word.encode(): 0.0 for r in top.select("word").collect()}
+    seen = texts.select(toxic.alias("toxic"), "weight", F.explode(words).alias("word")).groupBy("word").agg(
+        F.sum("weight").alias("n"), F.sum("toxic").alias("k")).where("word != ''")
 
+    def part(count: Column, rate: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (F.col("n") * rate))).otherwise(0.0)
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", documents: int = TRAINING_DOCUMENTS,
-          words: int = MOST_WORDS, steps: int = 400) -> SentenceModel:
-    """Fit a model on about ``documents`` rows at most of ``labelled`` (text, 0/1 label).
+    surprise = 2 * (part(F.col("k"), share) + part(F.col("n") - F.col("k"), 1 - share))
+    found = seen.where((F.col("k") > F.col("n") * share) & (surprise > LEAST_SURPRISE))
+    return {r.word.encode(): 0.0 for r in found.select("word").orderBy("word").collect()}
 
-    Null labels and texts are left out.  Without documents of both labels the
-    model finds nothing.
+
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", documents: int = TRAINING_DOCUMENTS, steps: int = 400) -> SentenceModel:
+    """Fit a model on about ``documents`` of ``docs`` (doc_id, text) with a 0/1 ``label`` in ``labels`` (doc_id, label).
+
+    About as many toxic documents as others are drawn, so that rare toxic words
+    are seen.  Null labels and texts are left out.  Without documents of both
+    labels the model finds nothing.
     """
-    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label")).dropna()
-    rows = stored(sampled(rows, "text", documents), "training")
-    known = telling_words(rows, "text", "label", words)
+    rows = stored(labelled_sample(docs, labels, label, documents, even=True), "training")
+    known = telling_words(rows)
     model = SentenceModel(-3.0, known)
     place = {word: i for i, word in enumerate(known)}
 
@@ -92,12 +97,12 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", documen
                              for a, b, _ in model.sentences(value)] for value in texts.cast(pa.binary()).to_pylist()],
                            pa.list_(pa.list_(pa.int32())))
 
-    bags = [(r.label, r.bags) for r in rows.select("label", used("text").alias("bags")).where(F.size("bags") > 0).collect()] if known else []
+    bags = rows.select("label", "weight", used("text").alias("bags")).where(F.size("bags") > 0).orderBy("id").collect() if known else []
     if not bags:
         return SentenceModel(-3.0, {})
-    y = np.array([label for label, _ in bags], float)
-    sentence_of = np.repeat(np.arange(len(bags)), [len(b) for _, b in bags])
-    sentences = [s for _, b in bags for s in b]
+    y, weight = np.array([r.label for r in bags], float), np.array([r.weight for r in bags])
+    sentence_of = np.repeat(np.arange(len(bags)), [len(r.bags) for r in bags])
+    sentences = [s for r in bags for s in r.bags]
     at, word = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences]), np.concatenate(sentences).astype(int)
     w, mean, square = np.zeros(len(place) + 1), 0.0, 0.0
     w[-1] = model.bias
@@ -105,7 +110,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", documen
         p = 1 / (1 + np.exp(-(np.bincount(at, w[word], len(sentences)) + w[-1])))
         none = np.exp(np.bincount(sentence_of, np.log1p(-np.minimum(p, 1 - 1e-9)), len(bags)))
         # d log-likelihood / d log-odds of a sentence.
-        slope = np.where(y == 1, none / np.maximum(1 - none, 1e-9), -1.0)[sentence_of] * p
+        slope = (weight * np.where(y == 1, none / np.maximum(1 - none, 1e-9), -1.0))[sentence_of] * p
         gradient = np.append(np.bincount(word, slope[at], len(place)), slope.sum()) - 0.1 * np.append(w[:-1], 0)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         w += 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
@@ -137,9 +142,9 @@ def with_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text") ->
 
 def train_on_labels(spark: SparkSession, data_dir: str) -> SentenceModel:
     """A model from the ``labels`` of the ``documents`` that are not held out."""
-    labels = read_table(spark, data_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
+    labels = read_table(spark, data_dir, "labels")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return train(docs.where(~held_out()).join(labels, "doc_id"))
+    return train(docs, labels.where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

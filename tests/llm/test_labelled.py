@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from stockpulse.llm import languages, mixing, preferences, quality, toxicity
-from stockpulse.llm.common import held_out
+from stockpulse.llm.common import held_out, labelled_sample
 
 EMPTY = [(None, None), (None, ""), (None, " \n\n"), (None, "🙂 123")]
 
@@ -40,9 +40,19 @@ def test_texts_without_content(spark, sf0001):
     assert [r.toxicity.score for r in toxic] == [0.0] * 4
     model = languages.train(spark.read.parquet(f"{sf0001}/documents.parquet"))
     assert [r.languages for r in languages.with_languages(docs, model).collect()] == [[]] * 4
-    none = docs.selectExpr("text", "1 as toxic", "1 as quality", "'xx' as lang").limit(0)
-    assert toxicity.train(none).weights == {} and languages.train(none).languages == []
-    assert len({r.quality for r in quality.with_quality(docs, quality.train(none)).collect()}) == 1
+    none = spark.createDataFrame([], "doc_id long, text string, toxic int, quality int, lang string")
+    assert toxicity.train(none, none).weights == {} and languages.train(none).languages == []
+    assert len({r.quality for r in quality.with_quality(docs, quality.train(none, none)).collect()}) == 1
+
+
+def test_a_sample_of_labelled_documents(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "if(id = 7, null, 'text') as text")
+    labels = spark.range(4000).selectExpr("id as doc_id", "if(id % 100 = 3, null, cast(id % 20 = 0 as int)) as toxic")
+    even = {r.label: r for r in labelled_sample(docs, labels, "toxic", 1000, even=True).groupBy("label").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("all")).collect()}
+    assert even[1].n == 200 and even[1]["all"] == 200  # all there are
+    assert 700 < even[0].n < 900 and 3300 < even[0]["all"] < 4300
+    assert labelled_sample(docs, labels, "toxic", 9999).count() == 3959
 
 
 def test_offending_sentences_are_located(spark):
