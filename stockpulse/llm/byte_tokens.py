@@ -3,7 +3,7 @@
 Merging the pair of lowest rank again and again costs more than linear time.
 But a row of tokens is what the merges give exactly if each two neighbours are:
 if merging their joint bytes ends at that border again.  So a piece of text is
-read from its end, always taking the longest token that fits the one behind it,
+read from its start, always taking the longest token that fits the one before it,
 with a step back where none does.  Whether two tokens fit is remembered, and so
 is every place from which no token leads on, so that none is tried twice.
 """
@@ -15,10 +15,10 @@ from array import array
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ REMEMBERED_LENGTH = 64
 
 
 class ByteTokens(dict):
-    """Token ids of pieces of text, found when first asked for.
+    """Token ids (32 bits each) of pieces of text, found when first asked for.
 
     ``table`` has a line for each token: its bytes in base64 and its rank, which
     is above the ranks of the tokens that it is merged from.
@@ -48,10 +48,10 @@ class ByteTokens(dict):
         self.size = {rank: len(token) for token, rank in self.ranks.items()}
         self.trie = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, rank in self.ranks.items():
-            # Latin-1 has one character for each byte.
-            self.trie.add_word(token.decode("latin-1"), rank)
+            # Latin-1 has one character for each byte.  Read backwards, tokens end where they start.
+            self.trie.add_word(token[::-1].decode("latin-1"), rank)
         self.trie.make_automaton()
-        self.fits = lru_cache(REMEMBERED)(self._fits)
+        self.fitting = lru_cache(REMEMBERED)(self._fitting)
         self.halves = lru_cache(None)(self._halves)
         self.shorter = lru_cache(None)(self._shorter)
 
@@ -67,11 +67,11 @@ class ByteTokens(dict):
         return parts
 
     def _shorter(self, token: int) -> int | None:
-        """The longest other token that ends like this one."""
+        """The longest other token that starts like this one."""
         raw = self.bytes_of[token]
-        return next((self.ranks[raw[i:]] for i in range(1, len(raw)) if raw[i:] in self.ranks), None)
+        return next((self.ranks[raw[:i]] for i in range(len(raw) - 1, 0, -1) if raw[:i] in self.ranks), None)
 
-    def _fits(self, left: int, right: int) -> bool:
+    def fits(self, left: int, right: int) -> bool:
         """Whether merging the joint bytes of two tokens gives the two again.
 
         The merges are undone, last one first.  At no time may the parts beside
@@ -92,9 +92,15 @@ class ByteTokens(dict):
                 return False  # no merge makes this token
             a, b = (halves[1], b) if leftmost else (a, halves[0])
 
-    def __missing__(self, piece: str) -> array:
+    def _fitting(self, left: int, right: int | None) -> int | None:
+        """The longest token that fits behind ``left``: ``right``, or one that ``right`` starts with."""
+        while right is not None and not self.fits(left, right):
+            right = self.shorter(right)
+        return right
+
+    def __missing__(self, piece: str) -> bytes:
         raw = piece.encode()
-        ids = array("I", [self.ranks[raw]]) if raw in self.ranks else self.backtracked(raw)
+        ids = (array("I", [self.ranks[raw]]) if raw in self.ranks else self.backtracked(raw)).tobytes()
         if len(piece) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -102,33 +108,37 @@ class ByteTokens(dict):
         return ids
 
     def backtracked(self, piece: bytes) -> array:
-        """Tokens of ``piece`` from its end: the longest that fits, else a step back."""
-        longest, before = array("I", bytes(4 * len(piece))), -1
-        for last, token in self.trie.iter(piece.decode("latin-1")):
-            if last != before:  # of those that end here, the longest comes first
-                longest[last] = token
+        """Tokens of ``piece`` from left to right: the longest that fits, else a step back."""
+        whole, before = len(piece), -1
+        longest = array("I", bytes(4 * whole))
+        for last, token in self.trie.iter(piece[::-1].decode("latin-1")):
+            if last != before:  # of those that start here, the longest comes first
+                longest[-1 - last] = token
                 before = last
-        size, shorter, fits = self.size, self.shorter, self.fits
-        dead = bytearray(len(piece) + 1)
-        chosen, end, token = array("I"), len(piece), longest[-1]
-        while end:
-            while token is not None and (dead[end - size[token]] or chosen and not fits(token, chosen[-1])):
-                token = shorter(token)
-            if token is None:
-                if not chosen:
-                    raise ValueError("the ranks do not cover every byte")
-                dead[end] = 1
-                token = chosen.pop()
-                end += size[token]
-            else:
+        size, shorter, fitting = self.size, self.shorter, self.fitting
+        dead = bytearray(whole + 1)
+        chosen, start, token, last = array("I"), 0, longest[0], None
+        while start < whole:
+            if last is not None:
+                token = fitting(last, token)
+            while token is not None and dead[start + size[token]]:
+                token = shorter(token) if last is None else fitting(last, shorter(token))
+            if token is not None:
                 chosen.append(token)
-                end -= size[token]
-                token = longest[end - 1]
-        chosen.reverse()
+                start += size[token]
+                last, token = token, longest[start] if start < whole else None
+            elif last is None:
+                raise ValueError("the ranks do not cover every byte")
+            else:
+                dead[start] = 1
+                token = chosen.pop()
+                start -= size[token]
+                last = chosen[-1] if chosen else None
         return chosen
 
-    def encode(self, text: str) -> array:
-        return array("I", chain.from_iterable(map(self.__getitem__, SPLIT.findall(text))))
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids of a text."""
+        return np.frombuffer(b"".join(map(self.__getitem__, SPLIT.findall(text))), np.uint32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
@@ -155,11 +165,9 @@ def with_token_ids(docs: DataFrame, table: bytes, text: str = "text", into: str
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _tokens(table)
         for texts in batches:
-            flat, ends = array("I"), array("i", [0])
-            for value in texts:
-                flat.extend(tokens.encode(value.as_py() or ""))
-                ends.append(len(flat))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+            found = [tokens.encode(value.as_py() or "") for value in texts]
+            ends = np.cumsum([0, *map(len, found)])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.empty(0, np.uint32)]).view(np.int32)))
 
     return docs.withColumn(into, ids(F.col(text).cast("string")))
 
@@ -174,7 +182,7 @@ def with_decoded(docs: DataFrame, table: bytes, ids: str = "token_ids", into: st
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _tokens(table)
         for rows in batches:
-            yield pa.array([tokens.decode(row.as_py() or []) for row in rows], pa.binary())
+            yield pa.array([tokens.decode(row.values.to_numpy().tolist()) if row.is_valid else b"" for row in rows], pa.binary())
 
     return docs.withColumn(into, decoded(F.col(ids)))
 
