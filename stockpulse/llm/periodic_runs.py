@@ -22,6 +22,8 @@ from stockpulse.llm.common import mixed
 # The shortest run, in words, and the phrase that any such run holds twice.
 SHORTEST = 12
 PHRASE = SHORTEST // 2
+# Places and periods that are compared at once.
+COMPARED = 1_000_000
 
 
 def word_numbers(words: list[bytes]) -> np.ndarray:
@@ -91,11 +93,12 @@ def pairings(words: np.ndarray, kept: np.ndarray) -> Iterator[tuple[np.ndarray,
     """
     start = np.flatnonzero(kept)
     end, name = start + 1, words[start]
+    free = words.max(initial=0) + 1
     while True:
         joined = np.flatnonzero(end[:-1] == start[1:])
         if not len(joined):
             return
-        _, pair, count = np.unique(name[joined] * (name.max() + 1) + name[joined + 1], return_inverse=True, return_counts=True)
+        _, pair, count = np.unique(name[joined] * free + name[joined + 1], return_inverse=True, return_counts=True)
         chance = mixed(np.arange(1, len(count) + 1, dtype=np.uint64)) >> np.uint64(12)
         rank = np.frexp(count)[1] + chance / 2.0 ** 52
         left = np.full(len(name) + 1, -1.0)  # rank of the pair that starts at a symbol
@@ -113,7 +116,8 @@ def pairings(words: np.ndarray, kept: np.ndarray) -> Iterator[tuple[np.ndarray,
         at = np.flatnonzero(taken)
         number = np.zeros(len(name), np.int64)
         number[joined] = pair
-        new = name.max() + 1 + (number[at] if count.max() > 1 else np.arange(len(at)))
+        new = free + (number[at] if count.max() > 1 else np.arange(len(at)))
+        free = new.max() + 1
         yield new, start[at], start[at + 1], end[at + 1]
         name[at], end[at] = new, end[at + 1]
         rest = np.ones(len(name), bool)
@@ -121,39 +125,50 @@ def pairings(words: np.ndarray, kept: np.ndarray) -> Iterator[tuple[np.ndarray,
         name, start, end = name[rest], start[rest], end[rest]
 
 
-def crossing_runs(phrases: Phrases, start: int, middle: int, end: int) -> np.ndarray:
-    """Rows of start, end, period: the runs between ``start`` and ``end`` that cross ``middle``."""
-    found = []
+def crossing_runs(words: np.ndarray, phrases: Phrases, start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Runs between each ``start`` and ``end`` that cross the ``middle``: rows of number of the symbol, start, end, period."""
+    found, padded = [], np.append(words, -1)
     # The words one period right of the middle belong to the run, or those one period left of it.
-    for periods, side in ((np.arange(1, end - middle + 1), 0), (np.arange(1, middle - start + 1), -1)):
-        periods = periods[periods <= (end - start) // 2]
-        a = middle + side * periods
-        b = a + periods
-        right = phrases.same(a, b, end - b, 1)
-        left = phrases.same(a - 1, b - 1, a - start, -1)
-        found.append(np.stack([a - left, b + right, periods], axis=1))
-    found = np.concatenate(found)
-    size = found[:, 1] - found[:, 0]
-    return found[(size >= SHORTEST) & (size >= 2 * found[:, 2])]
+    for side, reach in ((0, end - middle), (-1, middle - start)):
+        reach = np.minimum(reach, (end - start) // 2)
+        symbol = np.repeat(np.arange(len(start)), reach)
+        period = np.arange(1, len(symbol) + 1) - np.repeat(np.cumsum(reach) - reach, reach)
+        a = middle[symbol] + side * period
+        b = a + period
+        near = (padded[a] == padded[b]) | (padded[a - 1] == padded[b - 1])
+        symbol, period, a, b = symbol[near], period[near], a[near], b[near]
+        right = phrases.same(a, b, end[symbol] - b, 1)
+        left = phrases.same(a - 1, b - 1, a - start[symbol], -1)
+        size = right + left + period
+        large = (size >= SHORTEST) & (size >= 2 * period)
+        found.append(np.stack([symbol, a - left, b + right, period], axis=1)[large])
+    return np.concatenate(found)
 
 
 def runs(words: np.ndarray) -> np.ndarray:
     """Rows of start, length, period of all runs of ``words`` (numbers), by start, then period."""
     kept = repeated_stretches(words)
-    places = []
-    if kept.any():
-        phrases = Phrases(words)
-        for name, start, middle, end in pairings(words, kept):
-            large = end - start >= SHORTEST
-            name, start, middle, end = name[large], start[large], middle[large], end[large]
-            for symbol, first in zip(*np.unique(name, return_index=True)):
-                inside = crossing_runs(phrases, start[first], middle[first], end[first])
-                if len(inside):
-                    away = (start[name == symbol] - start[first])[:, None, None] * np.array([1, 1, 0])
-                    places.append((inside + away).reshape(-1, 3))
-    if not places:
-        return np.empty((0, 3), np.int64)
+    none = np.empty((0, 3), np.int64)
+    if not kept.any():
+        return none
+    name, start, middle, end = np.concatenate([np.stack(symbols)[:, symbols[3] - symbols[1] >= SHORTEST] for symbols in pairings(words, kept)], axis=1)
+    order = np.argsort(name, kind="stable")
+    start, middle, end = start[order], middle[order], end[order]
+    _, first, times = np.unique(name[order], return_index=True, return_counts=True)
+    # Each symbol is looked at where it stands first, as many at once as fit.
+    share = np.cumsum(end[first] - start[first]) // COMPARED
+    phrases, places = Phrases(words), [none]
+    for part in np.split(np.arange(len(first)), np.flatnonzero(np.diff(share)) + 1):
+        at = first[part]
+        inside = crossing_runs(words, phrases, start[at], middle[at], end[at])
+        # Then its runs are carried over to every place where it stands.
+        symbol = part[inside[:, 0]]
+        run = np.repeat(np.arange(len(inside)), times[symbol])
+        place = first[symbol[run]] + np.arange(len(run)) - np.repeat(np.cumsum(times[symbol]) - times[symbol], times[symbol])
+        places.append(inside[run, 1:] + (start[place] - start[first[symbol[run]]])[:, None] * np.array([1, 1, 0]))
     found = np.unique(np.concatenate(places), axis=0)
+    if not len(found):
+        return none
     # Parts of a longer stretch with the same period go ...
     found = found[np.lexsort((-found[:, 1], found[:, 0], found[:, 2]))]
     reach = found[:, 1] + found[:, 2] * (len(words) + 1)
