@@ -98,9 +98,8 @@ def abc_classes(window: DataFrame, level: str = "product_id", branch: str | None
            .agg(F.sum("quantity").cast("bigint").alias("total_sales"), F.min("cost").alias("min_cost"))
            .withColumn("annual_value", F.col("total_sales") * F.col("min_cost")))
     order = [F.col("annual_value").desc(), F.col("element").asc()]
-    ranked = running_total(per, order, "annual_value", out="_cum", position="rank")
-    total = per.agg(F.sum("annual_value")).scalar()
-    share = F.when(F.lit(total) == 0, None).otherwise(F.col("_cum") / F.lit(total))
+    ranked = running_total(per, order, "annual_value", out="_cum", position="rank", total="_total")
+    share = F.when(F.col("_total") == 0, None).otherwise(F.col("_cum") / F.col("_total"))
     ranked = ranked.withColumn("cumulative_share", share)
     cls = (F.when(F.col("cumulative_share").isNull(), None)
            .when(F.col("cumulative_share") <= ABC_LIMITS[0], ABC_CLASSES[0])
@@ -216,11 +215,11 @@ def top_element(mart: DataFrame, start, end) -> DataFrame:
     in_window = F.col("date").between(start, end)
     levels = F.array(*[F.struct(F.lit(level).alias("level"), F.col(level).alias("element"))
                        for level in ("product_id", "category")])
-    per = (mart.where(F.col("branch").isNotNull())
-           .select("branch", "quantity", in_window.alias("_w"), F.explode(levels).alias("l"))
-           .groupBy("branch", "l.level", "l.element")
-           .agg(F.sum(F.when(F.col("_w"), F.col("quantity"))).cast("bigint").alias("uw"),
-                F.sum("quantity").cast("bigint").alias("ua")))
+    # Categories follow from the sums per product, so no row is counted twice.
+    per = (mart.where(F.col("branch").isNotNull()).groupBy("branch", "product_id", "category")
+           .agg(F.sum(F.when(in_window, F.col("quantity"))).alias("uw"), F.sum("quantity").alias("ua"))
+           .select("branch", "uw", "ua", F.explode(levels).alias("l")).groupBy("branch", "l.level", "l.element")
+           .agg(F.sum("uw").cast("bigint").alias("uw"), F.sum("ua").cast("bigint").alias("ua")))
     best = per.groupBy("branch", "level").agg(
         F.min(F.when(F.col("uw").isNotNull(), F.struct((-F.col("uw")).alias("neg"), "element",
                                                        F.col("uw").alias("units")))).alias("w"),
@@ -355,6 +354,40 @@ class SalesFilter:
         return rows.where(self.predicate())
 
 
+def best_branch(window: DataFrame) -> str | None:
+    """The branch with most units, the smallest name of equal ones."""
+    units = window.where(F.col("branch").isNotNull()).groupBy("branch").agg(F.sum("quantity").alias("_u"))
+    best = units.orderBy(F.desc("_u"), "branch").first()
+    return best and best["branch"]
+
+
+def sales_panels(window: DataFrame, branch_states: DataFrame, branch: str | None, elements: list[str],
+                 level: str = "product_id") -> DataFrame:
+    """The data of all sales charts as rows of (panel, item, date, value).
+
+    The daily charts show the chosen ``elements``, the histogram and the map the
+    first of them; the priority classes cover every element of the branch.
+    """
+    there = for_branch(window, branch) if branch is not None else window.where(F.lit(False))
+    no_date = F.lit(None).cast("date").alias("date")
+
+    def daily(rows: DataFrame, panel: str) -> DataFrame:
+        chosen = SalesFilter(level=level, elements=tuple(elements)).apply(rows)
+        return daily_units(chosen, level).select(F.lit(panel).alias("panel"), F.col("element").alias("item"), "date",
+                                                 F.col("units").cast("double").alias("value"))
+
+    shares = abc_classes(there, level).select(F.lit("abc").alias("panel"), F.col("element").alias("item"), no_date,
+                                              F.col("cumulative_share").alias("value"))
+    if not elements:
+        return shares
+    first = F.col(level) == elements[0]
+    bins = quantity_histogram(there.where(first)).select(F.lit("histogram").alias("panel"), F.col("bin").cast("string").alias("item"), no_date,
+                                                         F.col("count").cast("double").alias("value"))
+    states = state_sales_totals(window.where(first), branch_states).select(F.lit("state").alias("panel"), F.col("state").alias("item"), no_date,
+                                                                           F.col("units").cast("double").alias("value"))
+    return daily(there, "branch_daily").union(daily(window, "global_daily")).union(bins).union(states).union(shares)
+
+
 def filter_period(rows: DataFrame, dates=None, **column_items) -> DataFrame:
     """Rows whose date is in ``dates`` (when given) and whose columns hold one
     of the listed items, e.g. ``filter_period(df, category=["Redes"])``."""

@@ -106,3 +106,44 @@ def quantity_drift(sales: DataFrame, as_of, recent: int = 30, base: int = 365) -
     return counts.where("recent_rows > 0 and base_rows > 0").groupBy("product_id", "recent_rows", "base_rows").agg(
         (F.sum(F.col("quantity") * F.col("_r")) / F.col("recent_rows")).alias("recent_mean"),
         (F.sum(F.col("quantity") * F.col("_b")) / F.col("base_rows")).alias("base_mean"), F.max(gap).alias("drift"))
+
+
+def stock_transfers(plan: DataFrame) -> DataFrame:
+    """Which branch with spare stock sends how many units to a branch that runs short.
+
+    Per product, spare units and missing units are laid side by side, the largest
+    first.  Every place where one branch's units end closes a transfer, so the
+    windows hold two rows for each branch at most.
+    """
+    known = plan.where("stock is not null")
+    sides = known.select("product_id", "branch", F.explode(F.array(
+        F.struct(F.lit("from").alias("side"), (F.col("stock") - F.col("sold")).alias("units")),
+        F.struct(F.lit("to").alias("side"), F.col("shortfall").alias("units")))).alias("s")).select("product_id", "branch", "s.*").where("units > 0")
+    line = Window.partitionBy("product_id", "side").orderBy(F.desc("units"), "branch")
+    ends = sides.withColumn("end", F.sum("units").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+    order = Window.partitionBy("product_id").orderBy("end", "side")
+    after = order.rowsBetween(0, Window.unboundedFollowing)
+
+    def branch_of(side: str) -> F.Column:
+        return F.first(F.when(F.col("side") == side, F.col("branch")), ignorenulls=True).over(after)
+
+    moved = ends.select("product_id", branch_of("from").alias("from_branch"), branch_of("to").alias("to_branch"),
+                        (F.col("end") - F.coalesce(F.lag("end").over(order), F.lit(0))).cast("bigint").alias("units"))
+    return moved.where("units > 0 and from_branch is not null and to_branch is not null")
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products on the same invoices, with how much more often than by chance (``lift``).
+
+    Each invoice holds a set of catalog products; its pairs are counted before
+    they are shuffled.
+    """
+    baskets = sales.groupBy("folio").agg(F.array_sort(F.collect_set("product_id")).alias("_p"))
+    single = sales.groupBy("product_id").agg(F.count_distinct("folio").alias("n"))
+    rest = F.slice("_p", F.col("_at") + 2, F.greatest(F.size("_p") - F.col("_at") - 1, F.lit(0)))
+    pairs = (baskets.where(F.size("_p") > 1).select("_p", F.posexplode("_p").alias("_at", "product_a"))
+             .select("product_a", F.explode(rest).alias("product_b")).groupBy("product_a", "product_b").agg(F.count("*").alias("invoices")))
+    total = sales.agg(F.count_distinct("folio").alias("_n")).scalar()
+    return (pairs.join(single.toDF("product_a", "invoices_a"), "product_a").join(single.toDF("product_b", "invoices_b"), "product_b")
+            .select("product_a", "product_b", "invoices", "invoices_a", "invoices_b",
+                    (F.col("invoices").cast("double") * total / (F.col("invoices_a").cast("double") * F.col("invoices_b"))).alias("lift")))

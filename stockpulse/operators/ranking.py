@@ -39,9 +39,9 @@ def global_top_k(df: DataFrame, order: list[Column], k: int, rank_name: str = "r
 
 
 def running_total(df: DataFrame, order: list[Column], value: str, out: str = "running",
-                  position: str | None = None) -> DataFrame:
-    """Running sum of ``value`` (and optionally a 1-based position) along a
-    total ``order`` without pulling every row into one task.
+                  position: str | None = None, total: str | None = None) -> DataFrame:
+    """Running sum of ``value`` (and optionally a 1-based position and the
+    ``total`` of all rows) along a total ``order`` without pulling every row into one task.
 
     Rows are range-partitioned by the order; each partition sums itself; the
     per-partition totals (one row per partition) give each partition its
@@ -59,6 +59,7 @@ def running_total(df: DataFrame, order: list[Column], value: str, out: str = "ru
         "_part",
         F.coalesce(F.sum("_psum").over(before), F.lit(0)).alias("_off"),
         F.coalesce(F.sum("_pcnt").over(before), F.lit(0)).alias("_offn"),
+        *([F.sum("_psum").over(Window.partitionBy()).alias(total)] if total else []),
     )
     inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum(value).over(inside))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.dates import as_date, invoice_time
@@ -112,3 +112,54 @@ def one_row_per_key(converted: DataFrame, keep_capture: bool = False) -> DataFra
 def clean_sales(lines: DataFrame, products: DataFrame, rates: DataFrame, date_from, date_to) -> DataFrame:
     """Clean sales rows dated in [date_from, date_to]."""
     return one_row_per_key(normalise_lines(lines, products, rates, date_from, date_to))
+
+
+def load_report(lines: DataFrame, products: DataFrame, rates: DataFrame, date_from, date_to) -> DataFrame:
+    """Invoice lines per capture day and outcome: written, or the first rule that left them out.
+
+    Of the lines that pass every rule, each sales key keeps the first captured
+    one.  So the written lines of a day are the keys first seen that day, and
+    the rest of its passing lines are duplicates: no line is compared with others.
+    """
+    date_from, date_to = as_date(date_from), as_date(date_to)
+    catalog = sized_broadcast(products.select(F.col("product_id").alias("articulo"), F.col("cost").alias("_unit_cost"),
+                                              "buy_coin", "sell_coin", F.lit(True).alias("_listed")))
+    dated = lines.withColumn("date", F.to_date(invoice_time("fecha")))
+    rows = dated.join(catalog, "articulo", "left").join(F.broadcast(rates.select("date", "exchange_rate")), "date", "left")
+    rows = rows.withColumns({"quantity": F.col("cantidad").try_cast("int"), "price": convert("precio", "sell_coin"),
+                             "cost": convert("_unit_cost", "buy_coin")})
+    outcome = (F.when(F.col("date").isNull(), "unreadable_date")
+               .when(~F.col("date").between(date_from, date_to), "outside_window")
+               .when(F.col("_listed").isNull(), "unknown_product")
+               .when(F.col("exchange_rate").isNull(), "no_rate")
+               .when(~(positive("precio") & positive("price")), "bad_price")
+               .when(~positive("quantity"), "bad_quantity")
+               .when(~positive("cost"), "bad_cost")
+               .otherwise("written"))
+    rows = rows.select(F.to_date("captured_at").alias("load_date"), outcome.alias("outcome"), F.col("factura").alias("folio"),
+                       F.col("articulo").alias("product_id"), "date", F.col("cliente").alias("client_id"))
+    counts = rows.groupBy("load_date", "outcome").agg(F.count("*").alias("lines"))
+    written = (rows.where("outcome = 'written'").groupBy(*SALES_KEY).agg(F.min("load_date").alias("load_date"))
+               .groupBy("load_date").agg(F.count("*").alias("_written")))
+    split = counts.join(F.broadcast(written), "load_date", "left")
+    passed = F.col("outcome") == "written"
+    kept = F.struct(F.col("outcome"), F.when(passed, F.coalesce("_written", F.lit(0))).otherwise(F.col("lines")).alias("lines"))
+    twice = F.struct(F.lit("duplicate").alias("outcome"), F.when(passed, F.col("lines") - F.coalesce("_written", F.lit(0))).otherwise(0).alias("lines"))
+    return split.select("load_date", F.explode(F.array(kept, twice)).alias("o")).select("load_date", "o.*").where("lines > 0")
+
+
+def rates_until(closes: DataFrame, end: dt.date) -> DataFrame:
+    """Daily rate before ``end`` from market days: each day has the latest known rate on or before it.
+
+    ``closes`` has ``date`` and ``exchange_rate``; days before the first known rate have none.
+    """
+    known = closes.where(F.col("exchange_rate").isNotNull() & (F.col("date") < F.lit(end)))
+    until = F.coalesce(F.lead("date").over(Window.orderBy("date")), F.lit(end))
+    days = F.sequence("date", F.date_sub("_until", 1))
+    return known.withColumn("_until", until).select(F.explode(days).alias("date"), "exchange_rate")
+
+
+def earlier_sales(lines: DataFrame, products: DataFrame, rates: DataFrame) -> DataFrame:
+    """Clean sales of every readable date, by the rules of :func:`clean_sales`."""
+    parsed = lines.where(positive("precio")).withColumn("date", F.to_date(invoice_time("fecha"))).where("date is not null")
+    return one_row_per_key(normalise_parsed(parsed, products, rates))

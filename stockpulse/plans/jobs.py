@@ -109,10 +109,12 @@ def nightly_refresh(spark: SparkSession, data_dir: str, as_of=base.DEFAULT_AS_OF
     from stockpulse.plans.queries import required_columns_check
     quality.assert_required_columns(required_columns_check(spark, data_dir))
     require_inputs(raw)
-
-    wh.replace("invoice_quarantine", sales.quarantine_invoices(raw.invoice_lines))
     # Rates that were fetched into the warehouse go before those of the raw table.
     extracted = tables.upsert(raw.rates_extracted, wh.read("rates_extracted", RAW_SCHEMAS["rates_extracted"]), ["date"])
+    # One rate is enough for a calendar; without any, every sale would be dropped.
+    require_non_empty(rates.rates_clean(raw.rates_history, extracted, as_of), "exchange rates")
+
+    wh.replace("invoice_quarantine", sales.quarantine_invoices(raw.invoice_lines))
     wh.replace("staging_rates", rates.rates_clean(raw.rates_history, extracted, as_of))
     wh.replace("categories", dimensions.category_dimension(raw.category_catalog))
     wh.replace("products", dimensions.product_dimension(raw.product_catalog, raw.category_catalog))

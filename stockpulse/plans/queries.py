@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpulse.functions.dates import as_date
 from stockpulse.operators import arima, dashboard, dimensions, evaluation, forecast, inventory, planning, quality, rates, sales, series
 from stockpulse.schemas import RAW_TABLES
-from stockpulse.sources.raw import read_as_stored
+from stockpulse.session import shared_dir
+from stockpulse.sources.raw import read_as_stored, read_backup
 from stockpulse.streaming import ingest
 from stockpulse.plans.base import (
     DEFAULT_AS_OF, DAILY_LOOKBACK, BACKFILL_LOOKBACK, RATES_AS_OF, WINDOW_END, WINDOW_START, Raw, backfill_range,
@@ -79,6 +81,28 @@ def sales_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return sales_ingest(spark, data_dir, as_of, lookback)
 
 
+def sales_load_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, lookback: int = BACKFILL_LOOKBACK) -> DataFrame:
+    """What became of every invoice line in the backfill, per capture day."""
+    raw, (lo, hi) = Raw(spark, data_dir), backfill_range(as_of, lookback)
+    return sales.load_report(raw.invoice_lines, raw.product_catalog, clean_rates(raw, hi), lo, hi)
+
+
+def full_sales_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Clean sales of the present system and of the one before it.
+
+    Products come from the earlier catalog where it lists them, and rates before
+    the first day of the clean calendar from the earlier market rates.
+    """
+    raw = Raw(spark, data_dir)
+    old = {name: read_backup(spark, data_dir, name) for name in ("legacy_invoice_lines", "legacy_products", "legacy_rates")}
+    products = old["legacy_products"].unionByName(raw.product_catalog.join(old["legacy_products"].select("product_id"), "product_id", "left_anti"))
+    closes = old["legacy_rates"].selectExpr("Date as date", "Close as exchange_rate")
+    day_rates = clean_rates(raw, as_of).unionByName(sales.rates_until(closes, rates.RATE_CALENDAR_START))
+    earlier = sales.earlier_sales(old["legacy_invoice_lines"], products, day_rates)
+    return (sales_backfill(spark, data_dir, as_of).select(F.lit("current").alias("source"), "*")
+            .unionByName(earlier.select(F.lit("legacy").alias("source"), "*")))
+
+
 def invoice_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines whose date text does not read, with the reason."""
     return sales.quarantine_invoices(Raw(spark, data_dir).invoice_lines)
@@ -94,6 +118,26 @@ def sales_window(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WIN
     return base.sales_window(Raw(spark, data_dir), start, end)
 
 
+def sales_dashboard(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END, level: str = "product_id",
+                    branch: str | None = None, elements: list[str] | None = None, include_outliers: bool = True) -> DataFrame:
+    """The data of every chart of the sales tab, for chosen products or categories.
+
+    Without a choice it shows the branch with most units and what that branch sells
+    most.  The window is computed once and kept in the shared folder for all charts.
+    """
+    raw = Raw(spark, data_dir)
+    shared_dir(spark)
+    window = base.sales_window(raw, start, end)
+    window = (window if include_outliers else window.where(~F.col("is_outlier"))).checkpoint()
+    branch = branch or dashboard.best_branch(window)
+    if elements is None:
+        here = window.where(F.col("branch") == branch)
+        source = base.sales_mart(raw) if branch and here.isEmpty() else here
+        top = dashboard.top_element(source.where(F.col("branch") == branch), start, end).where(F.col("level") == level).first()
+        elements = [top["element"]] if top else []
+    return dashboard.sales_panels(window, raw.branch_states, branch, list(elements), level)
+
+
 def daily_units_by_element(spark: SparkSession, data_dir: str, start=WINDOW_START, end=WINDOW_END,
                            level: str = "product_id", branch: str | None = None,
                            include_outliers: bool = True) -> DataFrame:
@@ -257,6 +301,16 @@ def replenishment_plan(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return planning.replenishment_plan(sold, base.inventory_mart(raw, as_of=as_of), _captures(raw, as_of), as_of, window)
 
 
+def stock_transfers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, window: int = 30) -> DataFrame:
+    """Units that branches with spare stock should send to those that run short."""
+    return planning.stock_transfers(replenishment_plan(spark, data_dir, as_of, window))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Products sold on the same invoices, and how much more often than by chance."""
+    return planning.products_bought_together(base.sales_mart(Raw(spark, data_dir), as_of=as_of))
+
+
 def stockout_periods(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Periods in which a branch ran out of a product it used to stock."""
     raw = Raw(spark, data_dir)

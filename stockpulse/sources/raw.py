@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from stockpulse.schemas import RAW_SCHEMAS
+from stockpulse.schemas import BACKUP_SCHEMAS, RAW_SCHEMAS
 from stockpulse.session import configure
 
 
@@ -38,6 +38,12 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_backup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of the earlier system's backup in a data folder."""
+    configure(spark)
+    return read_files(spark, table_path(data_dir, name), BACKUP_SCHEMAS[name])
+
+
 def read_files(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a file set by its suffix: ``.json`` (one record per line),
     ``.parquet`` or ``.csv`` (``;`` separated with a header)."""

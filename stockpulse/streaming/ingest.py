@@ -71,7 +71,7 @@ def run_sales_stream(spark: SparkSession, data_dir: str, rates_as_of=dt.date(202
     """Run the invoice stream to the end of the available files; returns its root."""
     configure(spark)
     source = stream_source(data_dir, "invoice_lines")
-    root = stream_root(spark, "sales", source)
+    root = stream_root(spark, "sales", f"{source} {rates_as_of}")
     products = read_raw(spark, data_dir, "product_catalog")
     day_rates = rates.rates_clean(read_raw(spark, data_dir, "rates_history"),
                                   read_raw(spark, data_dir, "rates_extracted"), rates_as_of)
