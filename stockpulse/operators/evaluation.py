@@ -1,20 +1,22 @@
 """Forecast evaluation: one train/test split per series, and a rolling
 comparison of the rule-based and ARIMA forecasts over seven-month windows.
 
-Rows are spread to (series, window) groups with a per-row explode (at most
-seven windows per row), each group is fitted in its own pandas task, and all
-scoring is grouped Spark aggregation.
+The sale days of a series are gathered once and every window is cut out of
+them; all scoring is grouped Spark aggregation.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions.dates import as_date, day_range
 from stockpulse.operators import arima, forecast, series
+from stockpulse.operators.joins import sized_broadcast
 from stockpulse.operators.ranking import global_top_k
 from stockpulse.session import shared_dir
 
@@ -71,39 +73,98 @@ def error_distribution(rows: DataFrame, first_start, last_month: str, window: in
         F.coalesce(F.col("hi").cast("double"), F.lit(0.0)).alias("rmse_max"))
 
 
+def window_forecasts(rows: DataFrame, clients: DataFrame, starts: list[dt.date], window: int = 180, horizon: int = 30,
+                     order=DEFAULT_ORDER, rules: DataFrame | None = None) -> DataFrame:
+    """Forecasts of every model for every series and window, beside the true units.
+
+    A window trains on the ``window`` days from its start and forecasts the units of
+    the next ``horizon`` days: ``previous_month`` repeats the last ``horizon``
+    training days, ``heuristic`` is the rule-based prediction (with the rule sheet
+    ``rules`` if given) and ``arima`` the rounded sum of the daily forecast.  Without
+    training sales all forecasts are 0, and none is below 0.
+
+    The sales are gathered once, into one short array of sale days per series; all
+    windows are cut out of it, so no row is copied or shuffled for a window.
+    """
+    known = sized_broadcast(clients.select(F.col("client_id").alias("_cid")).distinct())
+    registered = F.when(F.col("_cid").isNotNull(), F.col("quantity")).otherwise(0)
+    daily = (rows.join(known, rows["client_id"] == known["_cid"], "left").groupBy(*series.SERIES, "date")
+             .agg(F.sum("quantity").alias("u"), F.sum(registered).alias("c")))
+    arrays = daily.groupBy(*series.SERIES).agg(F.collect_list(F.struct("date", "u", "c")).alias("_days"))
+
+    def between(days: Column, first: Column, after: Column) -> Column:
+        return F.filter(days, lambda day: (day["date"] >= first) & (day["date"] < after))
+
+    def total(days: Column, field: str = "u") -> Column:
+        return F.aggregate(days, F.lit(0).cast("bigint"), lambda sum_, day: sum_ + day[field])
+
+    cut = F.transform(F.array(*[F.lit(start) for start in starts]).cast("array<date>"), lambda s: F.struct(
+        s.alias("window_start"), between(F.col("_days"), s, F.date_add(s, window + horizon)).alias("days")))
+    start = F.col("window_start")
+    per = (arrays.select(*series.SERIES, F.explode(cut).alias("w")).select(*series.SERIES, "w.*")
+           .withColumn("train", between(F.col("days"), start, F.date_add(start, window)))
+           .withColumn("last_date", F.array_max(F.transform("train", lambda day: day["date"]))))
+    months = [F.add_months(F.trunc("last_date", "month"), i - forecast.FLOW_MONTHS + 1) for i in range(forecast.FLOW_MONTHS)]
+    per = per.withColumns({f"_{name}{i}": total(between(F.col("train"), month, F.add_months(month, 1)), name)
+                           for name in "uc" for i, month in enumerate(months)})
+    q = [F.col(f"_u{i}") for i in range(forecast.FLOW_MONTHS)]
+    sheet = None
+    if rules is not None:
+        letters = [*q[:-1], F.floor(F.lit(forecast.MONTH_END_FACTOR) * q[-1])]
+        code = F.concat(*[forecast.flow_letter(x, y) for x, y in zip(letters, letters[1:])])
+        per = per.withColumn("code", code).join(sized_broadcast(forecast.rule_sheet(rules)), "code", "left")
+        sheet = F.coalesce("sheet", F.array())
+    _, heuristic = forecast.rule_columns(q, F.col("last_date"), F.greatest(*[F.col(f"_c{i}") for i in range(forecast.FLOW_MONTHS)]), sheet=sheet)
+    offsets = F.transform("train", lambda day: F.datediff(day["date"], start))
+    units = F.transform("train", lambda day: day["u"])
+    sold = F.size("train") > 0
+    return per.select(
+        "window_start", *series.SERIES, total(between(F.col("days"), F.date_add(start, window), F.date_add(start, window + horizon))).cast("double").alias("truth"),
+        total(between(F.col("days"), F.date_add(start, window - horizon), F.date_add(start, window))).cast("double").alias("previous_month"),
+        F.when(sold, heuristic).otherwise(0.0).alias("heuristic"),
+        F.greatest(_arima_total(window, horizon, order)(offsets, units), F.lit(0.0)).alias("arima"))
+
+
+def _arima_total(window: int, horizon: int, order: tuple[int, int, int]):
+    """Rounded sum of the ARIMA forecast after ``window`` days, from the days with sales."""
+    @F.pandas_udf("double")
+    def total(offsets: pd.Series, units: pd.Series) -> pd.Series:
+        def one(at, sold) -> float:
+            if not len(at):
+                return 0.0
+            y = np.zeros(window)
+            y[np.asarray(at)] = sold
+            return float(np.round(arima.forecast(y, horizon, *order)[0].sum()))
+
+        return pd.Series([one(at, sold) for at, sold in zip(offsets, units)], dtype="float64")
+
+    return total
+
+
+def choose_models(forecasts: DataFrame) -> DataFrame:
+    """Per series, the model with the smallest root mean squared error over all its windows.
+
+    Returns ``model``, its ``error`` and ``previous_month_error``; of equal errors the
+    model named first in ``MODELS`` wins.
+    """
+    errors = forecasts.groupBy(*series.SERIES).agg(*[
+        F.sqrt(F.avg((F.col(name) - F.col("truth")) * (F.col(name) - F.col("truth")))).alias(name) for name in MODELS])
+    best = F.array_min(F.array(*[F.struct(F.col(name).alias("error"), F.lit(i).alias("i"), F.lit(name).alias("model")) for i, name in enumerate(MODELS)]))
+    return errors.withColumn("_best", best).select(*series.SERIES, "_best.model", "_best.error", F.col("previous_month").alias("previous_month_error"))
+
+
 def rolling_origin(rows: DataFrame, clients: DataFrame, first_start, last_month: str, window: int = 180,
                    horizon: int = 30, order=DEFAULT_ORDER) -> dict[str, DataFrame]:
-    """Heuristic vs ARIMA per (series, window): train on the first ``window``
-    days of each seven-month window, predict the next ``horizon`` days'
-    units (ARIMA: rounded sum of the daily forecast; heuristic: next-month
-    prediction from the training rows) and compare with the true units.
-
-    Every series is scored in every window; without training sales both
-    models predict 0.  Returns ``periods`` (per-window errors, wins, draws and
-    losses of ARIMA against the heuristic), ``series`` (metrics per series and
-    model), ``totals`` (errors of all periods summed per model), ``distribution``
-    (mean, deviation, least and greatest error per branch and model) and
-    ``ranking`` (the five best and worst series by mean ARIMA error).
+    """Heuristic vs ARIMA over seven-month windows a month apart (see :func:`window_forecasts`).
+
+    Every series is scored in every window.  Returns ``periods`` (per-window errors,
+    wins, draws and losses of ARIMA against the heuristic), ``series`` (metrics per
+    series and model), ``totals`` (errors of all periods summed per model),
+    ``distribution`` (mean, deviation, least and greatest error per branch and model)
+    and ``ranking`` (the five best and worst series by mean ARIMA error).
     """
     keys = ["window_start", *series.SERIES]
-    spread = window_rows(rows.select(*series.SERIES, "date", "quantity", "folio", "client_id"), first_start,
-                         last_month)
-    offset = F.datediff("date", "window_start")
-    train = spread.where(offset < window)
-    test = spread.where((offset >= window) & (offset < window + horizon))
-    starts = F.array(*[F.lit(s) for s in series.window_starts(first_start, last_month)]).cast("array<date>")
-    every = rows.select(*series.SERIES).distinct().select(F.explode(starts).alias("window_start"), *series.SERIES)
-    # sale days only; each group is made dense inside its own fit (W zeros plus the sales)
-    daily = train.groupBy(*keys, "date").agg(F.sum("quantity").cast("bigint").alias("y"))
-    p, d, q = order
-    fc = _arima_windows(daily, keys, window, horizon, p, d, q)
-    arima_pred = fc.groupBy(*keys).agg(F.round(F.sum("value")).alias("arima"))
-    truth = test.groupBy(*keys).agg(F.sum("quantity").cast("double").alias("truth"))
-    heur = forecast.heuristic_forecast(train, clients, keys=keys).select(*keys, F.col("prediction").alias("heuristic"))
-    per = (every.join(truth, keys, "left").join(arima_pred, keys, "left").join(heur, keys, "left")
-           .select(*keys, F.coalesce("truth", F.lit(0.0)).alias("truth"),
-                   F.coalesce("arima", F.lit(0.0)).alias("arima"),
-                   F.coalesce("heuristic", F.lit(0.0)).alias("heuristic")))
+    per = window_forecasts(rows, clients, series.window_starts(first_start, last_month), window, horizon, order)
     # One row per (series, window) holds all the fitting work; it is written to
     # the shared checkpoint folder so the four reports (and a lost executor)
     # never refit the models.
@@ -135,46 +196,22 @@ def rolling_origin(rows: DataFrame, clients: DataFrame, first_start, last_month:
     return {"periods": periods, "series": per_series, "totals": totals, "distribution": distribution, "ranking": ranking}
 
 
-def _arima_windows(daily: DataFrame, keys: list[str], window: int, horizon: int, p: int, d: int, q: int) -> DataFrame:
-    """Forecast of each (series, window) from its sale days in the window's
-    first ``window`` days (days without sales are 0)."""
-    import numpy as np
-    import pandas as pd
+MODELS = ("previous_month", "heuristic", "arima")
 
-    def one(pdf: pd.DataFrame) -> pd.DataFrame:
-        start = pd.Timestamp(pdf["window_start"].iloc[0])
-        offsets = (pd.to_datetime(pdf["date"]) - start).dt.days.to_numpy()
-        y = np.zeros(window)
-        np.add.at(y, offsets, pdf["y"].to_numpy(dtype=float))
-        mean_f, _ = arima.forecast(y, horizon, p, d, q)
-        head = {k: pdf[k].iloc[0] for k in keys}
-        return pd.DataFrame({**head, "step": np.arange(1, horizon + 1), "value": mean_f})
 
-    schema = "window_start date, branch string, product_id string, step int, value double"
-    return arima.per_series(daily, keys, one, schema)
+def evaluate_model(rows: DataFrame, clients: DataFrame, name: str, start, window: int, horizon: int, order=DEFAULT_ORDER,
+                   accept_rmse: float = ACCEPT_RMSE) -> DataFrame:
+    """Per series, how far a model's forecast of the units of the test days as a whole is off.
 
-
-# Forecast models by name: each maps (series rows, clients, settings) to
-# one prediction row per series.
-def _heuristic(rows: DataFrame, clients: DataFrame, **_) -> DataFrame:
-    return forecast.heuristic_forecast(rows, clients)
-
-
-def _arima(rows: DataFrame, clients: DataFrame, start=None, window: int = 180, horizon: int = 30,
-           order=DEFAULT_ORDER, **_) -> DataFrame:
-    start = as_date(start)
-    train_end = start + dt.timedelta(days=window - 1)
-    dense = series.dense_daily(rows, start, train_end)
-    p, d, q = order
-    return arima.arima_per_series(dense, series.SERIES, train_end, horizon, p, d, q, echo_known=False)
-
-
-MODELS = {"heuristic": _heuristic, "arima": _arima}
+    The columns are those of :func:`evaluate_split`, with one pair per series.
+    """
+    per = window_forecasts(rows, clients, [as_date(start)], window, horizon, order).select(
+        *series.SERIES, "window_start", F.col(model(name)).alias("p"), F.col("truth").alias("y"))
+    return forecast.score(per, series.SERIES, "window_start").withColumn("accepted", F.col("rmse") <= F.lit(accept_rmse))
 
 
-def model(name: str):
-    """The forecast function registered under ``name``."""
-    try:
-        return MODELS[name.lower()]
-    except KeyError:
-        raise ValueError(f"unknown model {name!r}; known: {sorted(MODELS)}") from None
+def model(name: str) -> str:
+    """The column of :func:`window_forecasts` that holds the forecasts of model ``name``."""
+    if name.lower() not in MODELS:
+        raise ValueError(f"unknown model {name!r}; known: {sorted(MODELS)}")
+    return name.lower()

@@ -128,16 +128,53 @@ def index_sum(q0, q1, q2, q3, estimate, code, day) -> F.Column:
     return rule
 
 
-def heuristic_forecast(rows: DataFrame, clients: DataFrame, factor: float = MONTH_END_FACTOR,
-                       keys: list[str] = SERIES) -> DataFrame:
-    """Next-month unit prediction per series from its flow index.
+def rule_sheet(rules: DataFrame) -> DataFrame:
+    """The rules of each flow code as one row: ``code`` and ``sheet``, in the order they are tried."""
+    fields = ["step", "rule_id", "first_day", "last_day", "test", "weights"]
+    return rules.groupBy(F.upper(F.trim("flow_code")).alias("code")).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("sheet"))
 
-    A month without rows counts as 0, also in the code of the rule.
+
+def _weighted(factors: F.Column, values: F.Column) -> F.Column:
+    """Sum of products; a missing factor counts 0."""
+    products = F.zip_with(factors, values, lambda a, b: F.coalesce(a.cast("double"), F.lit(0.0)) * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+
+
+def rule_columns(q: list[F.Column], last_date: F.Column, best_client: F.Column, factor: float = MONTH_END_FACTOR,
+                 sheet: F.Column | None = None) -> tuple[F.Column, F.Column]:
+    """(index sum, next-month prediction) from the units of the last four months.
+
+    The first rule of the ``sheet`` that fits the day and the figures gives the
+    index sum, the built-in table where none does or there is no sheet.
     Gate: more than two of the four months sold at least one unit, or a
     registered client bought at least two units in one of them; otherwise
     the prediction is 0.  The index sum is scaled by the days left in the
     month (small figures are kept whole) and floored at 0.
     """
+    q = [F.coalesce(x, F.lit(0)).cast("double") for x in q]
+    estimate, day = F.floor(F.lit(float(factor)) * q[3]).cast("double"), F.dayofmonth(last_date)
+    months = [*q[:3], estimate]
+    isum = index_sum(*q, estimate, F.concat(*[flow_letter(a, b) for a, b in zip(months, months[1:])]), day)
+    if sheet is not None:
+        values = F.array(*q, estimate, F.lit(1.0))
+        fitting = F.filter(sheet, lambda r: (day >= r["first_day"]) & (day <= r["last_day"])
+                           & (r["test"].isNull() | (_weighted(r["test"], values) >= 0)))
+        isum = F.coalesce(_weighted(F.get(fitting, 0)["weights"], values) / 100, isum)
+    selling = sum((F.when(x >= 1, 1).otherwise(0) for x in q), F.lit(0))
+    first = F.when((selling > 2) | (F.coalesce(best_client, F.lit(0)) >= 2), isum).otherwise(F.lit(0.0))
+    rem = F.datediff(F.last_day(last_date), last_date)
+    adjusted = (F.when(rem == 0, F.lit(0.0))
+                .when((rem < FULL_MONTH_DAYS) & (first < SMALL_ESTIMATE), first)
+                .otherwise(F.floor(first * rem / FULL_MONTH_DAYS).cast("double")))
+    return isum, F.greatest(adjusted, F.lit(0.0))
+
+
+def heuristic_forecast(rows: DataFrame, clients: DataFrame, factor: float = MONTH_END_FACTOR,
+                       keys: list[str] = SERIES) -> DataFrame:
+    """Next-month unit prediction per series from its flow index (see :func:`rule_columns`).
+
+    A month without rows counts as 0, also in the code of the rule.
+    """
     flow = flow_index(rows, factor, keys)
     from stockpulse.operators.series import client_monthly_sales
     client = client_monthly_sales(rows, clients, keys).withColumn("_m", F.make_date("year", "month", F.lit(1)))
@@ -145,15 +182,5 @@ def heuristic_forecast(rows: DataFrame, clients: DataFrame, factor: float = MONT
                      .where(F.months_between(F.trunc("last_date", "month"), "_m").between(0, FLOW_MONTHS - 1))
                      .groupBy(*keys).agg(F.max("client_units").alias("_best_client")))
     joined = flow.join(recent_client, keys, "left")
-    selling = sum((F.when(F.col(f"q{i}") >= 1, 1).otherwise(0) for i in range(FLOW_MONTHS)), F.lit(0))
-    gate = (selling > 2) | (F.coalesce(F.col("_best_client"), F.lit(0)) >= 2)
-    months = [F.coalesce(c, F.lit(0)) for c in ("q0", "q1", "q2", "estimate")]
-    code = F.concat(*[flow_letter(a, b) for a, b in zip(months, months[1:])])
-    isum = index_sum(F.col("q0"), F.col("q1"), F.col("q2"), F.col("q3"), F.col("estimate"), code, F.dayofmonth("last_date"))
-    first = F.when(gate, isum).otherwise(F.lit(0.0))
-    rem = F.col("remaining_days")
-    adjusted = (F.when(rem == 0, F.lit(0.0))
-                .when((rem < FULL_MONTH_DAYS) & (first < SMALL_ESTIMATE), first)
-                .otherwise(F.floor(first * rem / FULL_MONTH_DAYS).cast("double")))
-    return joined.select(*keys, "last_date", "flow_code", "remaining_days", isum.alias("index_sum"),
-                         F.greatest(adjusted, F.lit(0.0)).alias("prediction"))
+    isum, prediction = rule_columns([F.col(f"q{i}") for i in range(FLOW_MONTHS)], F.col("last_date"), F.col("_best_client"), factor)
+    return joined.select(*keys, "last_date", "flow_code", "remaining_days", isum.alias("index_sum"), prediction.alias("prediction"))

@@ -18,16 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.functions.dates import as_date
-from stockpulse.operators import dimensions, inventory, marts, quality, rates, sales, series
+from stockpulse.operators import dimensions, evaluation, inventory, marts, quality, rates, sales, series
 from stockpulse.plans import base
-from stockpulse.schemas import (BACKUP_SCHEMAS, IMPORTED_COLUMNS, INVENTORY_KEY, PURGED_SCHEMA, RATES_CLEAN_SCHEMA, RAW_SCHEMAS,
-                                SALES_KEY, SALES_MART_COLUMNS)
+from stockpulse.schemas import (BACKUP_SCHEMAS, IMPORTED_COLUMNS, INVENTORY_KEY, MODEL_FORECASTS_SCHEMA, PURGED_SCHEMA, RATES_CLEAN_SCHEMA, RAW_SCHEMAS,
+                                SALES_KEY, SALES_MART_COLUMNS, SERIES_MODELS_SCHEMA)
 from stockpulse.session import configure, shared_dir
 from stockpulse.sources import tables
 from stockpulse.sources.raw import read_files
 
 REQUIRED_INPUTS = ("invoice_lines", "product_catalog", "storage_catalog", "category_catalog", "existence_snapshot")
 
+# Days of sales that a forecast of the next month is made from.
+TRAINING_DAYS = 180
+
 
 class EmptyInput(RuntimeError):
     """A required input table has no rows; the run stops before writing."""
@@ -231,6 +234,30 @@ def append_dataset_profiles(spark: SparkSession, data_dir: str, as_of=base.DEFAU
     wh.upsert("dataset_profiles", series.dataset_profile(rows, a), ["branch", "product_id", "profile_date"])
 
 
+def series_model_choice(spark: SparkSession, data_dir: str, first_start, last_month: str, as_of=base.DEFAULT_AS_OF,
+                        warehouse: Warehouse | None = None) -> DataFrame:
+    """Choose a forecast model per series by its errors in all rolling windows and store the choice.
+
+    Returns the stored rows: ``model``, its ``error``, that of repeating the last
+    month, and ``next_units``, the model's forecast for the 30 days after ``as_of``.
+    """
+    raw, last = base.Raw(spark, data_dir), as_date(as_of)
+    wh = warehouse or default_warehouse(spark, data_dir)
+    rows = series.series_rows(base.sales_mart(raw, as_of=as_of))
+    starts = series.window_starts(first_start, last_month)
+    latest = last - dt.timedelta(days=TRAINING_DAYS - 1)
+    # The window up to today has no true units yet, but the sales are gathered once for all.
+    wh.replace("series_forecasts", evaluation.window_forecasts(
+        rows, raw.client_catalog, list(dict.fromkeys([*starts, latest])), TRAINING_DAYS, rules=raw.forecast_rules))
+    forecasts = wh.read("series_forecasts", MODEL_FORECASTS_SCHEMA)
+    chosen = evaluation.choose_models(forecasts.where(F.col("window_start").isin(starts)))
+    now = forecasts.where(F.col("window_start") == F.lit(latest)).select(
+        *series.SERIES, F.create_map(*[x for name in evaluation.MODELS for x in (F.lit(name), F.col(name))]).alias("_next"))
+    wh.replace("series_models", chosen.join(now, series.SERIES).select(
+        *series.SERIES, "model", "error", "previous_month_error", F.col("_next")[F.col("model")].alias("next_units")))
+    return wh.read("series_models", SERIES_MODELS_SCHEMA)
+
+
 def quarantine_invoices_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> None:
     """Write the invoice lines whose date text does not read to their own table."""
     wh = warehouse or default_warehouse(spark, data_dir)

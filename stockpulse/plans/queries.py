@@ -526,6 +526,11 @@ def stream_daily_units(spark: SparkSession, data_dir: str, rates_as_of=base.RATE
     return ingest.stream_daily_table(spark, root)
 
 
+def stream_closed_days(spark: SparkSession, data_dir: str, rates_as_of=base.RATES_AS_OF) -> DataFrame:
+    """Units per product and day, for the days that no line can change any more."""
+    return ingest.closed_days_table(spark, ingest.run_closed_days(spark, data_dir, as_date(rates_as_of)))
+
+
 def stream_late_lines(spark: SparkSession, data_dir: str, rates_as_of=base.RATES_AS_OF) -> DataFrame:
     """Invoice lines that the sales stream leaves out as too late, per event date."""
     return ingest.stream_late_table(spark, ingest.run_sales_stream(spark, data_dir, as_date(rates_as_of)))
@@ -559,16 +564,26 @@ def forecast_evaluation(spark: SparkSession, data_dir: str, start=SERIES_START,
     """Per series test scores of the ARIMA forecast and the rmse <= 3 gate.
 
     ``config`` (an :class:`~stockpulse.plans.config.ExperimentConfig`) overrides
-    the start, window, horizon, order and target frequency.
+    the start, window, horizon, order and target frequency, and names the model.
+    Its dates may be ``oldest`` and ``latest``, the first and last day with sales;
+    sales after its end are left out.  Models other than ARIMA forecast the units
+    of the test days as a whole.
     """
-    frequency = "daily"
+    frequency, model, end, raw = "daily", "arima", None, Raw(spark, data_dir)
     if config is not None:
-        start, window, horizon, (p, d, q), frequency = (config.start, config.window, config.horizon, config.order,
-                                                        config.frequency)
+        start, end, window, horizon, (p, d, q), frequency, model = (
+            config.start, config.end, config.window, config.horizon, config.order, config.frequency, evaluation.model(config.model))
+        if "oldest" in (start, end) or "latest" in (start, end):
+            known = dict(zip(("oldest", "latest"), _series(raw).agg(F.min("date"), F.max("date")).first()))
+            start, end = known.get(start, start), known.get(end, end)
+            if start is None or end is None:
+                start = end = DEFAULT_AS_OF  # no sales, no rows
     s = as_date(start)
     e = s + dt.timedelta(days=window + horizon - 1)
-    return evaluation.evaluate_split(_series(Raw(spark, data_dir), s, e), s, window, horizon, (p, d, q),
-                                     frequency=frequency)
+    rows = _series(raw, s, min(e, as_date(end) or e))
+    if model != "arima":
+        return evaluation.evaluate_model(rows, raw.client_catalog, model, s, window, horizon, (p, d, q))
+    return evaluation.evaluate_split(rows, s, window, horizon, (p, d, q), frequency=frequency)
 
 
 def forecast_error_distribution(spark: SparkSession, data_dir: str, first_start=dt.date(2021, 1, 1),
@@ -586,6 +601,13 @@ def rolling_origin_evaluation(spark: SparkSession, data_dir: str, first_start=dt
     return report[part]
 
 
+def series_model_choice(spark: SparkSession, data_dir: str, first_start=dt.date(2021, 1, 1), last_month: str = "2025-12",
+                        as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The forecast model with the least held-out error of each series, and its forecast of the next 30 days."""
+    from stockpulse.plans import jobs
+    return jobs.series_model_choice(spark, data_dir, first_start, last_month, as_of)
+
+
 # --- jobs with side effects ----------------------------------------------------
 
 def nightly_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

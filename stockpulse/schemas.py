@@ -43,6 +43,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "branch_states": _struct(("branch", S), ("state", S)),
     "rates_history": _struct(("date", DATE), ("exchange_rate", D)),
     "rates_extracted": _struct(("date", DATE), ("exchange_rate", D), ("fallback", S)),
+    "forecast_rules": _struct(
+        ("rule_id", S), ("flow_code", S), ("first_day", I), ("last_day", I), ("step", I), ("test", T.ArrayType(L)),
+        ("weights", T.ArrayType(L)),
+    ),
 }
 
 # Backup files of the earlier system.
@@ -116,3 +120,8 @@ def documented_type(table: str, column: str) -> T.DataType:
         if field.name == column:
             return field.dataType
     raise KeyError(f"{table}.{column} is not a documented column")
+
+# Forecasts of each model per series and window, and the model chosen for each series.
+MODEL_FORECASTS_SCHEMA = _struct(("window_start", DATE), ("branch", S), ("product_id", S), ("truth", D), ("previous_month", D),
+                                 ("heuristic", D), ("arima", D))
+SERIES_MODELS_SCHEMA = _struct(("branch", S), ("product_id", S), ("model", S), ("error", D), ("previous_month_error", D), ("next_units", D))

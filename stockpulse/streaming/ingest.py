@@ -105,6 +105,49 @@ def run_sales_stream(spark: SparkSession, data_dir: str, rates_as_of=dt.date(202
     return root
 
 
+def closed_days(lines: DataFrame, products: DataFrame, day_rates: DataFrame, open_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Units per product and day of a stream of invoice lines, given out once, when the day is closed.
+
+    A day closes when a sale dated ``open_days`` days after its end has arrived; lines
+    for closed days are dropped.  Until then Spark's state store holds the first
+    captured line of each sales key, so repeats and corrections don't count twice.
+    """
+    dated = lines.where(sales.positive("precio")).withColumn("date", F.to_date(invoice_time("fecha")))
+    # A mistyped date ahead of its capture would close days that are still open.
+    dated = dated.where(F.col("date") <= F.date_add(F.to_date("captured_at"), 1))
+    clean = sales.normalise_parsed(dated, products, day_rates).withColumn("day", F.col("date").cast("timestamp"))
+    clean = clean.withWatermark("day", f"{open_days} days")
+    first = F.min(F.struct("captured_at", "quantity")).alias("line")
+    kept = clean.groupBy(F.window("day", "1 day").alias("w"), "folio", "product_id", "client_id").agg(first)
+    units = kept.groupBy(F.window(F.window_time("w"), "1 day").alias("w"), "product_id").agg(F.sum("line.quantity").alias("units"))
+    return units.select("product_id", F.to_date("w.start").alias("date"), F.col("units").cast("bigint").alias("units"))
+
+
+def run_closed_days(spark: SparkSession, data_dir: str, rates_as_of=dt.date(2026, 1, 10),
+                    max_files_per_trigger: int | None = None) -> str:
+    """Write the days that close while streaming the available invoice lines; returns the folder of the job.
+
+    The file sink notes which files belong to which batch, so a restart after a
+    stop writes no day twice.
+    """
+    configure(spark)
+    source = stream_source(data_dir, "invoice_lines")
+    root = stream_root(spark, "closed", f"{source} {rates_as_of}")
+    day_rates = rates.rates_clean(read_raw(spark, data_dir, "rates_history"), read_raw(spark, data_dir, "rates_extracted"), rates_as_of)
+    reader = spark.readStream.schema(RAW_SCHEMAS["invoice_lines"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    days = closed_days(reader.parquet(source), read_raw(spark, data_dir, "product_catalog"), day_rates)
+    query = (days.writeStream.format("parquet").option("path", f"{root}/days").option("checkpointLocation", f"{root}/_checkpoint")
+             .outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return root
+
+
+def closed_days_table(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(_schema(spark, DAILY_SCHEMA)).parquet(f"{root}/days")
+
+
 def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 

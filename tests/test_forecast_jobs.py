@@ -4,7 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from stockpulse.operators import evaluation, forecast, series
 from stockpulse.plans import queries
+from stockpulse.plans.base import Raw, sales_mart
+from stockpulse.plans.config import ExperimentConfig
+from stockpulse.schemas import RAW_SCHEMAS
 
 
 def test_arima_forecast_shape(spark, sf0001):
@@ -41,3 +45,48 @@ def test_heuristic_forecast_floor(spark, sf0001):
     rows = queries.heuristic_forecast(spark, sf0001).collect()
     assert rows and all(r.prediction >= 0 for r in rows)
     assert all(r.prediction == 0 for r in rows if r.remaining_days == 0)
+
+
+def test_window_forecasts_equal_those_of_the_training_rows(spark, sf0001):
+    raw = Raw(spark, sf0001)
+    rows = series.series_rows(sales_mart(raw)).persist()
+    start = dt.date(2025, 5, 1)
+    train = rows.where(F.col("date").between(start, start + dt.timedelta(days=179)))
+    found = {(r.branch, r.product_id): r for r in evaluation.window_forecasts(rows, raw.client_catalog, [start, dt.date(2025, 1, 1)])
+             .where(F.col("window_start") == F.lit(start)).collect()}
+    assert len(found) == rows.select("branch", "product_id").distinct().count()
+    expected = {(r.branch, r.product_id): r.prediction for r in forecast.heuristic_forecast(train, raw.client_catalog).collect()}
+    assert all(r.heuristic == expected.get(key, 0.0) for key, r in found.items())
+    last = {tuple(r)[:2]: r.u for r in train.where(F.col("date") >= start + dt.timedelta(days=150)).groupBy("branch", "product_id")
+            .agg(F.sum("quantity").alias("u")).collect()}
+    assert all(r.previous_month == last.get(key, 0) and r.arima >= 0 for key, r in found.items())
+
+
+def test_each_series_gets_the_model_with_the_least_error(spark, sf0001):
+    found = queries.series_model_choice(spark, sf0001, first_start="2025-01-01").collect()
+    last = series.series_rows(sales_mart(Raw(spark, sf0001), "2025-12-02", "2025-12-31")).groupBy("branch", "product_id").agg(F.sum("quantity").alias("u"))
+    units = {tuple(r)[:2]: r.u for r in last.collect()}
+    assert found and {r.model for r in found} == set(evaluation.MODELS)
+    for r in found:
+        assert r.error <= r.previous_month_error and r.next_units >= 0
+        assert r.model != "previous_month" or (r.error == r.previous_month_error and r.next_units == units.get((r.branch, r.product_id), 0))
+
+
+def test_a_rule_sheet_goes_before_the_built_in_table(spark):
+    # Made-up rules: the first one needs q3 >= 10, the second always applies.
+    rules = spark.createDataFrame([("2", "sss ", 1, 31, 2, None, [0, 0, 0, 100, 0, 300]), ("1", "SSS", 1, 31, 1, [0, 0, 0, 1, 0, -10], [0, 0, 50, 50, 0, 0])],
+                                  RAW_SCHEMAS["forecast_rules"])
+    months = spark.createDataFrame([("a", 1, 2, 3, 4), ("b", 1, 2, 8, 12)], "name string, q0 long, q1 long, q2 long, q3 long")
+    last, q = F.lit(dt.date(2025, 5, 10)), [F.col(f"q{i}") for i in range(4)]
+    rows = months.crossJoin(forecast.rule_sheet(rules))
+    found = {r.name: r.s for r in rows.select("name", forecast.rule_columns(q, last, F.lit(0), sheet=F.col("sheet"))[0].alias("s")).collect()}
+    assert found == {"a": 7.0, "b": 10.0}
+
+
+def test_settings_choose_model_and_dates(spark, sf0001):
+    settings = {"start": "oldest", "end": "latest", "window": 60, "horizon": 15}
+    arima = queries.forecast_evaluation(spark, sf0001, config=ExperimentConfig(**settings)).collect()
+    rule = queries.forecast_evaluation(spark, sf0001, config=ExperimentConfig(**settings, model="heuristic")).collect()
+    assert arima and all(r.n == 15 for r in arima) and rule and all(r.n == 1 for r in rule)
+    short = ExperimentConfig(start="2025-01-01", end="2025-02-15", window=60, horizon=15, model="previous_month")
+    assert all(r.mae == r.mfe for r in queries.forecast_evaluation(spark, sf0001, config=short).collect())  # no true units after the end

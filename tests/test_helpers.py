@@ -66,7 +66,7 @@ def test_series_dataset_read_back(spark, sf0001):
 
 
 def test_model_registry():
-    assert evaluation.model("ARIMA") is evaluation.MODELS["arima"]
+    assert evaluation.model("ARIMA") == "arima"
     with pytest.raises(ValueError):
         evaluation.model("xgboost")
 
