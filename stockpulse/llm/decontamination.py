@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -16,6 +17,8 @@ from stockpulse.llm.common import read_table, split_words, word_starts
 # Bytes of benchmark text in one automaton.  A larger benchmark gets several,
 # of which a task holds one at a time.
 AUTOMATON_BYTES = 2_000_000
+# Bytes of text that several automata go through before the next ones do.
+TEXT_BYTES = 50_000_000
 
 
 def build_automaton(items: list[tuple[str, bytes]], window: int) -> ahocorasick.Automaton | None:
@@ -39,42 +42,45 @@ def build_automaton(items: list[tuple[str, bytes]], window: int) -> ahocorasick.
     return automaton
 
 
-def _scan(text: bytes, automata: list) -> tuple[int, int, list[str], list[tuple[int, int]]]:
-    """Words, hit words, found items and hit spans (code points) of one text."""
-    words = split_words(text)
-    line, marks, items = None, None, set()
-    for load in automata if words else ():
-        automaton = load()
-        if automaton is None:
-            continue
-        if line is None:
-            line = f" {b' '.join(words).decode('latin-1')} "
-        for end, (width, found) in automaton.iter(line):
-            if marks is None:
-                marks = np.zeros(len(words) + 1, np.int64)
-                blanks = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
-            last = int(np.searchsorted(blanks, end))
-            marks[last - width] += 1
-            marks[last] -= 1
-            items |= found
-    if marks is None:
-        return len(words), 0, [], []
-    hit = np.cumsum(marks[:-1]) > 0
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
-    starts, ends = word_starts(text)
-    return len(words), int(hit.sum()), sorted(items), [
-        (int(starts[a]), int(ends[b - 1])) for a, b in zip(edges[::2], edges[1::2])]
+class _Text:
+    """What is found in one text: hit words and items."""
+
+    def __init__(self, text: bytes | None):
+        self.text, words = text, split_words(text)
+        self.line, self.count = f" {b' '.join(words).decode('latin-1')} ", len(words)
+        self.marks, self.items = None, set()
+
+    def search(self, automaton: ahocorasick.Automaton) -> None:
+        for end, (width, found) in automaton.iter(self.line) if self.count else ():
+            if self.marks is None:
+                self.marks = np.zeros(self.count + 1, np.int64)
+                self.blanks = np.flatnonzero(np.frombuffer(self.line.encode("latin-1"), np.uint8) == 32)
+            last = int(np.searchsorted(self.blanks, end))
+            self.marks[last - width] += 1
+            self.marks[last] -= 1
+            self.items |= found
+
+    def found(self) -> tuple[int, int, list[str], list[dict]]:
+        """Words, hit words, found items and hit spans (code points)."""
+        if self.marks is None:
+            return self.count, 0, [], []
+        hit = np.cumsum(self.marks[:-1]) > 0
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
+        starts, ends = word_starts(self.text)
+        return self.count, int(hit.sum()), sorted(self.items), [
+            {"start": int(starts[a]), "end": int(ends[b - 1])} for a, b in zip(edges[::2], edges[1::2])]
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-                   item_text: str = "text", window: int = 10) -> DataFrame:
-    """``docs`` with a struct ``hits`` that says which benchmark items its text holds.
+                   item_text: str = "text", window: int = 10, into: str = "hits") -> DataFrame:
+    """``docs`` with a struct ``into`` that says which benchmark items its text holds.
 
     ``n_words`` counts all words, ``n_hit`` those inside a run of ``window``
     words that also stands in an item; ``items`` are the ids (as text, sorted)
     of the items with such runs and ``spans`` the places in the original text
     (code points, end exclusive).  Null and empty texts have no words; items
-    without words are never found; items with the same id count as one.
+    without words are never found; items with the same id count as one.  A column
+    named ``into`` is replaced.  The benchmark has to fit into the driver's memory.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("id"),
@@ -90,17 +96,30 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
         def automaton(i: int):
             return build_automaton([(key, bytes(value)) for key, value in parts[i].value], window)
 
-        automata = [lambda i=i: automaton(i) for i in range(len(parts))]
+        def searched(waiting: list[list[_Text]]) -> Iterator[pa.Array]:
+            # Each automaton is built once for all texts that wait.
+            for i in range(len(parts)):
+                if automaton(i) is not None:
+                    for text in chain.from_iterable(waiting):
+                        text.search(automaton(i))
+            for texts in waiting:
+                rows = [text.found() for text in texts]
+                yield pa.StructArray.from_arrays([
+                    pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
+                    pa.array([r[2] for r in rows], pa.list_(pa.string())),
+                    pa.array([r[3] for r in rows], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+                    names=["n_words", "n_hit", "items", "spans"])
+
+        waiting, size = [], 0
         for texts in batches:
-            rows = [_scan(value.as_py(), automata) for value in texts.cast(pa.binary())]
-            yield pa.StructArray.from_arrays([
-                pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                pa.array([r[2] for r in rows], pa.list_(pa.string())),
-                pa.array([[{"start": a, "end": b} for a, b in r[3]] for r in rows],
-                         pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                names=["n_words", "n_hit", "items", "spans"])
-
-    return docs.withColumn("hits", hits(F.col(text).cast("string")))
+            waiting.append([_Text(value.as_py()) for value in texts.cast(pa.binary())])
+            size += texts.nbytes
+            if len(parts) == 1 or size > TEXT_BYTES:
+                yield from searched(waiting)
+                waiting, size = [], 0
+        yield from searched(waiting)
+
+    return docs.withColumn(into, hits(F.col(text).cast("string")))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

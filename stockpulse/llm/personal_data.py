@@ -146,7 +146,9 @@ def without_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Of overlapping spans the first names the kind.
     """
-    found = with_personal_data(docs.withColumn("_text", F.col(text).cast("string")), "_text")
+    # The other columns stay together in one, so that their names don't matter.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    found = with_personal_data(docs.select(row, F.col(text).cast("string").alias("_text")), "_text")
     none = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
     whole = F.col("_text")
 
@@ -157,7 +159,8 @@ def without_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
                 .otherwise(F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text"))))
 
     clean = F.aggregate("personal", none, add, lambda done: F.concat(done["text"], F.substring(whole, (done["at"] + 1).cast("int"), F.length(whole))))
-    return found.withColumn(text, F.when(F.size("personal") > 0, clean).otherwise(whole)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    masked = F.when(F.size("personal") > 0, clean).otherwise(whole)
+    return found.select(*[masked.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

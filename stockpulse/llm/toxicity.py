@@ -117,11 +117,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", documents: i
     return SentenceModel(float(w[-1]), {word: float(w[i]) for word, i in place.items()})
 
 
-def with_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text") -> DataFrame:
-    """``docs`` with a struct ``toxicity``: the ``score`` of its text (0 to 1) and
+def with_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text", into: str = "toxicity") -> DataFrame:
+    """``docs`` with a struct ``into``: the ``score`` of its text (0 to 1) and
     the places of its offending ``sentences`` (code points).
 
-    Null and empty texts score 0.
+    Null and empty texts score 0.  A column named ``into`` is replaced.
     """
     @F.arrow_udf("score double, sentences array<struct<start long, end long>>")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -137,7 +137,7 @@ def with_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text") ->
                 [pa.array(scores, pa.float64()), pa.array(places, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                 names=["score", "sentences"])
 
-    return docs.withColumn("toxicity", toxicity(F.col(text).cast("string")))
+    return docs.withColumn(into, toxicity(F.col(text).cast("string")))
 
 
 def train_on_labels(spark: SparkSession, data_dir: str) -> SentenceModel:

@@ -119,11 +119,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, vec_id: str = "vec_
 
     ``vector`` holds whole numbers (array<long>).  Null vectors, and those with
     nulls, take no part, nor do rows without an id; equal scores go to the smaller
-    id.  Repeated rows count once.  All vectors need the same length.  Queries and
+    id.  Repeated rows count once.  Empty vectors take no part either, and a query
+    meets only vectors of its own length.  Queries and
     vectors are compared in blocks of bounded size, whose results are merged.
     """
     rows = (vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v"), is_query.alias("q"))
-            .where("id is not null and v is not null and not exists(v, x -> x is null)").dropDuplicates(["id"]))
+            .where("id is not null and size(v) > 0 and not exists(v, x -> x is null)").dropDuplicates(["id"]))
     n, asked = rows.agg(F.count("*"), F.count_if("q")).first()
     blocks, groups = max(1, -(-n // VECTORS_PER_BLOCK)), max(1, -(-asked // QUERIES_PER_BLOCK))
     block, group = F.pmod(F.xxhash64("id"), F.lit(blocks)), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(groups))
@@ -132,8 +133,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, vec_id: str = "vec_
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
     # Every block of vectors meets every group of queries once.
-    there = rows.select("id", "v", block.alias("block"), every(groups).alias("group"))
-    queries = rows.where("q").select("id", "v", every(blocks).alias("block"), group.alias("group"))
+    rows = rows.withColumn("length", F.size("v"))
+    there = rows.select("id", "v", "length", block.alias("block"), every(groups).alias("group"))
+    queries = rows.where("q").select("id", "v", "length", every(blocks).alias("block"), group.alias("group"))
 
     def compare(queries: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(there):
@@ -145,7 +147,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, vec_id: str = "vec_
         return pd.DataFrame({"query_id": np.repeat(queries["id"].to_numpy(), found.sum(axis=1)), "vec_id": best.ids[found],
                              "score": best.scores[found].astype(np.int64)})
 
-    found = queries.groupBy("block", "group").cogroup(there.groupBy("block", "group")).applyInPandas(
+    found = queries.groupBy("length", "block", "group").cogroup(there.groupBy("length", "block", "group")).applyInPandas(
         compare, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -36,6 +36,13 @@ def test_best_vectors_equal_those_of_all_pairs(spark, monkeypatch):
     assert not found
 
 
+def test_vectors_of_other_lengths_are_apart(spark):
+    df = spark.createDataFrame([(0, [1, 2]), (1, [3, 4]), (2, [1, 2, 3]), (3, []), (20, [1, 1, 1])], "vec_id long, vector array<long>")
+    found = vector_search.top_inner_products(df, F.col("vec_id") % 20 == 0).collect()
+    assert {tuple(r) for r in found} == {(0, 1, 1, 11), (20, 1, 2, 6)}
+    assert vector_search.top_inner_products(df.limit(0), F.lit(True)).collect() == []
+
+
 def test_embeddings_become_whole_numbers(spark):
     df = spark.createDataFrame([(1, [0.5, -0.01]), (2, [float("nan"), 1.0]), (3, [None, 1.0]), (4, None), (5, [float("inf"), 0.0])], "i int, e array<float>")
     assert [r.v for r in df.orderBy("i").select(vector_search.whole_numbers(F.col("e")).alias("v")).collect()] == [[32, -1], None, None, None, None]
@@ -43,6 +50,7 @@ def test_embeddings_become_whole_numbers(spark):
 
 def test_benchmark_hits_equal_a_search_for_each_window(spark, sf0001, monkeypatch):
     monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 2000)
+    monkeypatch.setattr(decontamination, "TEXT_BYTES", 300_000)
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{sf0001}/benchmark.parquet").collect()]
     items += [(900, "Short one!"), (901, None), (902, " ... "), (903, items[0][1])]
     texts = [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
@@ -124,3 +132,10 @@ def test_identifiers_behind_common_words_stay(spark):
     clean = {r.doc_id: r.text for r in personal_data.without_personal_data(docs).collect()}
     assert clean[40] == "Music of the 1990s" and clean[41] == "Reach: [CONTEXT] soon"
     assert clean[0] == "Write to the [EMAIL] or the shop on the corner. Reach:[EMAIL]"
+
+
+def test_columns_with_names_of_results_stay(spark):
+    # A made-up address among columns named like those that the search adds.
+    docs = spark.createDataFrame([(1, "me@mail.example.com", "x", 7, 8)], "doc_id long, text string, known string, personal int, `row` int")
+    assert [tuple(r) for r in personal_data.without_personal_data(docs).collect()] == [(1, "[EMAIL]", "x", 7, 8)]
+    assert personal_data.without_personal_data(docs.limit(0)).collect() == []
