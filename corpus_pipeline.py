@@ -12,12 +12,15 @@ from stockpulse.llm.mixing import mixed_sample
 from stockpulse.llm.near_copies import one_of_each_group
 from stockpulse.llm.personal_data import without_personal_data
 
+# Column that a stage adds and drops again.
+SCRATCH = "_stage_result"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are probably not toxic."""
     model = toxicity.train_on_labels(spark, data_dir)
-    found = toxicity.with_toxicity(docs, model)
-    return found.where(F.col("toxicity.score") < toxicity.TOXIC_FROM).drop("toxicity")
+    found = toxicity.with_toxicity(docs, model, into=SCRATCH)
+    return found.where(F.col(f"{SCRATCH}.score") < toxicity.TOXIC_FROM).drop(SCRATCH)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,7 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no ten words in a row of a benchmark item."""
-    return benchmark_hits(docs, read_table(spark, data_dir, "benchmark")).where("hits.n_hit = 0").drop("hits")
+    found = benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), into=SCRATCH)
+    return found.where(F.col(f"{SCRATCH}.n_hit") == 0).drop(SCRATCH)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
