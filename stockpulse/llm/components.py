@@ -58,7 +58,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """``node, component`` for every node (long) of the undirected links ``a - b``.
 
     The component is the smallest node reachable.  Each task first connects what
-    its own links connect.  Then two steps alternate until nothing changes: every
+    its own links connect, and what is left is connected again by as few tasks as
+    can hold it.  If one was enough, that is all.  Else two steps alternate until nothing changes: every
     node hands its larger neighbours to its smallest neighbour, then its smaller
     ones.  Both keep the links connected and turn each component into a star.
     Each is one map-side combined ``min`` per node and one join, so a node with
@@ -70,7 +71,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     given = links.select(F.col(a).cast("long").alias("u"), F.col(b).cast("long").alias("v")).where("u != v")
     edges = stored(given.mapInArrow(local_stars, "u long, v long").distinct(), "links")
+    tasks = 1 + edges.count() // (NODES_PER_TASK // 2)  # a link has two nodes
+    edges = stored(edges.coalesce(tasks).mapInArrow(local_stars, "u long, v long"), "links")
     before, now = None, state(edges)
+    if tasks == 1:
+        before = now
     while now[0] and now != before:
         both = edges.union(edges.select("v", "u")).toDF("u", "v")
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))

@@ -2,11 +2,14 @@
 
 import random
 
+import pytest
+
 from stockpulse.llm import components
 
 
-def test_components_of_chains_stars_and_pairs(spark, monkeypatch):
-    monkeypatch.setattr(components, "NODES_PER_TASK", 5)
+@pytest.mark.parametrize("nodes", [5, 60, 500_000])
+def test_components_of_chains_stars_and_pairs(spark, monkeypatch, nodes):
+    monkeypatch.setattr(components, "NODES_PER_TASK", nodes)
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(1, 1), (None, 2), (3, None)]
     links += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(60)]
