@@ -91,6 +91,8 @@ def window_forecasts(rows: DataFrame, clients: DataFrame, starts: list[dt.date],
     daily = (rows.join(known, rows["client_id"] == known["_cid"], "left").groupBy(*series.SERIES, "date")
              .agg(F.sum("quantity").alias("u"), F.sum(registered).alias("c")))
     arrays = daily.groupBy(*series.SERIES).agg(F.collect_list(F.struct("date", "u", "c")).alias("_days"))
+    # The arrays are small but their fits are not: keep them apart in as many tasks as there are partitions.
+    arrays = arrays.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *series.SERIES)
 
     def between(days: Column, first: Column, after: Column) -> Column:
         return F.filter(days, lambda day: (day["date"] >= first) & (day["date"] < after))
