@@ -1,7 +1,7 @@
-"""ARIMA(p, d, q) forecasts per series, fitted inside grouped pandas tasks.
+"""ARIMA(p, d, q) forecasts per series, fitted for many series at a time.
 
-Each series is one group of at most W + H daily rows, so a task holds one
-short series at a time.  The model is fitted on the standardised training
+Series of equal length are the rows of one matrix, so numpy goes through their
+days once for all of them.  The model is fitted on the standardised training
 values ((y - mean) / population std, std 0 taken as 1) by the two-step
 Hannan-Rissanen regression: a long autoregression estimates the shocks,
 then least squares on lagged values and lagged shocks gives the AR and MA
@@ -16,134 +16,190 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockpulse.functions.dates import as_date
+
 Z95 = 1.959963984540054
+# Series that numpy works on together: enough to spread the cost of a call, few enough for the processor's cache.
+SERIES_AT_ONCE = 256
+# Condition number up to which normal equations keep enough digits.
+WELL_CONDITIONED = 1e8
 
 
 def _stable(coef: np.ndarray) -> np.ndarray:
-    """Shrink coefficients until all roots of 1 - sum c_i B^i lie outside the unit circle."""
-    c = coef.astype(float).copy()
+    """Shrink the coefficients in each row until all roots of 1 - sum c_i B^i lie outside the unit circle."""
+    c = coef.astype(float)
+    k = c.shape[1]
+    left = np.arange(len(c)) if k else np.empty(0, int)
     for _ in range(200):
-        if len(c) == 0:
-            return c
-        companion = np.zeros((len(c), len(c)))
-        companion[0, :] = c
-        if len(c) > 1:
-            companion[1:, :-1] = np.eye(len(c) - 1)
-        if np.max(np.abs(np.linalg.eigvals(companion))) < 0.999:
-            return c
-        c *= 0.95
+        if not len(left):
+            break
+        companion = np.zeros((len(left), k, k))
+        companion[:, 0] = c[left]
+        companion[:, 1:, :-1] = np.eye(k - 1)
+        left = left[np.abs(np.linalg.eigvals(companion)).max(axis=1) >= 0.999]
+        c[left] *= 0.95
     return c
 
 
 def _lags(x: np.ndarray, k: int, start: int) -> np.ndarray:
-    return np.column_stack([x[start - i:len(x) - i] for i in range(1, k + 1)]) if k else np.empty((len(x) - start, 0))
+    """Per row, the ``k`` values before each one from ``start`` on, latest first."""
+    if not k:
+        return np.empty((len(x), x.shape[1] - start, 0))
+    return sliding_window_view(x[:, start - k:-1], k, axis=1)[:, :, ::-1]
 
 
-def fit(w: np.ndarray, p: int, q: int, constant: bool) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-    """(const, phi, theta, residuals) of an ARMA(p, q) on ``w``."""
-    n = len(w)
-    phi, theta, const = np.zeros(p), np.zeros(q), 0.0
-    e = np.zeros(n)
-    if q > 0:
-        m = int(min(max(p + q, 10), max(n // 4, 1)))
-        if n > 2 * m + 1:
-            X = _lags(w, m, m)
-            coef, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(X)), X]), w[m:], rcond=None)
-            e[m:] = w[m:] - np.column_stack([np.ones(len(X)), X]) @ coef
-    start = max(p, q, (int(min(max(p + q, 10), max(n // 4, 1))) if q > 0 else 0))
-    if n - start > p + q + 1:
-        cols = [_lags(w, p, start), _lags(e, q, start)]
-        if constant:
-            cols.insert(0, np.ones((n - start, 1)))
-        X = np.column_stack(cols)
-        coef, *_ = np.linalg.lstsq(X, w[start:], rcond=None)
-        i = 0
+def _regress(columns: list[np.ndarray], y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(coefficients, residuals) of the least squares of each row's ``y`` on its columns.
+
+    Where many coefficients do, the smallest are taken.  The normal equations are
+    solved for all rows at once.  Rows whose columns (nearly) depend on each other
+    would lose digits that way and are solved one by one.
+    """
+    x = np.concatenate(columns, axis=2)
+    across = x.transpose(0, 2, 1)
+    gram, target = across @ x, across @ y[:, :, None]
+    size = np.linalg.norm(gram, axis=(1, 2), keepdims=True)
+    # A trace on the diagonal keeps every matrix invertible; the second step takes its effect out again.
+    inverse = np.linalg.inv(gram + np.maximum(size, 1.0) * 1e-15 * np.eye(x.shape[2]))
+    coef = inverse @ target
+    coef += inverse @ (target - gram @ coef)
+    clear = size * np.linalg.norm(inverse, axis=(1, 2), keepdims=True) < WELL_CONDITIONED
+    for i in np.flatnonzero(~clear):
+        coef[i, :, 0] = np.linalg.lstsq(x[i], y[i], rcond=None)[0]
+    return coef[:, :, 0], y - (x @ coef)[:, :, 0]
+
+
+def fit_all(w: np.ndarray, p: int, q: int, constant: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(const, phi, theta, residuals) of an ARMA(p, q) on each row of ``w``."""
+    rows, n = w.shape
+    phi, theta, const = np.zeros((rows, p)), np.zeros((rows, q)), np.zeros(rows)
+    e = np.zeros((rows, n))
+    m = int(min(max(p + q, 10), max(n // 4, 1))) if q > 0 else 0
+    if q > 0 and n > 2 * m + 1:
+        e[:, m:] = _regress([np.ones((rows, n - m, 1)), _lags(w, m, m)], w[:, m:])[1]
+    start = max(p, q, m)
+    if n - start > p + q + 1 and p + q + constant:
+        coef, _ = _regress([np.ones((rows, n - start, int(constant))), _lags(w, p, start), _lags(e, q, start)], w[:, start:])
         if constant:
-            const, i = float(coef[0]), 1
-        phi, theta = coef[i:i + p], coef[i + p:i + p + q]
+            const, coef = coef[:, 0], coef[:, 1:]
+        phi, theta = coef[:, :p], coef[:, p:]
     phi = _stable(phi)
     theta = -_stable(-theta)
-    resid = np.zeros(n)
-    for t in range(n):
-        ar = sum(phi[i] * w[t - 1 - i] for i in range(p) if t - 1 - i >= 0)
-        ma = sum(theta[j] * resid[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
-        resid[t] = w[t] - const - ar - ma
-    return const, phi, theta, resid
+    # Days before the first count 0; one line holds a day of all series.
+    known = w.T
+    resid = np.zeros((q + n, rows))
+    resid[q:] = known - const
+    for i in range(p):
+        resid[q + 1 + i:] -= phi[:, i] * known[:n - 1 - i]
+    for t in range(q, q + n if q else 0):
+        for j in range(q):
+            resid[t] -= theta[:, j] * resid[t - 1 - j]
+    return const, phi, theta, resid[q:].T
 
 
-def forecast(y: np.ndarray, steps: int, p: int, d: int, q: int) -> tuple[np.ndarray, np.ndarray]:
-    """(point forecast, half-width of the 95% interval) for ``steps`` days."""
+def fit(w: np.ndarray, p: int, q: int, constant: bool) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`fit_all` for one series."""
+    const, phi, theta, resid = fit_all(np.asarray(w, dtype=float)[None], p, q, constant)
+    return float(const[0]), phi[0], theta[0], resid[0]
+
+
+def forecast_all(y: np.ndarray, steps: int, p: int, d: int, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """(point forecast, half-width of the 95% interval) for ``steps`` days after each row of ``y``."""
     y = np.asarray(y, dtype=float)
-    mean, std = float(y.mean()), float(y.std())
-    if std == 0:
-        std = 1.0
+    point, half = np.zeros((len(y), steps)), np.zeros((len(y), steps))
+    if not y.size:
+        return point, half
+    point += y[:, -1:]  # stays where nothing ever changes
+    moving = np.flatnonzero((y != y[:, :1]).any(axis=1)) if d else np.arange(len(y))
+    if y.shape[1] > d:
+        for first in range(0, len(moving), SERIES_AT_ONCE):
+            rows = moving[first:first + SERIES_AT_ONCE]
+            point[rows], half[rows] = _forecast(y[rows], steps, p, d, q)
+    return point, half
+
+
+def _forecast(y: np.ndarray, steps: int, p: int, d: int, q: int) -> tuple[np.ndarray, np.ndarray]:
+    mean, std = y.mean(axis=1, keepdims=True), y.std(axis=1, keepdims=True)
+    std[std == 0] = 1.0
     z = (y - mean) / std
-    w = np.diff(z, n=d) if d > 0 else z
-    if len(w) == 0 or np.allclose(w, w[0]) and d > 0 and np.allclose(w, 0):
-        return np.full(steps, float(y[-1]) if len(y) else 0.0), np.zeros(steps)
-    const, phi, theta, resid = fit(w, p, q, constant=(d == 0))
-    hist_w, hist_e = list(w), list(resid)
-    out_w = []
-    for _ in range(steps):
-        ar = sum(phi[i] * hist_w[-1 - i] for i in range(p) if len(hist_w) > i)
-        ma = sum(theta[j] * hist_e[-1 - j] for j in range(q) if len(hist_e) > j)
-        nxt = const + ar + ma
-        out_w.append(nxt)
-        hist_w.append(nxt)
-        hist_e.append(0.0)
-    fz = np.array(out_w)
+    w = np.diff(z, n=d)
+    const, phi, theta, resid = fit_all(w, p, q, constant=(d == 0))
+    past_w = np.zeros((p + steps, len(y)))
+    past_e = np.zeros((q + steps, len(y)))
+    for past, values, k in ((past_w, w, p), (past_e, resid, q)):
+        seen = min(k, values.shape[1])
+        past[k - seen:k] = values[:, values.shape[1] - seen:].T
+    for t in range(steps):
+        past_w[p + t] = const
+        for i in range(p):
+            past_w[p + t] += phi[:, i] * past_w[p + t - 1 - i]
+        for j in range(q):
+            past_w[p + t] += theta[:, j] * past_e[q + t - 1 - j]
+    fz = past_w[p:].T
     for k in range(d, 0, -1):
-        last = np.diff(z, n=k - 1)[-1] if k - 1 > 0 else z[-1]
-        fz = last + np.cumsum(fz)
-    ar_poly = np.concatenate([[1.0], -phi])
+        fz = np.diff(z, n=k - 1)[:, -1:] + np.cumsum(fz, axis=1)
+    ar_poly = np.column_stack([np.ones(len(y)), -phi])
     for _ in range(d):
-        ar_poly = np.convolve(ar_poly, [1.0, -1.0])
-    star = -ar_poly[1:]
-    psi = np.zeros(steps)
+        ar_poly = np.pad(ar_poly, ((0, 0), (0, 1))) - np.pad(ar_poly, ((0, 0), (1, 0)))
+    psi = np.zeros((steps, len(y)))
     psi[0] = 1.0
     for j in range(1, steps):
-        v = theta[j - 1] if j - 1 < q else 0.0
-        v += sum(star[i - 1] * psi[j - i] for i in range(1, min(j, len(star)) + 1))
-        psi[j] = v
-    sigma2 = float(np.mean(resid ** 2)) if len(resid) else 0.0
-    half = Z95 * np.sqrt(sigma2 * np.cumsum(psi ** 2)) * std
-    return mean + std * fz, half
+        if j <= q:
+            psi[j] = theta[:, j - 1]
+        for i in range(1, min(j, ar_poly.shape[1] - 1) + 1):
+            psi[j] -= ar_poly[:, i] * psi[j - i]
+    sigma2 = np.mean(resid ** 2, axis=1, keepdims=True)
+    return mean + std * fz, Z95 * np.sqrt(sigma2 * np.cumsum(psi ** 2, axis=0).T) * std
 
 
-FORECAST_SCHEMA = ("branch string, product_id string, date date, kind string, value double, "
-                   "lower double, upper double")
+def forecast(y: np.ndarray, steps: int, p: int, d: int, q: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`forecast_all` for one series."""
+    point, half = forecast_all(np.asarray(y, dtype=float)[None], steps, p, d, q)
+    return point[0], half[0]
 
 
 def arima_per_series(dense: DataFrame, keys: list[str], train_end, horizon: int, p: int, d: int, q: int,
                      echo_known: bool = True) -> DataFrame:
     """Known rows (dates up to ``train_end``) echo the series; ``horizon``
-    forecast rows follow, dated day by day after ``train_end``."""
-    train_end = pd.Timestamp(train_end)
-
-    def one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        dates = pd.to_datetime(pdf["date"])
-        known = pdf[dates <= train_end]
-        y = known["y"].to_numpy(dtype=float)
-        mean_f, half = forecast(y, horizon, p, d, q) if len(y) else (np.zeros(horizon), np.zeros(horizon))
-        future = pd.date_range(train_end + pd.Timedelta(days=1), periods=horizon, freq="D").date
-        head = {k: pdf[k].iloc[0] for k in keys}
-        parts = []
-        if echo_known:
-            parts.append(pd.DataFrame({**head, "date": known["date"].to_numpy(), "kind": "known",
-                                       "value": y, "lower": np.nan, "upper": np.nan}))
-        parts.append(pd.DataFrame({**head, "date": future, "kind": "forecast", "value": mean_f,
-                                   "lower": mean_f - half, "upper": mean_f + half}))
-        out = pd.concat(parts, ignore_index=True)
-        return out[[*keys, "date", "kind", "value", "lower", "upper"]]
-
-    schema = FORECAST_SCHEMA if keys == ["branch", "product_id"] else \
-        ", ".join([f"{k} {'date' if k == 'window_start' else 'string'}" for k in keys]) + \
-        ", date date, kind string, value double, lower double, upper double"
-    return per_series(dense.select(*keys, "date", F.col("y").cast("double").alias("y")), keys, one, schema)
+    forecast rows follow, dated day by day after ``train_end``.
+
+    The days of a series are gathered into one short array, and the arrays go to numpy in Arrow batches.
+    """
+    last = F.lit(as_date(train_end))
+    day = F.struct(F.col("date").cast("date").alias("date"), F.col("y").cast("double").alias("y"))
+    known = dense.groupBy(*keys).agg(F.array_sort(F.collect_list(F.when(F.col("date") <= last, day))).alias("_days"))
+    values = F.transform("_days", lambda x: x["y"])
+    fitted = known.withColumn("_ahead", _ahead(horizon, p, d, q)(values))
+    none = F.lit(None).cast("double")
+
+    def row(date: Column, kind: str, value: Column, lower: Column, upper: Column) -> Column:
+        return F.struct(date.alias("date"), F.lit(kind).alias("kind"), value.alias("value"), lower.alias("lower"), upper.alias("upper"))
+
+    rows = F.transform("_ahead", lambda x, i: row(F.date_add(last, i + 1), "forecast", x["value"], x["value"] - x["half"], x["value"] + x["half"]))
+    if echo_known:
+        rows = F.concat(F.transform("_days", lambda x: row(x["date"], "known", x["y"], none, none)), rows)
+    return fitted.select(*keys, F.inline(rows))
+
+
+def _ahead(horizon: int, p: int, d: int, q: int):
+    """The forecast days after an array of daily values, with half their 95% interval; 0 after an empty one."""
+    @F.arrow_udf("array<struct<value: double, half: double>>")
+    def ahead(days: pa.Array) -> pa.Array:
+        sizes, flat = days.value_lengths().to_numpy(), days.flatten().to_numpy(zero_copy_only=False)
+        first = np.cumsum(sizes) - sizes
+        point, half = np.zeros((len(sizes), horizon)), np.zeros((len(sizes), horizon))
+        for n in np.unique(sizes):
+            rows = np.flatnonzero(sizes == n)
+            point[rows], half[rows] = forecast_all(flat[first[rows, None] + np.arange(n)], horizon, p, d, q)
+        pairs = pa.StructArray.from_arrays([pa.array(point.ravel()), pa.array(half.ravel())], ["value", "half"])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * horizon, pa.int32()), pairs)
+
+    return ahead
 
 
 def per_series(df: DataFrame, keys: list[str], fn, schema: str, order: str = "date") -> DataFrame:

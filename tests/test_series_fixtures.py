@@ -149,3 +149,31 @@ def test_per_series_streaming_matches_grouped_calls(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     exp = sorted(tuple(r) for r in df.groupBy("branch", "product_id").applyInPandas(summary, schema).collect())
     assert got == exp
+
+
+def test_many_series_are_forecast_at_once_like_each_alone():
+    # Made-up series: few sales, many, one at the end (its regression has many solutions) and none.
+    rng = np.random.default_rng(3)
+    y = np.zeros((300, 180))
+    for i in range(298):
+        days = rng.choice(180, int(rng.choice([1, 2, 6, 40, 150])), replace=False)
+        y[i, days] = rng.integers(1, 12, len(days))
+    y[298, 178] = 5
+    point, half = arima.forecast_all(y, 30, 2, 1, 1)
+    for i in (0, 1, 2, 255, 256, 297, 298, 299):
+        alone = arima.forecast(y[i], 30, 2, 1, 1)
+        assert np.allclose(point[i], alone[0]) and np.allclose(half[i], alone[1])
+    assert not point[299].any() and not half[299].any()
+
+
+def test_series_of_different_lengths_are_forecast_together(spark):
+    rows = [("B", f"P{n}", D("2025-01-01") + dt.timedelta(days=i), (i * 7 + n) % 5) for n in (0, 3, 20, 60) for i in range(max(n, 1))]
+    dense = spark.createDataFrame(rows, "branch string, product_id string, date date, y long").where("product_id != 'P0' or date > '2025-01-01'")
+    late = spark.createDataFrame([("B", "late", D("2025-06-01"), 4)], dense.schema)
+    out = arima.arima_per_series(dense.union(late), ["branch", "product_id"], D("2025-03-01"), 4, 2, 1, 1).collect()
+    for n in (3, 20, 60):
+        y = np.array([(i * 7 + n) % 5 for i in range(n)], dtype=float)
+        found = sorted((r.date, r.kind, r.value) for r in out if r.product_id == f"P{n}")
+        assert [r[1] for r in found] == ["known"] * n + ["forecast"] * 4 and found[n][0] == D("2025-03-02")
+        assert np.allclose([r[2] for r in found], [*y, *arima.forecast(y, 4, 2, 1, 1)[0]])
+    assert [r.value for r in out if r.product_id == "late"] == [0.0] * 4  # no training days
