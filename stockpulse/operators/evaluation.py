@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,63 +84,94 @@ def window_forecasts(rows: DataFrame, clients: DataFrame, starts: list[dt.date],
     training sales all forecasts are 0, and none is below 0.
 
     The sales are gathered once, into one short array of sale days per series; all
-    windows are cut out of it, so no row is copied or shuffled for a window.
+    windows are cut out of it, for many series at a time, so no row is shuffled for a window.
     """
     known = sized_broadcast(clients.select(F.col("client_id").alias("_cid")).distinct())
     registered = F.when(F.col("_cid").isNotNull(), F.col("quantity")).otherwise(0)
     daily = (rows.join(known, rows["client_id"] == known["_cid"], "left").groupBy(*series.SERIES, "date")
              .agg(F.sum("quantity").alias("u"), F.sum(registered).alias("c")))
-    arrays = daily.groupBy(*series.SERIES).agg(F.collect_list(F.struct("date", "u", "c")).alias("_days"))
+    arrays = daily.groupBy(*series.SERIES).agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "u", "c")).alias("_days"))
     # The arrays are small but their fits are not: keep them apart in as many tasks as there are partitions.
     arrays = arrays.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *series.SERIES)
 
-    def between(days: Column, first: Column, after: Column) -> Column:
-        return F.filter(days, lambda day: (day["date"] >= first) & (day["date"] < after))
-
-    def total(days: Column, field: str = "u") -> Column:
-        return F.aggregate(days, F.lit(0).cast("bigint"), lambda sum_, day: sum_ + day[field])
-
-    cut = F.transform(F.array(*[F.lit(start) for start in starts]).cast("array<date>"), lambda s: F.struct(
-        s.alias("window_start"), between(F.col("_days"), s, F.date_add(s, window + horizon)).alias("days")))
-    start = F.col("window_start")
-    per = (arrays.select(*series.SERIES, F.explode(cut).alias("w")).select(*series.SERIES, "w.*")
-           .withColumn("train", between(F.col("days"), start, F.date_add(start, window)))
-           .withColumn("last_date", F.array_max(F.transform("train", lambda day: day["date"]))))
-    months = [F.add_months(F.trunc("last_date", "month"), i - forecast.FLOW_MONTHS + 1) for i in range(forecast.FLOW_MONTHS)]
-    per = per.withColumns({f"_{name}{i}": total(between(F.col("train"), month, F.add_months(month, 1)), name)
-                           for name in "uc" for i, month in enumerate(months)})
-    q = [F.col(f"_u{i}") for i in range(forecast.FLOW_MONTHS)]
+    per = arrays.select(*series.SERIES, F.inline(_window_units(starts, window, horizon, order)("_days")))
+    q = [F.col(f"q{i}") for i in range(forecast.FLOW_MONTHS)]
     sheet = None
     if rules is not None:
         letters = [*q[:-1], F.floor(F.lit(forecast.MONTH_END_FACTOR) * q[-1])]
         code = F.concat(*[forecast.flow_letter(x, y) for x, y in zip(letters, letters[1:])])
         per = per.withColumn("code", code).join(sized_broadcast(forecast.rule_sheet(rules)), "code", "left")
         sheet = F.coalesce("sheet", F.array())
-    _, heuristic = forecast.rule_columns(q, F.col("last_date"), F.greatest(*[F.col(f"_c{i}") for i in range(forecast.FLOW_MONTHS)]), sheet=sheet)
-    offsets = F.transform("train", lambda day: F.datediff(day["date"], start))
-    units = F.transform("train", lambda day: day["u"])
-    sold = F.size("train") > 0
-    return per.select(
-        "window_start", *series.SERIES, total(between(F.col("days"), F.date_add(start, window), F.date_add(start, window + horizon))).cast("double").alias("truth"),
-        total(between(F.col("days"), F.date_add(start, window - horizon), F.date_add(start, window))).cast("double").alias("previous_month"),
-        F.when(sold, heuristic).otherwise(0.0).alias("heuristic"),
-        F.greatest(_arima_total(window, horizon, order)(offsets, units), F.lit(0.0)).alias("arima"))
-
-
-def _arima_total(window: int, horizon: int, order: tuple[int, int, int]):
-    """Rounded sum of the ARIMA forecast after ``window`` days, from the days with sales."""
-    @F.pandas_udf("double")
-    def total(offsets: pd.Series, units: pd.Series) -> pd.Series:
-        def one(at, sold) -> float:
-            if not len(at):
-                return 0.0
-            y = np.zeros(window)
-            y[np.asarray(at)] = sold
-            return float(np.round(arima.forecast(y, horizon, *order)[0].sum()))
-
-        return pd.Series([one(at, sold) for at, sold in zip(offsets, units)], dtype="float64")
-
-    return total
+    _, heuristic = forecast.rule_columns(q, F.col("last_date"), F.col("client_units"), sheet=sheet)
+    return per.select("window_start", *series.SERIES, "truth", "previous_month",
+                      F.when(F.col("last_date").isNotNull(), heuristic).otherwise(0.0).alias("heuristic"),
+                      F.greatest("arima", F.lit(0.0)).alias("arima"))
+
+
+# Series whose windows are worked out together: bounds the memory of a task.
+SERIES_AT_ONCE = 1000
+
+
+def _window_units(starts: list[dt.date], window: int, horizon: int, order: tuple[int, int, int]):
+    """What the models need of each window of a series, from its days with sales.
+
+    ``truth`` are the units after the training days and ``previous_month`` those of
+    the last ``horizon`` training days.  ``q0`` to ``q3`` are the units of the four calendar months that end
+    with the last training sale (``last_date``, null without any), ``client_units`` the
+    most that registered clients bought in one of them, and ``arima`` is the rounded sum of the daily forecast.
+    """
+    begins = np.sort(np.array(starts, dtype="datetime64[D]").astype(np.int32))
+    months = forecast.FLOW_MONTHS
+
+    def month(day: np.ndarray) -> np.ndarray:
+        return day.astype("datetime64[D]").astype("datetime64[M]").astype(np.int64)
+
+    def of_series(days: pa.Array) -> pa.Array:
+        sizes, flat = days.value_lengths().to_numpy(), days.flatten()
+        day, units, client = (flat.field(name).to_numpy() for name in ("day", "u", "c"))
+        # Each day with sales, once for every window that holds it.
+        first = np.searchsorted(begins, day - (window + horizon), side="right")
+        times = np.searchsorted(begins, day, side="right") - first
+        sale = np.repeat(np.arange(len(day)), times)
+        held_by = np.arange(len(sale)) + np.repeat(first - np.cumsum(times) + times, times)
+        cells = len(days) * len(begins)
+        cell = np.repeat(np.arange(len(days)), sizes)[sale] * len(begins) + held_by
+        offset = day[sale] - begins[held_by]
+
+        def total(values: np.ndarray, picked: np.ndarray) -> np.ndarray:
+            return np.bincount(cell[picked], values[sale[picked]], cells)
+
+        train = offset < window
+        last = np.full(cells, -1, np.int64)
+        np.maximum.at(last, cell[train], day[sale[train]])
+        back = np.where(train, month(last)[cell] - month(day)[sale], months)
+        out = {"window_start": pa.array(np.tile(begins, len(days))).cast(pa.date32()), "truth": total(units, ~train),
+               "previous_month": total(units, train & (offset >= window - horizon)),
+               "last_date": pa.array(last.astype(np.int32), mask=last < 0).cast(pa.date32())}
+        out |= {f"q{i}": total(units, back == months - 1 - i).astype(np.int64) for i in range(months)}
+        out["client_units"] = np.max([total(client, back == i) for i in range(months)], axis=0).astype(np.int64)
+
+        out["arima"] = np.zeros(cells)
+        trained = np.flatnonzero(train)[np.argsort(cell[train], kind="stable")]
+        selling, begin = np.unique(cell[trained], return_index=True)
+        begin = np.append(begin, len(trained))
+        for at in range(0, len(selling), SERIES_AT_ONCE):
+            rows = selling[at:at + SERIES_AT_ONCE]
+            picked = trained[begin[at]:begin[at + len(rows)]]
+            y = np.zeros((len(rows), window))
+            y[np.searchsorted(rows, cell[picked]), offset[picked]] = units[sale[picked]]
+            out["arima"][rows] = np.round(arima.forecast_all(y, horizon, *order)[0].sum(axis=1))
+        columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in out.values()]
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(days) + 1) * len(begins), pa.int32()), pa.StructArray.from_arrays(columns, list(out)))
+
+    fields = ["window_start: date", "truth: double", "previous_month: double", "last_date: date",
+              *[f"q{i}: bigint" for i in range(months)], "client_units: bigint", "arima: double"]
+
+    @F.arrow_udf(f"array<struct<{', '.join(fields)}>>")
+    def windows(days: pa.Array) -> pa.Array:
+        return pa.concat_arrays([of_series(days.slice(i, SERIES_AT_ONCE)) for i in range(0, max(len(days), 1), SERIES_AT_ONCE)])
+
+    return windows
 
 
 def choose_models(forecasts: DataFrame) -> DataFrame:

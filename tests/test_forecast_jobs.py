@@ -90,3 +90,17 @@ def test_settings_choose_model_and_dates(spark, sf0001):
     assert arima and all(r.n == 15 for r in arima) and rule and all(r.n == 1 for r in rule)
     short = ExperimentConfig(start="2025-01-01", end="2025-02-15", window=60, horizon=15, model="previous_month")
     assert all(r.mae == r.mfe for r in queries.forecast_evaluation(spark, sf0001, config=short).collect())  # no true units after the end
+
+
+def test_windows_hold_the_units_of_their_own_days(spark):
+    # Made-up sales on the first and last days of a window's training and test days.
+    first = dt.date(2025, 1, 1)
+    sold = {0: 1, 149: 2, 150: 4, 179: 8, 180: 16, 209: 32, 210: 64}
+    rows = spark.createDataFrame([("B", "P", first + dt.timedelta(days=i), units, "c") for i, units in sold.items()],
+                                 "branch string, product_id string, date date, quantity int, client_id string")
+    clients = spark.createDataFrame([("c",)], "client_id string")
+    starts = [first + dt.timedelta(days=211), first, dt.date(2025, 1, 2)]  # in any order
+    found = {r.window_start: r for r in evaluation.window_forecasts(rows, clients, starts).collect()}
+    assert {day: (r.truth, r.previous_month) for day, r in found.items()} == {
+        first: (48, 12), dt.date(2025, 1, 2): (96, 24), starts[0]: (0, 0)}
+    assert (found[starts[0]].heuristic, found[starts[0]].arima) == (0, 0)
