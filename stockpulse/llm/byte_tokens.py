@@ -32,6 +32,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Pieces and token pairs that a Python worker remembers, and the longest piece among them.
 REMEMBERED = 500_000
 REMEMBERED_LENGTH = 64
+# Texts whose ids a Python worker holds before it hands them on.
+TEXTS_AT_ONCE = 500
 
 
 class ByteTokens(dict):
@@ -150,6 +152,12 @@ def _tokens(table: bytes) -> ByteTokens:
     return ByteTokens(table)
 
 
+@lru_cache(maxsize=2)
+def _bytes_of(table: bytes) -> dict[int, bytes]:
+    """The bytes of each token id: all that decoding needs."""
+    return {int(rank): b64decode(token) for token, rank in map(bytes.split, table.splitlines())}
+
+
 def rank_table(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
     """A rank file of the tokenizer folder, by default the one that ``TOKENIZER_DIR`` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
@@ -164,7 +172,7 @@ def with_token_ids(docs: DataFrame, table: bytes, text: str = "text", into: str
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _tokens(table)
-        for texts in batches:
+        for texts in (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE)):
             found = [tokens.encode(value.as_py() or "") for value in texts]
             ends = np.cumsum([0, *map(len, found)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.empty(0, np.uint32)]).view(np.int32)))
@@ -179,10 +187,9 @@ def with_decoded(docs: DataFrame, table: bytes, ids: str = "token_ids", into: st
     A column named ``into`` is replaced.
     """
     @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _tokens(table)
-        for rows in batches:
-            yield pa.array([tokens.decode(row.values.to_numpy().tolist()) if row.is_valid else b"" for row in rows], pa.binary())
+    def decoded(rows: pa.Array) -> pa.Array:
+        token = _bytes_of(table).__getitem__
+        return pa.array([b"".join(map(token, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in rows], pa.binary())
 
     return docs.withColumn(into, decoded(F.col(ids)))
 
@@ -195,7 +202,10 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def little_endian(rows: pa.Array) -> pa.Array:
-        return pa.array([row.values.cast(pa.uint32()).to_numpy().astype("<u4").tobytes() for row in rows], pa.binary())
+        # The ids of all rows lie in one buffer already; only the borders are counted in bytes.
+        ends = np.append(0, np.cumsum(rows.value_lengths().to_numpy() * 4)).astype(np.int32)
+        ids = rows.flatten().to_numpy().astype("<i4", copy=False)
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
 
     return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(little_endian("token_ids"), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -3,10 +3,12 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from stockpulse.llm import byte_tokens
 from stockpulse.llm.byte_tokens import SPLIT, ByteTokens, rank_table, with_decoded, with_token_ids
 
 
@@ -40,3 +42,20 @@ def test_documents_come_back_whole(spark, sf0001, table):
     ids = spark.createDataFrame([(None,), ([],)], "token_ids array<int>")
     assert [bytes(r.decoded) for r in with_decoded(ids, table).collect()] == [b"", b""]
     assert with_token_ids(docs.where(F.lit(False)), table).collect() == []
+
+
+def test_ids_are_handed_on_a_few_texts_at_a_time(spark, table):
+    sizes = []
+
+    @F.arrow_udf("array<int>")
+    def unused(rows):
+        return rows
+
+    texts = pa.array([f"text {i}" for i in range(1201)])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(byte_tokens.F, "arrow_udf", lambda kind: lambda function: sizes.append([len(ids) for ids in function(iter([texts]))]) or unused)
+        with_token_ids(spark.createDataFrame([("a",)], "text string"), table)
+    assert sizes == [[500, 500, 201]]
+    many = with_token_ids(spark.range(1201).selectExpr("id", "concat('text ', id) as text").coalesce(1), table)
+    tokens = ByteTokens(table)
+    assert all(r.token_ids == tokens.encode(r.text).tolist() for r in many.collect())
