@@ -43,22 +43,22 @@ def replenishment_plan(sales: DataFrame, stock: DataFrame, captures: DataFrame,
 def stockout_periods(stock: DataFrame, captures: DataFrame) -> DataFrame:
     """Runs of captures at which a branch had nothing left of a product it had before.
 
-    Only pairs that were ever in stock are followed; each has at most one row
-    per calendar day, so the windows stay small.
+    ``captures`` holds each product's capture dates, those of ``stock`` among them.
+    They are numbered per product, so a run is the gap between the numbers of
+    two dates with stock: no branch is given a row for each date it had none.
     """
-    daily = stock.groupBy(*SERIES, "date").agg(F.sum("stock").cast("bigint").alias("stock"))
-    first = daily.where("stock > 0").groupBy(*SERIES).agg(F.min("date").alias("_first"))
-    days = first.join(captures, "product_id").where(F.col("date") >= F.col("_first")).select(*SERIES, "date", F.lit(0).cast("bigint").alias("stock"))
-    # Both sides in one grouping: a capture without rows of the branch counts 0.
-    followed = days.unionByName(daily).groupBy(*SERIES, "date").agg(F.sum("stock").alias("stock"))
+    by_date = Window.partitionBy("product_id").orderBy("date")
+    whole = Window.partitionBy("product_id")
+    numbered = captures.select("product_id", "date", F.row_number().over(by_date).alias("_n"), F.lag("date").over(by_date).alias("_before"),
+                               F.lead("date").over(by_date).alias("first_date"), F.max("date").over(whole).alias("_end"),
+                               F.count("*").over(whole).alias("_all"))
+    there = stock.groupBy(*SERIES, "date").agg(F.sum("stock").cast("bigint").alias("stock_before")).where("stock_before > 0")
     order = Window.partitionBy(*SERIES).orderBy("date")
-    runs = (followed.withColumn("_run", F.count_if(F.col("stock") > 0).over(order))
-            .withColumn("_next", F.lead("date").over(order)).where("_run > 0"))
-    out = F.col("stock") <= 0
-    return runs.groupBy(*SERIES, "_run").agg(
-        F.min(F.when(out, F.col("date"))).alias("first_date"), F.max(F.when(out, F.col("date"))).alias("last_date"),
-        F.count_if(out).alias("captures"), F.max("stock").alias("stock_before"),
-        F.max_by("_next", "date").alias("restocked_on")).where("captures > 0").drop("_run")
+    gaps = there.join(numbered, ["product_id", "date"]).withColumns({
+        "restocked_on": F.lead("date").over(order), "_until": F.lead("_before").over(order), "_next": F.lead("_n").over(order)})
+    missed = F.coalesce(F.col("_next"), F.col("_all") + 1) - F.col("_n") - 1
+    return gaps.withColumn("captures", missed.cast("bigint")).where("captures > 0").select(
+        *SERIES, "first_date", F.coalesce("_until", "_end").alias("last_date"), "captures", "stock_before", "restocked_on")
 
 
 def category_tree_sales(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
