@@ -91,13 +91,13 @@ def _read_folders(spark: SparkSession, folders: list[str], schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def read_partitioned(spark: SparkSession, root: str, schema) -> DataFrame:
-    """A month-partitioned table; an empty frame when it was never written."""
-    return _read_folders(spark, list(_months(spark, root).values()), schema)
+def read_partitioned(spark: SparkSession, root: str, schema, months: set[str] | None = None) -> DataFrame:
+    """A month-partitioned table, or some ``months`` (``YYYY-MM-01``) of it; an empty frame when they were never written."""
+    return _read_folders(spark, [path for month, path in _months(spark, root).items() if months is None or month in months], schema)
 
 
 def upsert_partitions(spark: SparkSession, root: str, new: DataFrame, schema, keys: list[str], merge=None,
-                      date_col: str = "date") -> None:
+                      date_col: str = "date", months: set[str] | None = None) -> None:
     """Merge ``new`` into the table at ``root``, writing only the months it touches.
 
     The rows of those months are merged with ``merge(existing, new)`` (default:
@@ -105,12 +105,16 @@ def upsert_partitions(spark: SparkSession, root: str, new: DataFrame, schema, ke
     months only; of each month the newest complete version counts.  Nothing is
     overwritten or removed, so a stopped run leaves the table as it was, and
     running the step again gives the same rows.
+
+    A caller that knows which ``months`` (``YYYY-MM-01``) the new rows can lie in
+    saves working out ``new`` once more to find them.
     """
     new = new.select(*schema.fieldNames())
-    touched = {r[0].isoformat() for r in new.select(F.trunc(date_col, "month")).distinct().collect()}
+    touched = months if months is not None else {
+        r[0].isoformat() for r in new.select(F.trunc(date_col, "month")).distinct().collect()}
     if not touched:
         return
-    existing = _read_folders(spark, [path for month, path in _months(spark, root).items() if month in touched], schema)
+    existing = read_partitioned(spark, root, schema, touched)
     merged = merge(existing, new) if merge is not None else upsert(existing, new, keys)
     (merged.select(*schema.fieldNames()).withColumn(PART, F.trunc(date_col, "month"))
      .write.partitionBy(PART).parquet(version_path(root, next_version(spark, root))))

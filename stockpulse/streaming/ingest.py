@@ -50,14 +50,22 @@ def stream_root(spark: SparkSession, name: str, source: str) -> str:
     return f"{shared_dir(spark)}/streams/{tables.LAYOUT}/{name}-{tag}"
 
 
+def is_late() -> F.Column:
+    return F.col("captured_at") > F.col("event_ts") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
+
+
+def lines_per_day(lines: DataFrame) -> DataFrame:
+    """Per event date, the late lines and the priced lines that are on time."""
+    return (lines.withColumn("event_ts", invoice_time("fecha")).groupBy(F.to_date("event_ts").alias("date"))
+            .agg(F.count_if(is_late()).alias("late_lines"), F.count_if(~is_late() & sales.positive("precio")).alias("on_time_lines"))
+            .where(F.col("date").isNotNull()))
+
+
 def eligible_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines with a readable date that are not late, late-line counts per date)."""
     parsed = lines.withColumn("event_ts", invoice_time("fecha")).where(F.col("event_ts").isNotNull())
-    late = F.col("captured_at") > F.col("event_ts") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
-    on_time = parsed.where(~late).withColumn("date", F.to_date("event_ts"))
-    late_counts = (parsed.where(late).groupBy(F.to_date("event_ts").alias("date"))
-                   .agg(F.count("*").alias("late_lines")))
-    return on_time, late_counts
+    on_time = parsed.where(~is_late()).withColumn("date", F.to_date("event_ts"))
+    return on_time, lines_per_day(lines).where("late_lines > 0").select("date", "late_lines")
 
 
 def clean_stream_lines(lines: DataFrame, products: DataFrame, day_rates: DataFrame) -> DataFrame:
@@ -78,23 +86,20 @@ def run_sales_stream(spark: SparkSession, data_dir: str, rates_as_of=dt.date(202
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        batch = batch.persist()
-        candidates = clean_stream_lines(batch, products, day_rates)
+        days = lines_per_day(batch).persist()
+        months = {r[0].isoformat() for r in days.where("on_time_lines > 0").select(F.trunc("date", "month")).distinct().collect()}
         tables.upsert_partitions(
-            s, f"{root}/sales", candidates, SALES_STORED, SALES_KEY,
+            s, f"{root}/sales", clean_stream_lines(batch, products, day_rates), SALES_STORED, SALES_KEY, months=months,
             merge=lambda existing, new: sales.one_row_per_key(existing.unionByName(new), keep_capture=True))
         # late counts are kept per (date, batch): a retried batch replaces its own rows
-        _, late = eligible_lines(batch)
-        late = late.select("date", F.lit(batch_id).cast("bigint").alias("batch_id"), "late_lines")
+        late = days.where("late_lines > 0").select("date", F.lit(batch_id).cast("bigint").alias("batch_id"), "late_lines")
         tables.upsert_partitions(s, f"{root}/late", late, _schema(s, LATE_SCHEMA), ["date", "batch_id"])
         # months whose sales changed: recount their days from the stored sales rows
-        stored = tables.read_partitioned(s, f"{root}/sales", SALES_STORED)
-        changed = candidates.select(F.trunc("date", "month").alias("_m")).distinct()
-        fresh = (stored.join(changed, F.trunc(stored["date"], "month") == changed["_m"], "left_semi")
+        fresh = (tables.read_partitioned(s, f"{root}/sales", SALES_STORED, months)
                  .groupBy("product_id", "date").agg(F.sum("quantity").cast("bigint").alias("units")))
-        tables.upsert_partitions(s, f"{root}/daily", fresh, _schema(s, DAILY_SCHEMA), ["product_id", "date"],
+        tables.upsert_partitions(s, f"{root}/daily", fresh, _schema(s, DAILY_SCHEMA), ["product_id", "date"], months=months,
                                  merge=lambda existing, new: new)
-        batch.unpersist()
+        days.unpersist()
 
     reader = spark.readStream.schema(RAW_SCHEMAS["invoice_lines"])
     if max_files_per_trigger:

@@ -56,6 +56,15 @@ def test_late_lines_are_counted(spark, sf0001):
     assert_same(rows_of_spark(ingest.stream_late_table(spark, root)), rows_of_spark(late))
 
 
+def test_lines_per_day(spark):
+    # Made-up lines: (date text, captured, price).
+    lines = [("2025-01-01", "2025-01-31", 1.0), ("2025-01-01", "2025-01-31 00:00:01", 1.0), ("2025-01-01", "2025-03-01", 0.0),
+             ("2025-01-02T10:00:00", "2025-01-02", 0.0), ("no date", "2025-01-02", 1.0)]
+    df = spark.createDataFrame(lines, "fecha string, captured_at string, precio double").withColumn("captured_at", F.col("captured_at").cast("timestamp"))
+    assert sorted((str(r.date), r.late_lines, r.on_time_lines) for r in ingest.lines_per_day(df).collect()) == [
+        ("2025-01-01", 2, 1), ("2025-01-02", 0, 0)]
+
+
 def test_inventory_stream_equals_batch(spark, sf0001):
     data = split_copy(spark, sf0001, pieces=3)
     root = ingest.run_inventory_stream(spark, data, max_files_per_trigger=1)
