@@ -86,7 +86,7 @@ def run_sales_stream(spark: SparkSession, data_dir: str, rates_as_of=dt.date(202
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        days = lines_per_day(batch).persist()
+        days = lines_per_day(batch).repartition(1).persist()  # one row a day: one small file a month
         months = {r[0].isoformat() for r in days.where("on_time_lines > 0").select(F.trunc("date", "month")).distinct().collect()}
         tables.upsert_partitions(
             s, f"{root}/sales", clean_stream_lines(batch, products, day_rates), SALES_STORED, SALES_KEY, months=months,

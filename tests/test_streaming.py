@@ -2,6 +2,7 @@
 a rerun over the same files changes nothing."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -56,6 +57,12 @@ def test_late_lines_are_counted(spark, sf0001):
     assert_same(rows_of_spark(ingest.stream_late_table(spark, root)), rows_of_spark(late))
 
 
+def test_late_lines_of_a_month_are_one_small_file(spark, sf0001):
+    root = ingest.run_sales_stream(spark, split_copy(spark, sf0001, pieces=3))
+    files = ingest.stream_late_table(spark, root).count() and glob.glob(f"{root}/late/v=*/part_month=*/*.parquet")
+    assert files and len(files) == len({os.path.dirname(f) for f in files})
+
+
 def test_lines_per_day(spark):
     # Made-up lines: (date text, captured, price).
     lines = [("2025-01-01", "2025-01-31", 1.0), ("2025-01-01", "2025-01-31 00:00:01", 1.0), ("2025-01-01", "2025-03-01", 0.0),
