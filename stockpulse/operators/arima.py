@@ -25,53 +25,96 @@ from stockpulse.functions.dates import as_date
 
 Z95 = 1.959963984540054
 # Series that numpy works on together: enough to spread the cost of a call, few enough for the processor's cache.
-SERIES_AT_ONCE = 256
+SERIES_AT_ONCE = 512
 # Condition number up to which normal equations keep enough digits.
 WELL_CONDITIONED = 1e8
 
 
+def _largest_root(c: np.ndarray) -> np.ndarray:
+    """Per row, the greatest modulus of the roots of z^k - c_1 z^(k-1) - ... - c_k."""
+    k = c.shape[1]
+    if k == 1:
+        return np.abs(c[:, 0])
+    if k == 2:
+        inside = c[:, 0] ** 2 + 4 * c[:, 1]
+        return np.where(inside < 0, np.sqrt(np.abs(c[:, 1])), (np.abs(c[:, 0]) + np.sqrt(np.abs(inside))) / 2)
+    companion = np.zeros((len(c), k, k))
+    companion[:, 0] = c
+    companion[:, 1:, :-1] = np.eye(k - 1)
+    return np.abs(np.linalg.eigvals(companion)).max(axis=1)
+
+
 def _stable(coef: np.ndarray) -> np.ndarray:
     """Shrink the coefficients in each row until all roots of 1 - sum c_i B^i lie outside the unit circle."""
     c = coef.astype(float)
-    k = c.shape[1]
-    left = np.arange(len(c)) if k else np.empty(0, int)
+    left = np.arange(len(c)) if c.shape[1] else np.empty(0, int)
     for _ in range(200):
         if not len(left):
             break
-        companion = np.zeros((len(left), k, k))
-        companion[:, 0] = c[left]
-        companion[:, 1:, :-1] = np.eye(k - 1)
-        left = left[np.abs(np.linalg.eigvals(companion)).max(axis=1) >= 0.999]
+        left = left[_largest_root(c[left]) >= 0.999]
         c[left] *= 0.95
     return c
 
 
-def _lags(x: np.ndarray, k: int, start: int) -> np.ndarray:
-    """Per row, the ``k`` values before each one from ``start`` on, latest first."""
-    if not k:
-        return np.empty((len(x), x.shape[1] - start, 0))
-    return sliding_window_view(x[:, start - k:-1], k, axis=1)[:, :, ::-1]
+def _lags(x: np.ndarray, k: int, start: int) -> list[np.ndarray]:
+    """The ``k`` values before each one from ``start`` on, latest first, as one matrix per lag."""
+    return [x[:, start - i:x.shape[1] - i] for i in range(1, k + 1)]
+
 
+def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("rt,rt->r", a, b)
 
-def _regress(columns: list[np.ndarray], y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(coefficients, residuals) of the least squares of each row's ``y`` on its columns.
 
-    Where many coefficients do, the smallest are taken.  The normal equations are
-    solved for all rows at once.  Rows whose columns (nearly) depend on each other
-    would lose digits that way and are solved one by one.
+def _products(columns: list[np.ndarray]) -> np.ndarray:
+    """Per row, the sums of products of every two columns."""
+    out = np.empty((len(columns[0]), len(columns), len(columns)))
+    for i, a in enumerate(columns):
+        for j in range(i, len(columns)):
+            out[:, i, j] = out[:, j, i] = _dot(a, columns[j])
+    return out
+
+
+def _lag_products(x: np.ndarray, m: int) -> np.ndarray:
+    """:func:`_products` of a constant, the ``m`` lags of ``x`` and ``x`` itself, from its day ``m`` on.
+
+    The products of two lags are those of the lags before them, but for the first and the last day.
+    """
+    rows, n = x.shape
+    lag = np.empty((rows, m + 1, m + 1))
+    sums = np.empty((rows, m + 1))
+    sums[:, 0] = x[:, m:].sum(axis=1)
+    for j in range(m + 1):
+        lag[:, 0, j] = lag[:, j, 0] = _dot(x[:, m:], x[:, m - j:n - j])
+    for i in range(m):
+        first, last = x[:, m - 1 - i], x[:, n - 1 - i]
+        sums[:, i + 1] = sums[:, i] + first - last
+        lag[:, i + 1, i + 1:] = lag[:, i, i:m] + first[:, None] * x[:, :m - i][:, ::-1] - last[:, None] * x[:, n - m:n - i][:, ::-1]
+        lag[:, i + 1:, i + 1] = lag[:, i + 1, i + 1:]
+    order = [*range(1, m + 1), 0]
+    out = np.empty((rows, m + 2, m + 2))
+    out[:, 0, 0] = n - m
+    out[:, 0, 1:] = out[:, 1:, 0] = sums[:, order]
+    out[:, 1:, 1:] = lag[:, order][:, :, order]
+    return out
+
+
+def _regress(columns: list[np.ndarray], y: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """Coefficients of the least squares of each row's ``y`` on its columns.
+
+    ``products`` are those of the columns and ``y``.  Where many coefficients do, the
+    smallest are taken.  The normal equations are solved for all rows at once.  Rows whose
+    columns (nearly) depend on each other would lose digits that way and are solved one by one.
     """
-    x = np.concatenate(columns, axis=2)
-    across = x.transpose(0, 2, 1)
-    gram, target = across @ x, across @ y[:, :, None]
-    size = np.linalg.norm(gram, axis=(1, 2), keepdims=True)
+    gram, target = products[:, :-1, :-1], products[:, :-1, -1:]
+    size = np.sqrt(np.einsum("rij,rij->r", gram, gram))[:, None, None]
     # A trace on the diagonal keeps every matrix invertible; the second step takes its effect out again.
-    inverse = np.linalg.inv(gram + np.maximum(size, 1.0) * 1e-15 * np.eye(x.shape[2]))
+    inverse = np.linalg.inv(gram + np.maximum(size, 1.0) * 1e-15 * np.eye(len(columns)))
     coef = inverse @ target
     coef += inverse @ (target - gram @ coef)
-    clear = size * np.linalg.norm(inverse, axis=(1, 2), keepdims=True) < WELL_CONDITIONED
+    clear = size[:, 0, 0] * np.sqrt(np.einsum("rij,rij->r", inverse, inverse)) < WELL_CONDITIONED
     for i in np.flatnonzero(~clear):
-        coef[i, :, 0] = np.linalg.lstsq(x[i], y[i], rcond=None)[0]
-    return coef[:, :, 0], y - (x @ coef)[:, :, 0]
+        coef[i, :, 0] = np.linalg.lstsq(np.column_stack([x[i] for x in columns]), y[i], rcond=None)[0]
+    return coef[:, :, 0]
 
 
 def fit_all(w: np.ndarray, p: int, q: int, constant: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -81,24 +124,29 @@ def fit_all(w: np.ndarray, p: int, q: int, constant: bool) -> tuple[np.ndarray,
     e = np.zeros((rows, n))
     m = int(min(max(p + q, 10), max(n // 4, 1))) if q > 0 else 0
     if q > 0 and n > 2 * m + 1:
-        e[:, m:] = _regress([np.ones((rows, n - m, 1)), _lags(w, m, m)], w[:, m:])[1]
+        columns = [np.ones((rows, n - m)), *_lags(w, m, m)]
+        coef = _regress(columns, w[:, m:], _lag_products(w, m))
+        before = sliding_window_view(w[:, :-1], m, axis=1)
+        e[:, m:] = w[:, m:] - coef[:, :1] - np.einsum("rtk,rk->rt", before, coef[:, :0:-1])
     start = max(p, q, m)
     if n - start > p + q + 1 and p + q + constant:
-        coef, _ = _regress([np.ones((rows, n - start, int(constant))), _lags(w, p, start), _lags(e, q, start)], w[:, start:])
+        columns = [*[np.ones((rows, n - start))] * constant, *_lags(w, p, start), *_lags(e, q, start)]
+        coef = _regress(columns, w[:, start:], _products([*columns, w[:, start:]]))
         if constant:
             const, coef = coef[:, 0], coef[:, 1:]
         phi, theta = coef[:, :p], coef[:, p:]
     phi = _stable(phi)
     theta = -_stable(-theta)
     # Days before the first count 0; one line holds a day of all series.
-    known = w.T
+    known = np.ascontiguousarray(w.T)
     resid = np.zeros((q + n, rows))
     resid[q:] = known - const
     for i in range(p):
         resid[q + 1 + i:] -= phi[:, i] * known[:n - 1 - i]
+    back = np.ascontiguousarray(theta.T)
     for t in range(q, q + n if q else 0):
         for j in range(q):
-            resid[t] -= theta[:, j] * resid[t - 1 - j]
+            resid[t] -= back[j] * resid[t - 1 - j]
     return const, phi, theta, resid[q:].T
 
 
@@ -117,6 +165,15 @@ def forecast_all(y: np.ndarray, steps: int, p: int, d: int, q: int) -> tuple[np.
     point += y[:, -1:]  # stays where nothing ever changes
     moving = np.flatnonzero((y != y[:, :1]).any(axis=1)) if d else np.arange(len(y))
     if y.shape[1] > d:
+        # A forecast grows with its series: one unit on a day stands for all series that only sold on that day.
+        single = np.count_nonzero(y[moving], axis=1) == 1
+        once, moving = moving[single], moving[~single]
+        day = (y[once] != 0).argmax(axis=1)
+        days, which = np.unique(day, return_inverse=True)
+        if len(once):
+            units = y[once, day][:, None]
+            one, width = _forecast(np.eye(y.shape[1])[days], steps, p, d, q)
+            point[once], half[once] = units * one[which], np.abs(units) * width[which]
         for first in range(0, len(moving), SERIES_AT_ONCE):
             rows = moving[first:first + SERIES_AT_ONCE]
             point[rows], half[rows] = _forecast(y[rows], steps, p, d, q)

@@ -74,14 +74,16 @@ def error_distribution(rows: DataFrame, first_start, last_month: str, window: in
 
 
 def window_forecasts(rows: DataFrame, clients: DataFrame, starts: list[dt.date], window: int = 180, horizon: int = 30,
-                     order=DEFAULT_ORDER, rules: DataFrame | None = None) -> DataFrame:
+                     order=DEFAULT_ORDER, rules: DataFrame | None = None, always: dt.date | None = None) -> DataFrame:
     """Forecasts of every model for every series and window, beside the true units.
 
     A window trains on the ``window`` days from its start and forecasts the units of
     the next ``horizon`` days: ``previous_month`` repeats the last ``horizon``
     training days, ``heuristic`` is the rule-based prediction (with the rule sheet
     ``rules`` if given) and ``arima`` the rounded sum of the daily forecast.  Without
-    training sales all forecasts are 0, and none is below 0.
+    training sales all forecasts are 0, and none is below 0.  With ``always``, windows in
+    which a series sold nothing (all their units and forecasts are 0) are left out,
+    but for the window that starts on that day.
 
     The sales are gathered once, into one short array of sale days per series; all
     windows are cut out of it, for many series at a time, so no row is shuffled for a window.
@@ -90,11 +92,12 @@ def window_forecasts(rows: DataFrame, clients: DataFrame, starts: list[dt.date],
     registered = F.when(F.col("_cid").isNotNull(), F.col("quantity")).otherwise(0)
     daily = (rows.join(known, rows["client_id"] == known["_cid"], "left").groupBy(*series.SERIES, "date")
              .agg(F.sum("quantity").alias("u"), F.sum(registered).alias("c")))
-    arrays = daily.groupBy(*series.SERIES).agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "u", "c")).alias("_days"))
     # The arrays are small but their fits are not: keep them apart in as many tasks as there are partitions.
-    arrays = arrays.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *series.SERIES)
+    # Spark would drop this after the grouping, which has the same keys.
+    daily = daily.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *series.SERIES)
+    arrays = daily.groupBy(*series.SERIES).agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "u", "c")).alias("_days"))
 
-    per = arrays.select(*series.SERIES, F.inline(_window_units(starts, window, horizon, order)("_days")))
+    per = arrays.select(*series.SERIES, F.inline(_window_units(starts, window, horizon, order, always)("_days")))
     q = [F.col(f"q{i}") for i in range(forecast.FLOW_MONTHS)]
     sheet = None
     if rules is not None:
@@ -108,11 +111,12 @@ def window_forecasts(rows: DataFrame, clients: DataFrame, starts: list[dt.date],
                       F.greatest("arima", F.lit(0.0)).alias("arima"))
 
 
-# Series whose windows are worked out together: bounds the memory of a task.
+# Series whose windows are worked out together, and windows whose days are laid out together: bounds the memory of a task.
 SERIES_AT_ONCE = 1000
+WINDOWS_AT_ONCE = 20_000
 
 
-def _window_units(starts: list[dt.date], window: int, horizon: int, order: tuple[int, int, int]):
+def _window_units(starts: list[dt.date], window: int, horizon: int, order: tuple[int, int, int], always: dt.date | None = None):
     """What the models need of each window of a series, from its days with sales.
 
     ``truth`` are the units after the training days and ``previous_month`` those of
@@ -122,6 +126,7 @@ def _window_units(starts: list[dt.date], window: int, horizon: int, order: tuple
     """
     begins = np.sort(np.array(starts, dtype="datetime64[D]").astype(np.int32))
     months = forecast.FLOW_MONTHS
+    wanted = begins == np.datetime64(always, "D").astype(np.int32) if always else np.ones(len(begins), bool)
 
     def month(day: np.ndarray) -> np.ndarray:
         return day.astype("datetime64[D]").astype("datetime64[M]").astype(np.int64)
@@ -155,14 +160,17 @@ def _window_units(starts: list[dt.date], window: int, horizon: int, order: tuple
         trained = np.flatnonzero(train)[np.argsort(cell[train], kind="stable")]
         selling, begin = np.unique(cell[trained], return_index=True)
         begin = np.append(begin, len(trained))
-        for at in range(0, len(selling), SERIES_AT_ONCE):
-            rows = selling[at:at + SERIES_AT_ONCE]
+        for at in range(0, len(selling), WINDOWS_AT_ONCE):
+            rows = selling[at:at + WINDOWS_AT_ONCE]
             picked = trained[begin[at]:begin[at + len(rows)]]
             y = np.zeros((len(rows), window))
             y[np.searchsorted(rows, cell[picked]), offset[picked]] = units[sale[picked]]
             out["arima"][rows] = np.round(arima.forecast_all(y, horizon, *order)[0].sum(axis=1))
         columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in out.values()]
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(days) + 1) * len(begins), pa.int32()), pa.StructArray.from_arrays(columns, list(out)))
+        kept = np.tile(wanted, len(days))
+        kept[cell] = True
+        ends = np.append(0, np.cumsum(kept.reshape(len(days), len(begins)).sum(axis=1)))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, list(out)).filter(pa.array(kept)))
 
     fields = ["window_start: date", "truth: double", "previous_month: double", "last_date: date",
               *[f"q{i}: bigint" for i in range(months)], "client_units: bigint", "arima: double"]
@@ -174,16 +182,20 @@ def _window_units(starts: list[dt.date], window: int, horizon: int, order: tuple
     return windows
 
 
-def choose_models(forecasts: DataFrame) -> DataFrame:
-    """Per series, the model with the smallest root mean squared error over all its windows.
+def choose_models(forecasts: DataFrame, starts: list[dt.date], latest: dt.date) -> DataFrame:
+    """Per series, the model with the smallest root mean squared error over the windows that begin on ``starts``.
 
-    Returns ``model``, its ``error`` and ``previous_month_error``; of equal errors the
-    model named first in ``MODELS`` wins.
+    Returns ``model``, its ``error``, ``previous_month_error`` and ``next_units``, the
+    model's forecast in the window that begins on ``latest``; of equal errors the model
+    named first in ``MODELS`` wins.  Windows that ``forecasts`` leaves out count as forecast without error.
     """
-    errors = forecasts.groupBy(*series.SERIES).agg(*[
-        F.sqrt(F.avg((F.col(name) - F.col("truth")) * (F.col(name) - F.col("truth")))).alias(name) for name in MODELS])
-    best = F.array_min(F.array(*[F.struct(F.col(name).alias("error"), F.lit(i).alias("i"), F.lit(name).alias("model")) for i, name in enumerate(MODELS)]))
-    return errors.withColumn("_best", best).select(*series.SERIES, "_best.model", "_best.error", F.col("previous_month").alias("previous_month_error"))
+    counted = F.col("window_start").isin(starts)
+    scores = forecasts.where(F.lit(len(starts) > 0)).groupBy(*series.SERIES).agg(*[F.struct(
+        F.sqrt(F.sum(F.when(counted, (F.col(name) - F.col("truth")) * (F.col(name) - F.col("truth"))).otherwise(0.0)) / max(len(starts), 1)).alias("error"),
+        F.lit(i).alias("i"), F.lit(name).alias("model"),
+        F.max(F.when(F.col("window_start") == F.lit(latest), F.col(name))).alias("next_units")).alias(name) for i, name in enumerate(MODELS)])
+    return scores.withColumn("_best", F.array_min(F.array(*MODELS))).select(
+        *series.SERIES, "_best.model", "_best.error", F.col("previous_month.error").alias("previous_month_error"), "_best.next_units")
 
 
 def rolling_origin(rows: DataFrame, clients: DataFrame, first_start, last_month: str, window: int = 180,

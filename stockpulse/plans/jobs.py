@@ -248,13 +248,9 @@ def series_model_choice(spark: SparkSession, data_dir: str, first_start, last_mo
     latest = last - dt.timedelta(days=TRAINING_DAYS - 1)
     # The window up to today has no true units yet, but the sales are gathered once for all.
     wh.replace("series_forecasts", evaluation.window_forecasts(
-        rows, raw.client_catalog, list(dict.fromkeys([*starts, latest])), TRAINING_DAYS, rules=raw.forecast_rules))
+        rows, raw.client_catalog, list(dict.fromkeys([*starts, latest])), TRAINING_DAYS, rules=raw.forecast_rules, always=latest))
     forecasts = wh.read("series_forecasts", MODEL_FORECASTS_SCHEMA)
-    chosen = evaluation.choose_models(forecasts.where(F.col("window_start").isin(starts)))
-    now = forecasts.where(F.col("window_start") == F.lit(latest)).select(
-        *series.SERIES, F.create_map(*[x for name in evaluation.MODELS for x in (F.lit(name), F.col(name))]).alias("_next"))
-    wh.replace("series_models", chosen.join(now, series.SERIES).select(
-        *series.SERIES, "model", "error", "previous_month_error", F.col("_next")[F.col("model")].alias("next_units")))
+    wh.replace("series_models", evaluation.choose_models(forecasts, starts, latest))
     return wh.read("series_models", SERIES_MODELS_SCHEMA)
 
 

@@ -104,3 +104,17 @@ def test_windows_hold_the_units_of_their_own_days(spark):
     assert {day: (r.truth, r.previous_month) for day, r in found.items()} == {
         first: (48, 12), dt.date(2025, 1, 2): (96, 24), starts[0]: (0, 0)}
     assert (found[starts[0]].heuristic, found[starts[0]].arima) == (0, 0)
+
+
+def test_windows_are_fitted_in_all_tasks_and_silent_ones_left_out(spark):
+    # Made-up sales of two series; the second is silent after January.
+    sold = [("P", dt.date(2024, 1, 10), 4), ("P", dt.date(2025, 6, 1), 9), ("Q", dt.date(2024, 1, 20), 2)]
+    rows = spark.createDataFrame([("B", *x, "c") for x in sold], "branch string, product_id string, date date, quantity int, client_id string")
+    clients = spark.createDataFrame([("c",)], "client_id string")
+    starts, latest = [dt.date(2023, 7, 1), dt.date(2024, 9, 1), dt.date(2024, 12, 1)], dt.date(2025, 3, 1)
+    whole = evaluation.window_forecasts(rows, clients, [*starts, latest])
+    assert whole.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    short = evaluation.window_forecasts(rows, clients, [*starts, latest], always=latest)
+    silent = {tuple(r) for r in whole.collect()} - {tuple(r) for r in short.collect()}
+    assert {r[:3] for r in silent} == {(starts[1], "B", "P"), (starts[1], "B", "Q"), (starts[2], "B", "Q")} and not any(any(r[3:]) for r in silent)
+    assert sorted(evaluation.choose_models(whole, starts, latest).collect()) == sorted(evaluation.choose_models(short, starts, latest).collect())
