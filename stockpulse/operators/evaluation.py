@@ -30,21 +30,30 @@ def evaluate_split(rows: DataFrame, start, window: int, horizon: int, order=DEFA
     forecast against the test days; ``accepted`` when rmse <= accept_rmse.
     With a weekly or monthly ``frequency`` the target on a sale day is that
     period's total (see :func:`series.period_target`)."""
-    start = as_date(start)
-    split = series.train_test(rows, start, window, horizon)
-    if frequency != "daily":
-        end = start + dt.timedelta(days=window + horizon - 1)
-        target = series.period_target(rows, start, end, frequency)
-        split = split.drop("y").join(target, [*series.SERIES, "date"])
-    train_end = start + dt.timedelta(days=window - 1)
-    p, d, q = order
-    fc = arima.arima_per_series(split, series.SERIES, train_end, horizon, p, d, q, echo_known=False)
-    truth = split.where(F.col("split") == "test").select(*series.SERIES, "date", F.col("y").cast("double"))
-    pairs = fc.select(*series.SERIES, "date", F.col("value").alias("p")).join(truth, [*series.SERIES, "date"])
+    split = series.train_test(rows, start, window, horizon, frequency, gathered=True)
+    pairs = split.select(*series.SERIES, F.inline(_test_days(as_date(start), window, horizon, order)("train", "test")))
     scores = forecast.score(pairs, series.SERIES, "date")
     return scores.withColumn("accepted", F.col("rmse") <= F.lit(accept_rmse))
 
 
+def _test_days(start: dt.date, window: int, horizon: int, order: tuple[int, int, int]):
+    """Every test day of a series with its forecast ``p`` and its units ``y``, from the days with sales of :func:`series.train_test`."""
+    dates = np.datetime64(start, "D") + np.arange(window, window + horizon)
+
+    def dense(sales: pa.Array, first: int, days: int) -> np.ndarray:
+        flat, y = sales.flatten(), np.zeros((len(sales), days))
+        y[np.repeat(np.arange(len(sales)), sales.value_lengths().to_numpy()), flat.field("day").to_numpy() - first] = flat.field("y").to_numpy()
+        return y
+
+    @F.arrow_udf("array<struct<date: date, p: double, y: double>>")
+    def test_days(train: pa.Array, test: pa.Array) -> pa.Array:
+        p = arima.forecast_all(dense(train, 0, window), horizon, *order)[0]
+        columns = [pa.array(np.tile(dates, len(train))), pa.array(p.ravel()), pa.array(dense(test, window, horizon).ravel())]
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(train) + 1) * horizon, pa.int32()), pa.StructArray.from_arrays(columns, ["date", "p", "y"]))
+
+    return test_days
+
+
 WINDOW_MONTHS = 7
 
 

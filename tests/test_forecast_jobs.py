@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stockpulse.operators import evaluation, forecast, series
+from stockpulse.operators import arima, evaluation, forecast, series
 from stockpulse.plans import queries
 from stockpulse.plans.base import Raw, sales_mart
 from stockpulse.plans.config import ExperimentConfig
@@ -118,3 +118,20 @@ def test_windows_are_fitted_in_all_tasks_and_silent_ones_left_out(spark):
     silent = {tuple(r) for r in whole.collect()} - {tuple(r) for r in short.collect()}
     assert {r[:3] for r in silent} == {(starts[1], "B", "P"), (starts[1], "B", "Q"), (starts[2], "B", "Q")} and not any(any(r[3:]) for r in silent)
     assert sorted(evaluation.choose_models(whole, starts, latest).collect()) == sorted(evaluation.choose_models(short, starts, latest).collect())
+
+
+def test_test_days_meet_their_forecasts_without_a_join(spark):
+    # Made-up sales; the second series sells on test days only.
+    start = dt.date(2025, 1, 1)
+    sold = [("P", i, i % 5 + 1) for i in range(0, 50, 3)] + [("Q", 41, 2), ("Q", 49, 7)]
+    rows = spark.createDataFrame([("B", p, start + dt.timedelta(days=i), u) for p, i, u in sold], "branch string, product_id string, date date, quantity int")
+    for frequency in ("daily", "weekly"):
+        found = evaluation.evaluate_split(rows, start, 40, 10, frequency=frequency)
+        assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+        split = series.train_test(rows, start, 40, 10, frequency)
+        ahead = arima.arima_per_series(split, series.SERIES, start + dt.timedelta(days=39), 10, 2, 1, 1, echo_known=False)
+        pairs = ahead.withColumnRenamed("value", "p").join(split, [*series.SERIES, "date"])
+        expected = {r.product_id: r for r in forecast.score(pairs, series.SERIES, "date").collect()}
+        assert len(expected) == 2
+        for r in found.collect():
+            assert r.n == 10 and all(abs(r[x] - expected[r.product_id][x]) < 1e-9 for x in ("mae", "mfe", "rmse"))
