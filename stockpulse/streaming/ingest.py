@@ -54,16 +54,24 @@ def is_late() -> F.Column:
     return F.col("captured_at") > F.col("event_ts") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
 
 
+def timed_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its invoice time ``event_ts``, null where the text cannot be read.
+
+    Spark moves no filter on a column before the explode that makes it, so each date text is read once, not once per condition.
+    """
+    return lines.select("*", F.explode(F.array(invoice_time("fecha"))).alias("event_ts"))
+
+
 def lines_per_day(lines: DataFrame) -> DataFrame:
     """Per event date, the late lines and the priced lines that are on time."""
-    return (lines.withColumn("event_ts", invoice_time("fecha")).groupBy(F.to_date("event_ts").alias("date"))
+    return (timed_lines(lines).groupBy(F.to_date("event_ts").alias("date"))
             .agg(F.count_if(is_late()).alias("late_lines"), F.count_if(~is_late() & sales.positive("precio")).alias("on_time_lines"))
             .where(F.col("date").isNotNull()))
 
 
 def eligible_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines with a readable date that are not late, late-line counts per date)."""
-    parsed = lines.withColumn("event_ts", invoice_time("fecha")).where(F.col("event_ts").isNotNull())
+    parsed = timed_lines(lines).where(F.col("event_ts").isNotNull())
     on_time = parsed.where(~is_late()).withColumn("date", F.to_date("event_ts"))
     return on_time, lines_per_day(lines).where("late_lines > 0").select("date", "late_lines")
 

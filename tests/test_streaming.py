@@ -116,3 +116,9 @@ def test_closed_days_equal_the_batch_result(spark, sf0001):
     last = expected.agg(F.max("date")).first()[0] - dt.timedelta(days=ingest.LATE_AFTER_DAYS)
     expected = expected.where(F.col("date") < F.lit(last)).groupBy("product_id", "date").agg(F.sum("quantity").cast("bigint").alias("units"))
     assert_same(rows_of_spark(ingest.closed_days_table(spark, root)), rows_of_spark(expected))
+
+
+def test_date_texts_of_a_batch_are_read_once(spark, sf0001):
+    lines = read_raw(spark, sf0001, "invoice_lines")
+    for plan in (ingest.eligible_lines(lines)[0], ingest.lines_per_day(lines)):
+        assert plan._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
